@@ -18,7 +18,7 @@ def match_time(localtime: Column) -> Column:
 
 def round_index(year: Column, round_number: Column) -> Column:
     """One number that orders rounds across seasons; null without a round."""
-    return year.cast("long") * 2**32 + (round_number.cast("long") + 2**31)
+    return F.shiftleft(year.cast("long"), 32).bitwiseOR(round_number.cast("long") + 2**31)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -12,7 +12,7 @@ from formline.workspace import stage
 # Which of two versions of a fixture is newer. A row that came from no update has no `update_id` and loses a tie.
 VERSION = ["updated", "update_id"]
 
-# Everything that a stored fixture can carry; a file that lacks one of these columns reads as null there.
+# Every file of the archive has these columns, whichever job wrote it; those that its source lacks are null.
 ARCHIVED_FIXTURES = struct(**{**types_of(FIXTURES), **types_of(DUMPED_FIXTURES)}, update_id=LONG)
 
 
@@ -23,9 +23,8 @@ def fixture_archive(spark: SparkSession, output: str, schema: StructType = FIXTU
 
 def archive_fixtures(fixtures: DataFrame, output: str) -> SeasonTable:
     """Store typed fixtures by season, replacing the seasons that they cover."""
-    archive = fixture_archive(fixtures.sparkSession, output)
-    archive.replace_seasons(fixtures)
-    return archive
+    _replace_seasons(fixtures, output)
+    return fixture_archive(fixtures.sparkSession, output)
 
 
 def backfill_seasons(
@@ -37,15 +36,13 @@ def backfill_seasons(
     """
     parsed = stage(parse_lines(lines, first_season, last_season))
     rejected_lines(parsed).write.mode("overwrite").parquet(f"{output}/rejected_lines")
-    archive = fixture_archive(lines.sparkSession, output, DUMPED_FIXTURES)
-    archive.replace_seasons(newest_per_key(accepted_lines(parsed), ["id"], ["line_id"]))
-    return archive
+    _replace_seasons(newest_per_key(accepted_lines(parsed), ["id"], ["line_id"]), output)
+    return fixture_archive(lines.sparkSession, output, DUMPED_FIXTURES)
 
 
 def replace_season(updates: DataFrame, output: str, season: int) -> SeasonTable:
     """Make one season hold exactly the newest of its `updates`. Without any, the archive stays as it is."""
-    fetch = newest_per_key(updates.where(updates["year"] == season), ["id"], VERSION)
-    fixture_archive(updates.sparkSession, output, ARCHIVED_FIXTURES).replace_seasons(fetch.to(ARCHIVED_FIXTURES))
+    _replace_seasons(newest_per_key(updates.where(updates["year"] == season), ["id"], VERSION), output)
     return fixture_archive(updates.sparkSession, output)
 
 
@@ -57,3 +54,7 @@ def upsert_fixtures(updates: DataFrame, output: str) -> SeasonTable:
     versioned = fixture_archive(updates.sparkSession, output, ARCHIVED_FIXTURES)
     versioned.merge_newest(updates.to(ARCHIVED_FIXTURES), ["id"], VERSION)
     return fixture_archive(updates.sparkSession, output)
+
+
+def _replace_seasons(fixtures: DataFrame, output: str) -> None:
+    fixture_archive(fixtures.sparkSession, output, ARCHIVED_FIXTURES).replace_seasons(fixtures.to(ARCHIVED_FIXTURES))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, quoted
 from formline.operators.ordering import MAX_WINDOW_ROWS, total_before
-from formline.operators.reshape import name_slots, stack_values, union_by_name
+from formline.operators.reshape import every_slot, name_slots, stack_values, union_by_name
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -25,7 +25,9 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str], max_rows: int = MAX
     Spark's `percentile` gathers all of a column's distinct values in one task. Here they are counted
     and given their places in a distributed sort, and only the values at the wanted places are picked.
     """
-    counts = stack_values(rows, columns).groupBy("slot", "value").agg(F.count("*").alias("times"))
+    cells = stack_values(rows, columns).withColumn("is_cell", F.lit(True))
+    padded = union_by_name([cells, every_slot(rows.sparkSession, columns)])
+    counts = padded.groupBy("slot", "value").agg(F.count("is_cell").alias("times"))
     placed = total_before(counts, "times", ["slot"], ["value"], "below", max_rows)
     value, times, n = F.col("value"), F.col("times"), F.col("n")
     sizes = placed.groupBy("slot").agg(F.sum(F.when(value.isNotNull(), times)).alias("n"))
@@ -105,7 +107,7 @@ def dispersion(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How close each column is to a Poisson count, whose `dispersion` (variance over mean) is 1."""
     value = F.col("value")
     moments = (
-        stack_values(rows, columns)
+        union_by_name([stack_values(rows, columns), every_slot(rows.sparkSession, columns)])
         .groupBy("slot")
         .agg(
             F.count(value).alias("n"),

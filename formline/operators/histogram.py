@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.reshape import name_slots, stack_values
+from formline.operators.reshape import every_slot, name_slots, stack_values
 from formline.workspace import materialize
 
 # Values are binned at this precision, so that rounding noise in a sum cannot push one over an edge.
@@ -46,8 +46,8 @@ def histogram(rows: DataFrame, columns: Sequence[str], edges: Sequence[float] |
     own_edges = F.get(F.expr(_edge_lists(edges_by_slot, len(columns))), F.col("slot"))
     edges_below = F.size(F.filter(own_edges, lambda edge: edge < F.col("value")))
     hits = values.select("slot", F.greatest(edges_below, F.lit(1)).alias("bin"), F.lit(1).alias("hit"))
-    slots = rows.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("slot"))
-    every_bin = slots.where(F.size(own_edges) > 1).select(
+    with_values = every_slot(rows.sparkSession, columns).where(F.size(own_edges) > 1)
+    every_bin = with_values.select(
         "slot", F.explode(F.sequence(F.lit(1), F.size(own_edges) - 1)).alias("bin"), F.lit(0).alias("hit")
     )
     bins = hits.union(every_bin).groupBy("slot", "bin").agg(F.sum("hit").alias("frequency"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -70,6 +70,11 @@ def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return stacked.selectExpr(*kept, "slot", f"{nan_as_null('value')} AS value")
 
 
+def every_slot(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """One row per column with its `slot`, to make a column appear in a result even if it has no cells."""
+    return spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS slot")
+
+
 def name_slots(rows: DataFrame, names: Sequence[str], output: str, slot: str = "slot") -> DataFrame:
     """Replace an index column by the name at that index."""
     return rows.withColumn(slot, F.get(F.lit(list(names)), F.col(slot))).withColumnRenamed(slot, output)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formline.operators.components import connected_components
 from formline.operators.joins import join_on
 from formline.operators.ordering import Desc, rank_within
+from formline.operators.reshape import union_by_name
 from formline.operators.sides import unpivot_sides
 from formline.plans.fixtures import HAS_ROUND, HAS_TWO_TEAMS, IS_PLAYED
 from formline.workspace import materialize
@@ -51,17 +52,24 @@ def ladder_by_round(fixtures: DataFrame) -> DataFrame:
 def home_advantage(matches: DataFrame) -> DataFrame:
     """How home teams fare per region and decade, per region and overall; `grain` tells the three apart."""
     played = matches.where(IS_PLAYED).withColumn("decade", F.col("year") - F.pmod("year", F.lit(10)))
-    grain = F.when(F.grouping("region") == 1, "all").when(F.grouping("decade") == 1, "region").otherwise("region_decade")
-    figures = {
+    tallies = {
         "matches": F.count("*"),
         "home_wins": F.sum("home_win"),
         "away_wins": F.sum("away_win"),
         "draws": F.count_if(F.col("hscore") == F.col("ascore")),
-        "home_win_rate": F.avg("home_win"),
-        "mean_hdiff": F.avg("hdiff"),
     }
-    levels = played.rollup("region", "decade").agg(grain.alias("grain"), *(v.alias(k) for k, v in figures.items()))
-    return levels.select("grain", "region", "decade", *figures)
+    cells = played.groupBy("region", "decade").agg(
+        *(tally.alias(name) for name, tally in tallies.items()), F.sum("hdiff").alias("lead")
+    )
+    figures = [
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies),
+        F.try_divide(F.sum("home_wins"), F.sum("matches")).alias("home_win_rate"),
+        F.try_divide(F.sum("lead"), F.sum("matches")).alias("mean_hdiff"),
+    ]
+    grains = {"region_decade": ["region", "decade"], "region": ["region"], "all": []}
+    return union_by_name(
+        cells.groupBy(*keys).agg(*figures).select(F.lit(grain).alias("grain"), "*") for grain, keys in grains.items()
+    )
 
 
 def team_pools(fixtures: DataFrame) -> DataFrame:
