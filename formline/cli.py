@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from formline.jobs import archive, features, team_tables, training, validation
 from formline.models.inputs import FIRST_HELD_OUT_SEASON
-from formline.operators.sides import filter_team
 from formline.plans.team_stats import team_stats
 from formline.queries.catalogue import QUERIES
-from formline.queries.team_stats import match_stats
+from formline.queries.team_stats import filter_team
 from formline.session import build_session
 from formline.sources.dumps import FIRST_SEASON, LAST_SEASON
 from formline.sources.feeds import Feeds
+from formline.sources.tables import write_table
 from formline.streaming import delay, ingest, results, teams, weather
 
 # Each streaming job, and the feeds that it reads as streams.
@@ -70,7 +70,7 @@ def publish_stats(feeds: Feeds, output: str) -> None:
 
 def team_matches(feeds: Feeds, output: str, team: str) -> None:
     """Write one team's matches with both sides' basic statistics."""
-    filter_team(match_stats(feeds.spark, feeds.folder), team).write.mode("overwrite").parquet(f"{output}/team_matches")
+    write_table(filter_team(feeds.spark, feeds.folder, team), f"{output}/team_matches")
 
 
 def train(feeds: Feeds, output: str) -> None:
@@ -102,7 +102,7 @@ def stream(feeds: Feeds, output: str, name: str, interval: str | None) -> None:
 
 def query(feeds: Feeds, output: str, name: str) -> None:
     """Write the result of a ready-made query as Parquet, under its name."""
-    QUERIES[name](feeds.spark, feeds.folder).write.mode("overwrite").parquet(f"{output}/{name}.parquet")
+    write_table(QUERIES[name](feeds.spark, feeds.folder), f"{output}/{name}.parquet")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from formline.operators.aggregate import newest_per_key
+from formline.operators.versions import newest_per_key
 from formline.sources.dumps import FIRST_SEASON, LAST_SEASON, accepted_lines, parse_lines, rejected_lines
 from formline.sources.schemas import DUMPED_FIXTURES, FIXTURES, LONG, struct, types_of
-from formline.sources.tables import SeasonTable
+from formline.sources.tables import SeasonTable, write_table
 from formline.workspace import stage
 
 # Which of two versions of a fixture is newer. A row that came from no update has no `update_id` and loses a tie.
@@ -35,7 +35,7 @@ def backfill_seasons(
     All other lines go to `rejected_lines` with their reason. Each line is parsed only once.
     """
     parsed = stage(parse_lines(lines, first_season, last_season))
-    rejected_lines(parsed).write.mode("overwrite").parquet(f"{output}/rejected_lines")
+    write_table(rejected_lines(parsed), f"{output}/rejected_lines")
     _replace_seasons(newest_per_key(accepted_lines(parsed), ["id"], ["line_id"]), output)
     return fixture_archive(lines.sparkSession, output, DUMPED_FIXTURES)
 

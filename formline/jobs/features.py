@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from formline.jobs.archive import VERSION
 from formline.metrics import HYBRID, names_of
-from formline.operators.aggregate import newest_per_key
 from formline.operators.joins import join_on
 from formline.operators.missing import has_missing
 from formline.operators.reshape import pack, spread, union_by_name
 from formline.operators.sides import SIDES, attach_sides, prefixed
+from formline.operators.versions import apply_versions
 from formline.plans.features import FORM_LAYOUT, match_features
 from formline.plans.fixtures import preprocess_fixtures
 from formline.plans.form import team_form
@@ -28,32 +28,43 @@ log = logging.getLogger(__name__)
 HYBRID_LAYOUT = {prefixed("metrics", side): [prefixed(name, side) for name in names_of(HYBRID)] for side in SIDES}
 
 
-def build_match_features(feeds: Feeds, output: str) -> SeasonTable:
-    """Write the flat feature table to `match_features`, replacing an earlier one."""
-    rows = _flat_features(feeds, feeds.fixtures)
+def form_of(feeds: Feeds) -> DataFrame:
+    """Team form computed from the player feed."""
+    return team_form(team_stats(feeds.players, feeds.aliases))
+
+
+def build_match_features(feeds: Feeds, output: str, form: DataFrame | None = None) -> SeasonTable:
+    """Write the flat feature table to `match_features`, replacing an earlier one.
+
+    Pass a finished `form` table, such as the weekly job's, and no player row is read.
+    """
+    rows = _flat_features(feeds.fixtures, feeds.venue_rules, form_of(feeds) if form is None else form)
     table = _feature_table(rows, output)
     table.overwrite(rows)
     return table
 
 
-def refresh_match_features(feeds: Feeds, output: str, since: datetime | None = None) -> SeasonTable:
+def refresh_match_features(
+    feeds: Feeds, output: str, since: datetime | None = None, form: DataFrame | None = None
+) -> SeasonTable:
     """Carry fixture updates through to the stored feature table, rewriting only the seasons that they touch.
 
-    With `since`, only updates received from then on mark a season as touched. The new rows come
-    from the feeds alone, so a run that stopped half-way is put right by running it again.
+    With `since`, only updates received from then on mark a season as touched. Without `form`, it is
+    computed from those seasons' player rows. The stored table is never read, so a run that stopped
+    half-way is put right by running it again.
     """
     recent = feeds.updates
     if since is not None:
         recent = recent.where(F.col("received") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
     versions = union_by_name([feeds.fixtures, feeds.updates])
     seasons = seasons_of(join_on(versions, recent.select("id").distinct(), ["id"], "semi"))
+    is_touched = F.col("year").isin(seasons)
 
-    updated = feeds.updates.select("id").distinct()
-    winners = newest_per_key(join_on(versions, updated, ["id"], "semi"), ["id"], VERSION)
-    fixtures = union_by_name([join_on(feeds.fixtures, updated, ["id"], "anti"), winners])
-    rows = _flat_features(feeds.for_seasons(seasons), materialize(fixtures.where(F.col("year").isin(seasons))))
+    fixtures = materialize(apply_versions(feeds.fixtures, feeds.updates, ["id"], VERSION).where(is_touched))
+    form = form_of(feeds.for_seasons(seasons)) if form is None else form.where(is_touched)
+    rows = _flat_features(fixtures, feeds.venue_rules, form)
     table = _feature_table(rows, output)
-    table.replace_seasons(rows, seasons)
+    table.replace_seasons(rows)
     return table
 
 
@@ -64,7 +75,8 @@ def export_season_features(feeds: Feeds, output: str, season: int) -> DataFrame:
         log.warning("Season %d has missing player values; a team metric that lacks one enters form as 0", season)
     else:
         log.info("Season %d has no missing player value", season)
-    return _export(_flat_features(feeds, feeds.fixtures), f"{output}/match_features_{season}.csv")
+    rows = _flat_features(feeds.fixtures, feeds.venue_rules, form_of(feeds))
+    return _export(rows, f"{output}/match_features_{season}.csv")
 
 
 def export_match_stats(feeds: Feeds, output: str) -> DataFrame:
@@ -77,9 +89,8 @@ def export_match_stats(feeds: Feeds, output: str) -> DataFrame:
     return _export(spread(matches, HYBRID_LAYOUT), f"{output}/match_stats.csv")
 
 
-def _flat_features(feeds: Feeds, fixtures: DataFrame) -> DataFrame:
-    form = team_form(team_stats(feeds.players, feeds.aliases))
-    return spread(match_features(fixtures, feeds.venue_rules, form), FORM_LAYOUT)
+def _flat_features(fixtures: DataFrame, venue_rules: DataFrame, form: DataFrame) -> DataFrame:
+    return spread(match_features(fixtures, venue_rules, form), FORM_LAYOUT)
 
 
 def _feature_table(rows: DataFrame, output: str) -> SeasonTable:

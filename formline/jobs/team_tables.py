@@ -11,7 +11,7 @@ from formline.operators.ordering import sort_rows
 from formline.operators.sides import TEAM_ROUND
 from formline.plans.form import ROUND_ORDER, TEAM_SEASON, team_form
 from formline.plans.team_stats import team_totals
-from formline.sources.tables import DeliveryLog, SeasonTable, seasons_of
+from formline.sources.tables import DeliveryLog, SeasonTable, seasons_of, write_table
 from formline.workspace import materialize
 
 
@@ -52,7 +52,4 @@ def publish_in_team_order(stats: DataFrame, output: str) -> DataFrame:
 
     Reading the files in the order of their names gives the rows in `sort_position` order.
     """
-    path = f"{output}/team_stats_sorted"
-    ordered = sort_rows(stats, ["team", "year", *ROUND_ORDER])
-    ordered.write.mode("overwrite").parquet(path)
-    return stats.sparkSession.read.schema(ordered.schema).parquet(path)
+    return write_table(sort_rows(stats, ["team", "year", *ROUND_ORDER]), f"{output}/team_stats_sorted")

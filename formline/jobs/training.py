@@ -9,6 +9,7 @@ from formline.models.selection import select_win_model
 from formline.models.win import LABEL, fit_win_model, predict_wins
 from formline.plans.features import attach_form_so_far, labelled_features, upcoming_fixtures
 from formline.plans.form import team_form
+from formline.sources.tables import write_table
 from formline.workspace import materialize
 
 
@@ -27,7 +28,7 @@ def train_win_model(training: DataFrame, output: str) -> PipelineModel:
 def classify_held_out(examples: DataFrame, output: str, first_held_out: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
     """Train on the earlier seasons, save the model and write its `held_out_predictions` for the later ones."""
     training, held_out = split_by_season(examples.drop("hdiff"), first_held_out)
-    return _write(predict_wins(train_win_model(training, output), held_out), f"{output}/held_out_predictions")
+    return write_table(predict_wins(train_win_model(training, output), held_out), f"{output}/held_out_predictions")
 
 
 def evaluate_held_out(examples: DataFrame, output: str, first_held_out: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
@@ -39,20 +40,16 @@ def keep_best_model(examples: DataFrame, output: str) -> DataFrame:
     """Compare the candidate classifiers, save the best and write the comparison to `model_comparison`."""
     model, report = select_win_model(examples)
     _save(model, output)
-    return _write(report, f"{output}/model_comparison")
+    return write_table(report, f"{output}/model_comparison")
 
 
 def predict_upcoming(fixtures: DataFrame, stats: DataFrame, output: str) -> DataFrame:
     """Call the unplayed matches with the saved model and write the calls to `upcoming_predictions`."""
     features = attach_form_so_far(upcoming_fixtures(fixtures), stats)
     matches = with_gaps(features, "id", "year", "round", "hteam", "ateam")
-    return _write(predict_wins(PipelineModel.load(f"{output}/win_model"), matches), f"{output}/upcoming_predictions")
+    model = PipelineModel.load(f"{output}/win_model")
+    return write_table(predict_wins(model, matches), f"{output}/upcoming_predictions")
 
 
 def _save(model: PipelineModel, output: str) -> None:
     model.write().overwrite().save(f"{output}/win_model")
-
-
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -26,6 +26,7 @@ def evaluate(predictions: DataFrame, by: str = "year", max_rows: int = MAX_WINDO
 
     called = (p >= 0.5).cast("int")
     matches = F.sum(wins + others)
+    pairs_in_order = F.sum(wins * (F.col("others_below") + others / 2))
     figures = {
         "matches": matches,
         "home_wins": F.sum(wins),
@@ -35,7 +36,7 @@ def evaluate(predictions: DataFrame, by: str = "year", max_rows: int = MAX_WINDO
         "fn": F.sum((1 - called) * wins),
         "accuracy": F.sum(called * wins + (1 - called) * others) / matches,
         "brier": F.sum(wins * (1 - p) ** 2 + others * p**2) / matches,
-        "auc": F.try_divide(F.try_divide(F.sum(wins * (F.col("others_below") + others / 2)), F.sum(wins)), F.sum(others)),
+        "auc": F.try_divide(pairs_in_order, F.sum(wins).cast("double") * F.sum(others)),
         "log_loss": F.sum(wins * surprise(p) + others * surprise(1 - p)) / matches,
     }
     return ranked.groupBy(by).agg(*(figure.alias(name) for name, figure in figures.items()))

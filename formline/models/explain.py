@@ -4,9 +4,10 @@ from itertools import product
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ def label_correlations(examples: DataFrame) -> DataFrame:
     """Each form column's Pearson correlation with a home win and with the margin."""
     outcomes = [LABEL, "hdiff"]
     pairs = correlations(spread(examples, FORM_LAYOUT), list(product(FORM_COLUMNS, outcomes)))
-    with_each = [F.max(F.when(F.col("column_b") == name, F.col("correlation"))).alias(f"corr_{name}") for name in outcomes]
+    with_each = [
+        F.max(F.when(F.col("column_b") == name, F.col("correlation"))).alias(f"corr_{name}") for name in outcomes
+    ]
     return pairs.groupBy(F.col("column_a").alias("feature")).agg(F.max("n").alias("n"), *with_each)
 
 
@@ -72,14 +75,15 @@ def feature_importance(model: PipelineModel, examples: DataFrame, first_held_out
         (F.abs(weight) * deviation).alias("importance"),
         F.avg(F.when(is_held_out, loss(levelled) - loss(F.col("log_odds")))).alias("held_out_loss_increase"),
     )
-    return sort_rows(name_slots(per_column, FORM_COLUMNS, "feature"), [Desc("importance"), "feature"], "importance_rank")
+    named = name_slots(per_column, FORM_COLUMNS, "feature")
+    return sort_rows(named, [Desc("importance"), "feature"], "importance_rank")
 
 
 def _gap_weights(model: PipelineModel) -> np.ndarray:
     if isinstance(model.stages[-1], SQLTransformer):
         return np.zeros(len(FORM_COLUMNS) // 2)
     scaler, trust, classifier = model.stages
-    if not isinstance(classifier, LogisticRegressionModel):
+    if not isinstance(classifier, GeneralizedLinearRegressionModel):
         raise ValueError("Only a logistic win model has weights to rank")
     deviation = scaler.std.toArray()
     scaled = classifier.coefficients.toArray() * trust.getScalingVec().toArray()

@@ -19,7 +19,7 @@ GAPS = "gaps"
 TRUST = {"metrics": 0.3, "cum_metrics": 1.0}
 
 # Many metrics measure nearly the same thing, which calls for a firm penalty.
-PENALTY = 0.3
+PENALTY = 1.0
 
 
 def with_gaps(features: DataFrame, *keep: str) -> DataFrame:

@@ -22,7 +22,7 @@ _CONCURRENT_FITS = 6
 def default_candidates() -> dict[str, Estimator]:
     """Three model families, under names that state their settings."""
     return {
-        **{f"logistic(penalty={penalty})": logistic(penalty) for penalty in (0.03, 0.3, 3.0)},
+        **{f"logistic(penalty={penalty})": logistic(penalty) for penalty in (0.1, 1.0, 10.0)},
         **{
             f"random_forest(depth={depth})": RandomForestClassifier(labelCol=LABEL, numTrees=30, maxDepth=depth, seed=1)
             for depth in (3, 5)

@@ -80,16 +80,6 @@ def group_mean(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ski
     return roll_up(rows, keys, [Measure(name, name, MEAN) for name in columns], skip_nulls)
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the whole row with the greatest `version` columns, null being least.
-
-    This is an aggregate, not a window, so a key with very many versions shrinks before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("newest"))
-    return newest.select(*(name if name in keys else f"newest.{quoted(name)}" for name in rows.columns))
-
-
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the biggest group; 0 for an empty table."""
     return rows.groupBy(*keys).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0] or 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formline.functions.sql_text import nan_as_null, quoted
 from formline.operators.ordering import MAX_WINDOW_ROWS, total_before
 from formline.operators.reshape import every_slot, name_slots, stack_values, union_by_name
+from formline.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -58,33 +59,26 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str], max_rows: int = MAX
 
 
 def approx_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, the exact count, minimum and maximum, and quartiles from a sketch of bounded size.
+    """Per group, quartiles from a sketch of bounded size, which also holds the exact count, minimum and maximum.
 
     Sketches are merged in two steps, so no task has to merge one from every partition of a huge group.
     """
-
-    def sketch(name: str) -> str:
-        value = nan_as_null(f"double({quoted(name)})")
-        exact = f"count({value}) AS n, min({value}) AS minimum, max({value}) AS maximum"
-        return f"struct({exact}, kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS sketch)"
-
-    sharded = rows.withColumn("_shard", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-    shards = sharded.groupBy(*by, "_shard").agg(F.expr(f"array({', '.join(map(sketch, columns))}) AS parts"))
+    values = (nan_as_null(f"double({quoted(name)})") for name in columns)
+    sketches = ", ".join(f"kll_sketch_agg_double({value}, {SKETCH_SIZE})" for value in values)
     merged = (
-        shards.select(*by, F.posexplode("parts").alias("slot", "part"))
+        rows.withColumn("_shard", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*by, "_shard")
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .select(*by, F.posexplode("sketches").alias("slot", "sketch"))
         .groupBy(*by, "slot")
-        .agg(
-            F.sum("part.n").alias("n"),
-            F.min("part.minimum").alias("minimum"),
-            F.max("part.maximum").alias("maximum"),
-            F.kll_merge_agg_double("part.sketch", SKETCH_SIZE).alias("sketch"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
     )
-    quartiles = [
+    quantiles = [
         F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share))).alias(name)
-        for name, share in QUARTILES.items()
+        for name, share in {"minimum": 0.0, **QUARTILES, "maximum": 1.0}.items()
     ]
-    return name_slots(merged.select(*by, "slot", "n", "minimum", *quartiles, "maximum"), columns, "metric")
+    return name_slots(merged.select(*by, "slot", "n", *quantiles), columns, "metric")
 
 
 def approx_distinct(rows: DataFrame, counted: Mapping[str, str], by: str, count_as: str) -> DataFrame:
@@ -94,9 +88,8 @@ def approx_distinct(rows: DataFrame, counted: Mapping[str, str], by: str, count_
     """
     # Values are hashed first because the sketch would pass over empty text.
     hashes = {name: F.when(F.col(column).isNotNull(), F.xxhash64(column)) for name, column in counted.items()}
-    sketches = rows.groupBy(by).agg(
-        F.count("*").alias(count_as), *(F.hll_sketch_agg(hashes[name], _LOG_BUCKETS).alias(name) for name in counted)
-    )
+    per_group = [F.hll_sketch_agg(hashes[name], _LOG_BUCKETS).alias(name) for name in counted]
+    sketches = materialize(rows.groupBy(by).agg(F.count("*").alias(count_as), *per_group))
     overall = sketches.agg(
         F.coalesce(F.sum(count_as), F.lit(0)).alias(count_as), *(F.hll_union_agg(name).alias(name) for name in counted)
     )

@@ -37,7 +37,7 @@ def canonical_names(
     of the columns are translated first, so the wide rows are shuffled once and not once per column.
     """
     columns = columns_of_type(rows, StringType) if columns is None else columns
-    if not columns or _size_in_bytes(aliases) <= max_broadcast_bytes:
+    if not columns or fits_broadcast(aliases, max_broadcast_bytes):
         for column in columns:
             rows = canonical_name(rows, F.broadcast(aliases), column)
         return rows
@@ -55,6 +55,7 @@ def attach_region(rows: DataFrame, venue_rules: DataFrame) -> DataFrame:
     return join_on(rows, first_rules, ["venue"], "left")
 
 
-def _size_in_bytes(aliases: DataFrame) -> int:
+def fits_broadcast(aliases: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether an alias table is small enough to copy to every executor."""
     entry = F.octet_length("alias_name") + F.octet_length("canonical_name") + _BYTES_PER_ENTRY
-    return aliases.agg(F.sum(entry)).first()[0] or 0
+    return (aliases.agg(F.sum(entry)).first()[0] or 0) <= max_bytes

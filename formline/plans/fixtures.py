@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from formline.functions.clock import match_date, match_time
 from formline.functions.outcomes import score_margin, win_flag
 from formline.operators.columns import require_columns, select_columns
-from formline.operators.joins import join_on
 from formline.operators.lookups import attach_region
 
 # The columns of the clean match table, in order.

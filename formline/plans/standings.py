@@ -36,13 +36,25 @@ def ladder_by_round(fixtures: DataFrame) -> DataFrame:
     sides = unpivot_sides(counted, [*season, "round"], scores)
     results = sides.groupBy(*season, "round", "team").agg(*(tally.alias(name) for name, tally in tallies.items()))
 
+    in_order = Window.partitionBy(*season, "team").orderBy("round")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    records = results.select(
+        *season,
+        "team",
+        F.col("round").alias("since"),
+        F.lead("round").over(in_order).alias("until"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        *(F.sum(name).over(so_far).alias(name) for name in tallies),
+    )
+
+    # A record stands in every round until the team's next result; its first also covers the rounds before, as zeros.
     calendars = counted.groupBy(*season).agg(F.collect_set("round").alias("rounds"))
-    entrants = join_on(sides.select(*season, "team").distinct(), calendars, season)
-    lines = entrants.select(*season, F.explode("rounds").alias("round"), "team")
-    so_far = Window.partitionBy(*season, "team").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.expr("filter(rounds, r -> (r >= since OR is_first) AND (r < until OR until IS NULL))")
+    totals = [F.when(F.col("round") >= F.col("since"), F.col(name)).otherwise(0).alias(name) for name in tallies]
     ladder = (
-        lines.join(results, [*season, "round", "team"], "left")
-        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in tallies})
+        join_on(records, calendars, season)
+        .withColumn("round", F.explode(covered))
+        .select(*season, "round", "team", *totals)
         .withColumn("ladder_points", F.col("wins") * POINTS_FOR_WIN + F.col("draws") * POINTS_FOR_DRAW)
         .withColumn("percentage", F.try_divide(F.col("points_for") * 100.0, "points_against"))
     )

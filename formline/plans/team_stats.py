@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formline.functions.text import in_set
 from formline.metrics import FULL
 from formline.operators.aggregate import Measure, finish_totals, merge_totals, partial_totals
-from formline.operators.lookups import canonical_name
+from formline.operators.lookups import MAX_BROADCAST_BYTES, canonical_name, fits_broadcast
 from formline.operators.sides import SIDE, SIDE_LABELS, TEAM_ROUND
 
 
@@ -23,16 +23,22 @@ def side_rows(players: DataFrame) -> DataFrame:
 
 
 def team_totals(
-    players: DataFrame, aliases: DataFrame, measures: Sequence[Measure] = FULL, skip_nulls: bool = False
+    players: DataFrame,
+    aliases: DataFrame,
+    measures: Sequence[Measure] = FULL,
+    skip_nulls: bool = False,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Additive totals per `TEAM_ROUND`, under canonical team names.
 
-    Player rows are summed under the feed's spelling first and the aliases joined to the sums. So the
-    largest table is never shuffled or joined, however large the alias table or a single team grows.
-    The result is partitioned by year and team, which the season windows then reuse.
+    Player rows are summed where they are read and never shuffled. If the aliases are too many to
+    broadcast, the rows are summed under the feed's spelling and the aliases joined to the sums.
     """
-    by_spelling = partial_totals(side_rows(players), TEAM_ROUND, measures, skip_nulls)
-    return merge_totals(canonical_name(by_spelling, aliases, "team").repartition("year", "team"), TEAM_ROUND)
+    rows = side_rows(players)
+    if fits_broadcast(aliases, max_broadcast_bytes):
+        return partial_totals(canonical_name(rows, F.broadcast(aliases), "team"), TEAM_ROUND, measures, skip_nulls)
+    by_spelling = partial_totals(rows, TEAM_ROUND, measures, skip_nulls)
+    return merge_totals(canonical_name(by_spelling, aliases, "team"), TEAM_ROUND)
 
 
 def team_stats(

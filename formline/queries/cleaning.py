@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.functions import clock, text
+from formline.functions import text
 from formline.metrics import FEED_FIELDS
 from formline.operators import lookups
 from formline.operators.reshape import pack
@@ -11,14 +11,14 @@ from formline.operators.sides import SIDE, SIDE_LABELS
 from formline.plans import fixtures, players
 from formline.queries.loading import FLAT_RESULTS_SQL
 from formline.queries.shared_sql import DATED, FLAT_PLAYERS, MATCHES, listed
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 
 _CANONICAL = "coalesce((SELECT canonical_name FROM team_aliases WHERE alias_name = p.{name}), p.{name}) AS {name}"
 
 
 def preprocess_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """The 16-column match table with region, date, time, margin and win labels."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return fixtures.preprocess_fixtures(feeds.fixtures, feeds.venue_rules)
 
 
@@ -27,7 +27,7 @@ CLEAN_FIXTURES_SQL = f"WITH {MATCHES} SELECT * FROM matches"
 
 def match_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The clean match table with the results feed's state and weather."""
-    return fixtures.attach_weather(preprocess_fixtures(spark, folder), Feeds(spark, folder).results)
+    return fixtures.attach_weather(preprocess_fixtures(spark, folder), open_feeds(spark, folder).results)
 
 
 MATCH_WEATHER_SQL = f"""WITH {MATCHES}
@@ -37,8 +37,8 @@ FROM matches m LEFT JOIN (SELECT DISTINCT * FROM ({FLAT_RESULTS_SQL})) r ON r.id
 
 def clean_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The player feed without its unused fields, with named keys, canonical team names and full player names."""
-    feeds = Feeds(spark, folder)
-    return pack(players.clean_player_stats(feeds.players, feeds.aliases), {"metrics": FEED_FIELDS})
+    feeds = open_feeds(spark, folder)
+    return players.clean_player_stats(pack(feeds.players, {"metrics": FEED_FIELDS}), feeds.aliases)
 
 
 _TEAM_FIELDS = ["home_team_club_name", "away_team_club_name", "team_name"]
@@ -54,7 +54,7 @@ FROM (SELECT * REPLACE ({listed(_CANONICAL, _KEPT_TEXT)}) FROM flat_players p)""
 
 def canonical_names(spark: SparkSession, folder: str) -> DataFrame:
     """The two clubs and the team of every player row, under the names that fixtures use."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return lookups.canonical_names(feeds.players.select("year", "round_roundNumber", *_TEAM_FIELDS), feeds.aliases)
 
 
@@ -65,7 +65,7 @@ SELECT year, round_roundNumber, {listed(_CANONICAL, _TEAM_FIELDS)} FROM flat_pla
 def full_name(spark: SparkSession, folder: str) -> DataFrame:
     """The full name in every player row."""
     name = text.full_name(*map(F.col, players.NAME_PARTS))
-    return Feeds(spark, folder).players.select("providerId", "player_playerId", name.alias("full_name"))
+    return open_feeds(spark, folder).players.select("providerId", "player_playerId", name.alias("full_name"))
 
 
 FULL_NAME_SQL = f"WITH {FLAT_PLAYERS} SELECT providerId, player_playerId, {_FULL_NAME} AS full_name FROM flat_players"
@@ -74,7 +74,7 @@ FULL_NAME_SQL = f"WITH {FLAT_PLAYERS} SELECT providerId, player_playerId, {_FULL
 def in_set(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each player row names one of the two sides; false, not null, where it names none."""
     has_side = text.in_set(F.col(SIDE), SIDE_LABELS)
-    return Feeds(spark, folder).players.select("providerId", "player_playerId", SIDE, has_side.alias("has_side"))
+    return open_feeds(spark, folder).players.select("providerId", "player_playerId", SIDE, has_side.alias("has_side"))
 
 
 HAS_SIDE_SQL = """
@@ -85,7 +85,7 @@ FROM player_stats"""
 
 def venue_region(spark: SparkSession, folder: str) -> DataFrame:
     """The region of each fixture's venue."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return lookups.attach_region(feeds.fixtures.select("id", "venue"), feeds.venue_rules)
 
 
@@ -94,7 +94,7 @@ VENUE_REGION_SQL = f"WITH {MATCHES} SELECT id, venue, region FROM matches"
 
 def match_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date of each fixture."""
-    return Feeds(spark, folder).fixtures.select("id", "localtime", clock.match_date(F.col("localtime")).alias("date"))
+    return fixtures.with_start(open_feeds(spark, folder).fixtures).select("id", "localtime", "date")
 
 
 MATCH_DATE_SQL = f"WITH {DATED} SELECT id, d.localtime, date FROM dated d"
@@ -102,7 +102,7 @@ MATCH_DATE_SQL = f"WITH {DATED} SELECT id, d.localtime, date FROM dated d"
 
 def match_time(spark: SparkSession, folder: str) -> DataFrame:
     """The time of day at which each fixture starts."""
-    return Feeds(spark, folder).fixtures.select("id", "localtime", clock.match_time(F.col("localtime")).alias("time"))
+    return fixtures.with_start(open_feeds(spark, folder).fixtures).select("id", "localtime", "time")
 
 
 MATCH_TIME_SQL = f"WITH {DATED} SELECT id, d.localtime, time FROM dated d"
@@ -110,7 +110,8 @@ MATCH_TIME_SQL = f"WITH {DATED} SELECT id, d.localtime, time FROM dated d"
 
 def win_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The two win labels of each fixture."""
-    return fixtures.with_outcome(Feeds(spark, folder).fixtures).select("id", "hscore", "ascore", "home_win", "away_win")
+    labelled = fixtures.with_outcome(open_feeds(spark, folder).fixtures)
+    return labelled.select("id", "hscore", "ascore", "home_win", "away_win")
 
 
 WIN_FLAGS_SQL = f"WITH {DATED} SELECT id, hscore, ascore, home_win, away_win FROM dated"
@@ -118,7 +119,7 @@ WIN_FLAGS_SQL = f"WITH {DATED} SELECT id, hscore, ascore, home_win, away_win FRO
 
 def score_margin(spark: SparkSession, folder: str) -> DataFrame:
     """The signed home margin of each fixture."""
-    return fixtures.with_outcome(Feeds(spark, folder).fixtures).select("id", "hscore", "ascore", "hdiff")
+    return fixtures.with_outcome(open_feeds(spark, folder).fixtures).select("id", "hscore", "ascore", "hdiff")
 
 
 SCORE_MARGIN_SQL = "SELECT id, hscore, ascore, hscore - ascore AS hdiff FROM fixtures"

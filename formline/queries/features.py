@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from formline.jobs import features as jobs
 from formline.metrics import BASIC, names_of
 from formline.plans import features
-from formline.plans.form import team_form
 from formline.plans.team_stats import team_stats
 from formline.queries.loading import AFTER_CSV
 from formline.queries.shared_sql import (
@@ -18,14 +17,14 @@ from formline.queries.shared_sql import (
     dated,
     listed,
 )
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 from formline.sources.tables import seasons_of
-from formline.workspace import new_folder
+from formline.workspace import materialize, new_folder
 
 
 def match_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 262-column feature table by season, and read it back with the form in four arrays."""
-    table = jobs.build_match_features(Feeds(spark, folder), new_folder(spark, "features"))
+    table = jobs.build_match_features(open_feeds(spark, folder), new_folder(spark, "features"))
     return features.pack_form(table.read())
 
 
@@ -34,7 +33,8 @@ MATCH_FEATURES_SQL = f"WITH {FEATURES} SELECT * FROM features"
 
 def season_feature_export(spark: SparkSession, folder: str, season: int = 2023) -> DataFrame:
     """Export one season's features as CSV, and read them back with the form in four arrays."""
-    return features.pack_form(jobs.export_season_features(Feeds(spark, folder), new_folder(spark, "export"), season))
+    exported = jobs.export_season_features(open_feeds(spark, folder), new_folder(spark, "export"), season)
+    return features.pack_form(exported)
 
 
 EXPORTED_SEASON_FEATURES_SQL = f"WITH {FEATURES} SELECT {AFTER_CSV} FROM features WHERE year = 2023"
@@ -42,9 +42,10 @@ EXPORTED_SEASON_FEATURES_SQL = f"WITH {FEATURES} SELECT {AFTER_CSV} FROM feature
 
 def refresh_match_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feature table, carry the fixture updates through to it and read it back."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "features")
-    jobs.build_match_features(feeds, output)
-    return features.pack_form(jobs.refresh_match_features(feeds, output).read())
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "features")
+    form = materialize(jobs.form_of(feeds))
+    jobs.build_match_features(feeds, output, form)
+    return features.pack_form(jobs.refresh_match_features(feeds, output, form=form).read())
 
 
 REFRESHED_FEATURES_SQL = f"""WITH {MERGED_FIXTURES}, {dated("merged_fixtures")}, {FEATURES_OF_DATED}
@@ -53,8 +54,8 @@ SELECT * FROM features"""
 
 def form_differentials(spark: SparkSession, folder: str) -> DataFrame:
     """Home form minus away form, metric by metric, before each match."""
-    feeds = Feeds(spark, folder)
-    return features.form_differentials(feeds.fixtures, team_form(team_stats(feeds.players, feeds.aliases)))
+    feeds = open_feeds(spark, folder)
+    return features.form_differentials(feeds.fixtures, jobs.form_of(feeds))
 
 
 FORM_DIFFERENTIALS_SQL = f"""WITH {FEATURES}
@@ -66,7 +67,7 @@ FROM features WHERE id IS NOT NULL"""
 
 def upcoming_match_features(spark: SparkSession, folder: str) -> DataFrame:
     """Both teams' current form for the matches not yet played. Only their seasons' player rows are read."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     upcoming = features.upcoming_fixtures(feeds.fixtures).select("id", "year", "round", "hteam", "ateam")
     players = feeds.for_seasons(seasons_of(upcoming)).players
     return features.attach_form_so_far(upcoming, team_stats(players, feeds.aliases))
@@ -97,7 +98,7 @@ _CONCEDED = BASIC[1:]
 
 def conceded_form(spark: SparkSession, folder: str) -> DataFrame:
     """Defensive form: the goals, behinds, kicks, handballs and disposals each team has allowed so far."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return features.conceded_form(feeds.fixtures, team_stats(feeds.players, feeds.aliases, _CONCEDED))
 
 

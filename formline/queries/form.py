@@ -11,12 +11,12 @@ from formline.operators.windows import lag_columns
 from formline.plans import form
 from formline.plans.team_stats import side_rows, team_stats
 from formline.queries.shared_sql import FORM, FORM_OF_CELLS, SEASON_ORDER, TEAM_CELLS, team_cells
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 
 
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's form going into every round: its previous match's 61 metrics and their running means."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return form.team_form(team_stats(feeds.players, feeds.aliases))
 
 
@@ -25,7 +25,7 @@ TEAM_FORM_SQL = f"WITH {FORM} SELECT * FROM form"
 
 def team_form_unbiased(spark: SparkSession, folder: str) -> DataFrame:
     """Form that skips missing values and has no leading zero, so early rounds and gaps do not drag it down."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return form.unbiased_form(team_stats(feeds.players, feeds.aliases, skip_nulls=True))
 
 
@@ -41,7 +41,7 @@ GROUP BY ALL"""
 
 def late_alias(spark: SparkSession, folder: str) -> DataFrame:
     """Form computed under the feed's own spellings and renamed only afterwards, so each keeps its own history."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     finished = form.team_form(roll_up(side_rows(feeds.players), TEAM_ROUND, FULL))
     renamed = canonical_name(finished.withColumnRenamed("team", "feed_name"), feeds.aliases, "feed_name", "team")
     return renamed.select("year", "round", "feed_name", "team", SIDE, "metrics", "cum_metrics")
@@ -54,7 +54,7 @@ FROM form LEFT JOIN team_aliases ON alias_name = team"""
 
 def lag_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's 61 metrics from its team's previous match that season, with gaps left as nulls."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     stats = team_stats(feeds.players, feeds.aliases)
     return pack(lag_columns(stats, form.TEAM_SEASON, form.ROUND_ORDER, METRICS), {"metrics": METRICS})
 
@@ -66,7 +66,7 @@ FROM (SELECT *, lag(value) OVER ({SEASON_ORDER}) AS previous FROM team_cells) GR
 
 def cumulative_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Season-to-date averages of all metrics after each round, with gaps in the data left visible."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return form.season_to_date(team_stats(feeds.players, feeds.aliases))
 
 
@@ -84,7 +84,7 @@ _LAST_THREE = "WINDOW w AS (PARTITION BY team, slot ORDER BY year, round NULLS L
 
 def rolling_team_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Three-match averages of all 61 metrics, across seasons, the match itself included."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     rolled = form.rolling_stats(team_stats(feeds.players, feeds.aliases))
     return pack(rolled, {"roll_metrics": [f"roll_{name}" for name in METRICS]}).select(*TEAM_ROUND, "roll_metrics")
 
@@ -96,7 +96,7 @@ FROM (SELECT *, {_ROLLED} AS rolled FROM team_cells {_LAST_THREE}) GROUP BY ALL"
 
 def rolling_mean(spark: SparkSession, folder: str, metric: str = "disposals") -> DataFrame:
     """One metric per side and round, beside the team's three-match average of it."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return form.rolling_stats(team_stats(feeds.players, feeds.aliases, pick(metric)), prefix="avg_")
 
 
@@ -107,7 +107,7 @@ FROM team_cells WHERE metric = 'disposals' {_LAST_THREE}"""
 
 def rolling_home_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's three-match average of goals over its home matches only."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     rolled = form.rolling_stats(filter_side(team_stats(feeds.players, feeds.aliases, pick("goals")), HOME))
     return rolled.selectExpr("year", "round", "team AS hteam", "goals AS ht_goals", "roll_goals AS avg_ht_goals")
 

@@ -9,14 +9,14 @@ from formline.plans.fixtures import preprocess_fixtures
 from formline.queries.shared_sql import FLAT_PLAYERS, IS_NEWEST, MATCHES, MERGED_FIXTURES, listed
 from formline.sources import csv_files
 from formline.sources.dumps import FIRST_SEASON, LAST_SEASON
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 from formline.sources.schemas import DUMPED_FIXTURES, TEXT, UNUSED_PLAYER_FIELDS
 from formline.workspace import new_folder
 
 
 def read_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The nested player feed as a flat, typed table, with the never-filled fields and the metrics in an array each."""
-    return pack(Feeds(spark, folder).players, {"unused_fields": UNUSED_PLAYER_FIELDS, "metrics": FEED_FIELDS})
+    return pack(open_feeds(spark, folder).players, {"unused_fields": UNUSED_PLAYER_FIELDS, "metrics": FEED_FIELDS})
 
 
 FLAT_PLAYER_STATS_SQL = f"""WITH {FLAT_PLAYERS}
@@ -27,7 +27,7 @@ FROM flat_players"""
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """The nested results feed, with state and weather, as a flat table."""
-    return Feeds(spark, folder).results
+    return open_feeds(spark, folder).results
 
 
 FLAT_RESULTS_SQL = """
@@ -39,7 +39,7 @@ FROM match_results"""
 
 def backfill_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw fixture fetches of all seasons, archive them by season and read the archive back."""
-    return archive.backfill_seasons(Feeds(spark, folder).dumps, new_folder(spark, "backfill")).read()
+    return archive.backfill_seasons(open_feeds(spark, folder).dumps, new_folder(spark, "backfill")).read()
 
 
 _JSON_TEXT = "CASE WHEN json_type(doc, '$.{0}') = 'VARCHAR' THEN doc ->> '$.{0}' END AS \"{0}\""
@@ -62,7 +62,7 @@ WHERE is_sound QUALIFY line_id = max(line_id) OVER (PARTITION BY id)"""
 
 def read_season_parquet(spark: SparkSession, folder: str, season: int = FIRST_SEASON) -> DataFrame:
     """Archive all fixtures by season, then read one season back without touching the others."""
-    return archive.archive_fixtures(Feeds(spark, folder).fixtures, new_folder(spark, "archive")).read([season])
+    return archive.archive_fixtures(open_feeds(spark, folder).fixtures, new_folder(spark, "archive")).read([season])
 
 
 FIRST_SEASON_SQL = "SELECT * FROM fixtures WHERE year = 1899"
@@ -70,7 +70,7 @@ FIRST_SEASON_SQL = "SELECT * FROM fixtures WHERE year = 1899"
 
 def write_season_parquet(spark: SparkSession, folder: str, season: int = LAST_SEASON) -> DataFrame:
     """Archive all fixtures, replace one season by its newest fetch and read the archive back."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "archive")
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "archive")
     archive.archive_fixtures(feeds.fixtures, output)
     return archive.replace_season(feeds.updates, output, season).read()
 
@@ -82,7 +82,7 @@ SELECT * FROM fixtures WHERE year NOT IN (SELECT year FROM fetched) UNION ALL SE
 
 def upsert_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all fixtures, merge the updates in by id and read the archive back."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "archive")
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "archive")
     archive.archive_fixtures(feeds.fixtures, output)
     return archive.upsert_fixtures(feeds.updates, output).read()
 
@@ -92,7 +92,7 @@ UPSERTED_FIXTURES_SQL = f"WITH {MERGED_FIXTURES} SELECT * FROM merged_fixtures"
 
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the clean match table as CSV, with NA for null, and read the files back."""
-    feeds, path = Feeds(spark, folder), new_folder(spark, "matches")
+    feeds, path = open_feeds(spark, folder), new_folder(spark, "matches")
     matches = preprocess_fixtures(feeds.fixtures, feeds.venue_rules)
     csv_files.write_csv(matches, path)
     return csv_files.read_csv(spark, path, matches.schema)

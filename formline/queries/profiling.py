@@ -14,7 +14,7 @@ from formline.operators.reshape import union_by_name
 from formline.plans.team_stats import team_stats
 from formline.queries.loading import FLAT_RESULTS_SQL
 from formline.queries.shared_sql import FLAT_PLAYERS, PLAYER_CELLS, PLAYER_FIELDS, TEAM_CELLS, listed, same
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import Feeds, open_feeds
 
 
 def _player_metrics(feeds: Feeds) -> DataFrame:
@@ -23,7 +23,7 @@ def _player_metrics(feeds: Feeds) -> DataFrame:
 
 def any_missing(spark: SparkSession, folder: str) -> DataFrame:
     """For each input table, whether any value at all is missing."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     tables = {
         "player_stats": feeds.players,
         "fixtures": feeds.fixtures,
@@ -32,7 +32,8 @@ def any_missing(spark: SparkSession, folder: str) -> DataFrame:
         "venue_regions": feeds.venue_rules,
     }
     return union_by_name(
-        missing.any_missing(rows).select(F.lit(name).alias("table_name"), "has_missing") for name, rows in tables.items()
+        missing.any_missing(rows).select(F.lit(name).alias("table_name"), "has_missing")
+        for name, rows in tables.items()
     )
 
 
@@ -48,7 +49,7 @@ UNION ALL SELECT 'venue_regions', {_INCOMPLETE.format("venue_regions")}"""
 
 def empty_columns(spark: SparkSession, folder: str) -> DataFrame:
     """For every field of the player feed, how often it has a value and whether it can be dropped as empty."""
-    return missing.empty_columns(Feeds(spark, folder).players)
+    return missing.empty_columns(open_feeds(spark, folder).players)
 
 
 _PRESENT = f"""count(*) AS player_rows, unnest([{listed("'{name}'", PLAYER_FIELDS)}]) AS column_name,
@@ -61,7 +62,7 @@ FROM (SELECT {_PRESENT} FROM flat_players)"""
 
 def missing_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each player field is in each season, to choose the seasons and metrics that a model can use."""
-    return missing.count_missing(Feeds(spark, folder).players, by=["year"]).selectExpr(
+    return missing.count_missing(open_feeds(spark, folder).players, by=["year"]).selectExpr(
         "year",
         "column_name",
         "present + missing AS player_rows",
@@ -78,7 +79,7 @@ FROM (SELECT year, {_PRESENT} FROM flat_players GROUP BY year)"""
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, exact quartiles, mean, maximum and missing count of every team metric."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return distributions.numeric_summary(team_stats(feeds.players, feeds.aliases), METRICS)
 
 
@@ -91,7 +92,7 @@ FROM catalogue LEFT JOIN team_cells USING (metric) GROUP BY metric"""
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each team metric's values counted in equal-width bins with round edges."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return count_in_bins(team_stats(feeds.players, feeds.aliases), METRICS)
 
 
@@ -118,7 +119,7 @@ FROM bins b"""
 
 def metric_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, variance, skewness and share of zeros of every player metric, to see which are close to Poisson."""
-    return distributions.dispersion(_player_metrics(Feeds(spark, folder)), METRICS)
+    return distributions.dispersion(_player_metrics(open_feeds(spark, folder)), METRICS)
 
 
 METRIC_DISPERSION_SQL = f"""WITH {PLAYER_CELLS},
@@ -132,7 +133,7 @@ FROM catalogue LEFT JOIN centred USING (metric) GROUP BY metric"""
 
 def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every two team metrics, to find the redundant ones."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     pairs = correlations(team_stats(feeds.players, feeds.aliases), list(combinations(sorted(METRICS), 2)))
     return pairs.withColumnsRenamed({"column_a": "metric_a", "column_b": "metric_b"})
 
@@ -151,10 +152,10 @@ LEFT JOIN measured m ON m.metric_a = a.metric AND m.metric_b = b.metric"""
 
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of every player metric in every season, from one pass in bounded memory."""
-    return distributions.approx_quartiles(_player_metrics(Feeds(spark, folder)), METRICS, by=["year"])
+    return distributions.approx_quartiles(_player_metrics(open_feeds(spark, folder)), METRICS, by=["year"])
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the different players and matches in the feed, per season and, under a null year, overall."""
     counted = {"players": "player_playerId", "matches": "providerId"}
-    return distributions.approx_distinct(Feeds(spark, folder).players, counted, by="year", count_as="player_rows")
+    return distributions.approx_distinct(open_feeds(spark, folder).players, counted, by="year", count_as="player_rows")

@@ -6,7 +6,7 @@ from formline.jobs import validation
 from formline.metrics import FEED_FIELDS
 from formline.plans import audits
 from formline.queries.shared_sql import FLAT_PLAYERS, PLAYERS, SIDES, TEAM_CELLS, same
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 from formline.workspace import new_folder
 
 _TEAM_ROUND = ("year", "round", "team", "teamStatus")
@@ -14,7 +14,7 @@ _TEAM_ROUND = ("year", "round", "team", "teamStatus")
 
 def validate_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the fixtures that would spoil labels or joins, and list the rules that each breaks."""
-    return validation.validate_fixtures(Feeds(spark, folder).fixtures, new_folder(spark, "validation"))
+    return validation.validate_fixtures(open_feeds(spark, folder).fixtures, new_folder(spark, "validation"))
 
 
 FIXTURE_BREACHES_SQL = f"""WITH {SIDES}
@@ -30,7 +30,7 @@ UNION SELECT s.id, year, 'repeated_slot' FROM sides s JOIN sides o USING (year,
 
 def validate_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the player rows with unusable keys or impossible numbers, and count them per match and rule."""
-    return validation.validate_players(Feeds(spark, folder).players, new_folder(spark, "validation"))
+    return validation.validate_players(open_feeds(spark, folder).players, new_folder(spark, "validation"))
 
 
 _UNSIGNED = [name for name in FEED_FIELDS if name not in ("dreamTeamPoints", "ratingPoints", "metresGained")]
@@ -52,7 +52,7 @@ WHERE is_broken GROUP BY ALL"""
 
 def join_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per season, which matches the feature joins keep, lose or leave without a fixture."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return audits.join_coverage(feeds.fixtures, feeds.players, feeds.aliases)
 
 
@@ -72,7 +72,7 @@ FROM kinds GROUP BY year"""
 
 def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:
     """The venues that get no region, to keep the venue rules up to date."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return audits.unmapped_venues(feeds.fixtures, feeds.venue_rules)
 
 
@@ -83,7 +83,7 @@ FROM fixtures WHERE venue IS NOT NULL AND venue NOT IN (SELECT venue FROM venue_
 
 def unmatched_team_names(spark: SparkSession, folder: str) -> DataFrame:
     """The player feed's team names that match no fixture team even after aliases are applied."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return audits.unmatched_team_names(feeds.fixtures, feeds.players, feeds.aliases)
 
 
@@ -94,7 +94,7 @@ FROM players ANTI JOIN sides USING (year, team) WHERE team IS NOT NULL GROUP BY
 
 def suggest_team_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest fixture team behind each unknown team name, from the opponents it met."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return audits.suggest_team_aliases(feeds.fixtures, feeds.players, feeds.aliases)
 
 
@@ -116,7 +116,7 @@ QUALIFY row_number() OVER (PARTITION BY team ORDER BY votes DESC, suggested_team
 
 def reconcile_goals(spark: SparkSession, folder: str) -> DataFrame:
     """The sides whose players' goals do not add up to the goals in the fixture feed."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return audits.reconcile_goals(feeds.fixtures, feeds.players, feeds.aliases)
 
 

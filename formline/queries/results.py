@@ -8,12 +8,12 @@ from formline.queries.cleaning import preprocess_fixtures
 from formline.queries.shaping import TEAM_MATCHES_SQL
 from formline.queries.shared_sql import MATCHES, SIDES, SIDES_OF_DATED
 from formline.ratings import elo, margins
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 
 
 def rolling_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's three-match average of goals, home and away together, the match itself included."""
-    return history.rolling_goals(Feeds(spark, folder).fixtures)
+    return history.rolling_goals(open_feeds(spark, folder).fixtures)
 
 
 ROLLING_GOALS_SQL = f"""WITH {SIDES}
@@ -25,7 +25,7 @@ WINDOW w AS (PARTITION BY team ORDER BY date NULLS LAST, teamStatus DESC, id ROW
 
 def sort_team_date(spark: SparkSession, folder: str) -> DataFrame:
     """One row per team and fixture, numbered in team and date order."""
-    return sort_rows(history.team_matches(Feeds(spark, folder).fixtures), ["team", *history.DATE_ORDER])
+    return sort_rows(history.team_matches(open_feeds(spark, folder).fixtures), ["team", *history.DATE_ORDER])
 
 
 SORTED_TEAM_MATCHES_SQL = f"""
@@ -35,7 +35,7 @@ FROM ({TEAM_MATCHES_SQL})"""
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """The record between the two teams before each match, over their whole history."""
-    return history.head_to_head(Feeds(spark, folder).fixtures)
+    return history.head_to_head(open_feeds(spark, folder).fixtures)
 
 
 HEAD_TO_HEAD_SQL = f"""WITH {SIDES}
@@ -66,7 +66,7 @@ FROM placed LEFT JOIN homes USING (year, team)"""
 
 def ladder_by_round(spark: SparkSession, folder: str) -> DataFrame:
     """Each competition's standings after every round."""
-    return standings.ladder_by_round(Feeds(spark, folder).fixtures)
+    return standings.ladder_by_round(open_feeds(spark, folder).fixtures)
 
 
 LADDER_SQL = f"""WITH {SIDES},
@@ -104,7 +104,7 @@ GROUP BY ROLLUP (region, decade)"""
 
 def team_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of teams linked by any chain of matches, within which form and ratings are comparable."""
-    return standings.team_pools(Feeds(spark, folder).fixtures)
+    return standings.team_pools(open_feeds(spark, folder).fixtures)
 
 
 TEAM_POOLS_SQL = f"""WITH RECURSIVE {SIDES},
@@ -118,9 +118,9 @@ SELECT team, min(reached) AS pool, count(*) AS pool_teams FROM reach GROUP BY te
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Both teams' Elo ratings before every match, carried through all seasons."""
-    return elo.elo_ratings(Feeds(spark, folder).fixtures)
+    return elo.elo_ratings(open_feeds(spark, folder).fixtures)
 
 
 def margin_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's season strength in points, adjusted for the strength of its opponents."""
-    return margins.margin_ratings(Feeds(spark, folder).fixtures)
+    return margins.margin_ratings(open_feeds(spark, folder).fixtures)

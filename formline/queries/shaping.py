@@ -11,7 +11,7 @@ from formline.plans.history import HOME_OR_AWAY, team_matches
 from formline.plans.players import KEY_NAMES, REDUNDANT_FIELDS
 from formline.plans.team_stats import team_stats
 from formline.queries.shared_sql import DATED, FLAT_PLAYERS, SIDES, TEAM_CELLS, listed
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 from formline.sources.schemas import FIXTURES, INT, TEXT, UNUSED_PLAYER_FIELDS
 
 _FIXTURE_TEXT = [field.name for field in FIXTURES if field.dataType == TEXT]
@@ -21,7 +21,7 @@ _FIXTURE_NUMBERS = [field.name for field in FIXTURES if field.dataType == INT]
 def select_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The schedule: who plays whom, when and where."""
     schedule = ["year", "round", "localtime", "venue", "hteam", "ateam", "id"]
-    return columns.select_columns(Feeds(spark, folder).fixtures, schedule)
+    return columns.select_columns(open_feeds(spark, folder).fixtures, schedule)
 
 
 SCHEDULE_SQL = "SELECT year, round, f.localtime, venue, hteam, ateam, id FROM fixtures f"
@@ -29,7 +29,7 @@ SCHEDULE_SQL = "SELECT year, round, f.localtime, venue, hteam, ateam, id FROM fi
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The flat player feed without its redundant and never-filled fields."""
-    return columns.drop_columns(Feeds(spark, folder).players, REDUNDANT_FIELDS + UNUSED_PLAYER_FIELDS)
+    return columns.drop_columns(open_feeds(spark, folder).players, REDUNDANT_FIELDS + UNUSED_PLAYER_FIELDS)
 
 
 LEAN_PLAYERS_SQL = f"""WITH {FLAT_PLAYERS}
@@ -38,7 +38,7 @@ SELECT * EXCLUDE ({", ".join(REDUNDANT_FIELDS + UNUSED_PLAYER_FIELDS)}) FROM fla
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each player row's match keys under the names that fixtures use."""
-    keys = Feeds(spark, folder).players.select("providerId", "player_playerId", "year", *KEY_NAMES)
+    keys = open_feeds(spark, folder).players.select("providerId", "player_playerId", "year", *KEY_NAMES)
     return columns.rename_columns(keys, KEY_NAMES)
 
 
@@ -51,7 +51,7 @@ FROM flat_players"""
 def select_as(spark: SparkSession, folder: str) -> DataFrame:
     """The home side of each fixture as team, goals and date."""
     sources = {"team": "hteam", "goals": "hgoals", "date": "date", "id": "id"}
-    return columns.select_as(with_start(Feeds(spark, folder).fixtures), sources)
+    return columns.select_as(with_start(open_feeds(spark, folder).fixtures), sources)
 
 
 HOME_GOALS_SQL = f"WITH {DATED} SELECT hteam AS team, hgoals AS goals, date, id FROM dated"
@@ -67,7 +67,7 @@ TAGGED_HOME_GOALS_SQL = f"SELECT *, 'home' AS home_or_away FROM ({HOME_GOALS_SQL
 
 def unpivot_sides(spark: SparkSession, folder: str) -> DataFrame:
     """One row per team and fixture."""
-    return team_matches(Feeds(spark, folder).fixtures)
+    return team_matches(open_feeds(spark, folder).fixtures)
 
 
 TEAM_MATCHES_SQL = f"WITH {SIDES} SELECT team, goals, date, teamStatus AS home_or_away, id FROM sides"
@@ -75,7 +75,7 @@ TEAM_MATCHES_SQL = f"WITH {SIDES} SELECT team, goals, date, teamStatus AS home_o
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every known version of every fixture: the stored rows, which have no delivery columns, and the updates."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return reshape.union_by_name([feeds.fixtures, feeds.updates])
 
 
@@ -84,7 +84,7 @@ FIXTURE_VERSIONS_SQL = "SELECT * FROM fixtures UNION ALL BY NAME SELECT * FROM f
 
 def across_type(spark: SparkSession, folder: str) -> DataFrame:
     """The fixtures with the outer spaces trimmed from every text column."""
-    return columns.across_type(Feeds(spark, folder).fixtures, StringType, F.trim)
+    return columns.across_type(open_feeds(spark, folder).fixtures, StringType, F.trim)
 
 
 TRIMMED_FIXTURES_SQL = f"""SELECT * REPLACE ({listed('trim(f.{name}) AS "{name}"', _FIXTURE_TEXT)}) FROM fixtures f"""
@@ -94,7 +94,7 @@ _MARKS = ["marks", "marks_inside_50", "marks_on_lead"]
 
 def across_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's goals, beside all its `marks` totals turned into figures per player."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     stats = team_stats(feeds.players, feeds.aliases, pick("goals", *_MARKS), count_as="player_rows")
     return columns.across_prefix(stats, ["marks"], lambda total: total / F.col("player_rows"))
 
@@ -107,7 +107,7 @@ FROM team_cells GROUP BY ALL"""
 
 def fill_zero(spark: SparkSession, folder: str) -> DataFrame:
     """The fixtures with a zero for every missing number and text."""
-    return columns.fill_zero(Feeds(spark, folder).fixtures, keep=["id"])
+    return columns.fill_zero(open_feeds(spark, folder).fixtures, keep=["id"])
 
 
 ZERO_FILLED_FIXTURES_SQL = f"""
@@ -120,7 +120,7 @@ _BOX_SCORE = ["providerId", "player_playerId", "team_name", sides.SIDE, *names_o
 
 def filter_side(spark: SparkSession, folder: str) -> DataFrame:
     """The basic counts of every player who played at home."""
-    return sides.filter_side(Feeds(spark, folder).players, sides.HOME).select(*_BOX_SCORE)
+    return sides.filter_side(open_feeds(spark, folder).players, sides.HOME).select(*_BOX_SCORE)
 
 
 HOME_PLAYERS_SQL = f"WITH {FLAT_PLAYERS} SELECT {', '.join(_BOX_SCORE)} FROM flat_players WHERE teamStatus = 'home'"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formline.metrics import BASIC, names_of
 from formline.queries.loading import FLAT_RESULTS_SQL, TYPED_LINES
 from formline.queries.shared_sql import NEWEST_UPDATES, SIDES_OF_DATED, TEAM_CELLS, TEAM_STATS, dated, listed
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import open_feeds
 from formline.streaming import delay, ingest, results, teams, weather
 from formline.workspace import new_folder
 
@@ -13,7 +13,7 @@ from formline.workspace import new_folder
 def stream_fixture_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Archive fixture lines as they land, quarantine the bad ones, and count both per season."""
     output = new_folder(spark, "stream")
-    ingest.ingest_fixture_lines(Feeds(spark, folder).stream("fixture_dumps"), output).awaitTermination()
+    ingest.ingest_fixture_lines(open_feeds(spark, folder).stream("fixture_dumps"), output).awaitTermination()
     return ingest.count_landed_lines(spark, output)
 
 
@@ -26,7 +26,7 @@ FROM typed_lines GROUP BY season"""
 def stream_player_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the player feed by season, each distinct row once, and count the stored rows per match."""
     output = new_folder(spark, "stream")
-    ingest.ingest_players(Feeds(spark, folder).stream("player_stats"), output).awaitTermination()
+    ingest.ingest_players(open_feeds(spark, folder).stream("player_stats"), output).awaitTermination()
     return ingest.count_landed_players(spark, output)
 
 
@@ -38,7 +38,7 @@ FROM (SELECT DISTINCT * FROM player_stats) GROUP BY ALL"""
 def stream_fixture_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's newest score and labels from the update stream."""
     output = new_folder(spark, "stream")
-    results.follow_results(Feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
+    results.follow_results(open_feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
     return results.live_results(spark, output).read().drop("updated")
 
 
@@ -49,7 +49,7 @@ SELECT id, update_id, year, round, hteam, ateam, hscore, ascore, complete, hdiff
 def stream_rolling_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's average goals over its last three finished matches, from the update stream."""
     output = new_folder(spark, "stream")
-    results.follow_rolling_goals(Feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
+    results.follow_rolling_goals(open_feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
     return results.live_rolling_goals(spark, output).read().drop("bucket")
 
 
@@ -63,7 +63,7 @@ FROM (
 
 def stream_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's six basic statistics, kept current as player rows arrive."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "stream")
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "stream")
     teams.follow_team_stats(feeds.stream("player_stats"), feeds.aliases, output).awaitTermination()
     return teams.live_team_stats(spark, output).read()
 
@@ -75,7 +75,7 @@ FROM team_stats"""
 
 def stream_team_form(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's form for its next match, kept current as player rows arrive, late ones included."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "stream")
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "stream")
     teams.follow_team_form(feeds.stream("player_stats"), feeds.aliases, output).awaitTermination()
     return teams.live_team_form(spark, output).read()
 
@@ -93,7 +93,7 @@ GROUP BY ALL"""
 def stream_feed_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How late fixture changes arrive, day by day."""
     output = new_folder(spark, "stream")
-    delay.follow_feed_delay(Feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
+    delay.follow_feed_delay(open_feeds(spark, folder).stream("fixture_updates"), output).awaitTermination()
     return delay.feed_delay(spark, output).read().drop("year")
 
 
@@ -106,7 +106,7 @@ WHERE updated IS NOT NULL GROUP BY ALL"""
 
 def stream_match_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Fixtures paired with their weather as the two feeds arrive independently."""
-    feeds, output = Feeds(spark, folder), new_folder(spark, "stream")
+    feeds, output = open_feeds(spark, folder), new_folder(spark, "stream")
     weather.follow_match_weather(feeds.stream("fixtures"), feeds.stream("match_results"), output).awaitTermination()
     return weather.live_match_weather(spark, output).read()
 

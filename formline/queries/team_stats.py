@@ -27,7 +27,7 @@ from formline.queries.shared_sql import (
     same,
     with_both_sides,
 )
-from formline.sources.feeds import Feeds
+from formline.sources.feeds import Feeds, open_feeds
 from formline.workspace import materialize, new_folder
 
 
@@ -44,7 +44,7 @@ def _sides_appended(stats: DataFrame) -> DataFrame:
 
 def team_stats_full(spark: SparkSession, folder: str) -> DataFrame:
     """All 61 metrics per side and round: counts summed over the players, rates averaged."""
-    return _packed_stats(Feeds(spark, folder), FULL)
+    return _packed_stats(open_feeds(spark, folder), FULL)
 
 
 FULL_TEAM_STATS_SQL = f"WITH {TEAM_STATS} SELECT year, round, team, teamStatus, metrics FROM team_stats"
@@ -52,7 +52,7 @@ FULL_TEAM_STATS_SQL = f"WITH {TEAM_STATS} SELECT year, round, team, teamStatus,
 
 def team_stats_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per-player averages of all 61 metrics for each home team and round."""
-    return sides.one_side(_packed_stats(Feeds(spark, folder), MEANS), sides.HOME)
+    return sides.one_side(_packed_stats(open_feeds(spark, folder), MEANS), sides.HOME)
 
 
 HOME_TEAM_MEANS_SQL = f"""WITH {TEAM_STATS}
@@ -61,7 +61,7 @@ SELECT year, round, team AS hteam, teamStatus, means AS ht_metrics FROM team_sta
 
 def team_stats_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of goals, behinds, kicks and handballs and averages of the rest; home and away rows appended by name."""
-    return _sides_appended(_packed_stats(Feeds(spark, folder), HYBRID))
+    return _sides_appended(_packed_stats(open_feeds(spark, folder), HYBRID))
 
 
 HYBRID_TEAM_STATS_SQL = f"""WITH {TEAM_STATS}
@@ -73,7 +73,7 @@ SELECT year, round, NULL, team, teamStatus, NULL, hybrid FROM team_stats WHERE t
 
 def team_stats_basic(spark: SparkSession, folder: str) -> DataFrame:
     """The six basic statistics per side and round; home and away rows appended by name."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return _sides_appended(team_stats(feeds.players, feeds.aliases, BASIC))
 
 
@@ -92,7 +92,7 @@ _RATES = ["timeOnGroundPercentage", "disposalEfficiency", "goalAccuracy"]
 
 def group_sum(spark: SparkSession, folder: str) -> DataFrame:
     """The basic counts summed per side of each of the feed's own matches; null if a player's is missing."""
-    return aggregate.group_sum(Feeds(spark, folder).players, _MATCH_SIDE, _COUNTS)
+    return aggregate.group_sum(open_feeds(spark, folder).players, _MATCH_SIDE, _COUNTS)
 
 
 SIDE_SUMS_SQL = f"""WITH {FLAT_PLAYERS}
@@ -103,7 +103,7 @@ FROM flat_players GROUP BY year, providerId, teamStatus"""
 
 def group_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The basic rates averaged per side of each of the feed's own matches; null if a player's is missing."""
-    return aggregate.group_mean(Feeds(spark, folder).players, _MATCH_SIDE, _RATES)
+    return aggregate.group_mean(open_feeds(spark, folder).players, _MATCH_SIDE, _RATES)
 
 
 SIDE_MEANS_SQL = f"""WITH {FLAT_PLAYERS}
@@ -124,7 +124,7 @@ FROM ({FULL_TEAM_STATS_SQL})"""
 
 def experienced_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-player team averages that leave out players in their first round."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return pack(lineups.experienced_team_stats(feeds.players, feeds.aliases), {"mean_metrics": METRICS})
 
 
@@ -147,7 +147,7 @@ FROM means GROUP BY ALL"""
 
 def lineup_form(spark: SparkSession, folder: str) -> DataFrame:
     """Each line-up rated by its players' career averages of rating points before the match."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return lineups.lineup_form(feeds.players, feeds.aliases)
 
 
@@ -160,7 +160,7 @@ GROUP BY ALL"""
 
 def right_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every home side's basic statistics, with its clean match where there is one."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     home = sides.one_side(team_stats(feeds.players, feeds.aliases, BASIC), sides.HOME)
     matches = preprocess_fixtures(feeds.fixtures, feeds.venue_rules)
     return joins.right_join(matches, materialize(home), ["year", "round", "hteam"])
@@ -174,7 +174,7 @@ FROM matches m RIGHT JOIN (SELECT * FROM team_stats WHERE teamStatus = 'home') h
 
 def attach_sides(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean match with both sides' number of player rows and their players' goals."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     stats = team_stats(feeds.players, feeds.aliases, pick("goals"), count_as="player_rows")
     return sides.attach_sides(preprocess_fixtures(feeds.fixtures, feeds.venue_rules), stats, sides.suffixed)
 
@@ -188,7 +188,7 @@ MATCH_GOALS_SQL = f"WITH {MATCHES}, {TEAM_STATS}" + with_both_sides(
 
 def match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean match with both sides' six basic statistics."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     stats = team_stats(feeds.players, feeds.aliases, BASIC)
     return sides.attach_sides(preprocess_fixtures(feeds.fixtures, feeds.venue_rules), stats, sides.prefixed)
 
@@ -206,7 +206,7 @@ ONE_TEAMS_MATCHES_SQL = f"SELECT * FROM ({MATCH_STATS_SQL}) WHERE 'Quillmere' IN
 
 def match_hybrid_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each match with both sides' hybrid statistics as 140-column CSV, and read it back into arrays."""
-    exported = export_match_stats(Feeds(spark, folder), new_folder(spark, "export"))
+    exported = export_match_stats(open_feeds(spark, folder), new_folder(spark, "export"))
     return pack(exported, HYBRID_LAYOUT, null_with={"ht_metrics": "teamStatus_x"})
 
 
@@ -216,7 +216,7 @@ SELECT {AFTER_CSV} FROM ({with_both_sides("team_stats", "h.hybrid AS ht_metrics"
 
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each side of every fixture with its win label and its hybrid statistics."""
-    feeds = Feeds(spark, folder)
+    feeds = open_feeds(spark, folder)
     return features.attach_labels(feeds.fixtures, _packed_stats(feeds, HYBRID))
 
 

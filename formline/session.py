@@ -1,27 +1,43 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These can be changed on a running session. They affect speed only, never a result.
+QUERY_SETTINGS = {
+    # Fusing the steps over very wide rows gives one huge method, which the JVM compiles late or, past
+    # 8,000 bytes, never. A scan of the whole player feed then runs about four times slower.
+    "spark.sql.codegen.maxFields": "50",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These apply only to a session that is started here.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A 61-metric plan generates dozens of classes; the default cache of 100 recompiles them all the time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state is never evicted, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A 61-metric plan generates dozens of classes; the default cache of 100 recompiles them all the time.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("formline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("formline").config(map={**START_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `QUERY_SETTINGS` that the session's owner has not set."""
+    for key, value in QUERY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formline.functions.text import MISSING_TEXT
+from formline.sources.folders import replacing
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -14,7 +15,7 @@ _NO_MARKER = "\0null\0"
 
 def write_csv(rows: DataFrame, path: str, null_as: str = MISSING_TEXT) -> None:
     """Write a folder of CSV parts with headers, replacing an earlier export."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", nullValue=null_as).csv(path)
+    replacing(rows, path).options(**_DIALECT, lineSep="\n", nullValue=null_as).csv(path)
 
 
 def read_csv(

@@ -50,7 +50,7 @@ def _typed(field: StructField) -> str:
     text = f"CAST({value} AS STRING)"
     if field.dataType == TEXT:
         return f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL) AS {quoted(field.name)}"
-    digits = rf"regexp_extract({text}, r'\A(-?[0-9]+)(\.0+)?\z', 1)"
+    digits = rf"regexp_substr({text}, r'\A-?[0-9]+(?=(\.0+)?\z)')"
     return f"try_cast({digits} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
 

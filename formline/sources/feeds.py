@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formline import presets
+from formline.session import tune
 from formline.sources import schemas
 from formline.sources.folders import Location
 from formline.sources.landed import read_landed
@@ -94,3 +95,8 @@ class Feeds:
         if Location(self.spark, self._path(name)).exists():
             return read_landed(self.spark, self._path(name), schema)
         return small_table(self.spark, preset, schema)
+
+
+def open_feeds(spark: SparkSession, folder: str) -> Feeds:
+    """The feeds of a folder, on a session that may have been started elsewhere and is tuned here."""
+    return Feeds(tune(spark), folder)

@@ -2,7 +2,10 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the names in a folder written by Spark begin, partition folders aside.
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary", "_staging", ".spark-staging")
 
 
 class Location:
@@ -45,3 +48,13 @@ class OwnFolder(Location):
         """Remove the folder, `marker` first, so that a half-removed folder never looks complete."""
         self._store.delete((self / marker)._handle, False)
         self._store.delete(self._handle, True)
+
+
+def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces an earlier result at `path`. A path that holds anything else is refused."""
+    expected = (*_SPARK_OUTPUT, f"{partition_by}=") if partition_by else _SPARK_OUTPUT
+    foreign = [name for name in Location(rows.sparkSession, path).names() if not name.startswith(expected)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition_by) if partition_by else writer

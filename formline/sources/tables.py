@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from formline.operators.aggregate import newest_per_key
 from formline.operators.columns import select_columns
 from formline.operators.joins import join_on
-from formline.sources.folders import Location, OwnFolder
+from formline.operators.versions import apply_versions
+from formline.sources.folders import Location, OwnFolder, replacing
 
 DELIVERY = "delivery"
 
@@ -37,6 +37,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).where(F.lit(False)).select("row.*")
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a result as Parquet in place of an earlier one, and return the files read back."""
+    replacing(rows, path, partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def seasons_of(rows: DataFrame, column: str = "year") -> list[int]:
     """The distinct values of a partition column, of which there are as few as there are folders."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -68,18 +74,17 @@ class SeasonTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        _write(select_columns(rows, self.schema.names), self.path, [self.column], "static")
+        balanced = _balanced(select_columns(rows, self.schema.names), self.column)
+        replacing(balanced, self.path, self.column).parquet(self.path)
 
-    def replace_seasons(self, rows: DataFrame, seasons: Collection[int] = ()) -> None:
-        """Replace the seasons that occur in `rows`, and empty those of `seasons` that do not.
+    def replace_seasons(self, rows: DataFrame) -> None:
+        """Replace the seasons that occur in `rows`.
 
         A season's folder is swapped in only once every task has finished, and the files of other
         seasons are not touched. If `rows` are derived from this table, use `rewrite_seasons`.
         """
         self.recover()
         self._publish(rows)
-        if seasons:
-            self._empty(set(seasons).intersection(self.seasons()).difference(seasons_of(rows, self.column)))
 
     def rewrite_seasons(self, seasons: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some seasons by `change` of their stored rows. Applying `change` twice must do no harm.
@@ -128,15 +133,9 @@ class SeasonTable:
         Only the seasons that hold or gain one of these keys are rewritten.
         """
         self.recover()
-        changed = versions.select(*keys).distinct()
-        holding = join_on(self.read(), changed, keys, "semi")
+        holding = join_on(self.read(), versions.select(*keys).distinct(), keys, "semi")
         seasons = seasons_of(holding.select(self.column).union(versions.select(self.column)), self.column)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            rivals = join_on(stored, changed, keys, "semi").unionByName(select_columns(versions, stored.columns))
-            return join_on(stored, changed, keys, "anti").unionByName(newest_per_key(rivals, keys, version))
-
-        self.rewrite_seasons(seasons, merge)
+        self.rewrite_seasons(seasons, lambda stored: apply_versions(stored, versions, keys, version))
 
     def _folder(self, season: int) -> str:
         return f"{self.path}/{self.column}={season}"
@@ -146,14 +145,13 @@ class SeasonTable:
 
     def _publish_stage(self, stage: Location) -> None:
         self._publish(self._staged_rows(stage))
-        self._empty([int(name.removeprefix(_EMPTIES)) for name in stage.names() if name.startswith(_EMPTIES)])
+        no_rows = empty_table(self.spark, self.schema).drop(self.column)
+        for marker in stage.names():
+            if marker.startswith(_EMPTIES):
+                no_rows.write.mode("overwrite").parquet(self._folder(int(marker.removeprefix(_EMPTIES))))
 
     def _publish(self, rows: DataFrame) -> None:
-        _write(select_columns(rows, self.schema.names), self.path, [self.column], "dynamic")
-
-    def _empty(self, seasons: Collection[int]) -> None:
-        for season in seasons:
-            empty_table(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(self._folder(season))
+        _replace_partitions(select_columns(rows, self.schema.names), self.path, [self.column])
 
 
 @dataclass(frozen=True)
@@ -171,7 +169,7 @@ class DeliveryLog:
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Store one delivery's rows."""
         numbered = select_columns(rows, self.schema.names).withColumn(DELIVERY, F.lit(delivery))
-        _write(numbered, self.path, [self.column, DELIVERY], "dynamic")
+        _replace_partitions(numbered, self.path, [self.column, DELIVERY])
 
     def append_new(self, rows: DataFrame, delivery: int, key: str) -> None:
         """Store, once each, the rows that no earlier delivery holds. Null equals null and NaN equals NaN.
@@ -198,7 +196,11 @@ class DeliveryLog:
         return SeasonTable(self.spark, self.path, schema, self.column)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-    # Rebalancing gives a small season one file and splits a large one over as many tasks as it needs.
-    writer = rows.hint("rebalance", partition_by[0]).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+def _balanced(rows: DataFrame, column: str) -> DataFrame:
+    """Give a small season one file, and split a large one over as many tasks as it needs."""
+    return rows.hint("rebalance", column)
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = _balanced(rows, partition_by[0]).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formline.operators.reshape import union_by_name
-from formline.sources.dumps import FIRST_SEASON, LAST_SEASON, REJECTED_LINES, accepted_lines, parse_lines, rejected_lines
+from formline.sources.dumps import (
+    FIRST_SEASON,
+    LAST_SEASON,
+    REJECTED_LINES,
+    accepted_lines,
+    parse_lines,
+    rejected_lines,
+)
 from formline.sources.schemas import DUMPED_FIXTURES, LONG, PLAYER_STATS, struct, types_of
 from formline.sources.tables import DELIVERY, DeliveryLog, SeasonTable
 from formline.streaming.runner import cached, follow

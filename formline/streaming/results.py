@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formline.jobs.archive import VERSION
-from formline.operators.aggregate import newest_per_key
 from formline.operators.joins import join_on
 from formline.operators.sides import unpivot_sides
+from formline.operators.versions import apply_versions
 from formline.plans.fixtures import IS_PLAYED, with_outcome
 from formline.plans.history import HOME_OR_AWAY, team_matches
 from formline.sources.schemas import DATE, DOUBLE, FIXTURE_UPDATES, INT, LONG, TEXT, struct
@@ -53,9 +53,9 @@ def follow_rolling_goals(updates: DataFrame, output: str, interval: str | None =
     def store(versions: DataFrame, _: int) -> None:
         matches = SeasonTable(versions.sparkSession, f"{output}/live_rolling_goals_matches", schema)
         matches.recover()
-        stored, changed = matches.read(), versions.select("id").distinct()
-        rivals = join_on(stored, changed, ["id"], "semi").unionByName(versions)
-        merged = join_on(stored, changed, ["id"], "anti").unionByName(newest_per_key(rivals, ["id"], VERSION))
+        stored = matches.read()
+        rivals = join_on(stored, versions.select("id").distinct(), ["id"], "semi").unionByName(versions)
+        merged = apply_versions(stored, versions, ["id"], VERSION)
         teams = materialize(unpivot_sides(rivals, []).select("team").dropna().distinct())
         averages = recent_goals(join_on(_finished_sides(merged), teams, ["team"], "semi"))
         # The averages go first: the stored matches are what tells a replay which teams a correction left.

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master))
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (configured and urlparse(configured).path not in current):
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 

@@ -5,6 +5,7 @@ import pytest
 from formline.operators import aggregate
 from formline.operators.joins import right_join
 from formline.operators.sides import attach_sides, filter_team, suffixed
+from formline.operators.versions import newest_per_key
 from formline.sources.tables import small_table
 from tests.compare import assert_same_rows
 
@@ -37,7 +38,7 @@ def test_merged_partial_totals_equal_one_roll_up(values, skip_nulls):
 def test_the_newest_row_wins_whole_and_null_is_oldest(spark):
     rows = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (2, None, None, "c")]
     versions = small_table(spark, rows, "id int, changed int, delivery int, text string")
-    assert_same_rows(aggregate.newest_per_key(versions, ["id"], ["changed", "delivery"]), rows[2:])
+    assert_same_rows(newest_per_key(versions, ["id"], ["changed", "delivery"]), rows[2:])
 
 
 def test_right_join_matches_nulls_multiplies_repeats_and_suffixes_clashes(spark):

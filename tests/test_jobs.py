@@ -31,7 +31,8 @@ def run(command, folder, output, *options):
 
 def test_backfill_accounts_for_every_line_and_never_appends(spark, tmp_path):
     def line(line_id, match_id, year):
-        return {"line_id": line_id, "season": year, "body": json.dumps({"id": match_id, "year": year, "round": line_id})}
+        body = json.dumps({"id": match_id, "year": year, "round": line_id})
+        return {"line_id": line_id, "season": year, "body": body}
 
     lines = [line(1, 10, 1999), line(2, 10, 1999), line(3, 11, 2000), line(4, None, 2000), line(5, 12, 2001)]
     folder = write_feeds(tmp_path / "in", fixture_dumps=lines)

@@ -177,8 +177,8 @@ def test_form_weights_are_the_penalised_optimum(spark, sample_folder, sample_fea
 def test_predicted_margins_beat_the_mean(spark, sample_folder, sample_features):
     margins = models.margin_regression(spark, sample_folder).toPandas()
     training_mean = sample_features.query("year < 2023")["hdiff"].mean()
-    error, naive_error = ((margins["hdiff"] - guess).abs().mean() for guess in (margins["predicted_hdiff"], training_mean))
-    assert error < 0.97 * naive_error
+    error = (margins["hdiff"] - margins["predicted_hdiff"]).abs().mean()
+    assert error < 0.97 * (margins["hdiff"] - training_mean).abs().mean()
 
 
 def test_margins_without_varied_training_rows(labelled):

@@ -1,20 +1,21 @@
 """The shape of the physical plans, which decides whether the jobs hold up on a cluster."""
 
 import re
+from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from formline import workspace
-from formline.metrics import pick
+from formline.metrics import BASIC, pick
 from formline.operators.lookups import canonical_names
 from formline.operators.sides import attach_sides, suffixed
 from formline.plans.form import team_form
 from formline.plans.history import head_to_head, team_matches
 from formline.plans.players import clean_player_stats
-from formline.plans.team_stats import team_stats
+from formline.plans.team_stats import team_stats, team_totals
 from formline.sources.dumps import parse_lines
 from formline.streaming.results import recent_goals
+from tests.compare import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ANY_SKEW_COUNTS = {
@@ -37,7 +38,7 @@ def plan_of(capsys, settings):
 
 @pytest.fixture
 def one_match_listed_often(spark):
-    teams = [f"IF(id < 19900, '{name}', '{name}' || id) AS {column}" for name, column in [("A", "hteam"), ("B", "ateam")]]
+    teams = ["IF(id < 19900, 'A', 'A' || id) AS hteam", "IF(id < 19900, 'B', 'B' || id) AS ateam"]
     return spark.range(20_000).selectExpr("id", "2023 AS year", "1 AS round", *teams, "1 AS hscore", "0 AS ascore")
 
 
@@ -50,14 +51,16 @@ def test_form_takes_two_shuffles_and_one_sort_for_all_metrics(sample, plan_of):
 def test_the_scan_reads_only_the_needed_fields_and_seasons(sample, plan_of):
     plan = plan_of(team_stats(sample.for_seasons([2023]).players, sample.aliases, pick("goals")))
     assert "EqualTo(year,2023)" in plan and "In(teamStatus" in plan
-    assert "struct<year:int,round:struct<roundNumber:int>,team:struct<name:string>,teamStatus:string,goals:double>" in plan
+    assert "<year:int,round:struct<roundNumber:int>,team:struct<name:string>,teamStatus:string,goals:double>" in plan
 
 
-def test_player_rows_are_summed_before_any_shuffle_even_with_huge_aliases(sample, plan_of, settings):
+def test_player_rows_are_summed_before_any_shuffle_even_with_huge_aliases(awkward, plan_of, settings):
+    totals = partial(team_totals, awkward.players, awkward.aliases, BASIC)
     with settings(NO_BROADCAST):
-        plan = plan_of(team_stats(sample.players, sample.aliases, pick("goals")))
+        plan = plan_of(totals(max_broadcast_bytes=10))
     above_the_scan = re.findall(r"HashAggregate|Exchange|Join", plan[: plan.index("player_stats.parquet")])
-    assert above_the_scan[-1] == "HashAggregate"
+    assert above_the_scan[-1] == "HashAggregate" and "Broadcast" not in plan
+    assert_same_rows(totals(max_broadcast_bytes=10), totals())
 
 
 def test_aliases_are_broadcast_only_while_small(sample, plan_of, settings):
@@ -93,7 +96,7 @@ def test_each_line_is_parsed_once(sample, plan_of):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert shared in workspace.shared_folder(spark)
-    assert all(shared in path for path in workspace.stage(spark.range(3).select(F.col("id"))).inputFiles())
+    assert all(shared in path for path in workspace.stage(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_never_gets_a_local_folder():

@@ -97,7 +97,8 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, max_finish_link
     chain = [f"c{number}" for number in random.Random(1).sample(range(120), 120)]
     star = [f"s{number}" for number in range(60)]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), ("x", "y"), ("y", "x"), ("z", None)]
+    labels = connected_components(small_table(spark, links, "a string, b string"), max_finish_links)
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(small_table(spark, links, "a string, b string"), max_finish_links)):
+    for node, component in rows_of(labels):
         members[component].append(node)
     assert sorted(members.values()) == [sorted(chain), sorted(star), ["x", "y"]]

@@ -41,10 +41,10 @@ def test_an_absent_season_has_no_rows_but_the_same_columns(table):
 
 def test_replacing_a_season_leaves_other_files_untouched(spark, table):
     before = files_of(table, 2021)
-    table.replace_seasons(small_table(spark, [(9, 2022, 1)], SCHEMA), seasons=[2022, 2023])
+    table.replace_seasons(small_table(spark, [(9, 2022, 1)], SCHEMA))
     table.replace_seasons(small_table(spark, [], SCHEMA))
     assert files_of(table, 2021) == before
-    assert_same_rows(table.read(), [(1, 2021, 1), (9, 2022, 1)])
+    assert_same_rows(table.read(), [(1, 2021, 1), (9, 2022, 1), (4, 2023, 1)])
 
 
 def test_a_row_that_changes_season_leaves_nothing_behind(table):
@@ -62,7 +62,7 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "_write", stop_between_removing_and_renaming)
+        patch.setattr(tables, "_replace_partitions", stop_between_removing_and_renaming)
         merge(table, [(2, 2022, 2), (4, 2022, 2)])
 
     merge(table, [(2, 2022, 2), (4, 2022, 2)])
@@ -71,6 +71,13 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, monkeypatch):
     assert_same_rows(table.read(), [(1, 2021, 1), (2, 2022, 2), (3, 2022, 3), (4, 2022, 2)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_upsert_deletes_a_key_without_new_rows(spark, table):
     replaced = small_table(spark, [(2022, 2), (2022, 3)], "year int, id int")
     table.upsert(small_table(spark, [(2, 2022, 7)], SCHEMA), replaced)
