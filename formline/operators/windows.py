@@ -49,6 +49,15 @@ def cumulative_mean(
     return with_expressions(rows, means)
 
 
+def running_sums(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], array: str, length: int, output: str
+) -> DataFrame:
+    """Add the element-wise sum of an array column from the group's first row through this one."""
+    window = f"{_window(partition_by, order_by)} ROWS UNBOUNDED PRECEDING"
+    sums = ", ".join(f"sum({quoted(array)}[{at}]) OVER ({window})" for at in range(length))
+    return with_expressions(rows, {output: f"array({sums})"})
+
+
 def rolling_mean(
     rows: DataFrame,
     partition_by: Sequence[str],

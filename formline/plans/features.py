@@ -8,7 +8,7 @@ from formline.operators.joins import join_on
 from formline.operators.reshape import pack
 from formline.operators.sides import HOME, SIDE, SIDES, TEAM_ROUND, attach_sides, suffixed, unpivot_sides
 from formline.plans.fixtures import HAS_ROUND, preprocess_fixtures, with_outcome
-from formline.plans.form import TEAM_SEASON, form_after, form_layout, metrics_of
+from formline.plans.form import FORM_ARRAYS, TEAM_SEASON, form_after, form_layout, metrics_of, no_form
 from formline.workspace import materialize
 
 # The four form arrays of a match and the 244 flat columns that they stand for: _x is home, _y away.
@@ -49,7 +49,7 @@ def form_gap(array: str) -> Column:
 
 def form_differentials(fixtures: DataFrame, form: DataFrame) -> DataFrame:
     """Each paired fixture's outcome beside the gap in form between its teams."""
-    gaps = [form_gap(array).alias(f"diff_{array}") for array in ("metrics", "cum_metrics")]
+    gaps = [form_gap(array).alias(f"diff_{array}") for array in FORM_ARRAYS]
     return paired_features(fixtures, form).select("id", "year", "round", "hteam", "ateam", "hdiff", "home_win", *gaps)
 
 
@@ -65,7 +65,6 @@ def attach_form_so_far(fixtures: DataFrame, stats: DataFrame) -> DataFrame:
     A team with no earlier match that season gets zeros.
     """
     form = materialize(form_after(stats.where(f"{HAS_ROUND} AND team IS NOT NULL")))
-    zeros = F.array_repeat(F.lit(0.0), len(metrics_of(stats)))
     for side in SIDES:
         holds = F.expr(
             f"fixture.year = form.year AND fixture.{side.team} = form.team "
@@ -77,8 +76,7 @@ def attach_form_so_far(fixtures: DataFrame, stats: DataFrame) -> DataFrame:
             .select(
                 "fixture.*",
                 F.coalesce("form.matches", F.lit(0)).alias(suffixed("prior_matches", side)),
-                F.coalesce("form.metrics", zeros).alias(suffixed("metrics", side)),
-                F.coalesce("form.cum_metrics", zeros).alias(suffixed("cum_metrics", side)),
+                *(F.coalesce(f"form.{array}", no_form(stats)).alias(suffixed(array, side)) for array in FORM_ARRAYS),
             )
         )
     return fixtures

@@ -4,17 +4,17 @@ Every function takes team statistics, one row per year, round, team and side, an
 other columns as metrics. A window therefore holds at most two rows per round, whatever the data's size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.functions.sql_text import quoted
-from formline.operators.columns import fill_zero, with_expressions
+from formline.operators.columns import fill_zero
 from formline.operators.ordering import Desc, sort_keys
 from formline.operators.reshape import ArrayLayout, pack
 from formline.operators.sides import SIDE, TEAM_ROUND
-from formline.operators.windows import count_so_far, cumulative_mean, lag_columns, rolling_mean
+from formline.operators.windows import count_so_far, cumulative_mean, lag_columns, rolling_mean, running_sums
 
 TEAM_SEASON = ["year", "team"]
+FORM_ARRAYS = ["metrics", "cum_metrics"]
 
 # A team that appears twice in a round has its home row first.
 ROUND_ORDER = ["round", Desc(SIDE)]
@@ -33,21 +33,38 @@ def form_layout(metrics: list[str], suffix: str = "") -> ArrayLayout:
     }
 
 
-def team_form(stats: DataFrame) -> DataFrame:
-    """Form before each match: `metrics` from the team's previous match that season, and their running means.
+def no_form(stats: DataFrame) -> Column:
+    """The form of a team that has not played yet: all zeros."""
+    return F.array_repeat(F.lit(0.0), len(metrics_of(stats)))
+
+
+def form_after(stats: DataFrame) -> DataFrame:
+    """The form that each match leaves a team with: its `metrics`, and in `cum_metrics` their means over the season.
 
-    A missing value, the season's first included, counts as 0: totals 10, 14, 6 give `metrics`
-    0, 10, 14 and `cum_metrics` 0, 5, 8. A match's own totals never enter its form.
+    A missing value counts as 0, and so does one match before the season's first. `matches` counts the
+    rows so far. `next_round` is the round of the following row, and `is_latest` tells that there is none.
     """
     metrics = metrics_of(stats)
+    season = Window.partitionBy(*TEAM_SEASON).orderBy(*sort_keys(ROUND_ORDER))
     return (
-        stats.transform(lag_columns, TEAM_SEASON, ROUND_ORDER, metrics)
-        .transform(fill_zero, keep=TEAM_ROUND)
-        .transform(cumulative_mean, TEAM_SEASON, ROUND_ORDER, metrics)
-        .transform(pack, form_layout(metrics))
+        stats.transform(fill_zero, keep=TEAM_ROUND)
+        .transform(pack, {"metrics": metrics})
+        .transform(running_sums, TEAM_SEASON, ROUND_ORDER, "metrics", len(metrics), "cum_metrics")
+        .transform(count_so_far, TEAM_SEASON, ROUND_ORDER, "matches")
+        .withColumns({"next_round": F.lead("round").over(season), "is_latest": F.lead(SIDE).over(season).isNull()})
+        .withColumn("cum_metrics", F.transform("cum_metrics", lambda total: total / (F.col("matches") + 1)))
     )
 
 
+def team_form(stats: DataFrame) -> DataFrame:
+    """Form before each match, which is the form that the team's previous match that season left it with.
+
+    Totals 10, 14, 6 give `metrics` 0, 10, 14 and `cum_metrics` 0, 5, 8. A match never enters its own form.
+    """
+    earlier = lag_columns(form_after(stats), TEAM_SEASON, ROUND_ORDER, FORM_ARRAYS)
+    return earlier.select(*TEAM_ROUND, *(F.coalesce(array, no_form(stats)).alias(array) for array in FORM_ARRAYS))
+
+
 def unbiased_form(stats: DataFrame) -> DataFrame:
     """Form in which nothing counts as 0: totals 10, 14, 6 give `cum_metrics` null, 10, 12."""
     metrics = metrics_of(stats)
@@ -56,33 +73,13 @@ def unbiased_form(stats: DataFrame) -> DataFrame:
         .transform(lag_columns, TEAM_SEASON, ROUND_ORDER, metrics)
         .transform(cumulative_mean, TEAM_SEASON, ROUND_ORDER, metrics, skip_nulls=True)
         .transform(pack, form_layout(metrics))
-        .select(*TEAM_ROUND, "prior_matches", "metrics", "cum_metrics")
-    )
-
-
-def form_after(stats: DataFrame) -> DataFrame:
-    """After each match, the form that `team_form` would give the team's next one.
-
-    `matches` counts the season's rows so far. `next_round` is the round of the following row, and
-    `is_latest` tells that there is none.
-    """
-    metrics = metrics_of(stats)
-    layout = form_layout(metrics)
-    season = Window.partitionBy(*TEAM_SEASON).orderBy(*sort_keys(ROUND_ORDER))
-    with_leading_zero = {name: f"{quoted(name)} * matches / (matches + 1)" for name in layout["cum_metrics"]}
-    return (
-        stats.transform(fill_zero, keep=TEAM_ROUND)
-        .transform(count_so_far, TEAM_SEASON, ROUND_ORDER, "matches")
-        .withColumns({"next_round": F.lead("round").over(season), "is_latest": F.lead(SIDE).over(season).isNull()})
-        .transform(cumulative_mean, TEAM_SEASON, ROUND_ORDER, metrics)
-        .transform(with_expressions, with_leading_zero)
-        .transform(pack, layout)
+        .select(*TEAM_ROUND, "prior_matches", *FORM_ARRAYS)
     )
 
 
 def current_form(stats: DataFrame) -> DataFrame:
     """One row per year and team with its form for its next match."""
-    return form_after(stats).where("is_latest").select(*TEAM_SEASON, "matches", "metrics", "cum_metrics")
+    return form_after(stats).where("is_latest").select(*TEAM_SEASON, "matches", *FORM_ARRAYS)
 
 
 def season_to_date(stats: DataFrame) -> DataFrame:

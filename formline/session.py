@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 # These can be changed on a running session. They affect speed only, never a result.
 QUERY_SETTINGS = {
-    # Fusing the steps over very wide rows gives one huge method, which the JVM compiles late or, past
-    # 8,000 bytes, never. A scan of the whole player feed then runs about four times slower.
-    "spark.sql.codegen.maxFields": "50",
+    # Fusing the steps over rows wider than the 61 metrics and their keys gives a method of over 8,000 bytes,
+    # which the JVM never compiles. A scan of the whole player feed then runs about four times slower.
+    "spark.sql.codegen.maxFields": "70",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

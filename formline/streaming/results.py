@@ -57,7 +57,7 @@ def follow_rolling_goals(updates: DataFrame, output: str, interval: str | None =
         rivals = join_on(stored, versions.select("id").distinct(), ["id"], "semi").unionByName(versions)
         merged = apply_versions(stored, versions, ["id"], VERSION)
         teams = materialize(unpivot_sides(rivals, []).select("team").dropna().distinct())
-        averages = recent_goals(join_on(_finished_sides(merged), teams, ["team"], "semi"))
+        averages = recent_goals(materialize(join_on(_finished_sides(merged), teams, ["team"], "semi")))
         # The averages go first: the stored matches are what tells a replay which teams a correction left.
         table = live_rolling_goals(versions.sparkSession, output)
         table.upsert(averages.withColumn("bucket", _bucket()), teams.withColumn("bucket", _bucket()))

@@ -48,6 +48,12 @@ def test_form_takes_two_shuffles_and_one_sort_for_all_metrics(sample, plan_of):
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
+def test_the_wide_aggregate_is_fused_with_its_scan(sample, plan_of, settings):
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(team_stats(sample.players, sample.aliases))
+    assert re.search(r"\*\(\d+\) HashAggregate.*partial_sum", plan)
+
+
 def test_the_scan_reads_only_the_needed_fields_and_seasons(sample, plan_of):
     plan = plan_of(team_stats(sample.for_seasons([2023]).players, sample.aliases, pick("goals")))
     assert "EqualTo(year,2023)" in plan and "In(teamStatus" in plan
