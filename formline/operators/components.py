@@ -1,52 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each step every node merges into the member of its neighbourhood with the least hash. That removes
-a constant share of the nodes, so the number of steps grows with the logarithm of the longest chain.
+a constant share of the nodes, so the tables shrink fast and even a long chain takes few steps.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.joins import join_on
-from formline.workspace import materialize
+from formline.workspace import stage
 
-# Once no more distinct links than this are left, one task finishes faster than further steps would.
-MAX_FINISH_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, max_finish_links: int = MAX_FINISH_LINKS, seed: int = 0) -> DataFrame:
-    """Label the nodes of the undirected `links`, given as two string columns `a` and `b`.
+def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
+    """Label the nodes of the undirected `links`, given as two columns `a` and `b`.
 
     Returns a `component` for each `node` that is linked to another. The label is one of the
     component's nodes, the same on every run. Nulls link nothing.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-    if links.count() <= max_finish_links:
-        return links.groupBy().applyInPandas(_union_find, "node string, component string")
+    links = stage(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    if links.isEmpty():
+        return links.toDF("node", "component")
 
     neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     merged_into = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    merges = materialize(neighbours.groupBy("node").agg(merged_into.alias("parent")))
+    merges = stage(neighbours.groupBy("node").agg(merged_into.alias("parent")))
     for end in ("a", "b"):
         links = join_on(links, merges.toDF(end, "parent"), [end]).drop(end).withColumnRenamed("parent", end)
 
-    above = connected_components(links, max_finish_links, seed + 1).withColumnRenamed("node", "parent")
+    above = connected_components(links, seed + 1).withColumnRenamed("node", "parent")
     labelled = join_on(merges, above, ["parent"], "left")
-    return materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
-
-
-def _union_find(links: pd.DataFrame) -> pd.DataFrame:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in zip(links["a"], links["b"]):
-        first, second = sorted((root(a), root(b)))
-        parents[second] = first
-    return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+    return labelled.select("node", F.coalesce("component", "parent").alias("component"))

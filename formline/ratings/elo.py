@@ -16,7 +16,7 @@ from formline.operators.reshape import union_by_name
 from formline.operators.sides import SIDES, unpivot_sides
 from formline.plans.fixtures import HAS_ROUND, HAS_TWO_TEAMS
 from formline.ratings.pools import MAX_POOL_MATCHES, UNIT, split_pools
-from formline.workspace import materialize
+from formline.workspace import stage
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -59,8 +59,8 @@ def _rate(matches: DataFrame, k_factor: float, max_matches: int) -> DataFrame:
     if len(moments) == 1:
         return rated.unionByName(oversized)
     is_early = F.col("moment") < moments[len(moments) // 2]
-    early = materialize(_rate(oversized.where(is_early), k_factor, max_matches))
-    late = _rate(materialize(_carry(early, oversized.where(~is_early), k_factor)), k_factor, max_matches)
+    early = stage(_rate(oversized.where(is_early), k_factor, max_matches))
+    late = _rate(stage(_carry(early, oversized.where(~is_early), k_factor)), k_factor, max_matches)
     return union_by_name([rated, early, late])
 
 

@@ -15,7 +15,7 @@ from formline.operators.sides import AWAY, HOME, unpivot_sides
 from formline.plans.fixtures import HAS_TWO_TEAMS, IS_PLAYED
 from formline.plans.form import TEAM_SEASON
 from formline.ratings.pools import MAX_POOL_MATCHES, UNIT, split_pools
-from formline.workspace import materialize
+from formline.workspace import materialize, stage
 
 # No rating is further from the exact one than the largest residual, so this bounds the error in points.
 TOLERANCE = 1e-6
@@ -59,11 +59,11 @@ def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
 def _solve_with_joins(pairings: DataFrame) -> DataFrame:
     paired = {"opponent": (AWAY.team, HOME.team), "lead": ("lead", "deficit")}
     sides = unpivot_sides(pairings.withColumn("deficit", -F.col("lead")), ["year", "matches"], paired)
-    links = materialize(sides.select(*TEAM_SEASON, "opponent", "lead", F.col("matches").alias("meetings")))
+    links = stage(sides.select(*TEAM_SEASON, "opponent", "lead", F.col("matches").alias("meetings")))
 
     diagonal, residual, direction = F.col("matches") + 1, F.col("residual"), F.col("direction")
     totals = links.groupBy(*TEAM_SEASON).agg(F.sum("meetings").alias("matches"), F.sum("lead").alias("residual"))
-    teams = materialize(totals.withColumns({"rating": F.lit(0.0), "direction": F.lit(0.0)}))
+    teams = stage(totals.withColumns({"rating": F.lit(0.0), "direction": F.lit(0.0)}))
     previous = 1.0
     while True:
         energy, largest = teams.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual))).first()
@@ -73,7 +73,7 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
         opponents = teams.select("year", F.col("team").alias("opponent"), "direction")
         pulls = join_on(links, opponents, ["year", "opponent"]).groupBy(*TEAM_SEASON)
         pulled = teams.join(pulls.agg(F.sum(F.col("meetings") * direction).alias("pull")), TEAM_SEASON)
-        teams = materialize(pulled.withColumn("response", diagonal * direction - F.col("pull")).drop("pull"))
+        teams = stage(pulled.withColumn("response", diagonal * direction - F.col("pull")).drop("pull"))
         step = energy / teams.agg(F.sum(direction * F.col("response"))).first()[0]
         moved = {"rating": F.col("rating") + step * direction, "residual": residual - step * F.col("response")}
         teams, previous = teams.withColumns(moved), energy

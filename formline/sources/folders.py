@@ -49,6 +49,10 @@ class OwnFolder(Location):
         self._store.delete((self / marker)._handle, False)
         self._store.delete(self._handle, True)
 
+    def discard_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._store.deleteOnExit(self._handle)
+
 
 def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier result at `path`. A path that holds anything else is refused."""

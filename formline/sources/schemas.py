@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 
 from formline.functions.sql_text import quoted
 from formline.metrics import FEED_FIELDS
-from formline.operators.columns import SchemaError, require_columns, with_expressions
+from formline.operators.columns import SchemaError, require_columns, select_columns, with_expressions
 from formline.operators.reshape import flat_schema
 
 TEXT, FLAG, INT, LONG = StringType(), BooleanType(), IntegerType(), LongType()
@@ -43,7 +43,7 @@ def types_of(schema: StructType, without: str | None = None) -> dict[str, DataTy
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Check that a flat table holds every declared field, and give each its declared type. Extras pass through."""
+    """Check that a flat table holds every declared field, and give each its type and place. Extras follow them."""
     wanted = types_of(flat_schema(declared))
     require_columns(rows, wanted)
     casts = {}
@@ -54,7 +54,8 @@ def conform(rows: DataFrame, declared: StructType) -> DataFrame:
         if found != "void" and found not in _ACCEPTED.get(target, ()):
             raise SchemaError(f"Column {field.name} is {found}, expected {target}")
         casts[field.name] = f"CAST({quoted(field.name)} AS {target})"
-    return with_expressions(rows, casts) if casts else rows
+    order = [*wanted, *(name for name in rows.columns if name not in wanted)]
+    return select_columns(with_expressions(rows, casts), order) if casts or order != rows.columns else rows
 
 
 def _metrics_under(parent: str) -> dict[str, DataType]:

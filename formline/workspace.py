@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.sources.folders import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,8 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table: its readers skip columns, and the planner knows its true size."""
-    path = new_folder(rows.sparkSession, "stage")
+    """Like `materialize`, but as a Parquet table: its readers skip columns, and the planner knows its true size.
+
+    Loops must use this. A checkpoint inherits the planner's size estimate, which every join multiplies,
+    until after a dozen steps working out that number takes longer than the job.
+    """
+    folder = OwnFolder(Location(rows.sparkSession, shared_folder(rows.sparkSession)))
+    folder.discard_on_exit()
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -92,12 +92,11 @@ def test_no_fixtures_give_no_ratings(spark):
     assert margin_ratings(frame(spark, "fixtures", [])).isEmpty()
 
 
-@pytest.mark.parametrize("max_finish_links", [20, 1000], ids=["contracted", "finished_at_once"])
-def test_components_of_a_long_chain_a_star_and_loose_ends(spark, max_finish_links):
-    chain = [f"c{number}" for number in random.Random(1).sample(range(120), 120)]
+def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
+    chain = [f"c{number}" for number in random.Random(1).sample(range(20_000), 20_000)]
     star = [f"s{number}" for number in range(60)]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), ("x", "y"), ("y", "x"), ("z", None)]
-    labels = connected_components(small_table(spark, links, "a string, b string"), max_finish_links)
+    labels = connected_components(small_table(spark, links, "a string, b string"))
     members = defaultdict(list)
     for node, component in rows_of(labels):
         members[component].append(node)

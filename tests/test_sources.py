@@ -41,7 +41,13 @@ def test_landed_files_load_unchanged(spark, tmp_path, file_format):
     wanted = [(at, 2023, text) for at, text in enumerate(TRICKY_TEXT)]
     stored = small_table(spark, [*wanted, (99, 1999, "Oval")], VENUES).select("venue", "year", "id")
     loaded = read_landed(spark, land(stored, f"{tmp_path}/files", file_format), VENUES, file_format, seasons=[2023])
-    assert_same_rows(loaded.select(*VENUES.names), wanted)
+    assert_same_rows(loaded, wanted)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_a_feed_without_a_year_gets_it_from_its_folder(spark, tmp_path, file_format):
+    land(spark.sql("SELECT 1L AS id, 'Oval' AS venue"), f"{tmp_path}/year=2023", file_format)
+    assert_same_rows(read_landed(spark, str(tmp_path), VENUES, file_format), [(1, 2023, "Oval")])
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
