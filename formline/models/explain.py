@@ -42,7 +42,7 @@ def form_weights(examples: DataFrame, penalty: float = 0.05) -> DataFrame:
     weights = [None] * (len(METRICS) + 1)
     if inputs.agg(F.avg(LABEL)).first()[0] not in (None, 0, 1):
         # Spark standardises the inputs itself, halves its penalty and reports weights in the inputs' own units.
-        model = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, tol=1e-9, maxIter=500).fit(inputs)
+        model = LogisticRegression(labelCol=LABEL, regParam=2 * penalty).fit(inputs)
         mean, deviation = inputs.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
         raw = model.coefficients.toArray()
         weights = [*(raw * deviation.toArray()), model.intercept + raw @ mean.toArray()]
