@@ -2,6 +2,7 @@
 
 In each step every node merges into the member of its neighbourhood with the least hash. That removes
 a constant share of the nodes, so the tables shrink fast and even a long chain takes few steps.
+The first step takes the least node itself, which collapses at once a star around its least member.
 """
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
         return links.toDF("node", "component")
 
     neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    merged_into = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    merged_into = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")) if seed else F.min("neighbour")
     merges = stage(neighbours.groupBy("node").agg(merged_into.alias("parent")))
     for end in ("a", "b"):
         links = join_on(links, merges.toDF(end, "parent"), [end]).drop(end).withColumnRenamed("parent", end)
