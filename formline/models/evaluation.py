@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.models.win import LABEL, PROBABILITY
-from formline.operators.ordering import MAX_WINDOW_ROWS, total_before
+from formline.operators.ordering import total_before
 
 # Keeps the log loss of a confident mistake finite.
 _LEAST_PROBABILITY = 1e-15
 
 
-def evaluate(predictions: DataFrame, by: str = "year", max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def evaluate(predictions: DataFrame, by: str = "year") -> DataFrame:
     """Per group, the confusion counts, accuracy, Brier score, exact area under the ROC curve and log loss.
 
     The area comes from a running count of the other outcomes below each probability, not from pairs.
@@ -19,7 +19,7 @@ def evaluate(predictions: DataFrame, by: str = "year", max_rows: int = MAX_WINDO
     levels = predictions.groupBy(by, PROBABILITY).agg(
         F.count_if(F.col(LABEL) == 1).alias("wins"), F.count_if(F.col(LABEL) == 0).alias("others")
     )
-    ranked = total_before(levels, "others", [by], [PROBABILITY], "others_below", max_rows)
+    ranked = total_before(levels, "others", [by], [PROBABILITY], "others_below")
 
     def surprise(probability: Column) -> Column:
         return -F.log(F.greatest(probability, F.lit(_LEAST_PROBABILITY)))

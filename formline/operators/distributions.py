@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, quoted
-from formline.operators.ordering import MAX_WINDOW_ROWS, total_before
+from formline.operators.ordering import total_before
 from formline.operators.reshape import every_slot, name_slots, stack_values, union_by_name
 from formline.workspace import materialize
 
@@ -20,7 +20,7 @@ _SKETCHES_PER_MERGE = 256
 _LOG_BUCKETS = 14
 
 
-def numeric_summary(rows: DataFrame, columns: Sequence[str], max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Minimum, exact interpolated quartiles, mean, maximum and number of missing values.
 
     Spark's `percentile` gathers all of a column's distinct values in one task. Here they are counted
@@ -29,7 +29,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str], max_rows: int = MAX
     cells = stack_values(rows, columns).withColumn("is_cell", F.lit(True))
     padded = union_by_name([cells, every_slot(rows.sparkSession, columns)])
     counts = padded.groupBy("slot", "value").agg(F.count("is_cell").alias("times"))
-    placed = total_before(counts, "times", ["slot"], ["value"], "below", max_rows)
+    placed = total_before(counts, "times", ["slot"], ["value"], "below")
     value, times, n = F.col("value"), F.col("times"), F.col("n")
     sizes = placed.groupBy("slot").agg(F.sum(F.when(value.isNotNull(), times)).alias("n"))
 

@@ -10,13 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import quoted
-from formline.operators.aggregate import largest_group
 from formline.operators.joins import join_on
 from formline.workspace import materialize
 
-# The most rows of one group that go through a plain window. Larger groups are cut into pieces.
-MAX_WINDOW_ROWS = 50_000
-
 # `monotonically_increasing_id` keeps the partition above, and the row's index in it below, this bit.
 _PARTITION_BIT = 33
 
@@ -50,22 +46,13 @@ def sort_rows(rows: DataFrame, order_by: Sequence[str], position: str = "sort_po
 
 
 def total_before(
-    rows: DataFrame,
-    weight: str,
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    output: str,
-    max_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, weight: str, partition_by: Sequence[str], order_by: Sequence[str], output: str
 ) -> DataFrame:
     """Add the sum of `weight` over the earlier rows of each group. The order must have no ties.
 
-    If a group is too large for one window, the table is range-partitioned. Each piece then sums
+    The table is range-partitioned, which cuts a large group into pieces. Each piece sums
     its own rows and starts from the totals of the pieces before it.
     """
-    rows = materialize(rows)
-    if largest_group(rows, partition_by) <= max_rows:
-        return rows.withColumn(output, _sum_of_earlier(weight, partition_by, order_by))
-
     ranged = rows.repartitionByRange(*sort_keys([*partition_by, *order_by]))
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*partition_by, "_piece"]
@@ -75,17 +62,12 @@ def total_before(
     return join_on(pieces, carried, piece_keys).withColumn(output, total).drop("_piece", "_carried")
 
 
-def rank_within(
-    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], output: str, max_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def rank_within(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], output: str) -> DataFrame:
     """Add each row's rank in its group, however large. Ties share a rank and leave a gap."""
     rows = materialize(rows)
-    if largest_group(rows, partition_by) <= max_rows:
-        return rows.withColumn(output, F.rank().over(Window.partitionBy(*partition_by).orderBy(*sort_keys(order_by))))
-
     keys = [*partition_by, *map(str, order_by)]
     ties = rows.groupBy(*keys).agg(F.count("*").alias("_tied"))
-    ahead = total_before(ties, "_tied", partition_by, order_by, "_ahead", max_rows)
+    ahead = total_before(ties, "_tied", partition_by, order_by, "_ahead")
     return join_on(rows, ahead.select(*keys, (F.col("_ahead") + 1).cast("int").alias(output)), keys)
 
 

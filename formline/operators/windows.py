@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, null_as_nan, quoted
-from formline.operators.aggregate import largest_group
 from formline.operators.columns import with_expressions
-from formline.operators.ordering import MAX_WINDOW_ROWS, order_clause, sort_rows
+from formline.operators.ordering import order_clause, sort_rows
 
 
 def lag_columns(
@@ -84,18 +83,15 @@ def in_blocks(
     order_by: Sequence[str],
     operator: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame],
     lookback: int,
-    max_rows: int = MAX_WINDOW_ROWS,
+    block_rows: int = 50_000,
 ) -> DataFrame:
     """Run a window operator that looks back at most `lookback` rows over groups of any size.
 
-    If a group exceeds `max_rows`, the sorted table is cut into blocks of that size. Each block
-    borrows the last rows of the one before it and drops them afterwards, so the result is the same.
+    The sorted table is cut into blocks of `block_rows`. Each block borrows the last rows
+    of the one before it and drops them afterwards, so the result is the same.
     """
-    if largest_group(rows, partition_by) <= max_rows:
-        return operator(rows, partition_by, order_by)
-
-    own_block = F.expr(f"_place div {max_rows}")
-    last_borrower = F.expr(f"(_place + {lookback}) div {max_rows}")
+    own_block = F.expr(f"_place div {block_rows}")
+    last_borrower = F.expr(f"(_place + {lookback}) div {block_rows}")
     placed = sort_rows(rows, [*partition_by, *order_by], "_place")
     blocks = placed.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
     computed = operator(blocks, [*partition_by, "_block"], ["_place"])

@@ -97,10 +97,9 @@ def test_without_both_labels_the_model_is_constant(tmp_path, labelled, kept, exp
     assert explain.form_weights(labelled.where(kept)).select("weight").distinct().collect() == [(None,)]
 
 
-@pytest.mark.parametrize("max_rows", [1, 100])
-def test_evaluation_counts_ties_half(spark, max_rows):
+def test_evaluation_counts_ties_half(spark):
     rows = [(1, 1, 0.9), (1, 1, 0.5), (1, 0, 0.5), (1, 0, 0.2), (1, 1, 0.1), (2, 1, 1.0)]
-    report = evaluate(small_table(spark, rows, "year int, home_win int, p_home_win double"), max_rows=max_rows)
+    report = evaluate(small_table(spark, rows, "year int, home_win int, p_home_win double"))
     loss = -np.log([0.9, 0.5, 0.5, 0.8, 0.1]).mean()
     expected = [(1, 5, 3, 2, 1, 1, 1, 0.6, 1.36 / 5, 3.5 / 6, loss), (2, 1, 1, 1, 0, 0, 0, 1.0, 0.0, None, 0.0)]
     assert_same_rows(report, expected)

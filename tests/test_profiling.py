@@ -64,7 +64,7 @@ def test_a_table_without_rows_still_lists_its_columns(spark):
 def test_summary_is_exact_when_a_column_is_split_over_tasks(spark, settings):
     values = np.random.default_rng(1).normal(size=1002).round(2)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        summary = distributions.numeric_summary(column(spark, [*values, None]), ["x"], max_rows=10)
+        summary = distributions.numeric_summary(column(spark, [*values, None]), ["x"])
     least, q1, median, q3, greatest = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
     assert_same_rows(summary, [("x", least, q1, median, values.mean(), q3, greatest, 1)])
 

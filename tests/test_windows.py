@@ -43,12 +43,12 @@ def test_a_window_over_the_whole_table_is_refused(spark):
         lag_columns(spark.range(3), [], ["id"], ["id"])
 
 
-@pytest.mark.parametrize("max_rows", [1, 2, 17])
-def test_blocks_give_the_same_result_as_one_window(spark, settings, skewed, max_rows):
+@pytest.mark.parametrize("block_rows", [1, 2, 17])
+def test_blocks_give_the_same_result_as_one_window(spark, settings, skewed, block_rows):
     rows = small_table(spark, skewed, "team string, step int, x int")
     average = partial(rolling_mean, columns=["x"], width=4)
     with settings(MANY_PARTITIONS):
-        assert_same_rows(in_blocks(rows, ["team"], ["step"], average, 3, max_rows), average(rows, ["team"], ["step"]))
+        assert_same_rows(in_blocks(rows, ["team"], ["step"], average, 3, block_rows), average(rows, ["team"], ["step"]))
 
 
 def test_sort_goes_by_code_point_with_nulls_last(spark, settings):
@@ -61,11 +61,10 @@ def test_sort_goes_by_code_point_with_nulls_last(spark, settings):
     assert ordered.collect() == [(place, *row) for place, row in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("max_rows", [10, 1000], ids=["pieces", "window"])
-def test_totals_and_ranks_agree_with_counting(spark, settings, skewed, max_rows):
+def test_totals_and_ranks_agree_with_counting(spark, settings, skewed):
     rows = small_table(spark, skewed, "team string, step int, x int")
     totals = [(*row, sum(x for team, step, x in skewed if team == row[0] and step < row[1])) for row in skewed]
     ranks = [(*row, 1 + sum(team == row[0] and x > row[2] for team, _, x in skewed)) for row in skewed]
     with settings(MANY_PARTITIONS):
-        assert_same_rows(total_before(rows, "x", ["team"], ["step"], "total", max_rows), totals)
-        assert_same_rows(rank_within(rows, ["team"], [Desc("x")], "rank", max_rows), ranks)
+        assert_same_rows(total_before(rows, "x", ["team"], ["step"], "total"), totals)
+        assert_same_rows(rank_within(rows, ["team"], [Desc("x")], "rank"), ranks)
