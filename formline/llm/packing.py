@@ -93,7 +93,7 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndar
 def _candidates(
     bounds: np.ndarray, sentence_breaks: np.ndarray, length: int, penalties: CutPenalties
 ) -> tuple[np.ndarray, np.ndarray]:
-    natural = np.union1d(bounds, sentence_breaks)
+    natural = np.sort(np.concatenate([bounds, sentence_breaks]))
     gaps, stride = np.diff(natural), max(length // _FORCED_CUTS, 1)
     counts = np.where(gaps > length, (gaps - 1) // stride, 0)
     forced = np.repeat(natural[:-1], counts) + stride * ranges(np.ones_like(counts), counts)

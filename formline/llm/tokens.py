@@ -1,37 +1,61 @@
 """Tokenizing a corpus into shards that follow the order of its ids."""
 
+import codecs
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from formline.llm.arrays import as_binary, as_lists, chunks, raw_bytes
+from formline.llm.arrays import as_binary, as_lists, chunks, prefix_sums, raw_bytes, run_starts
 from formline.llm.frames import share
 from formline.operators.ordering import total_before
 
 # Shards are made larger where there would be more than this, which bounds a table of one number per shard to 32 MiB.
 MAX_SHARDS = 2**22
 
-# The word pattern of the tokenizers that drop white space.
+_BY_BYTES, _BY_WORDS = "bytes", "words"
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# The normalizer and splitter of byte-level tokenizers, and of those that lower-case words and drop white space.
+_KNOWN_STEPS = {
+    _BY_BYTES: (None, _BYTE_LEVEL | {"use_regex": True}),
+    _BY_WORDS: (
+        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _SQUEEZE, {"type": "Lowercase"}]},
+        {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
+    ),
+}
+
+# Both kinds keep a run of these letters in one piece, and no normal form changes them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
+# The character for each byte in a byte-level vocabulary: a visible one is itself, and the others count up from 256.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
 _IS_PRINTABLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
 # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
 _STARTS_NO_SPACE = _IS_PRINTABLE | ((_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
+_IS_MARK = np.isin(_BYTES, list(b'!"#$%&()*+,-./:;=?'))
 _ENDS_SENTENCE = np.isin(_BYTES, list(b".!?"))
 
-_CACHED_FRAGMENTS = 2**20
-_CACHED_FRAGMENT_BYTES = 48
+_CACHED_FRAGMENTS = 600_000
+_CACHED_FRAGMENT_CHARS = 24
 
 
 class TextEncoder:
@@ -43,9 +67,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.definition, self.end_id = Path(tokenizer_file).read_text(encoding="utf-8"), end_id
-        self.can_cut = _keeps_fragments_apart(json.loads(self.definition))
-        greatest_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
+        definition, vocabulary = json.loads(self.definition), Tokenizer.from_str(self.definition).get_vocab()
+        self.dtype = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4")
+        word_end = definition["model"].get("end_of_word_suffix") or ""
+        self._token_bytes = np.bincount([*vocabulary.values()], [len(t.removesuffix(word_end)) for t in vocabulary])
+        self._kind = _kind_of(definition)
+        spells_all = all(byte in vocabulary and byte + word_end in vocabulary for byte in _BYTE_ALPHABET)
+        self.can_cut = self._kind is not None and spells_all
         self._cache: dict[str, bytes] = {}
 
     @cached_property
@@ -55,6 +83,12 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, with the end id, as bytes of `dtype`; and the ids before each of its sentence breaks.
 
@@ -75,30 +109,49 @@ class TextEncoder:
 
         before, after = data[cuts[1:-1] - 1], data[cuts[1:-1]]
         breaks = id_bounds[1:-1][(after == 0x0A) | ((after == 0x20) & _ENDS_SENTENCE[before])]
-        breaks = np.setdiff1d(breaks, text_bounds)
+        breaks = breaks[run_starts(breaks) & (text_bounds[np.searchsorted(text_bounds, breaks)] != breaks)]
         places = breaks - text_bounds[np.searchsorted(text_bounds, breaks) - 1]
         sentence_breaks = as_lists(places.astype(np.int32), np.searchsorted(breaks, text_bounds))
         return as_binary(ids, text_bounds + np.arange(len(text_bounds))), sentence_breaks
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         fragments = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._cache.get, fragments))
-        for places in batched((place for place, ids in enumerate(encoded) if ids is None), 512):
-            unseen = [fragments[place] for place in places]
-            for place, fragment, ids in zip(places, unseen, self._encode_each(unseen)):
-                encoded[place] = ids
-                if len(ids) + len(fragment) <= _CACHED_FRAGMENT_BYTES:
-                    self._cache[fragment] = ids
-        # Frequent fragments were met early, so the newer half of a full cache is the one to give up.
-        if len(self._cache) > _CACHED_FRAGMENTS:
-            self._cache = dict(islice(self._cache.items(), _CACHED_FRAGMENTS // 2))
-        return pa.array(encoded, pa.binary())
-
-    def _encode_each(self, fragments: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, self.dtype).tobytes()
-        stops = (np.searchsorted(encoding.word_ids, np.arange(len(fragments)), "right") * self.dtype.itemsize).tolist()
-        return [data[start:stop] for start, stop in zip(chain([0], stops), stops)]
+        known = pa.array(list(map(self._cache.get, fragments)), pa.binary())
+        unseen = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
+        is_word = pc.match_substring_regex(distinct.take(unseen), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = unseen[is_word & self.can_cut], unseen[~(is_word & self.can_cut)]
+        encoded = [self._encode_words(fragments[words].tolist()), self._encode_each(fragments[others].tolist())]
+        new = np.concatenate([words, others])
+        self._remember(fragments[new], pa.concat_arrays(encoded))
+
+        sources = np.arange(len(known))
+        sources[new] = len(known) + np.arange(len(new))
+        return pa.concat_arrays([known, *encoded]).take(sources)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Hand plain words straight to the tokenizer's model; its splitting would cost more and change nothing."""
+        text = "|".join(words).lower().replace(" ", "") if self._kind == _BY_WORDS else "|".join(words)
+        spelled = codecs.charmap_decode(text.encode(), "strict", _BYTE_ALPHABET)[0].replace("|", " ").split()
+        lines = [" ".join(some) for some in batched(spelled, 128)]
+        encodings = (self._word_tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
+        word_bounds = prefix_sums(np.fromiter(map(len, spelled), int))
+        return as_binary(ids, np.searchsorted(prefix_sums(self._token_bytes[ids]), word_bounds))
+
+    def _encode_each(self, fragments: list[str]) -> pa.Array:
+        ids, lengths = [np.zeros(0, self.dtype)], [np.zeros(0, int)]
+        for some in batched(fragments, 512):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self.dtype))
+            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        return as_binary(np.concatenate(ids), prefix_sums(np.concatenate(lengths)))
+
+    def _remember(self, fragments: np.ndarray, encoded: pa.Array) -> None:
+        is_short = np.fromiter(map(len, fragments), int) <= _CACHED_FRAGMENT_CHARS
+        self._cache.update(zip(fragments[is_short], encoded.filter(is_short).to_numpy(zero_copy_only=False)))
+        # Frequent fragments were met early, so the newest are the ones to give up.
+        while len(self._cache) > _CACHED_FRAGMENTS:
+            self._cache.popitem()
 
 
 def tokenize_into_shards(docs: DataFrame, encoder: TextEncoder, shard_bytes: int) -> DataFrame:
@@ -141,29 +194,23 @@ def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Before a space that a word follows, a line break that follows a word, and a stop or comma after a letter."""
+    """Before a space that a word follows, around a line break between words, and before a mark after a letter."""
     spaces = np.flatnonzero(data[:-1] == 0x20)
-    line_breaks = np.flatnonzero(data[1:] == 0x0A)
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    return np.concatenate(
-        [
-            spaces[_STARTS_NO_SPACE[data[spaces + 1]]],
-            line_breaks[_IS_PRINTABLE[data[line_breaks]]] + 1,
-            marks[_IS_LETTER[data[marks]]] + 1,
-        ]
-    )
-
-
-def _keeps_fragments_apart(definition: dict) -> bool:
-    """Whether the tokenizer is of a kind that is known to split a text at every one of the `_safe_cuts`."""
-    splitter, normalizer = definition["pre_tokenizer"] or {}, definition["normalizer"]
+    line_breaks = np.flatnonzero(data[1:] == 0x0A) + 1
+    line_breaks = line_breaks[_IS_PRINTABLE[data[line_breaks - 1]]]
+    line_starts = line_breaks[_STARTS_NO_SPACE[data.take(line_breaks + 1, mode="clip")]] + 1
+    marks = np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    marks = marks[_IS_MARK[data[marks]] & _IS_LETTER[data[marks - 1]]]
+    return np.concatenate([spaces[_STARTS_NO_SPACE[data[spaces + 1]]], line_breaks, line_starts, marks])
+
+
+def _kind_of(definition: dict) -> str | None:
+    """Which of the two kinds that are known to split a text at all the `_safe_cuts` a tokenizer is, if any."""
+    if definition["model"].get("type") != "BPE" or definition["model"].get("continuing_subword_prefix"):
+        return None
     for token in definition["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,"):
-            return False
-    if splitter.get("type") == "ByteLevel":
-        return normalizer is None and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    by_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    is_local = all(step in ({"type": "NFC"}, {"type": "Lowercase"}, squeeze) for step in steps)
-    return is_local and splitter.get("pretokenizers", [splitter])[:1] == [by_words]
+        is_inert = not any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
+        if not (is_inert and re.fullmatch(r"<[\w|]+>", token["content"])):
+            return None
+    steps = definition["normalizer"], definition["pre_tokenizer"]
+    return next((kind for kind, known in _KNOWN_STEPS.items() if steps == known), None)

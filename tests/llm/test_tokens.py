@@ -18,7 +18,7 @@ from formline.llm.wavelet import WaveletMatrix
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file
 
-TRICKY = [*" \n\t\r.,!'aZé梦7Σ\u00a0\u2003\u3000\u0085\u0301\x1c", "'s", "'ll", "  ", "the", "<|endoftext|>", "🙂"]
+TRICKY = [*" \n\t\r.,!-$<'aZé梦7Σ\u00a0\u2003\u3000\u0085\u0301\x1c", "'s", "'ll", "  ", "the", "<|endoftext|>", "🙂"]
 
 # In the order in which they are packed and written.
 ROWS = [
@@ -52,6 +52,8 @@ def test_cutting_and_caching_leave_the_librarys_ids_unchanged(encoder, plain_ids
     for size in (1, 1, 1, 3000, 3000):
         texts = ["".join(draw.choices(TRICKY, k=draw.randrange(14))) for _ in range(size)]
         assert ids_of(encoder, texts) == list(map(plain_ids, texts))
+    every_letter = [f"{chr(code)}a b{chr(code)}{chr(code + 1)}" for code in range(0x500)]
+    assert ids_of(encoder, every_letter) == list(map(plain_ids, every_letter))
 
 
 def test_an_unknown_kind_of_tokenizer_sees_whole_texts(encoder, tmp_path):
