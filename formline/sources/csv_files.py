@@ -20,15 +20,18 @@ def write_csv(rows: DataFrame, path: str, null_as: str = MISSING_TEXT) -> None:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     null_as: str = MISSING_TEXT,
     line_ending: str | None = "\n",
+    multi_line: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Read CSV files with headers; without a schema every column is text.
 
     A malformed row or a header that differs between files fails the read. A `line_ending` of None
-    is detected per file. Text that equals a non-empty `null_as` comes back as null.
+    is detected per file. Text that equals a non-empty `null_as` comes back as null. With `multi_line`
+    a field may hold line breaks, at the price of one task for each file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **options)
     return reader.csv(path, schema=schema, nullValue=null_as or _NO_MARKER, lineSep=line_ending)

@@ -1,35 +1,46 @@
-"""The input folder: one Parquet table per feed, checked against its declared schema as it is opened."""
+"""The input folder: one table per feed, checked against its declared schema as it is opened."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from formline import presets
 from formline.session import tune
 from formline.sources import schemas
 from formline.sources.folders import Location
-from formline.sources.landed import read_landed
+from formline.sources.landed import FORMATS, read_drifted, read_landed
 from formline.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
+# The ending of a folder of Parquet files whose columns and types drift from season to season.
+DRIFTED = "seasons"
+
 _SCHEMAS = {
     "fixtures": schemas.FIXTURES,
     "player_stats": schemas.PLAYER_STATS,
     "match_results": schemas.MATCH_RESULTS,
     "fixture_updates": schemas.FIXTURE_UPDATES,
     "fixture_dumps": schemas.FIXTURE_DUMPS,
+    "team_aliases": schemas.TEAM_ALIASES,
+    "venue_regions": schemas.VENUE_REGIONS,
 }
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The tables `<folder>/<name>.parquet`, each a file or a folder, optionally narrowed to some seasons."""
+    """The tables of a folder, optionally narrowed to some seasons.
+
+    Each is a file or folder `<name>.parquet`, `.json`, `.csv` or `.seasons`; the first of these that exists is read.
+    """
 
     spark: SparkSession
     folder: str
     seasons: tuple[int, ...] | None = None
+    multi_line_csv: bool = True
 
     def for_seasons(self, seasons: Iterable[int]) -> "Feeds":
         """The same feeds with a season filter that reaches the scans."""
@@ -62,19 +73,19 @@ class Feeds:
 
     @cached_property
     def aliases(self) -> DataFrame:
-        """Other names of teams; the national league's if the folder lists none."""
+        """Other names of teams; the national league's, with a warning, if the folder lists none."""
         preset = [(alias, team) for team, aliases in presets.ALIASES_BY_TEAM.items() for alias in aliases]
-        return self._lookup("team_aliases", schemas.TEAM_ALIASES, preset)
+        return self._lookup("team_aliases", preset)
 
     @cached_property
     def venue_rules(self) -> DataFrame:
-        """Ordered rules that put venues in regions; the national league's if the folder lists none."""
+        """Ordered rules that put venues in regions; the national league's, with a warning, if the folder lists none."""
         pairs = [(venue, region) for region, venues in presets.VENUES_BY_REGION.items() for venue in venues]
         preset = [(rule_id, *pair) for rule_id, pair in enumerate(pairs, start=1)]
-        return self._lookup("venue_regions", schemas.VENUE_REGIONS, preset)
+        return self._lookup("venue_regions", preset)
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """One feed as a stream of its files, still nested, under its declared schema.
+        """One feed as a stream of its Parquet files, still nested, under its declared schema.
 
         A backlog is worked off in batches of `max_bytes_per_batch`, each of at least one file.
         """
@@ -85,16 +96,24 @@ class Feeds:
         reader = self.spark.readStream.schema(_SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _path(self, name: str, ending: str = "parquet") -> str:
+        return f"{self.folder}/{name}.{ending}"
 
-    def _read(self, name: str, seasons: Iterable[int] | None = None) -> DataFrame:
-        return read_landed(self.spark, self._path(name), _SCHEMAS[name], seasons=seasons)
+    def _ending(self, name: str) -> str | None:
+        present = (ending for ending in (*FORMATS, DRIFTED) if Location(self.spark, self._path(name, ending)).exists())
+        return next(present, None)
 
-    def _lookup(self, name: str, schema: StructType, preset: list[tuple]) -> DataFrame:
-        if Location(self.spark, self._path(name)).exists():
-            return read_landed(self.spark, self._path(name), schema)
-        return small_table(self.spark, preset, schema)
+    def _read(self, name: str, seasons: Iterable[int] | None = None) -> DataFrame:
+        ending = self._ending(name) or "parquet"
+        if ending == DRIFTED:
+            return read_drifted(self.spark, self._path(name, ending), _SCHEMAS[name], seasons)
+        return read_landed(self.spark, self._path(name, ending), _SCHEMAS[name], ending, seasons, self.multi_line_csv)
+
+    def _lookup(self, name: str, preset: list[tuple]) -> DataFrame:
+        if self._ending(name):
+            return self._read(name)
+        log.warning("%s has no %s table, so the national league's is used", self.folder, name)
+        return small_table(self.spark, preset, _SCHEMAS[name])
 
 
 def open_feeds(spark: SparkSession, folder: str) -> Feeds:

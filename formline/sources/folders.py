@@ -32,6 +32,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._store.listStatus(self._handle))
 
+    def parquet_schema(self) -> str:
+        """The columns and types in a Parquet file's footer, as text."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._store.getConf(), self._handle)
+        return footer.getFileMetaData().getSchema().getFields().toString()
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._store.create(self._handle).close()
@@ -44,10 +50,12 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
         self._store.mkdirs(self._handle)
 
-    def discard(self, marker: str) -> None:
+    def discard(self, marker: str | None = None) -> None:
         """Remove the folder, `marker` first, so that a half-removed folder never looks complete."""
-        self._store.delete((self / marker)._handle, False)
+        if marker:
+            self._store.delete((self / marker)._handle, False)
         self._store.delete(self._handle, True)
+        self._store.cancelDeleteOnExit(self._handle)
 
     def discard_on_exit(self) -> None:
         """Remove the folder when the application ends."""

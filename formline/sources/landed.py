@@ -1,22 +1,29 @@
-"""Loading landed files as flat, typed tables. Types are declared, never guessed from the values."""
+"""Loading landed files as flat, typed tables. Types are declared, never guessed from the values.
+
+No single file speaks for a feed. Files are grouped by their layout, each group is checked and cast on its own,
+and the groups are appended by column name.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NullType, NumericType, StructType
 
 from formline.functions.sql_text import quoted
-from formline.operators.columns import SchemaError
+from formline.operators.columns import SchemaError, with_expressions
 from formline.operators.reshape import flat_name, flat_schema, flatten, union_by_name
 from formline.sources.csv_files import read_csv
 from formline.sources.folders import Location
 from formline.sources.schemas import TEXT, conform, struct, types_of
 from formline.sources.tables import empty_table
 
-_FOOTER_READERS = 8
+FORMATS = ("parquet", "json", "csv")
+
+_FOOTER_READERS = 32
 
 
 def read_landed(
@@ -25,66 +32,100 @@ def read_landed(
     schema: StructType,
     file_format: str = "parquet",
     seasons: Iterable[int] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Load Parquet, JSON lines or CSV as a flat table, failing if a declared field is absent.
+    """Load Parquet, JSON lines or CSV as a flat table, failing if any file lacks a declared column.
 
-    NaN becomes null. Undeclared columns pass through from Parquet as stored and from CSV as text;
-    undeclared JSON keys are skipped. In CSV an empty field is null and `""` is empty text.
+    NaN becomes null. Undeclared fields of any file pass through, from Parquet as stored and otherwise as text.
+    A JSON file has a column if one of its lines has the key, even with a null. In CSV an empty field is null
+    and `""` is empty text; turn `multi_line` off if no field holds a line break, and large files can be split.
     """
-    readers = {"parquet": _read_parquet, "json": _read_json, "csv": _read_csv}
-    if file_format not in readers:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(readers)}")
-    rows = conform(flatten(readers[file_format](spark, path, schema)), schema)
-    return rows if seasons is None else rows.where(F.col("year").isin(list(seasons)))
-
-
-def read_drifted(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder with one Parquet file or data set per season, whatever each one's columns and types.
+    if file_format == "parquet":
+        layouts = _parquet_layouts(spark, path)
+    elif file_format == "json":
+        layouts = [_read_json(spark, path, schema)]
+    elif file_format == "csv":
+        layouts = _csv_layouts(spark, path, schema, multi_line)
+    else:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+    return _of_seasons(_appended(spark, [conform(flatten(layout), schema) for layout in layouts], schema), seasons)
+
+
+def read_drifted(
+    spark: SparkSession, folder: str, schema: StructType, seasons: Iterable[int] | None = None
+) -> DataFrame:
+    """Read Parquet files, such as one per season, as the flat `schema`, whatever each one's columns and types.
 
-    Spark's own schema merging gives up on int against double or boolean. Here seasons with the
-    same layout share a scan, which is cast to `schema` by name; a column that a season lacks is null.
+    Spark's own schema merging gives up on int against double or boolean. Here each layout
+    is cast by name, and a column that it lacks is null.
     """
-    root = Location(spark, folder)
-    paths = [f"{root.path}/{name}" for name in root.names() if not name.startswith(("_", "."))]
+    layouts = [_cast_by_name(flatten(layout), flat_schema(schema)) for layout in _parquet_layouts(spark, folder)]
+    return _of_seasons(_appended(spark, layouts, schema), seasons)
 
-    def layout_of(path: str) -> StructType:
-        return spark.read.option("basePath", root.path).parquet(path).schema
 
-    paths_by_layout = defaultdict(list)
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        for path, layout in zip(paths, pool.map(layout_of, paths)):
-            paths_by_layout[layout].append(path)
+def _of_seasons(rows: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
+    return rows if seasons is None else rows.where(F.col("year").isin(list(seasons)))
 
-    scans = [
-        _cast_by_name(spark.read.schema(layout).option("basePath", root.path).parquet(*alike), schema)
-        for layout, alike in paths_by_layout.items()
-    ]
-    return union_by_name(scans) if scans else empty_table(spark, schema)
 
+def _appended(spark: SparkSession, layouts: list[DataFrame], schema: StructType) -> DataFrame:
+    """Where layouts disagree on an undeclared column's type, numbers are widened and anything else becomes text."""
+    kinds = defaultdict(set)
+    for field in (field for layout in layouts for field in layout.schema if field.dataType != NullType()):
+        kinds[field.name].add("number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString())
 
-def _read_parquet(spark: SparkSession, path: str, _: StructType) -> DataFrame:
-    return spark.read.parquet(path)
+    def as_text(layout: DataFrame) -> DataFrame:
+        disputed = {name: f"string({quoted(name)})" for name in layout.columns if len(kinds[name]) > 1}
+        return with_expressions(layout, disputed) if disputed else layout
 
+    return union_by_name(map(as_text, layouts)) if layouts else empty_table(spark, flat_schema(schema))
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    declared = types_of(flat_schema(schema))
-    header = read_csv(spark, path, null_as="", line_ending=None).columns
-    as_stored = struct(**{name: declared.get(flat_name([name]), TEXT) for name in header})
-    return read_csv(spark, path, as_stored, null_as="", line_ending=None)
+
+def _parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+    files_by_layout = defaultdict(list)
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        for file, layout in zip(files, pool.map(lambda file: Location(spark, file).parquet_schema(), files)):
+            files_by_layout[layout].append(file)
+    if len(files_by_layout) == 1:
+        return [spark.read.parquet(path)]
+    return [spark.read.option("basePath", path).parquet(*alike) for alike in files_by_layout.values()]
+
+
+def _csv_layouts(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> list[DataFrame]:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).select("_metadata.file_path", "value", place)
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    groups = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+
+    declared, layouts = types_of(flat_schema(schema)), []
+    for _, files in groups:
+        options = {"null_as": "", "line_ending": None, "multi_line": multi_line}
+        source = path if len(groups) == 1 else list(map(unquote, files))
+        options |= {} if len(groups) == 1 else {"basePath": path}
+        header = read_csv(spark, source, **options).columns
+        as_stored = struct(**{name: declared.get(flat_name([name]), TEXT) for name in header})
+        layouts.append(read_csv(spark, source, as_stored, **options))
+    return layouts
 
 
 def _read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # JSON has no header and writers may omit nulls, so a key is absent only if no line has it.
-    # The first line usually shows them all, and the search for any other stops at its first hit.
     lines = spark.read.text(path)
-    from_folders = lines.drop("value").columns
-    keys = lines.select(F.json_object_keys("value").alias("keys")).where("keys IS NOT NULL")
-    first = keys.first()
-    unseen = [name for name in schema.names if name not in first["keys"] + from_folders] if first else []
-    absent = [name for name in unseen if keys.where(F.array_contains("keys", name)).isEmpty()]
-    if absent:
-        raise SchemaError(f"Missing columns: {', '.join(absent)}")
-    return spark.read.json(path, schema=schema, mode="FAILFAST")
+    required = [name for name in schema.names if name not in lines.drop("value").columns]
+    keys = lines.select("_metadata.file_path", F.explode(F.json_object_keys("value")).alias("key"))
+    present = F.collect_set(F.when(F.col("key").isin(required), F.col("key")))
+    lacking = keys.groupBy("file_path").agg(F.array_except(F.lit(required), present).alias("absent"))
+    if incomplete := lacking.where("size(absent) > 0").first():
+        raise SchemaError(f"Missing columns in {incomplete.file_path}: {', '.join(incomplete.absent)}")
+    found = spark.read.json(path, primitivesAsString=True, mode="FAILFAST").schema
+    return spark.read.json(path, schema=_with_extras(schema, found), mode="FAILFAST")
+
+
+def _with_extras(declared: DataType, found: DataType | None) -> DataType:
+    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+        return declared
+    others = types_of(found)
+    own = {name: _with_extras(data_type, others.pop(name, None)) for name, data_type in types_of(declared).items()}
+    return struct(**own, **others)
 
 
 def _cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:

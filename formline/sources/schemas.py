@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -135,7 +136,8 @@ MATCH_RESULTS = struct(
     id=LONG,
     year=INT,
     venue=struct(name=TEXT, state=TEXT),
-    weather=struct(kind=TEXT, tempInCelsius=DOUBLE),
+    weather=struct(kind=TEXT, tempInCelsius=DOUBLE, description=TEXT),
+    periods=ArrayType(struct(periodNumber=INT, hgoals=INT, agoals=INT, hbehinds=INT, abehinds=INT)),
 )
 
 TEAM_ALIASES = struct(alias_name=TEXT, canonical_name=TEXT)

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.functions.sql_text import quoted
 from formline.sources.folders import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,17 +37,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table: its readers skip columns, and the planner knows its true size.
 
-    Loops must use this. A checkpoint inherits the planner's size estimate, which every join multiplies,
-    until after a dozen steps working out that number takes longer than the job.
+    Loops must use this or a `Scratch`. A checkpoint inherits the planner's size estimate, which every join
+    multiplies, until after a dozen steps working out that number takes longer than the job.
     """
-    folder = OwnFolder(Location(rows.sparkSession, shared_folder(rows.sparkSession)))
-    folder.discard_on_exit()
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).stage(rows, partition_by)
+
+
+class Scratch:
+    """Staged tables that are removed together: by `discard`, after a `with` block, or when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = OwnFolder(Location(spark, shared_folder(spark)))
+        self._folder.discard_on_exit()
+
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write `rows`, with a folder for each value of `partition_by` if given, and read them back."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return stored.select(*map(quoted, rows.columns)) if partition_by else stored
+
+    def discard(self) -> None:
+        """Remove the tables. Nothing may read them afterwards."""
+        self._folder.discard()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
 
 
 def _temporary_folder(master: str) -> str:
