@@ -1,5 +1,7 @@
 """Models of how much is scored: the home margin, and each team's goals."""
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -13,9 +15,9 @@ from formline.workspace import materialize
 
 GOAL_INPUTS = ["is_home", "own_cum_goals", "opponent_cum_goals"]
 
-# Newton's method needs a handful of steps to reach an optimum. Using all of these means that it is
-# running off to infinity, as when one side never scores.
-_MAX_NEWTON_STEPS = 25
+# Newton's method needs a handful of steps where there is an optimum. Using all of these is an error.
+_MAX_NEWTON_STEPS = 200
+_ROUNDING = 1e-7
 
 
 def predict_margins(training: DataFrame, matches: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -44,19 +46,43 @@ def goals_poisson_model(features: DataFrame) -> DataFrame:
     }
     sides = unpivot_sides(features, [], paired).withColumn("is_home", (F.col(SIDE) == HOME.label).cast("double"))
     examples = materialize(sides.where(F.col("goals") >= 0).select("goals", *GOAL_INPUTS))
-    covariances = F.array(*(F.covar_pop(one, other) for one in GOAL_INPUTS for other in GOAL_INPUTS))
-    count, goals, covariance = examples.agg(F.count("*"), F.sum("goals"), covariances).first()
-
-    coefficients = [None] * (len(GOAL_INPUTS) + 1)
-    if goals and _inputs_are_independent(np.reshape(covariance, (len(GOAL_INPUTS), -1))):
+    coefficients, count = [None] * (len(GOAL_INPUTS) + 1), examples.count()
+    if _has_unique_optimum(examples):
         poisson = GeneralizedLinearRegression(family="poisson", labelCol="goals", maxIter=_MAX_NEWTON_STEPS)
         model = poisson.fit(VectorAssembler(inputCols=GOAL_INPUTS, outputCol="features").transform(examples))
-        if model.summary.numIterations < _MAX_NEWTON_STEPS:
-            coefficients = [model.intercept, *model.coefficients]
+        if model.summary.numIterations >= _MAX_NEWTON_STEPS:
+            raise RuntimeError(f"The Poisson model did not converge in {_MAX_NEWTON_STEPS} steps")
+        coefficients = [model.intercept, *model.coefficients]
     terms = [(term, value, count) for term, value in zip(["intercept", *GOAL_INPUTS], coefficients)]
     return small_table(features.sparkSession, terms, "term string, coefficient double, examples long")
 
 
-def _inputs_are_independent(covariance: np.ndarray) -> bool:
-    spread = np.linalg.eigvalsh(covariance)
-    return spread[0] > 1e-12 * spread[-1]
+def _has_unique_optimum(examples: DataFrame) -> bool:
+    """It has unless some change of the coefficients moves no scoring side's mean and raises no scoreless side's.
+
+    Scoring sides usually leave no such change. Otherwise one is proposed, the side that it raises most
+    is noted as an objection, and so on until a change meets none or no change is left.
+    """
+    inputs = [F.lit(1.0), *map(F.col, GOAL_INPUTS)]
+    products = [F.coalesce(F.avg(one * other), F.lit(0.0)) for one in inputs for other in inputs]
+    spread, axes = np.linalg.eigh(np.reshape(examples.where("goals > 0").agg(*products).first(), (len(inputs), -1)))
+    free = axes[:, spread <= 1e-13 * spread[-1]]
+    objections = np.empty((0, free.shape[1]))
+    while (change := _change_within(objections)) is not None:
+        rise = sum(value * float(weight) for value, weight in zip(inputs, free @ change))
+        most, side = examples.where("goals = 0").agg(F.max(rise), F.max_by(F.array(*inputs), rise)).first()
+        if most is None or most <= 2 * _ROUNDING:
+            return False
+        objections = np.vstack([objections, side @ free])
+    return True
+
+
+def _change_within(objections: np.ndarray) -> np.ndarray | None:
+    """A unit vector with no positive product with any row. If there is one, one is at right angles to a few rows."""
+    dimensions = objections.shape[1]
+    for rows in (rows for count in range(dimensions) for rows in combinations(objections, count)):
+        edge = np.linalg.svd(np.vstack([*rows, np.zeros(dimensions)]))[2][-1]
+        for change in (edge, -edge):
+            if (objections @ change <= _ROUNDING).all():
+                return change
+    return None

@@ -80,10 +80,5 @@ def group_mean(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ski
     return roll_up(rows, keys, [Measure(name, name, MEAN) for name in columns], skip_nulls)
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the biggest group; 0 for an empty table."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0] or 0
-
-
 def _value_count(measure: Measure) -> str:
     return f"_values_{measure.name}"

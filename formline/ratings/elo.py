@@ -1,13 +1,13 @@
 """Elo ratings carried through all seasons.
 
-Each round depends on the one before, so the parallelism lies across pools of linked teams. A pool
-too large for one task is cut in time instead: over fewer rounds fewer teams are linked, and in a
-single round no match depends on another. Either way the ratings are exact.
+Each round depends on the one before, so the parallelism lies across pools of linked teams and inside a round.
+Every pool's history is cut into spans: as many whole rounds as fit a task, or one large round that many tasks share.
+The n-th spans of all pools are replayed together, and a table of what each team has gained is carried to the next.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.clock import round_index
@@ -15,8 +15,8 @@ from formline.operators.joins import join_on
 from formline.operators.reshape import union_by_name
 from formline.operators.sides import SIDES, unpivot_sides
 from formline.plans.fixtures import HAS_ROUND, HAS_TWO_TEAMS
-from formline.ratings.pools import MAX_POOL_MATCHES, UNIT, split_pools
-from formline.workspace import stage
+from formline.ratings.pools import BLOCK_MATCHES, POOL, UNIT, unit_of, with_pool
+from formline.workspace import Scratch, stage
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -30,7 +30,7 @@ def expected_result(home_rating, away_rating):
     return 1 / (1 + 10 ** ((away_rating - home_rating) / SCALE))
 
 
-def elo_ratings(fixtures: DataFrame, k_factor: float = K_FACTOR, max_matches: int = MAX_POOL_MATCHES) -> DataFrame:
+def elo_ratings(fixtures: DataFrame, k_factor: float = K_FACTOR, block_matches: int = BLOCK_MATCHES) -> DataFrame:
     """Both teams' ratings before the round of each fixture, played or not, and the expected result.
 
     After a round, each played match moves `k_factor` times its surprise from one team to the other.
@@ -44,37 +44,50 @@ def elo_ratings(fixtures: DataFrame, k_factor: float = K_FACTOR, max_matches: in
         F.lit(START_RATING).alias("away_rating"),
     )
     expected = expected_result(F.col("home_rating"), F.col("away_rating"))
-    rated = _rate(matches, k_factor, max_matches)
+    rated = _rate(matches, k_factor, block_matches)
     return rated.select(*kept, "home_rating", "away_rating", expected.alias("home_expected"))
 
 
-def _rate(matches: DataFrame, k_factor: float, max_matches: int) -> DataFrame:
-    """Bring each match's two ratings from the start of the span of rounds up to its own round."""
-    fitting, oversized = split_pools(matches, max_matches=max_matches)
-    rated = fitting.groupBy(UNIT).applyInPandas(lambda unit: _replay(unit, k_factor), matches.schema)
-    if oversized is None:
-        return rated
-
-    moments = sorted(moment for (moment,) in oversized.select("moment").distinct().collect())
-    if len(moments) == 1:
-        return rated.unionByName(oversized)
-    is_early = F.col("moment") < moments[len(moments) // 2]
-    early = stage(_rate(oversized.where(is_early), k_factor, max_matches))
-    late = _rate(stage(_carry(early, oversized.where(~is_early), k_factor)), k_factor, max_matches)
-    return union_by_name([rated, early, late])
+def _rate(matches: DataFrame, k_factor: float, block_matches: int) -> DataFrame:
+    """Bring each match's two ratings from the start up to its own round."""
+    spans = stage(_with_spans(stage(with_pool(matches)), block_matches), "span")
+    sizes = sorted(spans.groupBy("span").count().collect())
+    rated, gains, earlier = [matches.limit(0)], _gains(matches.limit(0), k_factor), Scratch(matches.sparkSession)
+    for span, size in sizes:
+        current = _after(gains, spans.where(F.col("span") == span))
+        units = current.select(*matches.columns, unit_of(current, F.col("block"), size, block_matches).alias(UNIT))
+        rated.append(stage(units.groupBy(UNIT).applyInPandas(lambda unit: _replay(unit, k_factor), matches.schema)))
+        if span < len(sizes):
+            scratch, totals = Scratch(matches.sparkSession), gains.union(_gains(rated[-1], k_factor)).groupBy("team")
+            with earlier:
+                gains, earlier = scratch.stage(totals.agg(F.sum("gain").alias("gain"))), scratch
+    earlier.discard()
+    return union_by_name(rated)
+
+
+def _with_spans(pooled: DataFrame, block_matches: int) -> DataFrame:
+    """Add each match's `span`, from 1 in its pool, and its `block` in that span. There are no more spans than rounds."""
+    rounds, history = pooled.groupBy(POOL, "moment").count(), Window.partitionBy(POOL)
+    before = F.sum("count").over(history.orderBy("moment")) - F.col("count")
+    rounds = rounds.withColumns({"filled": F.floor(before / block_matches), "blocks": F.ceil(F.col("count") / block_matches)})
+    span = F.dense_rank().over(history.orderBy("filled", F.col("blocks") > 1))
+    placed = join_on(pooled, rounds.select(POOL, "moment", "blocks", span.alias("span")), [POOL, "moment"])
+    return placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+
+
+def _gains(rated: DataFrame, k_factor: float) -> DataFrame:
+    gain = k_factor * (F.col("result") - expected_result(F.col("home_rating"), F.col("away_rating")))
+    exchanged = rated.withColumns({"home_gain": gain, "away_gain": -gain})
+    return unpivot_sides(exchanged, [], {"gain": ("home_gain", "away_gain")}).select("team", "gain")
 
 
-def _carry(early: DataFrame, late: DataFrame, k_factor: float) -> DataFrame:
-    """Add what each team gained in the `early` matches to its ratings in the `late` ones."""
-    gain = k_factor * (F.col("result") - expected_result(F.col("home_rating"), F.col("away_rating")))
-    exchanged = early.withColumns({"home_gain": gain, "away_gain": -gain})
-    sides = unpivot_sides(exchanged, [], {"gain": ("home_gain", "away_gain")})
-    gains = sides.groupBy("team").agg(F.sum("gain").alias("gain"))
+def _after(gains: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add what each team has gained so far to its ratings in `matches`."""
     for side in SIDES:
         rating = f"{side.label}_rating"
-        joined = join_on(late, gains.toDF(side.team, "gain"), [side.team], "left")
-        late = joined.withColumn(rating, F.col(rating) + F.coalesce("gain", F.lit(0.0))).drop("gain")
-    return late
+        joined = join_on(matches, gains.toDF(side.team, "gain"), [side.team], "left")
+        matches = joined.withColumn(rating, F.col(rating) + F.coalesce("gain", F.lit(0.0))).drop("gain")
+    return matches
 
 
 def _replay(unit: pd.DataFrame, k_factor: float) -> pd.DataFrame:

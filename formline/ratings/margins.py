@@ -1,79 +1,104 @@
 """Season ratings in points: the ridge least-squares fit of home rating minus away rating to the margins.
 
-The ratings solve (L + I) x = b, where L is the Laplacian of the season's matches and b holds each
-team's total margin. Conjugate gradients solve that inside a task for pools that fit one, and
-as a sequence of joins for any that does not.
+The ratings solve (L + I) x = b, where L is the Laplacian of the season's matches and b holds each team's total
+margin. Conjugate gradients solve that with joins, with step sizes for each season's pool of linked teams. They are
+preconditioned by exact solutions for blocks of teams that fit a task. A pool that is one block therefore
+converges in one step, and each pool leaves the loop as soon as it has converged.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.joins import join_on
+from formline.operators.reshape import union_by_name
 from formline.operators.sides import AWAY, HOME, unpivot_sides
 from formline.plans.fixtures import HAS_TWO_TEAMS, IS_PLAYED
 from formline.plans.form import TEAM_SEASON
-from formline.ratings.pools import MAX_POOL_MATCHES, UNIT, split_pools
-from formline.workspace import materialize, stage
+from formline.ratings.pools import BLOCK_MATCHES, POOL, UNIT, unit_of, with_pool
+from formline.workspace import Scratch, stage
 
 # No rating is further from the exact one than the largest residual, so this bounds the error in points.
 TOLERANCE = 1e-6
 
-_RATINGS = "year int, team string, matches long, rating double"
 
-
-def margin_ratings(fixtures: DataFrame, max_matches: int = MAX_POOL_MATCHES) -> DataFrame:
+def margin_ratings(fixtures: DataFrame, block_matches: int = BLOCK_MATCHES) -> DataFrame:
     """One row per year and team with its played `matches` and its `rating`. A year's ratings sum to 0."""
-    pairings = (
+    links = stage(_links(fixtures, block_matches))
+    totals = links.groupBy(*TEAM_SEASON, POOL, UNIT)
+    teams = totals.agg(F.sum("meetings").alias("matches"), F.sum("lead").alias("residual"))
+    teams = teams.withColumns(dict.fromkeys(["rating", "guess", "direction", "energy"], F.lit(0.0)))
+
+    solved, earlier = [], Scratch(fixtures.sparkSession)
+    while not solved or not teams.isEmpty():
+        scratch = Scratch(fixtures.sparkSession)
+        with earlier:
+            teams = _step(teams, links, scratch)
+        solved.append(stage(teams.where("converged").select(*TEAM_SEASON, "matches", "rating")))
+        teams, earlier = teams.where("NOT converged").drop("converged"), scratch
+    earlier.discard()
+    return union_by_name(solved)
+
+
+def _links(fixtures: DataFrame, block_matches: int) -> DataFrame:
+    """Each pairing from both ends, with the team's unit and whether the opponent is in the same one."""
+    pairings = stage(
         fixtures.where(f"{IS_PLAYED} AND {HAS_TWO_TEAMS}")
         .groupBy("year", "hteam", "ateam")
-        .agg(F.count("*").alias("matches"), F.sum(F.col("hscore").cast("double") - F.col("ascore")).alias("lead"))
+        .agg(F.count("*").alias("meetings"), F.sum(F.col("hscore").cast("double") - F.col("ascore")).alias("lead"))
     )
-    fitting, oversized = split_pools(materialize(pairings), ["year"], max_matches)
-    ratings = fitting.groupBy(UNIT, "year").applyInPandas(_solve_in_task, _RATINGS)
-    return ratings if oversized is None else ratings.unionByName(_solve_with_joins(oversized))
+    pooled = stage(with_pool(pairings, ["year"]).withColumn("deficit", -F.col("lead")))
+    pooled = _per_pool(pooled, "blocks", F.ceil(F.count("*") / block_matches))
+    paired = {"opponent": (AWAY.team, HOME.team), "lead": ("lead", "deficit")}
+    sides, size = unpivot_sides(pooled, ["year", POOL, "blocks", "meetings"], paired), pairings.count()
+    own, other = (unit_of(sides, F.pmod(F.hash(team), "blocks"), size, block_matches) for team in ("team", "opponent"))
+    return sides.select(*TEAM_SEASON, POOL, *paired, "meetings", own.alias(UNIT), (own == other).alias("is_inside"))
+
+
+def _step(teams: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    residual, direction = F.col("residual"), F.col("direction")
+    inside = links.where("is_inside").selectExpr(f"{UNIT} AS unit", "year AS season", "team AS one", "opponent", "meetings")
+    teams = scratch.stage(teams.groupBy(UNIT).cogroup(inside.groupBy("unit")).applyInPandas(_solve_unit, teams.schema))
 
+    teams = _per_pool(teams.withColumnRenamed("energy", "previous"), "energy", F.sum(residual * F.col("guess")))
+    teams = teams.withColumn("direction", F.col("guess") + _ratio("energy", "previous") * direction).drop("previous")
+    opponents = teams.select("year", F.col("team").alias("opponent"), "direction")
+    pulls = join_on(links, opponents, ["year", "opponent"]).groupBy(*TEAM_SEASON)
+    teams = teams.join(pulls.agg(F.sum(F.col("meetings") * direction).alias("pull")), TEAM_SEASON)
+    teams = scratch.stage(teams.withColumn("response", (F.col("matches") + 1) * direction - F.col("pull")))
 
-def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
-    codes, teams = pd.factorize(pd.concat([pairings["hteam"], pairings["ateam"]]))
-    opponents = np.roll(codes, len(pairings))
-    meetings = np.tile(pairings["matches"].to_numpy(), 2)
-    matches = np.bincount(codes, meetings)
+    teams, size = _per_pool(teams, "curvature", F.sum(direction * F.col("response"))), _ratio("energy", "curvature")
+    moved = {"rating": F.col("rating") + size * direction, "residual": residual - size * F.col("response")}
+    teams = teams.withColumns(moved).drop("pull", "response", "curvature")
+    return scratch.stage(_per_pool(teams, "converged", F.max(F.abs(residual)) <= TOLERANCE))
 
-    rating = np.zeros(len(teams))
-    residual = np.bincount(codes, np.concatenate([pairings["lead"], -pairings["lead"]]))
-    direction = residual / (matches + 1)
+
+def _per_pool(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    return join_on(rows, rows.groupBy(POOL).agg(aggregate.alias(name)), [POOL])
+
+
+def _ratio(numerator: str, denominator: str) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def _solve_unit(teams: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """The `guess` that would clear these teams' residuals if no other team's rating moved."""
+    if teams.empty:
+        return teams
+    index = pd.MultiIndex.from_frame(teams[TEAM_SEASON])
+    one, other = (index.get_indexer(pd.MultiIndex.from_frame(links[["season", end]])) for end in ("one", "opponent"))
+    is_open = one >= 0
+    one, other, meetings = one[is_open], other[is_open], links["meetings"].to_numpy()[is_open]
+
+    diagonal, residual = teams["matches"].to_numpy() + 1, teams["residual"].to_numpy(copy=True)
+    guess, direction = np.zeros(len(teams)), residual / diagonal
     energy = residual @ direction
-    while np.abs(residual).max() > TOLERANCE:
-        response = (matches + 1) * direction - np.bincount(codes, meetings * direction[opponents])
-        step = energy / (direction @ response)
-        rating += step * direction
-        residual -= step * response
-        previous, energy = energy, residual @ (residual / (matches + 1))
-        direction = residual / (matches + 1) + energy / previous * direction
-    year = pairings["year"].iloc[0]
-    return pd.DataFrame({"year": year, "team": teams, "matches": matches.astype(np.int64), "rating": rating})
-
-
-def _solve_with_joins(pairings: DataFrame) -> DataFrame:
-    paired = {"opponent": (AWAY.team, HOME.team), "lead": ("lead", "deficit")}
-    sides = unpivot_sides(pairings.withColumn("deficit", -F.col("lead")), ["year", "matches"], paired)
-    links = stage(sides.select(*TEAM_SEASON, "opponent", "lead", F.col("matches").alias("meetings")))
-
-    diagonal, residual, direction = F.col("matches") + 1, F.col("residual"), F.col("direction")
-    totals = links.groupBy(*TEAM_SEASON).agg(F.sum("meetings").alias("matches"), F.sum("lead").alias("residual"))
-    teams = stage(totals.withColumns({"rating": F.lit(0.0), "direction": F.lit(0.0)}))
-    previous = 1.0
-    while True:
-        energy, largest = teams.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual))).first()
-        if largest <= TOLERANCE:
-            return teams.select(*TEAM_SEASON, "matches", "rating")
-        teams = teams.withColumn("direction", residual / diagonal + energy / previous * direction)
-        opponents = teams.select("year", F.col("team").alias("opponent"), "direction")
-        pulls = join_on(links, opponents, ["year", "opponent"]).groupBy(*TEAM_SEASON)
-        pulled = teams.join(pulls.agg(F.sum(F.col("meetings") * direction).alias("pull")), TEAM_SEASON)
-        teams = stage(pulled.withColumn("response", diagonal * direction - F.col("pull")).drop("pull"))
-        step = energy / teams.agg(F.sum(direction * F.col("response"))).first()[0]
-        moved = {"rating": F.col("rating") + step * direction, "residual": residual - step * F.col("response")}
-        teams, previous = teams.withColumns(moved), energy
+    while np.abs(residual).max() > TOLERANCE**2:
+        response = diagonal * direction - np.bincount(one, meetings * direction[other], len(teams))
+        size = energy / (direction @ response)
+        guess += size * direction
+        residual -= size * response
+        previous, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous * direction
+    return teams.assign(guess=guess)

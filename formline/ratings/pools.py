@@ -1,54 +1,35 @@
-"""Cutting a rating problem into independent parts of bounded size.
+"""Cutting a rating problem into independent parts.
 
-Teams that no chain of matches links cannot affect each other's ratings, so each pool of linked
-teams can be solved on its own, in one task if it is small enough.
+Teams that no chain of matches links cannot affect each other's ratings, so each pool of linked teams stands alone.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.aggregate import largest_group
 from formline.operators.components import connected_components
 from formline.operators.joins import join_on
-from formline.workspace import materialize
 
-# The most matches of one pool that a task holds in memory.
-MAX_POOL_MATCHES = 1_000_000
+# About how many matches a task holds in memory.
+BLOCK_MATCHES = 1_000_000
 
+POOL = "pool"
 UNIT = "_unit"
 
 
-class Pools(NamedTuple):
-    """Matches in whole pools numbered by `UNIT`, and those of the pools that are too large, if any."""
-
-    fitting: DataFrame
-    oversized: DataFrame | None
-
-
-def split_pools(matches: DataFrame, within: Sequence[str] = (), max_matches: int = MAX_POOL_MATCHES) -> Pools:
-    """Pack the pools of `matches`, between two different teams each, into units that fit a task.
-
-    Teams are linked only among rows that agree in the `within` columns.
-    """
-    if within and largest_group(matches, within) <= max_matches:
-        return Pools(matches.withColumn(UNIT, F.xxhash64(*within)), None)
+def with_pool(matches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the `pool` of each match between two different teams. Only rows that agree in `within` link teams."""
 
     def node(team: str) -> Column:
         return F.concat_ws(" ", *within, team)
 
     components = connected_components(matches.select(node("hteam").alias("a"), node("ateam").alias("b")))
-    pooled = materialize(join_on(matches.withColumn("node", node("hteam")), components, ["node"]).drop("node"))
-    sizes = pooled.groupBy("component").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-
-    oversized = None
-    if largest > max_matches:
-        too_large = sizes.where(F.col("count") > max_matches)
-        oversized = join_on(pooled, too_large, ["component"], "semi").drop("component")
-        pooled = join_on(pooled, too_large, ["component"], "anti")
-    units = 4 * max(math.ceil(total / max_matches), matches.sparkSession.sparkContext.defaultParallelism)
-    return Pools(pooled.withColumn(UNIT, F.pmod(F.xxhash64("component"), F.lit(units))).drop("component"), oversized)
+    return join_on(matches.withColumn("node", node("hteam")), components.toDF("node", POOL), ["node"]).drop("node")
+
+
+def unit_of(rows: DataFrame, block: Column, matches: int, block_matches: int) -> Column:
+    """Pack the blocks of all pools, which hold so many `matches`, into units of work, so that tiny ones share one."""
+    units = 4 * max(math.ceil(matches / block_matches), rows.sparkSession.sparkContext.defaultParallelism)
+    return F.pmod(F.xxhash64(POOL, block), F.lit(units))

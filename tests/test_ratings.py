@@ -1,4 +1,4 @@
-"""Ratings and pools against brute force, both in one task per pool and the way taken for oversized pools."""
+"""Ratings and pools against brute force, also where a pool, a round or one team's matches exceed a block."""
 
 import random
 from collections import Counter, defaultdict
@@ -80,11 +80,19 @@ def test_rating_queries_agree_with_brute_force(spark, request, feeds):
 
 
 def test_elo_is_exact_for_a_pool_too_large_for_a_task(spark):
-    assert_same_rows(elo_ratings(frame(spark, "fixtures", SMALL_LEAGUE), max_matches=2), replayed_elo(SMALL_LEAGUE))
+    assert_same_rows(elo_ratings(frame(spark, "fixtures", SMALL_LEAGUE), block_matches=2), replayed_elo(SMALL_LEAGUE))
 
 
 def test_margin_ratings_are_exact_for_a_pool_too_large_for_a_task(spark):
-    assert_least_squares(margin_ratings(frame(spark, "fixtures", SMALL_LEAGUE), max_matches=2), SMALL_LEAGUE)
+    assert_least_squares(margin_ratings(frame(spark, "fixtures", SMALL_LEAGUE), block_matches=2), SMALL_LEAGUE)
+
+
+def test_ratings_are_exact_with_one_team_in_most_matches(spark):
+    league = [fixture(n, 1 + n // 40, "Hub", f"T{n % 40}", 30 + n * 7 % 50, 50) for n in range(80)]
+    league += [fixture(100, 3, "T1", "T2"), fixture(101, 4, "T2", "Hub"), fixture(102, 4, "Far", "Away", 50, 50)]
+    fixtures = frame(spark, "fixtures", league)
+    assert_same_rows(elo_ratings(fixtures, block_matches=15), replayed_elo(league))
+    assert_least_squares(margin_ratings(fixtures, block_matches=15), league)
 
 
 def test_no_fixtures_give_no_ratings(spark):
