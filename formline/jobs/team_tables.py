@@ -1,50 +1,41 @@
 """Stored team tables that are topped up delivery by delivery, never rebuilt from all player rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from formline.metrics import FULL
-from formline.operators.aggregate import Measure, finish_totals, merge_totals
+from formline.operators.aggregate import finish_totals, merge_totals
 from formline.operators.joins import join_on
 from formline.operators.ordering import sort_rows
 from formline.operators.sides import TEAM_ROUND
 from formline.plans.form import ROUND_ORDER, TEAM_SEASON, team_form
 from formline.plans.team_stats import team_totals
 from formline.sources.tables import DeliveryLog, SeasonTable, seasons_of, write_table
-from formline.workspace import materialize
-
-
-def apply_delivery(
-    players: DataFrame,
-    aliases: DataFrame,
-    path: str,
-    delivery: int,
-    derive: Callable[[DataFrame], DataFrame],
-    measures: Sequence[Measure] = FULL,
-) -> SeasonTable:
-    """Add a delivery of player rows to the totals at `<path>_totals`, and update the table at `path` from them.
-
-    `derive` turns the merged totals of whole team seasons into their rows in the table. It runs only
-    for the teams and seasons in the delivery, which may bring a new round or late rows of an old one.
-    Each delivery needs a number of its own; applying it again under that number changes nothing.
+from formline.workspace import Scratch
+
+
+def add_delivery(totals: DataFrame, path: str, delivery: int, scope: Sequence[str]) -> DataFrame:
+    """Add a delivery's staged team `totals` to the log at `<path>_totals`, and return the merged totals around them.
+
+    Those are the ones that agree with a delivered row in the `scope` columns. A delivery may bring a new round
+    or late rows of an old one. Each needs a number of its own; adding it again under that number changes nothing.
     """
-    spark = players.sparkSession
-    totals = materialize(team_totals(players, aliases, measures))
-    ledger = DeliveryLog(spark, f"{path}_totals", totals.schema)
-    touched = totals.select(*TEAM_SEASON).distinct()
-    others = join_on(ledger.read(seasons_of(touched), without=delivery), touched, TEAM_SEASON, "semi")
-    rows = derive(merge_totals(others.unionByName(totals).repartition(*TEAM_SEASON), TEAM_ROUND))
-    table = SeasonTable(spark, path, rows.schema)
+    ledger = DeliveryLog(totals.sparkSession, f"{path}_totals", totals.schema)
     ledger.append(totals, delivery)
-    table.upsert(rows, touched)
-    return table
+    around = join_on(ledger.read(seasons_of(totals)), totals.select(*scope).distinct(), scope, "semi")
+    return merge_totals(around.repartition(*scope), TEAM_ROUND)
 
 
 def append_round_form(players: DataFrame, aliases: DataFrame, output: str, delivery: int) -> SeasonTable:
-    """The weekly run: bring the stored `team_form` up to date from one delivery of player rows."""
-    path = f"{output}/team_form"
-    return apply_delivery(players, aliases, path, delivery, lambda totals: team_form(finish_totals(totals, FULL)))
+    """The weekly run: bring the stored `team_form` up to date for the teams and seasons of one delivery."""
+    spark, path = players.sparkSession, f"{output}/team_form"
+    with Scratch(spark) as scratch:
+        totals = scratch.stage(team_totals(players, aliases))
+        form = team_form(finish_totals(add_delivery(totals, path, delivery, TEAM_SEASON), FULL))
+        table = SeasonTable(spark, path, form.schema)
+        table.upsert(form, totals.select(*TEAM_SEASON).distinct())
+    return table
 
 
 def publish_in_team_order(stats: DataFrame, output: str) -> DataFrame:

@@ -21,7 +21,10 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A 61-metric plan generates dozens of classes; the default cache of 100 recompiles them all the time.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streaming state is never evicted, so it belongs on disk and not on the heap.
+}
+
+# Streaming state is never evicted, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,9 +38,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those `QUERY_SETTINGS` that the session's owner has not set."""
-    for key, value in QUERY_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> SparkSession:
+    """Apply those `settings` that the session's owner has not set."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

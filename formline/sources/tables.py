@@ -1,8 +1,10 @@
 """Plain Parquet tables stored by season, with writes that are safe to repeat after a stop.
 
-Any Parquet reader can open them. A table has one writer at a time.
+Any Parquet reader can open them, though only a `LiveTable` knows which of its rows are current.
+A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,11 +16,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from formline.operators.columns import select_columns
 from formline.operators.joins import join_on
-from formline.operators.versions import apply_versions
+from formline.operators.versions import apply_versions, newest_per_key
 from formline.sources.folders import Location, OwnFolder, replacing
 
 DELIVERY = "delivery"
 
+# A season's files are merged once so many separate writes have added to them.
+COMPACT_AFTER_WRITES = 32
+
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -43,6 +48,11 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, delivery: int) -> DataFrame:
+    """Mark rows as those of one delivery."""
+    return rows.withColumn(DELIVERY, F.lit(delivery).cast("long"))
+
+
 def seasons_of(rows: DataFrame, column: str = "year") -> list[int]:
     """The distinct values of a partition column, of which there are as few as there are folders."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -64,7 +74,12 @@ class SeasonTable:
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def read(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """All seasons or some, in the table's column order. Other seasons' folders are not even listed."""
+        """All seasons or some, in the table's column order. Other seasons' folders are not even listed.
+
+        A table whose last rewrite is unfinished may lack a season, so reading it fails until `recover` has run.
+        """
+        if self._unfinished_stages():
+            raise RuntimeError(f"A rewrite of {self.path} is unfinished; wait for its job, or run it again")
         chosen = [season for season in self.seasons() if seasons is None or season in seasons]
         if not chosen:
             return empty_table(self.spark, self.schema)
@@ -110,12 +125,24 @@ class SeasonTable:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged but did not complete. Its staged files are left in place."""
-        staging = Location(self.spark, self.path) / _STAGING
-        for stage in (staging / name for name in staging.names()):
-            markers = stage.names()
-            if _READY in markers and _PUBLISHED not in markers:
-                self._publish_stage(stage)
-                (stage / _PUBLISHED).touch()
+        for stage in self._unfinished_stages():
+            self._publish_stage(stage)
+            (stage / _PUBLISHED).touch()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as new files, touching no stored one."""
+        self.recover()
+        writer = _balanced(select_columns(rows, self.schema.names), self.column).write
+        writer.parquet(self.path, "append", self.column)
+
+    def compact(self, seasons: Iterable[int], change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the files, through `change`, of those `seasons` that have taken `COMPACT_AFTER_WRITES` writes."""
+
+        def writes(season: int) -> int:
+            names = " ".join(Location(self.spark, self._folder(season)).names())
+            return len(set(re.findall(r"part-\d+-([\w-]{36})", names)))
+
+        self.rewrite_seasons([season for season in seasons if writes(season) >= COMPACT_AFTER_WRITES], change)
 
     def upsert(self, rows: DataFrame, replaced: DataFrame) -> None:
         """Store `rows` in place of the stored rows that match a row of `replaced` in all its columns.
@@ -137,6 +164,11 @@ class SeasonTable:
         seasons = seasons_of(holding.select(self.column).union(versions.select(self.column)), self.column)
         self.rewrite_seasons(seasons, lambda stored: apply_versions(stored, versions, keys, version))
 
+    def _unfinished_stages(self) -> list[Location]:
+        staging = Location(self.spark, self.path) / _STAGING
+        stages = (staging / name for name in staging.names())
+        return [stage for stage in stages if {_READY, _PUBLISHED}.intersection(stage.names()) == {_READY}]
+
     def _folder(self, season: int) -> str:
         return f"{self.path}/{self.column}={season}"
 
@@ -151,14 +183,37 @@ class SeasonTable:
                 no_rows.write.mode("overwrite").parquet(self._folder(int(marker.removeprefix(_EMPTIES))))
 
     def _publish(self, rows: DataFrame) -> None:
-        _replace_partitions(select_columns(rows, self.schema.names), self.path, [self.column])
+        _replace_partitions(select_columns(rows, self.schema.names), self.path, self.column)
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that takes many small upserts: each appends only its own rows, and a read picks each key's newest.
+
+    Writing the same rows again changes nothing. Superseded rows go when a season is compacted.
+    """
+
+    files: SeasonTable
+    keys: Sequence[str]
+    version: Sequence[str] = (DELIVERY,)
+    is_present: str = "true"
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store versions of some keys. `rows` are read twice. One that fails `is_present` deletes its key."""
+        self.files.append(rows)
+        keys = list(dict.fromkeys([self.files.column, *self.keys]))
+        self.files.compact(seasons_of(rows, self.files.column), lambda old: newest_per_key(old, keys, self.version))
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return newest_per_key(self.files.read(), self.keys, self.version).where(self.is_present).drop(DELIVERY)
 
 
 @dataclass(frozen=True)
 class DeliveryLog:
-    """An append-only table stored by season and, within a season, by numbered delivery.
+    """An append-only table stored by season, in which each row carries the number of its delivery.
 
-    Appending a delivery again overwrites its own folders, so a repeated or restarted run adds no rows.
+    Appending a delivery again replaces its rows in those seasons, so a repeated or restarted run adds none.
     """
 
     spark: SparkSession
@@ -168,28 +223,41 @@ class DeliveryLog:
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Store one delivery's rows."""
-        numbered = select_columns(rows, self.schema.names).withColumn(DELIVERY, F.lit(delivery))
-        _replace_partitions(numbered, self.path, [self.column, DELIVERY])
+        self._append(rows, delivery, self._stored_seasons_of(rows))
 
     def append_new(self, rows: DataFrame, delivery: int, key: str) -> None:
         """Store, once each, the rows that no earlier delivery holds. Null equals null and NaN equals NaN.
 
         Equal rows have the same season and `key`. So only that column of the touched seasons is
-        searched, and whole rows are compared only with deliveries that share a key.
+        searched, and whole rows are compared only with the span of deliveries that share a key.
         """
-        new_rows = rows.distinct()
-        if self._table.seasons():
-            earlier = self._table.read(seasons_of(rows, self.column)).where(F.col(DELIVERY) < delivery)
+        new_rows, seasons = rows.distinct(), self._stored_seasons_of(rows)
+        if seasons:
+            earlier = self._table.read(seasons).where(F.col(DELIVERY) < delivery)
             candidates = join_on(earlier, rows.select(key).distinct(), [key], "semi")
-            overlapping = candidates.where(F.col(DELIVERY).isin(seasons_of(candidates, DELIVERY)))
+            first, last = candidates.agg(F.min(DELIVERY), F.max(DELIVERY)).first()
+            overlapping = candidates.where(F.col(DELIVERY).between(first, last))
             new_rows = join_on(new_rows, overlapping.drop(DELIVERY), self.schema.names, "anti")
-        self.append(new_rows, delivery)
+        self._append(new_rows, delivery, seasons)
 
     def read(self, seasons: Collection[int] | None = None, without: int | None = None) -> DataFrame:
-        """The rows of all seasons or some, from every delivery but `without`."""
+        """The rows of all seasons or some, from every delivery but `without`. Valid until the next append."""
         rows = self._table.read(seasons)
         return (rows if without is None else rows.where(F.col(DELIVERY) != without)).drop(DELIVERY)
 
+    def _stored_seasons_of(self, rows: DataFrame) -> set[int]:
+        self._table.recover()
+        stored = set(self._table.seasons())
+        return stored and stored.intersection(seasons_of(rows, self.column))
+
+    def _append(self, rows: DataFrame, delivery: int, seasons: set[int]) -> None:
+        rows, is_own = numbered(select_columns(rows, self.schema.names), delivery), F.col(DELIVERY) == delivery
+        if seasons and not self._table.read(seasons).where(is_own).isEmpty():
+            self._table.rewrite_seasons(seasons, lambda stored: stored.where(~is_own).unionByName(rows))
+        else:
+            self._table.append(rows)
+            self._table.compact(seasons)
+
     @property
     def _table(self) -> SeasonTable:
         schema = StructType([*self.schema, StructField(DELIVERY, LongType())])
@@ -201,6 +269,6 @@ def _balanced(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = _balanced(rows, partition_by[0]).write.partitionBy(*partition_by)
+def _replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    writer = _balanced(rows, column).write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

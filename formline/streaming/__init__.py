@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No row is ever too late to count, so a watermark could never release any state. Most jobs therefore
-keep their history in season tables, read only what a batch touches, and write so that replaying
+keep their history in season tables, append only what a batch changes, and write so that replaying
 a batch after a restart changes nothing.
 """

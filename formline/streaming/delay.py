@@ -8,18 +8,20 @@ from pyspark.sql.types import DecimalType
 from formline.functions.clock import seconds_between
 from formline.operators.joins import join_on
 from formline.sources.schemas import DATE, DOUBLE, INT, LONG, struct
-from formline.sources.tables import DeliveryLog, SeasonTable, seasons_of
+from formline.sources.tables import DeliveryLog, LiveTable, SeasonTable, numbered, seasons_of
 from formline.streaming.runner import follow
+from formline.workspace import Scratch
 
 LATE_AFTER_SECONDS = 3600
 
 _ARRIVALS = struct(update_id=LONG, update_date=DATE, delay=DecimalType(20, 6), year=INT)
 
 
-def feed_delay(spark: SparkSession, output: str) -> SeasonTable:
+def feed_delay(spark: SparkSession, output: str) -> LiveTable:
     """Per date of change at the source, the updates, the late ones, and the mean and greatest delay in seconds."""
-    schema = struct(update_date=DATE, updates=LONG, late_updates=LONG, mean_delay=DOUBLE, max_delay=DOUBLE, year=INT)
-    return SeasonTable(spark, f"{output}/feed_delay", schema)
+    figures = {"updates": LONG, "late_updates": LONG, "mean_delay": DOUBLE, "max_delay": DOUBLE}
+    schema = struct(update_date=DATE, **figures, year=INT, delivery=LONG)
+    return LiveTable(SeasonTable(spark, f"{output}/feed_delay", schema), ["update_date"])
 
 
 def follow_feed_delay(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +41,8 @@ def follow_feed_delay(updates: DataFrame, output: str, interval: str | None = No
                 F.max("delay").cast("double").alias("max_delay"),
             )
         )
-        feed_delay(arrivals.sparkSession, output).upsert(figures, days)
+        with Scratch(arrivals.sparkSession) as scratch:
+            feed_delay(arrivals.sparkSession, output).upsert(numbered(scratch.stage(figures), batch))
 
     day = F.col("updated").cast("date")
     arrivals = updates.where("updated IS NOT NULL").select(

@@ -14,7 +14,7 @@ from formline.sources.dumps import (
     rejected_lines,
 )
 from formline.sources.schemas import DUMPED_FIXTURES, LONG, PLAYER_STATS, struct, types_of
-from formline.sources.tables import DELIVERY, DeliveryLog, SeasonTable
+from formline.sources.tables import DeliveryLog
 from formline.streaming.runner import cached, follow
 
 
@@ -23,10 +23,9 @@ def landed_fixtures(spark: SparkSession, output: str) -> DeliveryLog:
     return DeliveryLog(spark, f"{output}/landed_fixtures", struct(**types_of(DUMPED_FIXTURES), line_id=LONG))
 
 
-def quarantined_lines(spark: SparkSession, output: str) -> SeasonTable:
-    """Every rejected line with its reason. Its season cannot be trusted, so it is stored by delivery."""
-    schema = struct(**types_of(REJECTED_LINES), **{DELIVERY: LONG})
-    return SeasonTable(spark, f"{output}/quarantined_lines", schema, DELIVERY)
+def quarantined_lines(spark: SparkSession, output: str) -> DeliveryLog:
+    """Every rejected line with its reason, by the season that was asked for."""
+    return DeliveryLog(spark, f"{output}/quarantined_lines", REJECTED_LINES, "season")
 
 
 def landed_players(spark: SparkSession, output: str) -> DeliveryLog:
@@ -46,7 +45,7 @@ def ingest_fixture_lines(
     def store(parsed: DataFrame, batch: int) -> None:
         spark = parsed.sparkSession
         landed_fixtures(spark, output).append(accepted_lines(parsed), batch)
-        quarantined_lines(spark, output).replace_seasons(rejected_lines(parsed).withColumn(DELIVERY, F.lit(batch)))
+        quarantined_lines(spark, output).append(rejected_lines(parsed), batch)
 
     parsed = parse_lines(lines, first_season, last_season)
     return follow(parsed, cached(store), f"{output}/_progress/landed_fixtures", interval)

@@ -1,67 +1,74 @@
 """Scores and recent scoring that follow the fixture updates. An older version never replaces a newer one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formline.jobs.archive import VERSION
-from formline.operators.joins import join_on
 from formline.operators.sides import unpivot_sides
-from formline.operators.versions import apply_versions
+from formline.operators.versions import newest_per_key
 from formline.plans.fixtures import IS_PLAYED, with_outcome
 from formline.plans.history import HOME_OR_AWAY, team_matches
 from formline.sources.schemas import DATE, DOUBLE, FIXTURE_UPDATES, INT, LONG, TEXT, struct
-from formline.sources.tables import SeasonTable
+from formline.sources.tables import LiveTable, SeasonTable, numbered
 from formline.streaming.runner import follow
-from formline.workspace import materialize
+from formline.workspace import Scratch
 
 RECENT_MATCHES = 3
 
-# Teams are hashed into this many folders, so that a small batch rewrites only a few.
-_TEAM_BUCKETS = 16
-
 _SCORELINE = {
     name: FIXTURE_UPDATES[name].dataType
     for name in ("id", "update_id", "updated", "year", "round", "hteam", "ateam", "hscore", "ascore", "complete")
 }
 
 
-def live_results(spark: SparkSession, output: str) -> SeasonTable:
+def live_results(spark: SparkSession, output: str) -> LiveTable:
     """Each match's newest score and labels. An unfinished match is labelled by its score so far."""
-    return SeasonTable(spark, f"{output}/live_results", struct(**_SCORELINE, hdiff=INT, home_win=INT, away_win=INT))
+    schema = struct(**_SCORELINE, hdiff=INT, home_win=INT, away_win=INT)
+    return LiveTable(SeasonTable(spark, f"{output}/live_results", schema), ["id"], VERSION)
 
 
-def live_rolling_goals(spark: SparkSession, output: str) -> SeasonTable:
+def live_rolling_goals(spark: SparkSession, output: str) -> LiveTable:
     """Each team's mean goals over its last `RECENT_MATCHES` finished matches."""
-    schema = struct(team=TEXT, matches=LONG, last_date=DATE, avg_goals=DOUBLE, bucket=INT)
-    return SeasonTable(spark, f"{output}/live_rolling_goals", schema, "bucket")
+    schema = struct(team=TEXT, matches=LONG, last_date=DATE, avg_goals=DOUBLE, bucket=INT, delivery=LONG)
+    files = SeasonTable(spark, f"{output}/live_rolling_goals", schema, "bucket")
+    return LiveTable(files, ["team"], is_present="matches IS NOT NULL")
 
 
 def follow_results(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `live_results` current."""
+    """Keep `live_results` current. A batch reads nothing that is stored."""
 
     def store(versions: DataFrame, _: int) -> None:
-        live_results(versions.sparkSession, output).merge_newest(versions, ["id"], VERSION)
+        live_results(versions.sparkSession, output).upsert(newest_per_key(versions, ["id"], VERSION))
 
     return follow(with_outcome(updates.select(*_SCORELINE)), store, f"{output}/_progress/live_results", interval)
 
 
-def follow_rolling_goals(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `live_rolling_goals` current. A correction withdraws whatever the older version contributed."""
+def follow_rolling_goals(
+    updates: DataFrame, output: str, interval: str | None = None, buckets: int = 16
+) -> StreamingQuery:
+    """Keep `live_rolling_goals` current. A correction withdraws whatever the older version contributed.
+
+    Teams are hashed into so many `buckets`, the unit of compaction. The number may change between runs.
+    """
     schema = struct(**_SCORELINE, localtime=TEXT, hgoals=INT, agoals=INT)
 
-    def store(versions: DataFrame, _: int) -> None:
-        matches = SeasonTable(versions.sparkSession, f"{output}/live_rolling_goals_matches", schema)
-        matches.recover()
-        stored = matches.read()
-        rivals = join_on(stored, versions.select("id").distinct(), ["id"], "semi").unionByName(versions)
-        merged = apply_versions(stored, versions, ["id"], VERSION)
-        teams = materialize(unpivot_sides(rivals, []).select("team").dropna().distinct())
-        averages = recent_goals(materialize(join_on(_finished_sides(merged), teams, ["team"], "semi")))
-        # The averages go first: the stored matches are what tells a replay which teams a correction left.
-        table = live_rolling_goals(versions.sparkSession, output)
-        table.upsert(averages.withColumn("bucket", _bucket()), teams.withColumn("bucket", _bucket()))
-        matches.merge_newest(versions, ["id"], VERSION)
+    def store(batch_rows: DataFrame, batch: int) -> None:
+        spark = batch_rows.sparkSession
+        matches = LiveTable(SeasonTable(spark, f"{output}/live_rolling_goals_matches", schema), ["id"], VERSION)
+        matches.files.recover()
+        with Scratch(spark) as scratch:
+            versions = scratch.stage(newest_per_key(batch_rows, ["id"], VERSION))
+            known = matches.files.read().unionByName(versions)
+            listed = unpivot_sides(known, ["id"])
+            teams = scratch.stage(listed.join(versions, "id", "semi").select("team").dropna().distinct())
+            played = scratch.stage(listed.join(teams, "team", "semi").select("id").distinct())
+            current = newest_per_key(known.join(played, "id", "semi"), ["id"], VERSION)
+            averages = recent_goals(scratch.stage(_finished_sides(current).join(teams, "team", "semi")))
+            rows = teams.join(averages, "team", "left").withColumn("bucket", F.pmod(F.hash("team"), F.lit(buckets)))
+            # The averages go first: the stored matches are what tells a replay which teams a correction left.
+            live_rolling_goals(spark, output).upsert(numbered(scratch.stage(rows), batch))
+            matches.upsert(versions)
 
     return follow(updates.select(*schema.names), store, f"{output}/_progress/live_rolling_goals", interval)
 
@@ -78,7 +85,3 @@ def recent_goals(sides: DataFrame) -> DataFrame:
 
 def _finished_sides(matches: DataFrame) -> DataFrame:
     return team_matches(matches.where(f"complete = 100 AND {IS_PLAYED}")).where("date IS NOT NULL")
-
-
-def _bucket() -> Column:
-    return F.pmod(F.hash("team"), F.lit(_TEAM_BUCKETS))

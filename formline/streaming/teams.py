@@ -1,44 +1,44 @@
 """Team statistics and form that follow the player feed. A late row corrects the round that it belongs to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from formline.jobs.team_tables import apply_delivery
+from formline.jobs.team_tables import add_delivery
 from formline.metrics import BASIC, FULL, names_of
 from formline.operators.aggregate import Measure, finish_totals
 from formline.operators.columns import select_columns
 from formline.operators.reshape import flatten
 from formline.operators.sides import TEAM_ROUND
-from formline.plans.form import current_form
-from formline.plans.team_stats import side_rows
+from formline.plans.form import FORM_ARRAYS, TEAM_SEASON, current_form
+from formline.plans.team_stats import side_rows, team_totals
 from formline.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
-from formline.sources.tables import SeasonTable
-from formline.streaming.runner import follow
+from formline.sources.tables import LiveTable, SeasonTable, numbered
+from formline.streaming.runner import StoreBatch, follow
+from formline.workspace import Scratch
 
 
-def live_team_stats(spark: SparkSession, output: str) -> SeasonTable:
+def live_team_stats(spark: SparkSession, output: str) -> LiveTable:
     """Each side's six basic statistics in each round."""
     keys = {"year": INT, "round": INT, "team": TEXT, "teamStatus": TEXT}
-    schema = struct(**keys, player_rows=LONG, **dict.fromkeys(names_of(BASIC), DOUBLE))
-    return SeasonTable(spark, f"{output}/live_team_stats", schema)
+    schema = struct(**keys, player_rows=LONG, **dict.fromkeys(names_of(BASIC), DOUBLE), delivery=LONG)
+    return LiveTable(SeasonTable(spark, f"{output}/live_team_stats", schema), TEAM_ROUND)
 
 
-def live_team_form(spark: SparkSession, output: str) -> SeasonTable:
+def live_team_form(spark: SparkSession, output: str) -> LiveTable:
     """Each team's form for its next match of each season."""
-    schema = struct(year=INT, team=TEXT, matches=LONG, metrics=ArrayType(DOUBLE), cum_metrics=ArrayType(DOUBLE))
-    return SeasonTable(spark, f"{output}/live_team_form", schema)
+    schema = struct(year=INT, team=TEXT, matches=LONG, **dict.fromkeys(FORM_ARRAYS, ArrayType(DOUBLE)), delivery=LONG)
+    return LiveTable(SeasonTable(spark, f"{output}/live_team_form", schema), TEAM_SEASON)
 
 
 def follow_team_stats(
     players: DataFrame, aliases: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live_team_stats` current from a stream of nested player rows."""
-    path = live_team_stats(players.sparkSession, output).path
-
-    def store(rows: DataFrame, batch: int) -> None:
-        apply_delivery(rows, aliases, path, batch, lambda totals: finish_totals(totals, BASIC, "player_rows"), BASIC)
-
+    table = live_team_stats(players.sparkSession, output)
+    store = _updater(table, aliases, BASIC, lambda totals: finish_totals(totals, BASIC, "player_rows"))
     return follow(_needed_fields(players, BASIC), store, f"{output}/_progress/live_team_stats", interval)
 
 
@@ -46,12 +46,21 @@ def follow_team_form(
     players: DataFrame, aliases: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live_team_form` current from a stream of nested player rows."""
-    path = live_team_form(players.sparkSession, output).path
+    table = live_team_form(players.sparkSession, output)
+    store = _updater(table, aliases, FULL, lambda totals: current_form(finish_totals(totals, FULL)))
+    return follow(_needed_fields(players, FULL), store, f"{output}/_progress/live_team_form", interval)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        apply_delivery(rows, aliases, path, batch, lambda totals: current_form(finish_totals(totals, FULL)))
 
-    return follow(_needed_fields(players, FULL), store, f"{output}/_progress/live_team_form", interval)
+def _updater(
+    table: LiveTable, aliases: DataFrame, measures: tuple[Measure, ...], derive: Callable[[DataFrame], DataFrame]
+) -> StoreBatch:
+    def store(players: DataFrame, batch: int) -> None:
+        with Scratch(players.sparkSession) as scratch:
+            totals = scratch.stage(team_totals(players, aliases, measures))
+            rows = derive(add_delivery(totals, table.files.path, batch, table.keys))
+            table.upsert(numbered(scratch.stage(rows), batch))
+
+    return store
 
 
 def _needed_fields(players: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formline.operators.reshape import flatten, union_by_name
 from formline.plans.fixtures import WEATHER_COLUMNS
+from formline.session import STATE_SETTINGS, tune
 from formline.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from formline.sources.tables import DeliveryLog
 from formline.streaming.runner import cached, follow
@@ -25,8 +26,9 @@ def follow_match_weather(
 
     The feeds share only the id, so the waiting halves are kept in Spark's state store. They are
     aggregated rather than joined: that takes one small state row per match, and repeats collapse
-    before the shuffle.
+    before the shuffle. The store is RocksDB, on disk, unless the session names another.
     """
+    tune(fixtures.sparkSession, STATE_SETTINGS)
     match = F.struct("year", "round", "hteam", "ateam", F.try_add("hscore", "ascore").alias("total_score"))
     halves = [
         fixtures.select("id", match.alias("match")),

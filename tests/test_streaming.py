@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from formline.cli import main
@@ -9,7 +10,7 @@ from formline.queries import streams
 from formline.sources.feeds import Feeds
 from formline.streaming import delay, ingest, results, teams, weather
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.league import awkward_league, update, write_feeds
+from tests.league import awkward_league, player, update, write_feeds
 
 
 def stored(table, *hidden):
@@ -61,3 +62,31 @@ def test_a_correction_withdraws_a_team_and_an_older_version_does_not(spark, tmp_
     assert query.lastProgress.batchId == 2
     averages = results.live_rolling_goals(spark, str(tmp_path)).read()
     assert_same_rows(averages.select("team", "matches"), [("Birch", 1), ("Cedar", 1)])
+
+
+@pytest.mark.parametrize(
+    "name, table, keys",
+    [
+        ("results", "live_results", 1),
+        ("rolling-goals", "live_rolling_goals", 2),
+        ("team-stats", "live_team_stats", 1),
+        ("feed-delay", "feed_delay", 1),
+    ],
+)
+def test_a_one_row_batch_writes_only_its_own_keys_and_leaves_no_scratch(spark, tmp_path, name, table, keys):
+    command = ["stream", name, "--input", write_feeds(tmp_path / "in", **awkward_league()), "--output", str(tmp_path)]
+    main(command)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, scratch = set((tmp_path / table).rglob("*.parquet")), set(shared.rglob("part-*"))
+    write_feeds(tmp_path / "in", fixture_updates=[update(9_000, 9_000)], player_stats=[player(1, "Ash", "home")])
+    main(command)
+    after = set((tmp_path / table).rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == keys
+    assert set(shared.rglob("part-*")) <= scratch
+
+
+def test_weather_state_is_on_disk_in_a_plain_session(spark, tmp_path, awkward_folder):
+    feeds = Feeds(spark.newSession(), awkward_folder)
+    query = weather.follow_match_weather(feeds.stream("fixtures"), feeds.stream("match_results"), str(tmp_path))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics

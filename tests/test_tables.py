@@ -6,7 +6,7 @@ import pytest
 
 from formline.sources import tables
 from formline.sources.schemas import DOUBLE, INT, struct
-from formline.sources.tables import DeliveryLog, SeasonTable, small_table
+from formline.sources.tables import DeliveryLog, LiveTable, SeasonTable, small_table
 from tests.compare import assert_same_rows
 
 SCHEMA = struct(id=INT, year=INT, version=INT)
@@ -64,6 +64,8 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "_replace_partitions", stop_between_removing_and_renaming)
         merge(table, [(2, 2022, 2), (4, 2022, 2)])
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
 
     merge(table, [(2, 2022, 2), (4, 2022, 2)])
     merge(table, [(3, 2022, 3)])
@@ -92,3 +94,15 @@ def test_a_log_stores_each_row_once_even_if_a_delivery_is_replayed(spark, tmp_pa
         log.append_new(small_table(spark, rows, schema), delivery, key="id")
     assert_same_rows(log.read(), first + second)
     assert_same_rows(log.read(without=0), second)
+
+
+def test_logs_and_live_tables_are_compacted(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_WRITES", 3)
+    live, log = LiveTable(table, ["id"], ["version"]), DeliveryLog(spark, f"{tmp_path}/log", SCHEMA)
+    versions = [(4, 2022, 5), (2, 2022, 2), (2, 2022, 0), (2, 2022, 3)]
+    for delivery, version in enumerate(versions):
+        live.upsert(small_table(spark, [version], SCHEMA))
+        log.append(small_table(spark, [version], SCHEMA), delivery)
+    assert_same_rows(live.read(), [(1, 2021, 1), (2, 2022, 3), (3, 2022, 1), (4, 2022, 5)])
+    assert_same_rows(log.read(), versions)
+    assert (table.read([2022]).count(), len(log.read().inputFiles())) == (3, 2)
