@@ -12,7 +12,6 @@ from formline.jobs import archive, features, team_tables, training, validation
 from formline.models.inputs import FIRST_HELD_OUT_SEASON
 from formline.plans.team_stats import team_stats
 from formline.queries.catalogue import QUERIES
-from formline.queries.team_stats import filter_team
 from formline.session import build_session
 from formline.sources.dumps import FIRST_SEASON, LAST_SEASON
 from formline.sources.feeds import Feeds
@@ -70,7 +69,7 @@ def publish_stats(feeds: Feeds, output: str) -> None:
 
 def team_matches(feeds: Feeds, output: str, team: str) -> None:
     """Write one team's matches with both sides' basic statistics."""
-    write_table(filter_team(feeds.spark, feeds.folder, team), f"{output}/team_matches")
+    write_table(features.one_teams_matches(feeds, team), f"{output}/team_matches")
 
 
 def train(feeds: Feeds, output: str) -> None:
@@ -100,9 +99,12 @@ def stream(feeds: Feeds, output: str, name: str, interval: str | None) -> None:
     job(*map(feeds.stream, tables), **lookups, output=output, interval=interval).awaitTermination()
 
 
-def query(feeds: Feeds, output: str, name: str) -> None:
+def query(feeds: Feeds, output: str, name: str, **options: int | str | None) -> None:
     """Write the result of a ready-made query as Parquet, under its name."""
-    write_table(QUERIES[name](feeds.spark, feeds.folder), f"{output}/{name}.parquet")
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise SystemExit(f"formline: {name} does not take --{min(unknown)}")
+    write_table(QUERIES[name](feeds.spark, feeds.folder, **given), f"{output}/{name}.parquet")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,6 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--input", required=True, help="the folder that holds the feeds")
         options.add_argument("--output", required=True, help="the folder to write tables into")
         options.add_argument("--master", help="such as local[8]; leave out under spark-submit")
+        if run not in (query, stream):
+            options.add_argument("--single-line-csv", action="store_true", help="no CSV field holds a line break")
         return options
 
     seasons = command("backfill", backfill)
@@ -139,7 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
     streams = command("stream", stream)
     streams.add_argument("name", choices=_STREAMS)
     streams.add_argument("--interval", help='such as "5 minutes"')
-    command("query", query).add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    queries = command("query", query)
+    queries.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    for option, kind in (("--season", int), ("--team", str), ("--metric", str)):
+        queries.add_argument(option, type=kind, help="for the queries that take one")
     return parser
 
 
@@ -148,7 +155,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("formline").setLevel(logging.INFO)
-    feeds = Feeds(build_session(options.pop("master")), options.pop("input"))
+    spark, multi_line = build_session(options.pop("master")), not options.pop("single_line_csv", False)
+    feeds = Feeds(spark, options.pop("input"), multi_line_csv=multi_line)
     options.pop("run")(feeds, **options)
 
 

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.jobs.archive import VERSION
-from formline.metrics import HYBRID, names_of
+from formline.metrics import BASIC, HYBRID, names_of
 from formline.operators.joins import join_on
 from formline.operators.missing import has_missing
 from formline.operators.reshape import pack, spread, union_by_name
-from formline.operators.sides import SIDES, attach_sides, prefixed
+from formline.operators.sides import SIDES, attach_sides, filter_team, prefixed
 from formline.operators.versions import apply_versions
 from formline.plans.features import FORM_LAYOUT, match_features
 from formline.plans.fixtures import preprocess_fixtures
 from formline.plans.form import team_form
-from formline.plans.team_stats import team_stats
+from formline.plans.team_stats import rows_around, team_stats
 from formline.sources.csv_files import read_csv, write_csv
 from formline.sources.feeds import Feeds
 from formline.sources.tables import SeasonTable, seasons_of
@@ -89,6 +89,13 @@ def export_match_stats(feeds: Feeds, output: str) -> DataFrame:
     return _export(spread(matches, HYBRID_LAYOUT), f"{output}/match_stats.csv")
 
 
+def one_teams_matches(feeds: Feeds, team: str) -> DataFrame:
+    """A team's clean matches with both sides' basic statistics. Only its own and its opponents' rows are summed."""
+    fixtures = filter_team(feeds.fixtures, team)
+    stats = team_stats(rows_around(feeds.players, feeds.aliases, fixtures, team), feeds.aliases, BASIC)
+    return filter_team(attach_sides(preprocess_fixtures(fixtures, feeds.venue_rules), stats, prefixed), team)
+
+
 def _flat_features(fixtures: DataFrame, venue_rules: DataFrame, form: DataFrame) -> DataFrame:
     return spread(match_features(fixtures, venue_rules, form), FORM_LAYOUT)
 

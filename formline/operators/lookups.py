@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from formline.functions.sql_text import quoted
-from formline.operators.columns import columns_of_type, select_as
+from formline.operators.columns import columns_of_type
 from formline.operators.joins import join_on
+from formline.workspace import stage
 
 # The alias table grows with the teams, so it is broadcast only when measured to be this small.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -33,8 +34,8 @@ def canonical_names(
 ) -> DataFrame:
     """Replace aliases in several columns, by default in every string column.
 
-    A small alias table is broadcast and nothing is shuffled. Otherwise the distinct combinations
-    of the columns are translated first, so the wide rows are shuffled once and not once per column.
+    A small alias table is broadcast and nothing is shuffled. Otherwise one pass finds the aliases that each
+    column really holds. Those are broadcast in turn if they are few, so only a column with many costs a shuffle.
     """
     columns = columns_of_type(rows, StringType) if columns is None else columns
     if not columns or fits_broadcast(aliases, max_broadcast_bytes):
@@ -42,11 +43,12 @@ def canonical_names(
             rows = canonical_name(rows, F.broadcast(aliases), column)
         return rows
 
-    translated = {column: f"_canonical_{column}" for column in columns}
-    combinations = rows.select(*map(quoted, columns)).distinct()
-    for column, output in translated.items():
-        combinations = canonical_name(combinations, aliases, column, output)
-    return select_as(join_on(rows, combinations, columns), {name: translated.get(name, name) for name in rows.columns})
+    values = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("slot", "alias_name")).distinct()
+    used = stage(values.join(aliases, "alias_name"), "slot")
+    for slot, size in sorted(used.groupBy("slot").agg(_total_bytes()).collect()):
+        own = used.where(F.col("slot") == slot)
+        rows = canonical_name(rows, F.broadcast(own) if size <= max_broadcast_bytes else own, columns[slot])
+    return rows
 
 
 def attach_region(rows: DataFrame, venue_rules: DataFrame) -> DataFrame:
@@ -57,5 +59,8 @@ def attach_region(rows: DataFrame, venue_rules: DataFrame) -> DataFrame:
 
 def fits_broadcast(aliases: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether an alias table is small enough to copy to every executor."""
-    entry = F.octet_length("alias_name") + F.octet_length("canonical_name") + _BYTES_PER_ENTRY
-    return (aliases.agg(F.sum(entry)).first()[0] or 0) <= max_bytes
+    return (aliases.agg(_total_bytes()).first()[0] or 0) <= max_bytes
+
+
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length("alias_name") + F.octet_length("canonical_name") + _BYTES_PER_ENTRY)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.columns import rename_columns
-from formline.operators.joins import join_on, right_join
-from formline.workspace import materialize
+from formline.operators.joins import join_on
+from formline.operators.reshape import union_by_name
+from formline.workspace import stage
 
 SIDE = "teamStatus"
 TEAM_ROUND = ["year", "round", "team", SIDE]
@@ -27,6 +28,7 @@ HOME = Side("home", "hteam", "ht_", "_x")
 AWAY = Side("away", "ateam", "at_", "_y")
 SIDES = (HOME, AWAY)
 SIDE_LABELS = [side.label for side in SIDES]
+_HOME_KEYS, _AWAY_KEYS = (["year", "round", side.team] for side in SIDES)
 
 SideNaming = Callable[[str, Side], str]
 
@@ -80,13 +82,26 @@ def attach_sides(
 ) -> DataFrame:
     """Join the home team's row, then the away team's row, to each match by year, round and team.
 
+    `team_rows` has at most one row per year, round, team and side.
     A match needs both rows to appear. With `keep_unpaired`, each join keeps all rows of its side, so
     the result follows the away rows: one that finds no match stays, with the match's columns null.
-    `team_rows` is checkpointed, so the work behind it is done once for both sides.
+
+    `team_rows` are staged by side, so the work behind them is done once and each side's values are read once.
+    The rows without a match are found from the keys alone and appended to the matches as stand-ins. That
+    leaves two joins with the matches on the left, where Spark can split a hot key.
     """
-    team_rows = materialize(team_rows)
-    join = right_join if keep_unpaired else join_on
-    for side in SIDES:
-        half = one_side(team_rows, side, naming).withColumnRenamed(SIDE, suffixed(SIDE, side))
-        matches = join(matches, half, ["year", "round", side.team])
-    return matches
+    team_rows = stage(team_rows.where(F.col(SIDE).isin(SIDE_LABELS)), SIDE)
+    home, away = (one_side(team_rows, side, naming).withColumnRenamed(SIDE, suffixed(SIDE, side)) for side in SIDES)
+    if not keep_unpaired:
+        return join_on(join_on(matches, home, _HOME_KEYS), away, _AWAY_KEYS)
+
+    wants_home = {"_wants_home": F.lit(True)}
+    listed = matches.select(*_HOME_KEYS, AWAY.team).distinct().withColumn("_listed", F.lit(True))
+    pairs = join_on(home.select(*_HOME_KEYS).withColumns(wants_home), listed, _HOME_KEYS, "left")
+    pairs = join_on(away.select(*_AWAY_KEYS), pairs, _AWAY_KEYS, "left")
+    stand_ins = stage(pairs.where("_listed IS NULL").drop("_listed"))
+
+    rows = union_by_name([matches.withColumns(wants_home), stand_ins])
+    rows = join_on(rows, home.withColumns(wants_home), [*_HOME_KEYS, *wants_home], "left")
+    rows = rows.where(f"_wants_home IS NULL OR {suffixed(SIDE, HOME)} IS NOT NULL").drop(*wants_home)
+    return join_on(rows, away, _AWAY_KEYS)

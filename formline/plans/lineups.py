@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.clock import round_index
-from formline.functions.sql_text import quoted
 from formline.metrics import FULL
-from formline.operators.aggregate import SUM, Measure
-from formline.operators.columns import with_expressions
+from formline.operators.aggregate import MEAN, Measure
 from formline.operators.joins import join_on
 from formline.operators.lookups import canonical_name
 from formline.operators.sides import TEAM_ROUND
@@ -22,17 +20,17 @@ _IS_PLACED = f"{PLAYER} IS NOT NULL AND moment IS NOT NULL"
 
 
 def experienced_team_stats(players: DataFrame, aliases: DataFrame, measures: Sequence[Measure] = FULL) -> DataFrame:
-    """Per side and round, each metric's mean over the players who have played in an earlier round."""
-    timed = _with_moment(players)
-    debuts = timed.where(_IS_PLACED).groupBy(PLAYER).agg(F.min("moment").alias("debut"))
-    sources = ["experienced", *(measure.source for measure in measures)]
-    flagged = join_on(timed, debuts, [PLAYER], "left").withColumn("experienced", F.lit(1))
-    counted = with_expressions(flagged, {name: f"IF(moment > debut, {quoted(name)}, 0)" for name in sources})
+    """Per side and round, each metric's mean over the players who have played in an earlier round.
 
-    sums = [Measure("experienced_rows", "experienced", SUM), *(measure._replace(how=SUM) for measure in measures)]
-    means = {measure.name: f"try_divide({quoted(measure.name)}, experienced_rows)" for measure in measures}
-    totals = team_stats(counted, aliases, sums, count_as="player_rows")
-    return with_expressions(totals, {**means, "experienced_rows": "bigint(experienced_rows)"})
+    Debuts and side sizes come from the key columns alone. Rows without a player id are only counted, never joined.
+    """
+    placed = _with_moment(players).where(_IS_PLACED)
+    debuts = placed.groupBy(PLAYER).agg(F.min("moment").alias("moment"))
+    experienced = join_on(side_rows(placed), debuts, [PLAYER, "moment"], "anti")
+    as_means = [measure._replace(how=MEAN) for measure in measures]
+    means = team_stats(experienced, aliases, as_means, count_as="experienced_rows")
+    sides = team_stats(players, aliases, measures=(), count_as="player_rows")
+    return join_on(sides, means, TEAM_ROUND, "left").fillna(0, "experienced_rows")
 
 
 def lineup_form(players: DataFrame, aliases: DataFrame, rating: str = "ratingPoints") -> DataFrame:
@@ -48,8 +46,10 @@ def lineup_form(players: DataFrame, aliases: DataFrame, rating: str = "ratingPoi
     prior = F.try_divide(F.sum("sum").over(earlier), F.sum("n").over(earlier))
     careers = per_round.select(*appearance, prior.alias("prior"))
 
+    listed = side_rows(timed).select(*TEAM_ROUND, *appearance)
     by_spelling = (
-        join_on(side_rows(timed).select(*TEAM_ROUND, *appearance), careers, appearance, "left")
+        join_on(listed.where(_IS_PLACED), careers, appearance, "left")
+        .unionByName(listed.where(f"NOT ({_IS_PLACED})"), allowMissingColumns=True)
         .groupBy(*TEAM_ROUND)
         .agg(
             F.count("*").alias("rows"),

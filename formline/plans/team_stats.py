@@ -9,7 +9,10 @@ from formline.functions.text import in_set
 from formline.metrics import FULL
 from formline.operators.aggregate import Measure, finish_totals, merge_totals, partial_totals
 from formline.operators.lookups import MAX_BROADCAST_BYTES, canonical_name, fits_broadcast
-from formline.operators.sides import SIDE, SIDE_LABELS, TEAM_ROUND
+from formline.operators.reshape import union_by_name
+from formline.operators.sides import SIDE, SIDE_LABELS, TEAM_ROUND, unpivot_sides
+from formline.sources.tables import small_table
+from formline.workspace import stage
 
 
 def with_team_keys(players: DataFrame) -> DataFrame:
@@ -22,6 +25,20 @@ def side_rows(players: DataFrame) -> DataFrame:
     return with_team_keys(players).where(in_set(F.col(SIDE), SIDE_LABELS))
 
 
+def rows_around(players: DataFrame, aliases: DataFrame, matches: DataFrame, team: str) -> DataFrame:
+    """The player rows that can meet one team's `matches`: its own, its opponents' in those rounds, and the teamless.
+
+    They are picked under every spelling, before anything is summed.
+    """
+    sides = unpivot_sides(matches, ["year", "round"]).where(F.col("team") != team).drop(SIDE)
+    always = small_table(players.sparkSession, [(team, True), (None, True)], "team string, any_round boolean")
+    wanted = union_by_name([sides, always])
+    others = wanted.join(aliases, F.col("team") == F.col("canonical_name")).withColumn("team", F.col("alias_name"))
+    spellings = stage(wanted.union(others.select(*wanted.columns)).distinct())
+    meets = "p.team <=> s.team AND (s.any_round OR (p.year <=> s.year AND p.round <=> s.round))"
+    return side_rows(players).alias("p").join(spellings.alias("s"), F.expr(meets), "semi")
+
+
 def team_totals(
     players: DataFrame,
     aliases: DataFrame,

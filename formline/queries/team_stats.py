@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.jobs.features import HYBRID_LAYOUT, export_match_stats
+from formline.jobs.features import HYBRID_LAYOUT, export_match_stats, one_teams_matches
 from formline.jobs.team_tables import publish_in_team_order
 from formline.metrics import BASIC, FULL, HYBRID, MEANS, METRICS, names_of, pick
 from formline.operators import aggregate, joins, sides
@@ -198,7 +198,7 @@ MATCH_STATS_SQL = f"WITH {MATCHES}, {TEAM_STATS}" + with_both_sides("team_stats"
 
 def filter_team(spark: SparkSession, folder: str, team: str = "Quillmere") -> DataFrame:
     """One team's rows of `match_stats`, home or away."""
-    return sides.filter_team(match_stats(spark, folder), team)
+    return one_teams_matches(open_feeds(spark, folder), team)
 
 
 ONE_TEAMS_MATCHES_SQL = f"SELECT * FROM ({MATCH_STATS_SQL}) WHERE 'Quillmere' IN (hteam, ateam)"

@@ -11,11 +11,14 @@ from formline.operators.lookups import canonical_names
 from formline.operators.sides import attach_sides, suffixed
 from formline.plans.form import team_form
 from formline.plans.history import head_to_head, team_matches
+from formline.plans.lineups import experienced_team_stats
 from formline.plans.players import clean_player_stats
-from formline.plans.team_stats import team_stats, team_totals
+from formline.plans.team_stats import rows_around, team_stats, team_totals
 from formline.sources.dumps import parse_lines
+from formline.sources.feeds import Feeds
 from formline.streaming.results import recent_goals
 from tests.compare import assert_same_rows
+from tests.league import fixture, player, write_feeds
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ANY_SKEW_COUNTS = {
@@ -75,6 +78,37 @@ def test_aliases_are_broadcast_only_while_small(sample, plan_of, settings):
         assert "Broadcast" not in plan_of(canonical_names(sample.fixtures, sample.aliases, max_broadcast_bytes=10))
 
 
+def test_only_columns_with_many_aliases_are_shuffled(sample, plan_of, settings):
+    names = sample.players.select("team_name", "teamStatus", "venue_name")
+    with settings(NO_BROADCAST):
+        translated = canonical_names(names, sample.aliases, max_broadcast_bytes=100)
+        plan = plan_of(translated)
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"team_name", "_alias"}
+    assert_same_rows(translated, canonical_names(names, sample.aliases))
+
+
+def test_rows_without_a_player_id_stay_out_of_the_debut_join(sample, plan_of, settings):
+    with settings(NO_BROADCAST):
+        plan = plan_of(experienced_team_stats(sample.players, sample.aliases, pick("goals")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "playerId" in line]
+    assert len(scans) == 2 and all("IsNotNull(player.playerId)" in scan for scan in scans)
+
+
+def test_both_sides_are_attached_with_one_scan_of_each_input(sample, plan_of):
+    stats = team_stats(sample.players, sample.aliases, pick("goals"))
+    scans = re.findall(r"FileScan .*", plan_of(attach_sides(sample.fixtures, stats, suffixed)))
+    assert sum("fixtures.parquet" in scan for scan in scans) == 1
+    assert [re.findall(r"= (home|away)\)", scan) for scan in scans if "goals:double" in scan] == [["home"], ["away"]]
+
+
+def test_only_a_teams_and_its_opponents_rows_are_summed(spark, tmp_path):
+    sides = [(1, "Owls"), (9, "Ash"), (1, "Birch"), (2, "Birch"), (1, "Cedar"), (9, None)]
+    tables = {"fixtures": [fixture(1)], "team_aliases": [{"alias_name": "Owls", "canonical_name": "Ash"}]}
+    feeds = Feeds(spark, write_feeds(tmp_path, player_stats=[player(*side, "home") for side in sides], **tables))
+    picked = rows_around(feeds.players, feeds.aliases, feeds.fixtures, "Ash")
+    assert_same_rows(picked.select("round", "team"), [*sides[:3], (9, None)])
+
+
 def test_a_hot_fixture_key_is_split_in_both_joins(one_match_listed_often, plan_of, settings):
     sides = team_matches(one_match_listed_often.selectExpr("*", "'' AS localtime", "1 AS hgoals", "1 AS agoals"))
     team_rows = sides.selectExpr("2023 AS year", "1 AS round", "team", "home_or_away AS teamStatus").distinct()
