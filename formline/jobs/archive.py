@@ -1,19 +1,20 @@
 """The fixture archive: filled from raw fetches, then kept current a season or a match at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formline.operators.versions import newest_per_key
-from formline.sources.dumps import FIRST_SEASON, LAST_SEASON, accepted_lines, parse_lines, rejected_lines
+from formline.operators.versions import apply_versions, newest_per_key
+from formline.sources import dumps
 from formline.sources.schemas import DUMPED_FIXTURES, FIXTURES, LONG, struct, types_of
-from formline.sources.tables import SeasonTable, write_table
-from formline.workspace import stage
+from formline.sources.tables import SeasonTable, seasons_of
+from formline.workspace import Scratch
 
 # Which of two versions of a fixture is newer. A row that came from no update has no `update_id` and loses a tie.
 VERSION = ["updated", "update_id"]
 
 # Every file of the archive has these columns, whichever job wrote it; those that its source lacks are null.
-ARCHIVED_FIXTURES = struct(**{**types_of(FIXTURES), **types_of(DUMPED_FIXTURES)}, update_id=LONG)
+ARCHIVED_FIXTURES = struct(**{**types_of(FIXTURES), **types_of(DUMPED_FIXTURES)}, update_id=LONG, line_id=LONG)
 
 
 def fixture_archive(spark: SparkSession, output: str, schema: StructType = FIXTURES) -> SeasonTable:
@@ -27,17 +28,40 @@ def archive_fixtures(fixtures: DataFrame, output: str) -> SeasonTable:
     return fixture_archive(fixtures.sparkSession, output)
 
 
+def rejected_archive(spark: SparkSession, output: str) -> SeasonTable:
+    """The lines that a backfill did not archive, with their reasons, by the season that was asked for."""
+    return SeasonTable(spark, f"{output}/rejected_lines", dumps.REJECTED_LINES, "season")
+
+
 def backfill_seasons(
-    lines: DataFrame, output: str, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
+    lines: DataFrame, output: str, first_season: int = dumps.FIRST_SEASON, last_season: int = dumps.LAST_SEASON
 ) -> SeasonTable:
-    """Archive the raw fetches of a range of seasons. Of the sound lines for one match, the last to land wins.
+    """Make a range of seasons hold exactly its raw fetches. Of the sound lines for one match, the last to land wins.
 
-    All other lines go to `rejected_lines` with their reason. Each line is parsed only once.
+    That is also settled against the archive's other seasons, so no id is ever stored twice. Unsound lines
+    go to `rejected_lines`, as do those of seasons that neither this run nor an earlier one covers.
+    Each line is parsed only once.
     """
-    parsed = stage(parse_lines(lines, first_season, last_season))
-    write_table(rejected_lines(parsed), f"{output}/rejected_lines")
-    _replace_seasons(newest_per_key(accepted_lines(parsed), ["id"], ["line_id"]), output)
-    return fixture_archive(lines.sparkSession, output, DUMPED_FIXTURES)
+    spark, wanted = lines.sparkSession, set(range(first_season, last_season + 1))
+    stored, rejected = fixture_archive(spark, output, ARCHIVED_FIXTURES), rejected_archive(spark, output)
+    stored.recover()
+    rejected.recover()
+    others = set(stored.seasons()) - wanted
+    judged = rejected.read(set(rejected.seasons()) - wanted).where(F.col("reason") != dumps.OUT_OF_RANGE)
+    settled = others.union(seasons_of(judged, "season"))
+
+    with Scratch(spark) as scratch:
+        parsed = scratch.stage(dumps.parse_lines(lines, first_season, last_season))
+        unsound = dumps.rejected_lines(parsed).where(~F.col("season").isin(settled))
+        rejected.rewrite_seasons(wanted.union(rejected.seasons()) - settled, lambda _: unsound)
+
+        sound = dumps.accepted_lines(parsed).to(ARCHIVED_FIXTURES)
+        rivals = seasons_of(stored.read(others).join(sound, "id", "semi"))
+        stored.rewrite_seasons(
+            wanted.union(rivals),
+            lambda old: apply_versions(old.where(F.col("year").isin(rivals)), sound, ["id"], ["line_id"]),
+        )
+    return fixture_archive(spark, output, DUMPED_FIXTURES)
 
 
 def replace_season(updates: DataFrame, output: str, season: int) -> SeasonTable:

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, VariantType
 
 from formline.functions.sql_text import quoted
-from formline.sources.schemas import DUMPED_FIXTURES, FIXTURE_DUMPS, FLAG, TEXT, struct, types_of
+from formline.sources.schemas import DUMPED_FIXTURES, FIXTURE_DUMPS, TEXT, struct, types_of
 
 # The seasons for which the fixture feed has data.
 FIRST_SEASON = 1899
 LAST_SEASON = 2025
 
 REJECTED_LINES = struct(**types_of(FIXTURE_DUMPS), reason=TEXT)
+OUT_OF_RANGE = "season_out_of_range"
 
 # Spark's parser stops at the end of the first JSON value and ignores what follows. So a body is parsed
 # as the first element of a list that ends in a marker; it is complete only if the marker comes next.
+# The marker holds the body's digest, which no body can contain.
 _MARKER = "_end_of_body"
-_WRAPPED_BODY = ArrayType(struct(**dict.fromkeys(DUMPED_FIXTURES.names, VariantType()), **{_MARKER: FLAG}))
+_WRAPPED_BODY = ArrayType(struct(**dict.fromkeys(DUMPED_FIXTURES.names, VariantType()), **{_MARKER: TEXT}))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -26,9 +28,9 @@ def parse_lines(lines: DataFrame, first_season: int = FIRST_SEASON, last_season:
     Whole numbers may come as 65, 65.0 or "65", and text as JSON strings; any other value is null.
     Only rejected lines keep their `body`.
     """
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"{_MARKER}":true}}]'))
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"{_MARKER}":"'), F.sha1("body"), F.lit('"}]'))
     parsed = lines.select(*FIXTURE_DUMPS.names, F.from_json(wrapped, _WRAPPED_BODY, _STRICT_JSON).alias("parts"))
-    is_complete = f"size(parts) = 2 AND get(parts, 1).{_MARKER}"
+    is_complete = f"size(parts) = 2 AND get(parts, 1).{_MARKER} = sha1(body)"
     records = parsed.withColumn("record", F.expr(f"IF({is_complete}, get(parts, 0), NULL)"))
     typed = records.selectExpr(*FIXTURE_DUMPS.names, "record IS NULL AS malformed", *map(_typed, DUMPED_FIXTURES))
     judged = typed.withColumn("reason", _reason(first_season, last_season)).drop("malformed")
@@ -51,15 +53,18 @@ def _typed(field: StructField) -> str:
     if field.dataType == TEXT:
         return f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL) AS {quoted(field.name)}"
     digits = rf"regexp_substr({text}, r'\A-?[0-9]+(?=(\.0+)?\z)')"
+    # Only a number in plain notation may have a fraction of zeros; the parser types one with an exponent as DOUBLE.
+    is_other_form = f"contains({text}, '.') AND schema_of_variant({value}) IN ('STRING', 'DOUBLE')"
+    digits = f"IF({is_other_form}, NULL, {digits})"
     return f"try_cast({digits} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
 
 def _reason(first_season: int, last_season: int) -> Column:
     return (
-        F.when(F.col("body").isNull(), "no_body")
+        F.when(~F.col("season").between(first_season, last_season), OUT_OF_RANGE)
+        .when(F.col("body").isNull(), "no_body")
         .when(F.col("malformed"), "not_a_json_object")
         .when(F.col("id").isNull(), "no_id")
         .when(F.col("year").isNull(), "no_year")
         .when(~F.col("year").eqNullSafe(F.col("season")), "wrong_year")
-        .when(~F.col("season").between(first_season, last_season), "season_out_of_range")
     )

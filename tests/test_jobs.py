@@ -3,17 +3,21 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from formline.cli import main
 from formline.jobs import archive, features, team_tables
 from formline.metrics import METRICS, pick
 from formline.operators.reshape import flatten
+from formline.operators.sides import filter_team
 from formline.plans.fixtures import MATCH_COLUMNS
 from formline.plans.team_stats import team_stats
 from formline.queries.form import TEAM_FORM_SQL
 from formline.queries.loading import UPSERTED_FIXTURES_SQL
 from formline.queries.quality import UNMAPPED_VENUES_SQL
+from formline.queries.team_stats import match_stats
 from formline.sources.feeds import Feeds
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.league import NOON, awkward_league, fixture, frame, player, update, write_feeds
@@ -29,11 +33,50 @@ def run(command, folder, output, *options):
     main([command, "--input", str(folder), "--output", str(output), *options])
 
 
-def test_backfill_accounts_for_every_line_and_never_appends(spark, tmp_path):
-    def line(line_id, match_id, year):
-        body = json.dumps({"id": match_id, "year": year, "round": line_id})
-        return {"line_id": line_id, "season": year, "body": body}
+def line(line_id, match_id, year):
+    return {"line_id": line_id, "season": year, "body": json.dumps({"id": match_id, "year": year, "round": line_id})}
+
+
+def test_backfill_reruns_follow_changed_input_and_never_double_an_id(spark, tmp_path):
+    def check(lines, seasons, archived, rejected):
+        stored = archive.backfill_seasons(frame(spark, "fixture_dumps", lines), str(tmp_path), *seasons)
+        assert_same_rows(stored.read().select("id", "year"), archived)
+        assert_same_rows(archive.rejected_archive(spark, str(tmp_path)).read().select("line_id"), [*zip(rejected)])
+
+    first = [line(1, 10, 1999), line(2, 11, 2000), line(4, None, 2000)]
+    check([*first, line(0, None, 1999)], (), [(10, 1999), (11, 2000)], [0, 4])
+    moved = [*first, line(5, 10, 2000)]
+    check(moved, (), [(10, 2000), (11, 2000)], [4])
+    check(moved, (1999, 1999), [(10, 2000), (11, 2000)], [4])
+    check([line(6, 11, 1999)], (1999, 1999), [(10, 2000), (11, 1999)], [4])
+
+
+def test_features_are_built_from_drifting_seasons_json_and_csv(spark, tmp_path, caplog):
+    (tmp_path / "fixtures.seasons").mkdir()
+    for row in (fixture(1, year=2022, hscore=40.0), fixture(2, is_final=True)):
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / "fixtures.seasons" / f"{row['year']}.parquet")
+    sides = [player(1, *side, year=year) for year in (2022, 2023) for side in (("Owls", "home"), ("Birch", "away"))]
+    frame(spark, "player_stats", sides).write.json(f"{tmp_path}/player_stats.json", ignoreNullFields=False)
+    (tmp_path / "team_aliases.csv").write_text("alias_name,canonical_name\nOwls,Ash\n")
+    run("features", tmp_path, tmp_path, "--single-line-csv")
+    stored = spark.read.parquet(f"{tmp_path}/match_features").select("id", "hteam", "home_win", "is_final")
+    assert_same_rows(stored, [(1, "Ash", 0, None), (2, "Ash", 1, 1)])
+    assert "no venue_regions table" in caplog.text and "no team_aliases" not in caplog.text
 
+
+def test_a_query_takes_its_own_options_only(spark, tmp_path, awkward_folder):
+    run("query", awkward_folder, tmp_path, "read_season_parquet", "--season", "2022")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/read_season_parquet.parquet").select("year").distinct(), [(2022,)])
+    with pytest.raises(SystemExit, match="--team"):
+        run("query", awkward_folder, tmp_path, "read_season_parquet", "--team", "Ash")
+
+
+@pytest.mark.parametrize("team", ["Ash", "Ash Owls", "", "Nobody"])
+def test_one_teams_matches_equal_filtering_all_matches(spark, awkward, team):
+    assert_same_rows(features.one_teams_matches(awkward, team), filter_team(match_stats(spark, awkward.folder), team))
+
+
+def test_backfill_accounts_for_every_line_and_never_appends(spark, tmp_path):
     lines = [line(1, 10, 1999), line(2, 10, 1999), line(3, 11, 2000), line(4, None, 2000), line(5, 12, 2001)]
     folder = write_feeds(tmp_path / "in", fixture_dumps=lines)
     for _ in range(2):

@@ -10,7 +10,7 @@ from formline.operators.columns import SchemaError
 from formline.sources.csv_files import read_csv, write_csv
 from formline.sources.dumps import parse_lines
 from formline.sources.landed import read_drifted, read_landed
-from formline.sources.schemas import DOUBLE, FIXTURE_DUMPS, INT, LONG, PLAYER_STATS, TEXT, struct
+from formline.sources.schemas import DOUBLE, FIXTURE_DUMPS, INT, LONG, MATCH_RESULTS, PLAYER_STATS, TEXT, struct
 from formline.sources.tables import small_table
 from tests.compare import assert_same_rows
 
@@ -22,7 +22,7 @@ def land(rows, path, file_format):
     if file_format == "csv":
         write_csv(rows, path, null_as="")
     else:
-        rows.write.format(file_format).save(path)
+        rows.write.format(file_format).save(path, ignoreNullFields=False)
     return path
 
 
@@ -57,6 +57,37 @@ def test_an_absent_column_fails_the_load(spark, tmp_path, file_format):
         read_landed(spark, path, VENUES, file_format)
 
 
+def land_two(spark, folder, file_format, swapped, *selections):
+    for year, selection in zip((2023, 2022) if swapped else (2022, 2023), selections):
+        land(spark.sql(f"SELECT {selection}"), f"{folder}/feed 100%/year={year}", file_format)
+    return f"{folder}/feed 100%"
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_every_file_is_checked_and_widened_and_keeps_its_extras(spark, tmp_path, file_format, swapped):
+    plain, richer = "1 AS id, 'Oval' AS venue, 7 AS note", f"'wet' AS note, 'Park' AS venue, {2**40} AS id, '9' AS crowd"
+    loaded = read_landed(spark, land_two(spark, tmp_path / "a", file_format, swapped, plain, richer), VENUES, file_format)
+    assert_same_rows(loaded.select("id", "venue", "note", "crowd"), [(1, "Oval", "7", None), (2**40, "Park", "wet", "9")])
+    with pytest.raises(SchemaError, match="venue"):
+        read_landed(spark, land_two(spark, tmp_path / "b", file_format, swapped, plain, "2 AS id"), VENUES, file_format)
+
+
+def test_results_from_json_keep_their_periods_description_and_nested_extras(spark, tmp_path, awkward):
+    nested = spark.read.parquet(f"{awkward.folder}/match_results.parquet")
+    richer = nested.withColumn("weather", nested.weather.withField("wind", nested.weather.kind))
+    loaded = read_landed(spark, land(richer, f"{tmp_path}/feed", "json"), MATCH_RESULTS, "json")
+    assert loaded.columns[-3:] == ["weather_description", "periods", "weather_wind"]
+    assert_same_rows(loaded, awkward.results.selectExpr("*", "weather_kind AS weather_wind"))
+
+
+def test_a_whole_number_has_three_spellings_whatever_its_size(spark):
+    spellings = {"12345678": 12345678, "12345678.00": 12345678, '"65"': 65, '"65.0"': None, "6.5e1": None, "1.2e7": None}
+    lines = [(at, 2000, f'{{"id": 1, "year": 2000, "hscore": {text}}}') for at, text in enumerate(spellings)]
+    parsed = parse_lines(small_table(spark, lines, FIXTURE_DUMPS))
+    assert_same_rows(parsed.select("line_id", "hscore"), list(enumerate(spellings.values())))
+
+
 def test_csv_may_have_windows_line_ends_and_dotted_names(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(b"year,note,team.goals\r\n2023,007,12\r\n")
     loaded = read_landed(spark, str(tmp_path), struct(year=INT, team=struct(goals=DOUBLE)), "csv")
@@ -95,6 +126,7 @@ def test_each_rejected_line_gets_its_reason(spark):
     # The damaged lines are made up for the test.
     sound = '{"id": 1, "year": 2000}'
     not_objects = ["", "null", "<p>503</p>", sound[:-1], f"{sound}]", f"{sound},{sound}", f"[{sound}]", "{'id': 1}"]
+    not_objects += [f'{sound},{{"_end_of_body":{forged}}}] junk' for forged in ("true", '""', "null")]
     cases = [
         (2000, f" {sound}\n", None),
         (2000, None, "no_body"),
