@@ -8,6 +8,7 @@ vectors, each keeps its greatest response in the whole text, and a logistic unit
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,10 +67,10 @@ class TextCnn:
     def fit(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> "TextCnn":
         """Minimise the log loss by mini-batches: Adam for the dense weights, plain steps for the touched embeddings."""
         examples = []
-        for chunk in chunks(texts):
+        for chunk in chunks(texts, 2**20):
             words = split_words(fold(chunk))
-            buckets = self._buckets(words)[words.codes]
-            examples += [buckets[start:stop] for start, stop in pairwise(words.bounds)]
+            table, codes = self._buckets(words), words.codes.astype(np.min_scalar_type(len(words.vocabulary)))
+            examples += [_Example(table, codes[start:stop]) for start, stop in pairwise(words.bounds)]
         distinct = _without_copies(examples, labels)
         examples, labels = [examples[row] for row in distinct], labels[distinct]
         if len(set(labels)) < 2:
@@ -81,7 +82,8 @@ class TextCnn:
         adam = _Adam([self.filters, self.biases, self.readout, self.intercept])
         for step in range(self.settings.steps):
             rows = random.integers(len(examples), size=self.settings.batch_rows)
-            batch = [examples[row][random.random(len(examples[row])) >= self.settings.word_dropout] for row in rows]
+            whole = (examples[row].buckets() for row in rows)
+            batch = [words[random.random(len(words)) >= self.settings.word_dropout] for words in whole]
             noise = random.normal(0, self.settings.pooling_noise, (len(rows), 1)) * np.linalg.norm(self.filters, axis=1)
             _, dense, buckets, slopes = self.gradients(batch, labels[rows], noise)
             decay = 1 - step / self.settings.steps
@@ -135,6 +137,16 @@ class TextCnn:
         return hidden, np.exp(-np.logaddexp(0, -logits))
 
 
+class _Example(NamedTuple):
+    """A training text as small codes into a table of buckets that it shares with its neighbours."""
+
+    table: np.ndarray
+    codes: np.ndarray
+
+    def buckets(self) -> np.ndarray:
+        return self.table.take(self.codes, axis=0)
+
+
 class _Adam:
     def __init__(self, weights: list[np.ndarray]):
         self.weights, self.steps = weights, 0
@@ -150,11 +162,11 @@ class _Adam:
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _without_copies(examples: list[np.ndarray], labels: np.ndarray) -> list[int]:
+def _without_copies(examples: list[_Example], labels: np.ndarray) -> list[int]:
     """The examples that are no near copy of an earlier one. Copies would make all their rare words look like cues."""
     seen, distinct = set(), []
-    for row, (buckets, label) in enumerate(zip(examples, labels.tolist())):
-        least = np.unique(window_hashes(buckets[:, 0].astype(np.uint64), 4))[:8]
+    for row, (example, label) in enumerate(zip(examples, labels.tolist())):
+        least = np.unique(window_hashes(example.buckets()[:, 0].astype(np.uint64), 4))[:8]
         sketch = {(label, value) for value in least.tolist()}
         if 2 * len(sketch & seen) <= len(sketch):
             distinct.append(row)
@@ -162,7 +174,7 @@ def _without_copies(examples: list[np.ndarray], labels: np.ndarray) -> list[int]
     return distinct
 
 
-def _evidence(examples: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence(examples: list[_Example], labels: np.ndarray, buckets: int) -> np.ndarray:
     """For each bucket, a lower confidence bound (Wilson's) on the share of label 1 among the texts that hold it.
 
     Max pooling only teaches the words that it picks. From a random start it picks, and memorises, accidental
@@ -170,7 +182,7 @@ def _evidence(examples: list[np.ndarray], labels: np.ndarray, buckets: int) -> n
     """
     holders, positives = np.zeros(buckets), np.zeros(buckets)
     for example, label in zip(examples, labels):
-        present = np.unique(example)
+        present = np.unique(example.buckets())
         holders[present] += 1
         positives[present] += label
     spread = 2 * np.sqrt(positives * (holders - positives) / np.maximum(holders, 1) + 1)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +60,8 @@ def fit_toxicity_filter(
     no text twice. Without examples of both classes every text gets the one score that they suggest.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
-    sample = _sample(docs, marks, bounds).toArrow().sort_by("draw")
-    fitted = TextCnn(settings).fit(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
-    network = share(docs.sparkSession, fitted)
+    network = share(docs.sparkSession, _fit(_sample(docs, marks, bounds), settings))
+    pa.default_memory_pool().release_unused()
     # Scoring every text where it is read spares shuffling them all to find the labelled ones.
     scored = score_texts(docs.select("doc_id", "lang", "text"), network).join(marks, "doc_id")
     # As a stored table its size is known, so Spark broadcasts it if it is small and splits a hot language if not.
@@ -92,6 +92,11 @@ def calibrate(scored: DataFrame, default: float = 0.5, min_examples: int = 10) -
     return usable.groupBy("lang").agg(F.max_by(threshold, merit).alias("threshold"))
 
 
+def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+    rows = sample.orderBy("draw").toArrow()
+    return TextCnn(settings).fit(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
+
+
 def _sample(docs: DataFrame, marks: DataFrame, bounds: SampleBounds) -> DataFrame:
     """Whole texts within `bounds`. They are chosen from their sizes alone, before any text moves."""
     drawn = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
