@@ -26,7 +26,9 @@ from formline.operators.joins import join_on
 from formline.workspace import stage
 
 
-def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(), cell_shingles: int = 2**18) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), cell_shingles: int = 2**18
+) -> DataFrame:
     """One row per `doc_id` with its `class_id`: the least id that it is linked to through a chain of near copies.
 
     Case and the amount of white space do not matter. Null and empty texts are copies of each other. Rows that share

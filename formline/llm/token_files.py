@@ -90,7 +90,11 @@ class TokenFiles:
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The `occurrences` of each `token_id` in the corpus; no rows if the corpus is empty."""
         wanted = np.unique(np.array(token_ids, np.int64))
-        per_shard = self._scan(self._files, lambda shard: [[wanted, shard.matrix.count(wanted)]], "token_id long, n long")
+
+        def read(shard: _Shard) -> Iterator[list]:
+            yield [wanted, shard.matrix.count(wanted)]
+
+        per_shard = self._scan(self._files, read, "token_id long, n long")
         return per_shard.groupBy("token_id").agg(F.sum("n").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:
@@ -110,7 +114,8 @@ class TokenFiles:
             for file in (row for batch in stored for row in batch.to_struct_array()):
                 matrix = WaveletMatrix(file["planes"].as_py(), file["n_tokens"].as_py())
                 bounds = prefix_sums(file["lengths"].values.to_numpy())
-                for columns in read(_Shard(starts.value[file["shard"].as_py()], file["doc_ids"].values, bounds, matrix)):
+                shard = _Shard(starts.value[file["shard"].as_py()], file["doc_ids"].values, bounds, matrix)
+                for columns in read(shard):
                     yield pa.record_batch(columns, names)
 
         return files.mapInArrow(read_all, schema)

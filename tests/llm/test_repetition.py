@@ -36,7 +36,8 @@ def test_repeats_are_found_within_each_text_only(texts):
 def test_spans_are_united_and_each_limit_applies(spark):
     passage = prose(1, 30)
     texts = ["a b c d e X a b c d e Y Z", f"{passage} {prose(2, 900)} {passage}", prose(3, 900)]
-    short, long, clean = judge_repetition(documents(spark, enumerate(texts)), max_repeat_words=29).sort("doc_id").collect()
+    judged = judge_repetition(documents(spark, enumerate(texts)), max_repeat_words=29)
+    short, long, clean = judged.sort("doc_id").collect()
     assert [tuple(span) for span in short.repeat_spans] == [(0, 5), (6, 11)]
     assert (short.repeat_fraction, short.longest_repeat, short.kept) == (10 / 13, 5, False)
     assert long.repeat_fraction < 0.2 and (long.longest_repeat, long.kept) == (30, False)

@@ -39,7 +39,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_unseen_insults_are_rejected_even_at_the_end_of_a_very_long_text(spark, fitted):
-    toxic = [*(insulting(seed) for seed in range(1000, 1030)), f"{prose(5, 100_000)} {INSULTS[0]}, {INSULTS[1].upper()}!"]
+    toxic = [insulting(seed) for seed in range(1000, 1030)]
+    toxic += [f"{prose(5, 100_000)} {INSULTS[0]}, {INSULTS[1].upper()}!"]
     clean = [*(prose(seed) for seed in range(2000, 2060)), *ODD_TEXTS]
     docs = documents(spark, enumerate([*toxic, *clean])).withColumn("lang", F.lit("en"))
     assert {row.doc_id for row in fitted.judge(docs).where("rejected").collect()} == set(range(len(toxic)))

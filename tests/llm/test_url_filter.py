@@ -25,7 +25,7 @@ CASES = {
 
 
 def test_the_cascade_is_exact_over_its_universe_and_small(spark):
-    universe = spark.range(6_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 5 == 0).alias("listed"))
+    universe = spark.range(6_000).selectExpr("string(id) AS key", "id % 5 = 0 AS listed")
     levels = build_cascade(universe, min_bits=512)
     assert len(levels) > 2 and sum(len(level.data) for level in levels) < cascade_bytes(1_200, 4_800)
     assert universe.where(is_listed(levels, F.col("key")) != F.col("listed")).isEmpty()
@@ -43,9 +43,10 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest_without_joins_or_py
 
 @pytest.mark.parametrize("max_cascade_bytes", [2**20, 100])
 def test_a_listed_domain_blocks_itself_and_its_subdomains_only(spark, cluttered, max_cascade_bytes):
-    hosts = {f"{prefix}site{n}.example": n % 3 == 0 and prefix != "x" for n in range(300) for prefix in ("", "a.b.", "x")}
+    hosts = {f"{head}site{n}.example": n % 3 == 0 and head != "x" for n in range(300) for head in ("", "a.b.", "x")}
     listed = [(f"Site{n}.example",) for n in range(0, 900, 3)] + [(None,), ("",), ("site0.example",)]
-    pages = cluttered([(None, f"http://{host}/") for host in hosts] * 2, "host", "listed").withColumnRenamed("text", "url")
+    pages = cluttered([(None, f"http://{host}/") for host in hosts] * 2, "host", "listed")
+    pages = pages.withColumnRenamed("text", "url")
     judged = judge_urls(pages, spark.createDataFrame(listed, "domain string"), URL_RULES, max_cascade_bytes)
     assert set(CLASHING) < set(judged.columns)
     expected = [(host, "block" if blocked else "allow") for host, blocked in hosts.items()] * 2
