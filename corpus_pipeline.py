@@ -28,7 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows = wrapped(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     changed = F.size("removed_lines") > 0
     kept = remove_repeated_lines(rows).where(~changed | F.col("text").rlike(r"\S"))
-    return unwrapped(kept, text=F.col("text"), n_chars=F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unwrapped(kept, text=F.col("text"), n_chars=n_chars)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
