@@ -43,7 +43,8 @@ def backfill_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _JSON_TEXT = "CASE WHEN json_type(doc, '$.{0}') = 'VARCHAR' THEN doc ->> '$.{0}' END AS \"{0}\""
-_JSON_WHOLE = """TRY_CAST(CASE WHEN json_type(doc, '$.{0}') = 'VARCHAR' THEN regexp_extract(doc ->> '$.{0}', '^-?[0-9]+$')
+_JSON_WHOLE = """TRY_CAST(CASE
+    WHEN json_type(doc, '$.{0}') = 'VARCHAR' THEN regexp_extract(doc ->> '$.{0}', '^-?[0-9]+$')
     ELSE regexp_extract(doc ->> '$.{0}', '^(-?[0-9]+)([.]0+)?$', 1) END AS {1}) AS "{0}" """
 _JSON_COLUMNS = ", ".join(
     (_JSON_TEXT if field.dataType == TEXT else _JSON_WHOLE).format(field.name, field.dataType.simpleString())

@@ -66,10 +66,11 @@ def _rate(matches: DataFrame, k_factor: float, block_matches: int) -> DataFrame:
 
 
 def _with_spans(pooled: DataFrame, block_matches: int) -> DataFrame:
-    """Add each match's `span`, from 1 in its pool, and its `block` in that span. There are no more spans than rounds."""
+    """Add each match's `span`, from 1 in its pool, and its `block` in that span. No span is less than a round."""
     rounds, history = pooled.groupBy(POOL, "moment").count(), Window.partitionBy(POOL)
     before = F.sum("count").over(history.orderBy("moment")) - F.col("count")
-    rounds = rounds.withColumns({"filled": F.floor(before / block_matches), "blocks": F.ceil(F.col("count") / block_matches)})
+    rounds = rounds.withColumn("filled", F.floor(before / block_matches))
+    rounds = rounds.withColumn("blocks", F.ceil(F.col("count") / block_matches))
     span = F.dense_rank().over(history.orderBy("filled", F.col("blocks") > 1))
     placed = join_on(pooled, rounds.select(POOL, "moment", "blocks", span.alias("span")), [POOL, "moment"])
     return placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")

@@ -58,7 +58,8 @@ def _links(fixtures: DataFrame, block_matches: int) -> DataFrame:
 
 def _step(teams: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     residual, direction = F.col("residual"), F.col("direction")
-    inside = links.where("is_inside").selectExpr(f"{UNIT} AS unit", "year AS season", "team AS one", "opponent", "meetings")
+    inside = links.where("is_inside").select(UNIT, *TEAM_SEASON, "opponent", "meetings")
+    inside = inside.toDF("unit", "season", "one", "opponent", "meetings")
     teams = scratch.stage(teams.groupBy(UNIT).cogroup(inside.groupBy("unit")).applyInPandas(_solve_unit, teams.schema))
 
     teams = _per_pool(teams.withColumnRenamed("energy", "previous"), "energy", F.sum(residual * F.col("guess")))

@@ -218,7 +218,8 @@ def test_scoreless_sides_can_pin_the_optimum_and_a_stalled_fit_is_an_error(spark
     rows = [(3, 3, 2.0, 2.0), (0, 0, 1.0, 2.0), (0, 0, 3.0, 2.0)]
     features = small_table(spark, rows, "hgoals int, agoals int, cum_goals_x double, cum_goals_y double")
     features = features.withColumns({"hteam": F.lit("Ash"), "ateam": F.lit("Birch")})
-    assert [term.coefficient for term in scoring.goals_poisson_model(features).collect()] == pytest.approx([0] * 4, abs=1e-6)
+    terms = scoring.goals_poisson_model(features).collect()
+    assert [term.coefficient for term in terms] == pytest.approx([0] * 4, abs=1e-6)
     monkeypatch.setattr(scoring, "_MAX_NEWTON_STEPS", 1)
     with pytest.raises(RuntimeError, match="converge"):
         scoring.goals_poisson_model(features)

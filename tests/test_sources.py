@@ -66,9 +66,11 @@ def land_two(spark, folder, file_format, swapped, *selections):
 @pytest.mark.parametrize("swapped", [False, True])
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_every_file_is_checked_and_widened_and_keeps_its_extras(spark, tmp_path, file_format, swapped):
-    plain, richer = "1 AS id, 'Oval' AS venue, 7 AS note", f"'wet' AS note, 'Park' AS venue, {2**40} AS id, '9' AS crowd"
-    loaded = read_landed(spark, land_two(spark, tmp_path / "a", file_format, swapped, plain, richer), VENUES, file_format)
-    assert_same_rows(loaded.select("id", "venue", "note", "crowd"), [(1, "Oval", "7", None), (2**40, "Park", "wet", "9")])
+    plain = "1 AS id, 'Oval' AS venue, 7 AS note"
+    richer = f"'wet' AS note, 'Park' AS venue, {2**40} AS id, '9' AS crowd"
+    feed = land_two(spark, tmp_path / "a", file_format, swapped, plain, richer)
+    loaded = read_landed(spark, feed, VENUES, file_format).select("id", "venue", "note", "crowd")
+    assert_same_rows(loaded, [(1, "Oval", "7", None), (2**40, "Park", "wet", "9")])
     with pytest.raises(SchemaError, match="venue"):
         read_landed(spark, land_two(spark, tmp_path / "b", file_format, swapped, plain, "2 AS id"), VENUES, file_format)
 
@@ -82,7 +84,8 @@ def test_results_from_json_keep_their_periods_description_and_nested_extras(spar
 
 
 def test_a_whole_number_has_three_spellings_whatever_its_size(spark):
-    spellings = {"12345678": 12345678, "12345678.00": 12345678, '"65"': 65, '"65.0"': None, "6.5e1": None, "1.2e7": None}
+    spellings = {"12345678": 12345678, "12345678.00": 12345678, '"65"': 65}
+    spellings |= dict.fromkeys(['"65.0"', "6.5e1", "1.2e7"])
     lines = [(at, 2000, f'{{"id": 1, "year": 2000, "hscore": {text}}}') for at, text in enumerate(spellings)]
     parsed = parse_lines(small_table(spark, lines, FIXTURE_DUMPS))
     assert_same_rows(parsed.select("line_id", "hscore"), list(enumerate(spellings.values())))
