@@ -1,5 +1,7 @@
 """The fixture archive: filled from raw fetches, then kept current a season or a match at a time."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,10 +52,11 @@ def backfill_seasons(
     judged = rejected.read(set(rejected.seasons()) - wanted).where(F.col("reason") != dumps.OUT_OF_RANGE)
     settled = others.union(seasons_of(judged, "season"))
 
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, ThreadPoolExecutor(1) as alongside:
         parsed = scratch.stage(dumps.parse_lines(lines, first_season, last_season))
         unsound = dumps.rejected_lines(parsed).where(~F.col("season").isin(settled))
-        rejected.rewrite_seasons(wanted.union(rejected.seasons()) - settled, lambda _: unsound)
+        own = wanted.union(rejected.seasons()) - settled
+        quarantining = alongside.submit(rejected.rewrite_seasons, own, lambda _: unsound)
 
         sound = dumps.accepted_lines(parsed).to(ARCHIVED_FIXTURES)
         rivals = seasons_of(stored.read(others).join(sound, "id", "semi"))
@@ -61,6 +64,7 @@ def backfill_seasons(
             wanted.union(rivals),
             lambda old: apply_versions(old.where(F.col("year").isin(rivals)), sound, ["id"], ["line_id"]),
         )
+        quarantining.result()
     return fixture_archive(spark, output, DUMPED_FIXTURES)
 
 
