@@ -52,10 +52,8 @@ def _typed(field: StructField) -> str:
     text = f"CAST({value} AS STRING)"
     if field.dataType == TEXT:
         return f"IF(schema_of_variant({value}) = 'STRING', {text}, NULL) AS {quoted(field.name)}"
-    digits = rf"regexp_substr({text}, r'\A-?[0-9]+(?=(\.0+)?\z)')"
-    # Only a number in plain notation may have a fraction of zeros; the parser types one with an exponent as DOUBLE.
-    is_other_form = f"contains({text}, '.') AND schema_of_variant({value}) IN ('STRING', 'DOUBLE')"
-    digits = f"IF({is_other_form}, NULL, {digits})"
+    # A number in plain notation prints without its trailing zeros; one with an exponent always prints a point.
+    digits = rf"regexp_substr({text}, r'\A-?[0-9]+\z')"
     return f"try_cast({digits} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
 

@@ -1,7 +1,5 @@
 """A three-team season whose results were worked out by hand."""
 
-from datetime import date
-
 import pytest
 
 from formline.metrics import METRICS
