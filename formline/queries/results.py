@@ -7,7 +7,7 @@ from formline.plans import history, standings
 from formline.queries.cleaning import preprocess_fixtures
 from formline.queries.shaping import TEAM_MATCHES_SQL
 from formline.queries.shared_sql import MATCHES, SIDES, SIDES_OF_DATED
-from formline.ratings import elo, margins
+from formline.ratings import elo, forecast, margins
 from formline.sources.feeds import open_feeds
 
 
@@ -124,3 +124,8 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def margin_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's season strength in points, adjusted for the strength of its opponents."""
     return margins.margin_ratings(open_feeds(spark, folder).fixtures)
+
+
+def season_forecast(spark: SparkSession, folder: str, season: int = 2025) -> DataFrame:
+    """Each team's expected final points in an unfinished season, and its chances of first place or the top four."""
+    return forecast.season_forecast(open_feeds(spark, folder).fixtures, season)
