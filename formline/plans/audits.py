@@ -1,13 +1,26 @@
 """Where the feeds and the lookups disagree, and so what the feature joins would silently lose."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.metrics import pick
 from formline.operators.joins import join_on
 from formline.operators.lookups import canonical_name
+from formline.operators.ordering import sort_keys
 from formline.operators.reshape import union_by_name
-from formline.operators.sides import AWAY, HOME, SIDE, SIDES, TEAM_ROUND, one_side, unpivot_sides
+from formline.operators.sides import (
+    AWAY,
+    HOME,
+    SIDE,
+    SIDES,
+    TEAM_ROUND,
+    attach_sides,
+    one_side,
+    suffixed,
+    unpivot_sides,
+)
+from formline.plans.fixtures import with_start
+from formline.plans.form import ROUND_ORDER, TEAM_SEASON
 from formline.plans.team_stats import side_rows, team_stats, with_team_keys
 from formline.workspace import materialize
 
@@ -97,6 +110,38 @@ def reconcile_goals(fixtures: DataFrame, players: DataFrame, aliases: DataFrame)
     )
 
 
+def form_leakage(fixtures: DataFrame, players: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For both sides of each match with features, how many of the matches behind its form were not yet played.
+
+    Form follows the order of rounds, so a round 2 match postponed until after round 4 leaks into rounds 3 and 4.
+    An earlier match is dated by the latest fixture of its round, team and side. It leaks if that is on or after
+    this match's `date`; without a `date`, `leaked_matches` is null. No metric is read.
+    """
+    matches = with_start(fixtures).select("id", "year", "round", "hteam", "ateam", "date")
+    dates = unpivot_sides(matches, ["year", "round", "date"]).groupBy(*TEAM_ROUND).agg(F.max("date").alias("played_on"))
+    sources = join_on(team_stats(players, aliases, measures=()), dates, TEAM_ROUND, "left")
+
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy(*sort_keys(ROUND_ORDER))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    figures = {"prior_matches": F.count("*").over(earlier), "source_dates": F.collect_list("played_on").over(earlier)}
+    paired = attach_sides(matches, sources.withColumns(figures).drop("played_on"), suffixed, keep_unpaired=False)
+
+    own = {name: tuple(suffixed(name, side) for side in SIDES) for name in figures}
+    leaked = F.size(F.filter("source_dates", lambda played_on: played_on >= F.col("date")))
+    return unpivot_sides(paired, ["id", "year", "round", "date"], own).select(
+        "id",
+        SIDE,
+        "year",
+        "round",
+        "team",
+        "date",
+        "prior_matches",
+        (F.col("prior_matches") - F.size("source_dates")).alias("undated_matches"),
+        F.array_max("source_dates").alias("latest_source_date"),
+        F.when(F.isnotnull("date"), leaked).cast("long").alias("leaked_matches"),
+    )
+
+
 def _unknown_teams(rows: DataFrame, fixtures: DataFrame) -> DataFrame:
     known = unpivot_sides(fixtures, ["year"]).select("year", "team").distinct()
     return join_on(rows, known, ["year", "team"], "anti")

@@ -125,3 +125,24 @@ SELECT id, s.teamStatus, s.year, s.round, s.team, goals AS fixture_goals, total
        total - goals AS difference, player_rows
 FROM sides s JOIN team_cells t ON {same("s", "t", *_TEAM_ROUND)}
 WHERE metric = 'goals' AND goals IS NOT NULL AND total IS DISTINCT FROM goals"""
+
+
+def form_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per side of each match, how much of its form comes from postponed matches that were not yet played."""
+    feeds = open_feeds(spark, folder)
+    return audits.form_leakage(feeds.fixtures, feeds.players, feeds.aliases)
+
+
+FORM_LEAKAGE_SQL = f"""WITH {SIDES}, {PLAYERS},
+sources AS (
+    SELECT p.year, p.round, p.team, p.teamStatus, max(date) AS played_on,
+           row_number() OVER (PARTITION BY p.year, p.team ORDER BY p.round NULLS LAST, p.teamStatus DESC) AS place
+    FROM side_players p LEFT JOIN sides s ON {same("s", "p", *_TEAM_ROUND)} GROUP BY 1, 2, 3, 4),
+featured AS (
+    SELECT s.*, place FROM sides s JOIN sources own ON {same("s", "own", *_TEAM_ROUND)}
+    QUALIFY count(*) OVER (PARTITION BY id) = 2)
+SELECT id, f.teamStatus, f.year, f.round, f.team, date, count(e.place) AS prior_matches,
+       count(e.place) - count(played_on) AS undated_matches, max(played_on) AS latest_source_date,
+       CASE WHEN date IS NOT NULL THEN count(*) FILTER (played_on >= date) END AS leaked_matches
+FROM featured f LEFT JOIN sources e ON {same("f", "e", "year", "team")} AND e.place < f.place
+GROUP BY 1, 2, 3, 4, 5, 6"""

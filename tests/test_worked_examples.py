@@ -1,5 +1,7 @@
 """A three-team season whose results were worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from formline.metrics import METRICS
@@ -104,3 +106,22 @@ def test_unbiased_form_has_no_leading_zero(spark, season):
     ash = form.team_form_unbiased(spark, season).where("team = 'Ash'")
     figures = ash.selectExpr("prior_matches", f"metrics[{GOALS}]", f"cum_metrics[{GOALS}]")
     assert_same_rows(figures, [(0, None, None), (1, 10.0, 10.0), (2, 14.0, 12.0)])
+
+
+def test_a_postponed_match_leaks_into_the_rounds_played_before_it(spark, tmp_path):
+    starts = {1: "2023-04-01", 2: "2023-04-25", 3: "2023-04-15", 4: "2023-04-22", 5: "TBC", 6: "2023-05-06"}
+    fixtures = [fixture(number, number, localtime=start) for number, start in starts.items()]
+    players = [player(number, *side) for number in starts for side in (("Ash", "home"), ("Birch", "away"))]
+    audit = quality.form_leakage_audit(spark, write_feeds(tmp_path, fixtures=fixtures, player_stats=players))
+    postponed = date(2023, 4, 25)
+    assert_same_rows(
+        audit.where("team = 'Ash'").select("round", *audit.columns[-4:]),
+        [
+            (1, 0, 0, None, 0),
+            (2, 1, 0, date(2023, 4, 1), 0),
+            (3, 2, 0, postponed, 1),
+            (4, 3, 0, postponed, 1),
+            (5, 4, 0, postponed, None),
+            (6, 5, 1, postponed, 0),
+        ],
+    )
