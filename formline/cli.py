@@ -130,6 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("upsert", upsert)
     command("validate", validate)
     command("features", features.build_match_features)
+    chosen = command("season-features", features.replace_season_features)
+    chosen.add_argument("--seasons", type=int, nargs="+", required=True)
     command("refresh", features.refresh_match_features).add_argument("--since", type=datetime.fromisoformat)
     command("export-features", features.export_season_features).add_argument("--season", type=int, required=True)
     command("export-stats", features.export_match_stats)

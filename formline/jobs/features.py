@@ -1,6 +1,7 @@
 """From the raw feeds to the 262-column feature table, stored by season or exported as CSV."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,18 @@ def build_match_features(feeds: Feeds, output: str, form: DataFrame | None = Non
     return table
 
 
+def replace_season_features(feeds: Feeds, output: str, seasons: Collection[int]) -> SeasonTable:
+    """Build some seasons of the feature table anew, leaving the files of all others untouched.
+
+    Seasons never affect each other, so only their own rows are read. One that now has no rows is emptied.
+    """
+    feeds = feeds.for_seasons(seasons)
+    rows = _flat_features(feeds.fixtures, feeds.venue_rules, form_of(feeds))
+    table = _feature_table(rows, output)
+    table.rewrite_seasons(seasons, lambda _: rows)
+    return table
+
+
 def refresh_match_features(
     feeds: Feeds, output: str, since: datetime | None = None, form: DataFrame | None = None
 ) -> SeasonTable:

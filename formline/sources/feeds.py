@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from formline import presets
+from formline.operators.reshape import flat_schema
 from formline.session import tune
 from formline.sources import schemas
 from formline.sources.folders import Location
-from formline.sources.landed import FORMATS, read_drifted, read_landed
+from formline.sources.landed import FORMATS, read_drifted, read_landed, read_season_files
 from formline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 # The ending of a folder of Parquet files whose columns and types drift from season to season.
 DRIFTED = "seasons"
 
+# A folder without an ending holds one file or folder per season, each in a format and layout of its own.
+BY_SEASON = ""
+
 _SCHEMAS = {
     "fixtures": schemas.FIXTURES,
     "player_stats": schemas.PLAYER_STATS,
@@ -29,12 +33,15 @@ _SCHEMAS = {
     "venue_regions": schemas.VENUE_REGIONS,
 }
 
+_REQUIRED = {"fixtures": schemas.REQUIRED_FIXTURE_FIELDS, "player_stats": schemas.REQUIRED_PLAYER_FIELDS}
+
 
 @dataclass(frozen=True)
 class Feeds:
     """The tables of a folder, optionally narrowed to some seasons.
 
-    Each is a file or folder `<name>.parquet`, `.json`, `.csv` or `.seasons`; the first of these that exists is read.
+    Each is a file or folder `<name>.parquet`, `.json`, `.csv` or `.seasons`, or a folder `<name>` of seasons in
+    mixed formats; the first of these that exists is read.
     """
 
     spark: SparkSession
@@ -97,20 +104,24 @@ class Feeds:
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
     def _path(self, name: str, ending: str = "parquet") -> str:
-        return f"{self.folder}/{name}.{ending}"
+        return f"{self.folder}/{name}.{ending}".removesuffix(".")
 
     def _ending(self, name: str) -> str | None:
-        present = (ending for ending in (*FORMATS, DRIFTED) if Location(self.spark, self._path(name, ending)).exists())
-        return next(present, None)
+        endings = (*FORMATS, DRIFTED, BY_SEASON)
+        return next((ending for ending in endings if Location(self.spark, self._path(name, ending)).exists()), None)
 
-    def _read(self, name: str, seasons: Iterable[int] | None = None) -> DataFrame:
-        ending = self._ending(name) or "parquet"
+    def _read(self, name: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
+        ending = "parquet" if (found := self._ending(name)) is None else found
+        path, schema = self._path(name, ending), _SCHEMAS[name]
         if ending == DRIFTED:
-            return read_drifted(self.spark, self._path(name, ending), _SCHEMAS[name], seasons)
-        return read_landed(self.spark, self._path(name, ending), _SCHEMAS[name], ending, seasons, self.multi_line_csv)
+            return read_drifted(self.spark, path, schema, seasons)
+        if ending == BY_SEASON:
+            required = _REQUIRED.get(name, flat_schema(schema).names)
+            return read_season_files(self.spark, path, schema, required, seasons, self.multi_line_csv)
+        return read_landed(self.spark, path, schema, ending, seasons, self.multi_line_csv)
 
     def _lookup(self, name: str, preset: list[tuple]) -> DataFrame:
-        if self._ending(name):
+        if self._ending(name) is not None:
             return self._read(name)
         log.warning("%s has no %s table, so the national league's is used", self.folder, name)
         return small_table(self.spark, preset, _SCHEMAS[name])

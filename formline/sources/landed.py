@@ -4,17 +4,18 @@ No single file speaks for a feed. Files are grouped by their layout, each group
 and the groups are appended by column name.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NullType, NumericType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NullType, NumericType, StructType
 
 from formline.functions.sql_text import quoted
-from formline.operators.columns import SchemaError, with_expressions
+from formline.operators.columns import SchemaError, require_columns, with_expressions
 from formline.operators.reshape import flat_name, flat_schema, flatten, union_by_name
 from formline.sources.csv_files import read_csv
 from formline.sources.folders import Location
@@ -25,6 +26,9 @@ FORMATS = ("parquet", "json", "csv")
 
 _FOOTER_READERS = 32
 
+_SEASON_IN_NAME = re.compile(r"(?:^|[a-z][=_])(-?\d+)(?:\.|$)", re.IGNORECASE)
+_FORMAT_IN_NAME = re.compile(rf"\.({'|'.join(FORMATS)})l?(?:\.\w+)?$")
+
 
 def read_landed(
     spark: SparkSession,
@@ -63,6 +67,51 @@ def read_drifted(
     return _of_seasons(_appended(spark, layouts, schema), seasons)
 
 
+def landed_seasons(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """Each season's files or folders, from names such as `2023`, `season=2023` or `fixtures_2023.csv`."""
+    paths = defaultdict(list)
+    for name in Location(spark, folder).names():
+        if name.startswith(("_", ".")):
+            continue
+        if not (season := _SEASON_IN_NAME.search(name)):
+            raise ValueError(f"{folder}/{name} is not named after a season")
+        paths[int(season[1])].append(f"{folder}/{name}")
+    return dict(paths)
+
+
+def read_season_files(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    required: Collection[str],
+    seasons: Collection[int] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read a folder of `landed_seasons`, in any mix of formats and layouts, as the flat `schema`.
+
+    Files of other seasons are neither listed nor opened. A Parquet or CSV file that lacks one of the `required`
+    columns fails the read; any other absent column is null, as is a key that a line of JSON leaves out.
+    """
+    landed = landed_seasons(spark, folder)
+    chosen = [path for season, paths in landed.items() if seasons is None or season in seasons for path in paths]
+    files = defaultdict(list)
+    for file in _data_files(spark, chosen) if chosen else []:
+        if not (ending := _FORMAT_IN_NAME.search(file)):
+            raise ValueError(f"{file} is in none of the formats {', '.join(FORMATS)}")
+        files[ending[1]].append(file)
+
+    readers = {
+        "parquet": lambda paths: _parquet_layouts(spark, paths),
+        "csv": lambda paths: _csv_layouts(spark, paths, schema, multi_line),
+        "json": lambda paths: [spark.read.json(paths, schema=schema, mode="FAILFAST")],
+    }
+    layouts = [flatten(layout) for file_format, paths in files.items() for layout in readers[file_format](paths)]
+    for layout in layouts:
+        require_columns(layout, required)
+    typed = [_cast_by_name(layout, flat_schema(schema)) for layout in layouts]
+    return _of_seasons(_appended(spark, typed, schema), seasons)
+
+
 def _of_seasons(rows: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
     return rows if seasons is None else rows.where(F.col("year").isin(list(seasons)))
 
@@ -80,18 +129,27 @@ def _appended(spark: SparkSession, layouts: list[DataFrame], schema: StructType)
     return union_by_name(map(as_text, layouts)) if layouts else empty_table(spark, flat_schema(schema))
 
 
-def _parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+def _data_files(spark: SparkSession, path: str | list[str]) -> list[str]:
+    return sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+
+
+def _partition_root(path: str | list[str]) -> dict[str, str]:
+    """The option that keeps a folder's partition columns when only some of its files are read."""
+    return {"basePath": path} if isinstance(path, str) else {}
+
+
+def _parquet_layouts(spark: SparkSession, path: str | list[str]) -> list[DataFrame]:
+    files = _data_files(spark, path) if isinstance(path, str) else path
     files_by_layout = defaultdict(list)
     with ThreadPoolExecutor(_FOOTER_READERS) as pool:
         for file, layout in zip(files, pool.map(lambda file: Location(spark, file).parquet_schema(), files)):
             files_by_layout[layout].append(file)
     if len(files_by_layout) == 1:
-        return [spark.read.parquet(path)]
-    return [spark.read.option("basePath", path).parquet(*alike) for alike in files_by_layout.values()]
+        return [spark.read.load(path, "parquet")]
+    return [spark.read.load(alike, "parquet", **_partition_root(path)) for alike in files_by_layout.values()]
 
 
-def _csv_layouts(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> list[DataFrame]:
+def _csv_layouts(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool) -> list[DataFrame]:
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     lines = spark.read.text(path).select("_metadata.file_path", "value", place)
     headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
@@ -101,7 +159,7 @@ def _csv_layouts(spark: SparkSession, path: str, schema: StructType, multi_line:
     for _, files in groups:
         options = {"null_as": "", "line_ending": None, "multi_line": multi_line}
         source = path if len(groups) == 1 else list(map(unquote, files))
-        options |= {} if len(groups) == 1 else {"basePath": path}
+        options |= {} if len(groups) == 1 else _partition_root(path)
         header = read_csv(spark, source, **options).columns
         as_stored = struct(**{name: declared.get(flat_name([name]), TEXT) for name in header})
         layouts.append(read_csv(spark, source, as_stored, **options))
@@ -129,7 +187,11 @@ def _with_extras(declared: DataType, found: DataType | None) -> DataType:
 
 
 def _cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
-    values = {name: quoted(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
-    )
+    """An absent column is null. A fraction in a column of whole numbers fails the job instead of being cut off."""
+    stored, columns = types_of(rows.schema), []
+    for name, data_type in types_of(schema).items():
+        value = quoted(name) if name in stored else "NULL"
+        if isinstance(stored.get(name), FractionalType) and isinstance(data_type, IntegralType):
+            value = f"IF({value} % 1 <> 0, raise_error(concat('Not a whole number: ', {value})), {value})"
+        columns.append(f"CAST({value} AS {data_type.simpleString()}) AS {quoted(name)}")
+    return rows.selectExpr(*columns)

@@ -143,3 +143,7 @@ MATCH_RESULTS = struct(
 TEAM_ALIASES = struct(alias_name=TEXT, canonical_name=TEXT)
 
 VENUE_REGIONS = struct(rule_id=LONG, venue=TEXT, region=TEXT)
+
+# The flat fields that the feature table is built from, which no season's files may lack.
+REQUIRED_FIXTURE_FIELDS = "id year round localtime venue hteam ateam hscore ascore is_grand_final is_final".split()
+REQUIRED_PLAYER_FIELDS = ["year", "round_roundNumber", "team_name", "teamStatus", *FEED_FIELDS]
