@@ -12,9 +12,13 @@ from formline.operators.joins import join_on
 from formline.operators.lookups import canonical_name
 from formline.operators.sides import TEAM_ROUND
 from formline.plans.team_stats import side_rows, team_stats, with_team_keys
+from formline.workspace import stage
 
 PLAYER = "player_playerId"
 
+# One side of one match. With the feed's match id, even the rows without a team form small groups.
+_LINEUP = ["providerId", *TEAM_ROUND]
+
 # A row has a place in a career only if both the player and the round are known.
 _IS_PLACED = f"{PLAYER} IS NOT NULL AND moment IS NOT NULL"
 
@@ -23,10 +27,16 @@ def experienced_team_stats(players: DataFrame, aliases: DataFrame, measures: Seq
     """Per side and round, each metric's mean over the players who have played in an earlier round.
 
     Debuts and side sizes come from the key columns alone. Rows without a player id are only counted, never joined.
+    The others meet one short list of debutants per line-up, and no row at all where it has none. Should those lists
+    outgrow a broadcast, the join keeps each line-up together, so its rows are summed right after it and move once.
     """
     placed = _with_moment(players).where(_IS_PLACED)
     debuts = placed.groupBy(PLAYER).agg(F.min("moment").alias("moment"))
-    experienced = join_on(side_rows(placed), debuts, [PLAYER, "moment"], "anti")
+    listed = side_rows(placed)
+    first_games = join_on(listed.select(*_LINEUP, PLAYER, "moment"), debuts, [PLAYER, "moment"], "semi")
+    debutants = first_games.groupBy(*_LINEUP).agg(F.collect_set(PLAYER).alias("debutants"))
+    is_debut = " AND ".join([*(f"p.{key} <=> d.{key}" for key in _LINEUP), f"array_contains(debutants, {PLAYER})"])
+    experienced = listed.alias("p").join(stage(debutants).alias("d"), F.expr(is_debut), "anti")
     as_means = [measure._replace(how=MEAN) for measure in measures]
     means = team_stats(experienced, aliases, as_means, count_as="experienced_rows")
     sides = team_stats(players, aliases, measures=(), count_as="player_rows")

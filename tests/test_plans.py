@@ -87,11 +87,23 @@ def test_only_columns_with_many_aliases_are_shuffled(sample, plan_of, settings):
     assert_same_rows(translated, canonical_names(names, sample.aliases))
 
 
-def test_rows_without_a_player_id_stay_out_of_the_debut_join(sample, plan_of, settings):
+def test_rows_without_a_player_id_stay_out_of_the_debut_join(sample, plan_of, settings, monkeypatch):
+    monkeypatch.setattr("formline.plans.lineups.stage", lambda rows: rows)
     with settings(NO_BROADCAST):
         plan = plan_of(experienced_team_stats(sample.players, sample.aliases, pick("goals")))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "playerId" in line]
-    assert len(scans) == 2 and all("IsNotNull(player.playerId)" in scan for scan in scans)
+    assert len(scans) == 3 and all("IsNotNull(player.playerId)" in scan for scan in scans)
+    assert sum("goals:double" in scan for scan in scans) == 1
+
+
+def test_metrics_are_never_shuffled_by_player(awkward, plan_of, settings):
+    stats = partial(experienced_team_stats, awkward.players, awkward.aliases, pick("goals"))
+    broadcast = stats().toArrow()
+    with settings(NO_BROADCAST):
+        shuffled = stats()
+        keys = re.findall(r"Exchange hashpartitioning.*", plan_of(shuffled))
+        assert_same_rows(shuffled, broadcast)
+    assert keys and not any("playerId" in key for key in keys)
 
 
 def test_both_sides_are_attached_with_one_scan_of_each_input(sample, plan_of):
