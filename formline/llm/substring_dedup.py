@@ -127,9 +127,11 @@ class _Block:
         is_later = _unpacked(verdicts["beaten"], verdicts["claims"])[claim] | (doc_ids > doc_ids[is_first][claim])
         starts = self.starts[windows[is_later]]
         removed = arrays.covered(starts, starts + self.window, len(self.words.codes))
+        # With a mask in several chunks, `if_else` gives the later texts wrong offsets.
+        has_text = self.rows["text"].is_valid().combine_chunks()
         columns = {
             "row": self.rows["row"],
-            "text": pc.if_else(self.rows["text"].is_valid(), _without_words(self.texts, removed), None),
+            "text": pc.if_else(has_text, _without_words(self.texts, removed), None),
             "n_words": self.words.lengths,
             "n_removed": self.words.total(removed),
         }
