@@ -6,6 +6,7 @@ The lattice model gives it the product of its words' marginal probabilities and
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 from math import log, log10
 
 import numpy as np
@@ -24,6 +25,7 @@ from formline.workspace import stage
 END = ""
 
 _LATTICE_BYTES = 2**16
+_CHUNKS_PER_SUM = 12
 _MEASURES = "n_tokens long, n_known long, log_counts double, score double, rare array<struct<word: string, uses: long>>"
 
 
@@ -130,11 +132,11 @@ class _Scorer:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [pa.table({"word": [END], "n": [len(batch)]})]
-        for texts in chunks(batch["text"]):
-            words = split_words(pc.ascii_lower(texts))
-            parts.append(pa.table({"word": words.vocabulary, "n": np.bincount(words.codes)}))
+    def counted(texts: pa.Array) -> pa.Table:
+        words, ends = split_words(pc.ascii_lower(texts)), pa.table({"word": [END], "n": [len(texts)]})
+        return pa.concat_tables([ends, pa.table({"word": words.vocabulary, "n": np.bincount(words.codes)})])
+
+    for parts in batched((counted(texts) for batch in batches for texts in chunks(batch["text"])), _CHUNKS_PER_SUM):
         totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
         yield from totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(2**16)
 
