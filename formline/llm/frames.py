@@ -1,7 +1,9 @@
 """Running array code over a text column, and adding results to rows whatever else their columns are called."""
 
+import ctypes
 import pickle
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -12,29 +14,43 @@ from pyspark.sql.types import StructType
 
 from formline.functions.sql_text import quoted
 from formline.llm.arrays import chunks
+from formline.session import tune
 
 # What results are joined back on. The text's hash tells apart rows whose id is repeated or null.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+# Spark's default of 10,000 rows is tens of megabytes of text, of which the JVM and the worker hold several copies.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
+
 
 def with_text_measures(docs: DataFrame, measure: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `measure` returns for each chunk of texts. Nothing is shuffled.
 
-    Only the text travels to Python, where a null is empty.
+    Only the text travels to Python, where a null is empty. The session gets `TEXT_BATCHES` unless it has a limit.
     """
+    tune(docs.sparkSession, TEXT_BATCHES)
     record = StructType.fromDDL(schema)
     arrow_record = to_arrow_type(record)
 
     @F.arrow_udf(record)
-    def measures(texts: pa.Array) -> pa.Array:
-        parts = [pa.StructArray.from_arrays(measure(chunk), record.names) for chunk in chunks(texts)]
-        return pa.concat_arrays([part.cast(arrow_record) for part in parts])
+    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.StructArray.from_arrays(measure(chunk), record.names) for chunk in chunks(texts)]
+            yield pa.concat_arrays([part.cast(arrow_record) for part in parts])
+        release_memory()
 
     others = [quoted(name) for name in docs.columns if name.lower() not in record.names]
     # A generator is a barrier, so a later filter on one of the fields does not call the function again.
     return docs.select(*others, F.inline(F.array(measures("text"))))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size along with the code of its classes. Each worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(value))

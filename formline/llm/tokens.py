@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from formline.llm.arrays import as_binary, as_lists, chunks, prefix_sums, raw_bytes, run_starts
-from formline.llm.frames import share
+from formline.llm.frames import TEXT_BATCHES, release_memory, share
 from formline.operators.ordering import total_before
+from formline.session import tune
 
 # Shards are made larger where there would be more than this, which bounds a table of one number per shard to 32 MiB.
 MAX_SHARDS = 2**22
@@ -160,7 +161,7 @@ def tokenize_into_shards(docs: DataFrame, encoder: TextEncoder, shard_bytes: int
     Shards depend on the data alone, not on how it is partitioned. Rows that share an id share a shard,
     and null ids are in the last. Texts are tokenized where they are read, so only ids are shuffled afterwards.
     """
-    shared = share(docs.sparkSession, (encoder, _first_ids(docs, shard_bytes)[1:]))
+    shared = share(tune(docs.sparkSession, TEXT_BATCHES), (encoder, _first_ids(docs, shard_bytes)[1:]))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_encoder, limits = shared.value
@@ -172,6 +173,7 @@ def tokenize_into_shards(docs: DataFrame, encoder: TextEncoder, shard_bytes: int
                 columns = [shards, doc_ids, *own_encoder.encode(texts)]
                 yield pa.record_batch(columns, ["shard", "doc_id", "ids", "sentence_breaks"])
                 done += len(texts)
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(tokenize, "shard long, doc_id long, ids binary, sentence_breaks array<int>")

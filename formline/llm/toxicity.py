@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.llm.frames import share, unwrapped, with_text_measures, wrapped
+from formline.llm.frames import release_memory, share, unwrapped, with_text_measures, wrapped
 from formline.llm.text_cnn import CnnSettings, TextCnn
 from formline.operators.joins import join_on
 from formline.workspace import stage
@@ -61,7 +60,7 @@ def fit_toxicity_filter(
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     network = share(docs.sparkSession, _fit(_sample(docs, marks, bounds), settings))
-    pa.default_memory_pool().release_unused()
+    release_memory()
     # Scoring every text where it is read spares shuffling them all to find the labelled ones.
     scored = score_texts(docs.select("doc_id", "lang", "text"), network).join(marks, "doc_id")
     # As a stored table its size is known, so Spark broadcasts it if it is small and splits a hot language if not.
