@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.joins import join_on
-from formline.workspace import stage
+from formline.workspace import Scratch, stage
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     """Label the nodes of the undirected `links`, given as two columns `a` and `b`.
 
     Returns a `component` for each `node` that is linked to another. The label is one of the
-    component's nodes, the same on every run. Nulls link nothing.
+    component's nodes, the same on every run. Nulls link nothing. Each step's links are removed before it returns.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    links = stage(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-    if links.isEmpty():
-        return links.toDF("node", "component")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.stage(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        if links.isEmpty():
+            return links.toDF("node", "component").limit(0)
+
+        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        merged_into = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")) if seed else F.min("neighbour")
+        merges = stage(neighbours.groupBy("node").agg(merged_into.alias("parent")))
+        for end in ("a", "b"):
+            links = join_on(links, merges.toDF(end, "parent"), [end]).drop(end).withColumnRenamed("parent", end)
+        above = connected_components(links, seed + 1).withColumnRenamed("node", "parent")
 
-    neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    merged_into = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")) if seed else F.min("neighbour")
-    merges = stage(neighbours.groupBy("node").agg(merged_into.alias("parent")))
-    for end in ("a", "b"):
-        links = join_on(links, merges.toDF(end, "parent"), [end]).drop(end).withColumnRenamed("parent", end)
-
-    above = connected_components(links, seed + 1).withColumnRenamed("node", "parent")
     labelled = join_on(merges, above, ["parent"], "left")
     return labelled.select("node", F.coalesce("component", "parent").alias("component"))
