@@ -3,7 +3,7 @@
 An order is a list of column names, each ascending unless wrapped in `Desc`. Nulls always come last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.sql_text import quoted
 from formline.operators.joins import join_on
-from formline.workspace import materialize
+from formline.workspace import materialize, stage
 
 # `monotonically_increasing_id` keeps the partition above, and the row's index in it below, this bit.
 _PARTITION_BIT = 33
@@ -34,10 +34,19 @@ def sort_keys(order_by: Sequence[str]) -> list[Column]:
 def sort_rows(rows: DataFrame, order_by: Sequence[str], position: str = "sort_position") -> DataFrame:
     """Sort the whole table and put each row's place, from 1 and without gaps, in front.
 
-    Every range partition numbers its own rows; only one count per partition is collected to offset them.
     Partitions and the rows in them stay in order, so written files follow it too.
     """
-    ordered = materialize(rows.orderBy(*sort_keys(order_by)).withColumn("_serial", F.monotonically_increasing_id()))
+    return number_rows(rows, order_by, position, materialize)
+
+
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], position: str, store: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
+    """Put each row's place in the whole table, from 1, in front. The rows come in whatever order `store` keeps.
+
+    Every range partition numbers its own rows; only one count per partition is collected to offset them.
+    """
+    ordered = store(rows.orderBy(*sort_keys(order_by)).withColumn("_serial", F.monotonically_increasing_id()))
     partition = F.shiftright("_serial", _PARTITION_BIT).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
@@ -54,7 +63,7 @@ def total_before(
     its own rows and starts from the totals of the pieces before it.
     """
     ranged = rows.repartitionByRange(*sort_keys([*partition_by, *order_by]))
-    pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
+    pieces = stage(ranged.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*partition_by, "_piece"]
     piece_totals = pieces.groupBy(*piece_keys).agg(F.sum(weight).alias(weight))
     carried = piece_totals.select(*piece_keys, _sum_of_earlier(weight, partition_by, ["_piece"]).alias("_carried"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, null_as_nan, quoted
 from formline.operators.columns import with_expressions
-from formline.operators.ordering import order_clause, sort_rows
+from formline.operators.ordering import number_rows, order_clause
 
 
 def lag_columns(
@@ -92,7 +92,7 @@ def in_blocks(
     """
     own_block = F.expr(f"_place div {block_rows}")
     last_borrower = F.expr(f"(_place + {lookback}) div {block_rows}")
-    placed = sort_rows(rows, [*partition_by, *order_by], "_place")
+    placed = number_rows(rows, [*partition_by, *order_by], "_place")
     blocks = placed.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
     computed = operator(blocks, [*partition_by, "_block"], ["_place"])
     return computed.where(F.col("_block") == own_block).drop("_place", "_block")
