@@ -11,7 +11,7 @@ from math import ceil, log, log2, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.workspace import stage
+from formline.workspace import Scratch
 
 # Bits travel in the plan as one literal, six to a printable character, which `ascii` reads in constant time.
 _BITS_PER_BYTE = 6
@@ -45,15 +45,16 @@ def build_cascade(universe: DataFrame, min_bits: int = _MIN_BITS) -> list[BloomL
     Only the bits are collected; `cascade_bytes` tells beforehand how many there will be.
     """
     levels, undecided = [], universe
-    while True:
-        is_held = F.col("listed") == (len(levels) % 2 == 0)
-        held, others = undecided.agg(F.count_if(is_held), F.count_if(~is_held)).first()
-        if not held:
-            return levels
-        bits = max(_level_bits(held, others), min_bits)
-        hashes = min(max(round(bits / held * log(2)), 1), _MAX_HASHES)
-        levels.append(_build_level(undecided.where(is_held), len(levels), hashes, ceil(bits / _BITS_PER_BYTE)))
-        undecided = stage(undecided.where(is_held | levels[-1].accepts(F.col("key"))))
+    with Scratch(universe.sparkSession) as scratch:
+        while True:
+            is_held = F.col("listed") == (len(levels) % 2 == 0)
+            held, others = undecided.agg(F.count_if(is_held), F.count_if(~is_held)).first()
+            if not held:
+                return levels
+            bits = max(_level_bits(held, others), min_bits)
+            hashes = min(max(round(bits / held * log(2)), 1), _MAX_HASHES)
+            levels.append(_build_level(undecided.where(is_held), len(levels), hashes, ceil(bits / _BITS_PER_BYTE)))
+            undecided = scratch.stage(undecided.where(is_held | levels[-1].accepts(F.col("key"))))
 
 
 def is_listed(levels: list[BloomLevel], key: Column) -> Column:

@@ -23,7 +23,7 @@ from formline.llm.frames import unwrapped, with_text_measures, wrapped
 from formline.llm.order_minhash import OrderMinHash, label_occurrences
 from formline.operators.components import connected_components
 from formline.operators.joins import join_on
-from formline.workspace import stage
+from formline.workspace import Scratch, stage
 
 
 def near_duplicate_classes(
@@ -39,24 +39,8 @@ def near_duplicate_classes(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = stage(_first_by(_sketched(texts, method), "node", "text_hash"))
     distinct = stage(_first_by(sketched, "digest", "node"))
-
-    members = distinct.select("node", F.explode("sketch").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
-    members = stage(join_on(members, leaders.where("texts > 1").drop("texts"), ["bucket"]))
-    involved = distinct.select("node", "text_hash", "size").join(members.select("node").distinct(), "node")
-    candidates = stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
-
-    choices = members.where("node != leader").groupBy("node").agg(F.mode("leader", deterministic=True).alias("team"))
-    stars = choices.selectExpr("team", "stack(2, node, false, team, true) AS (node, is_host)").distinct()
-    links = _links(stars.withColumn("component", F.col("node")), candidates, method, cell_shingles)
-    components = stage(connected_components(links))
-
-    unsettled = _unsettled(_with_component(members.drop("leader"), components))
-    if not unsettled.isEmpty():
-        unsettled = _unsettled(unsettled.join(_linkable(unsettled, candidates, method), "node", "semi"))
-    if not unsettled.isEmpty():
-        further = _links(_teams(unsettled, candidates, cell_shingles), candidates, method, cell_shingles)
-        components = stage(connected_components(further.union(components)))
+    with Scratch(docs.sparkSession) as scratch:
+        components = stage(_components(texts, distinct, method, cell_shingles, scratch))
 
     least = components.groupBy("component").agg(F.min("node").alias("class_id"))
     classes = distinct.select("digest", "node").join(join_on(components, least, ["component"]), "node", "left")
@@ -92,14 +76,39 @@ def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return with_text_measures(texts, measure, "digest binary, size long, sketch array<long>").drop("text")
 
 
+def _components(
+    texts: DataFrame, distinct: DataFrame, method: OrderMinHash, cell_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """The `component` of each of the `distinct` texts that has a near copy."""
+    members = distinct.select("node", F.explode("sketch").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
+    members = scratch.stage(join_on(members, leaders.where("texts > 1").drop("texts"), ["bucket"]))
+    involved = distinct.select("node", "text_hash", "size").join(members.select("node").distinct(), "node")
+    candidates = scratch.stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
+
+    choices = members.where("node != leader").groupBy("node").agg(F.mode("leader", deterministic=True).alias("team"))
+    stars = choices.selectExpr("team", "stack(2, node, false, team, true) AS (node, is_host)").distinct()
+    links = _links(stars.withColumn("component", F.col("node")), candidates, method, cell_shingles, scratch)
+    components = scratch.stage(connected_components(links))
+
+    unsettled = _unsettled(_with_component(members.drop("leader"), components), scratch)
+    if not unsettled.isEmpty():
+        linkable = scratch.stage(_linkable(unsettled, candidates, method))
+        unsettled = _unsettled(unsettled.join(linkable, "node", "semi"), scratch)
+    if unsettled.isEmpty():
+        return components
+    teams = _teams(unsettled, candidates, cell_shingles, scratch)
+    return connected_components(_links(teams, candidates, method, cell_shingles, scratch).union(components))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of the buckets that hold more than one component."""
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return stage(join_on(members, mixed, ["bucket"], "semi"))
+    return scratch.stage(join_on(members, mixed, ["bucket"], "semi"))
 
 
 def _linkable(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -115,10 +124,10 @@ def _linkable(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -
     held = measured.select("node", "component", "needed", F.explode("shingles").alias("shingle"))
     mixed = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     shared = join_on(held.drop("component"), mixed, ["shingle"], "semi").groupBy("node", "needed").count()
-    return stage(shared.where("count >= needed").select("node"))
+    return shared.where("count >= needed").select("node")
 
 
-def _teams(members: DataFrame, candidates: DataFrame, cell_shingles: int) -> DataFrame:
+def _teams(members: DataFrame, candidates: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
     """Put the texts outside their bucket's largest component into teams, each visited by all of their buckets.
 
     Texts with the same neighbours share a team as far as its size allows, so a visitor makes few visits.
@@ -127,8 +136,8 @@ def _teams(members: DataFrame, candidates: DataFrame, cell_shingles: int) -> Dat
     largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     outside = join_on(members, largest, ["bucket"]).where("component != largest")
     homes = outside.groupBy("node").agg(F.min("largest").alias("home"), F.collect_list("bucket").alias("buckets"))
-    homes = _with_parts(stage(homes.join(candidates.select("node", "size"), "node")), "home", cell_shingles)
-    hosts = stage(homes.select("node", "buckets", F.xxhash64("home", "part").alias("team")))
+    homes = _with_parts(scratch.stage(homes.join(candidates.select("node", "size"), "node")), "home", cell_shingles)
+    hosts = scratch.stage(homes.select("node", "buckets", F.xxhash64("home", "part").alias("team")))
 
     hosted = hosts.select(F.explode("buckets").alias("bucket"), "team").distinct()
     visits = join_on(members, hosted, ["bucket"]).select("team", "node", "component").distinct()
@@ -142,7 +151,9 @@ def _with_parts(rows: DataFrame, key: str, part_size: int) -> DataFrame:
     return join_on(rows, counts, [key]).withColumn("part", F.pmod(F.xxhash64(key, "node"), "parts"))
 
 
-def _links(teams: DataFrame, candidates: DataFrame, method: OrderMinHash, cell_shingles: int) -> DataFrame:
+def _links(
+    teams: DataFrame, candidates: DataFrame, method: OrderMinHash, cell_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Links between components. A large team is cut into cells, each with all its hosts and some of its visitors."""
 
     def link(cell: pa.Table) -> pa.Table:
@@ -150,8 +161,8 @@ def _links(teams: DataFrame, candidates: DataFrame, method: OrderMinHash, cell_s
         pairs = method.link(sequences, cell["component"].to_numpy(), np.flatnonzero(cell["is_host"].to_numpy()))
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    placed = _with_parts(stage(teams.join(candidates.select("node", "size"), "node")), "team", cell_shingles)
+    placed = _with_parts(scratch.stage(teams.join(candidates.select("node", "size"), "node")), "team", cell_shingles)
     parts = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     seats = placed.select("team", "node", "component", "is_host", F.explode(parts).alias("part"))
     cells = seats.join(candidates.drop("size"), "node").groupBy("team", "part")
-    return stage(cells.applyInArrow(link, "a long, b long"))
+    return scratch.stage(cells.applyInArrow(link, "a long, b long"))
