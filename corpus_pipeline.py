@@ -14,7 +14,7 @@ from formline.llm.line_dedup import remove_repeated_lines
 from formline.llm.near_dedup import drop_near_duplicates
 from formline.llm.packing import pack_documents
 from formline.llm.queries import packing_encoder, read_table, trained_toxicity_filter
-from formline.workspace import stage
+from formline.workspace import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`, each written as Parquet to the shared folder and read again.
+
+    A stage's table is removed once the next is written, so at most two of them are stored at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        current = Scratch(spark)
+        docs = current.stage(apply(spark, docs, sf_dir))
+        previous.discard()
+        previous = current
     return docs
