@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from formline.llm.arrays import as_binary, as_lists, chunks, prefix_sums, raw_bytes, run_starts
+from formline.llm.fragment_cache import FragmentCache
 from formline.llm.frames import TEXT_BATCHES, release_memory, share
 from formline.operators.ordering import total_before
 from formline.session import tune
@@ -55,9 +56,6 @@ _STARTS_NO_SPACE = _IS_PRINTABLE | ((_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0x
 _IS_MARK = np.isin(_BYTES, list(b'!"#$%&()*+,-./:;=?'))
 _ENDS_SENTENCE = np.isin(_BYTES, list(b".!?"))
 
-_CACHED_FRAGMENTS = 600_000
-_CACHED_FRAGMENT_CHARS = 24
-
 
 class TextEncoder:
     """A tokenizer file of the `tokenizers` library, applied without special tokens, and the id that ends a text.
@@ -75,7 +73,7 @@ class TextEncoder:
         self._kind = _kind_of(definition)
         spells_all = all(byte in vocabulary and byte + word_end in vocabulary for byte in _BYTE_ALPHABET)
         self.can_cut = self._kind is not None and spells_all
-        self._cache: dict[str, bytes] = {}
+        self.cache = FragmentCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -102,7 +100,7 @@ class TextEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        encoded, id_bounds = raw_bytes(self._encode_distinct(fragments.dictionary).take(fragments.indices))
+        encoded, id_bounds = raw_bytes(self.cache.map(fragments.dictionary, self._encode_new).take(fragments.indices))
         id_bounds //= self.dtype.itemsize
 
         text_bounds = id_bounds[np.searchsorted(cuts, bounds)]
@@ -115,19 +113,12 @@ class TextEncoder:
         sentence_breaks = as_lists(places.astype(np.int32), np.searchsorted(breaks, text_bounds))
         return as_binary(ids, text_bounds + np.arange(len(text_bounds))), sentence_breaks
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        fragments = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._cache.get, fragments)), pa.binary())
-        unseen = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
-        is_word = pc.match_substring_regex(distinct.take(unseen), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        words, others = unseen[is_word & self.can_cut], unseen[~(is_word & self.can_cut)]
-        encoded = [self._encode_words(fragments[words].tolist()), self._encode_each(fragments[others].tolist())]
-        new = np.concatenate([words, others])
-        self._remember(fragments[new], pa.concat_arrays(encoded))
-
-        sources = np.arange(len(known))
-        sources[new] = len(known) + np.arange(len(new))
-        return pa.concat_arrays([known, *encoded]).take(sources)
+    def _encode_new(self, unseen: pa.Array) -> pa.Array:
+        fragments = unseen.to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(unseen, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.can_cut
+        words, others = self._encode_words(fragments[is_word].tolist()), self._encode_each(fragments[~is_word].tolist())
+        sources = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(sources)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Hand plain words straight to the tokenizer's model; its splitting would cost more and change nothing."""
@@ -147,13 +138,6 @@ class TextEncoder:
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         return as_binary(np.concatenate(ids), prefix_sums(np.concatenate(lengths)))
 
-    def _remember(self, fragments: np.ndarray, encoded: pa.Array) -> None:
-        is_short = np.fromiter(map(len, fragments), int) <= _CACHED_FRAGMENT_CHARS
-        self._cache.update(zip(fragments[is_short], encoded.filter(is_short).to_numpy(zero_copy_only=False)))
-        # Frequent fragments were met early, so the newest are the ones to give up.
-        while len(self._cache) > _CACHED_FRAGMENTS:
-            self._cache.popitem()
-
 
 def tokenize_into_shards(docs: DataFrame, encoder: TextEncoder, shard_bytes: int) -> DataFrame:
     """Each row's `doc_id`, `ids` and `sentence_breaks`, and its `shard`: a range of ids with about `shard_bytes`.

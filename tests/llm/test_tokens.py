@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from formline.llm import tokens
+from formline.llm.fragment_cache import FragmentCache
 from formline.llm.packing import best_cuts, pack_documents
 from formline.llm.token_files import TokenFiles, write_token_files
 from formline.llm.tokens import TextEncoder
@@ -46,7 +46,7 @@ def ids_of(encoder, texts):
 
 
 def test_cutting_and_caching_leave_the_librarys_ids_unchanged(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_FRAGMENTS", 500)
+    monkeypatch.setattr(encoder, "cache", FragmentCache(capacity=500))
     draw = random.Random(0)
     assert encoder.can_cut
     for size in (1, 1, 1, 3000, 3000):
