@@ -18,6 +18,9 @@ from formline.llm.line_dedup import remove_repeated_lines
 from formline.llm.lm_scoring import fit_language_model
 from formline.llm.near_dedup import near_duplicate_classes
 from formline.llm.packing import pack_documents
+from formline.llm.pii import fit_pii_tagger
+from formline.llm.pii_examples import starter_labels
+from formline.llm.pii_patterns import PATTERN_KINDS
 from formline.llm.repetition import judge_repetition
 from formline.llm.substring_dedup import remove_repeated_passages
 from formline.llm.token_files import write_token_files
@@ -204,5 +207,20 @@ def wavelet_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | N
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' matches, and all spans as kind:start:stop."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    matches = F.filter("spans", lambda span: span.by_pattern)
+    found = fit_pii_tagger(starter_labels(spark)).find(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(listed(matches), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
