@@ -1,6 +1,7 @@
 """The few file system calls that stored tables need, on any store that Hadoop can address."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -32,16 +33,32 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._store.listStatus(self._handle))
 
-    def parquet_schema(self) -> str:
-        """The columns and types in a Parquet file's footer, as text."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._store.getConf(), self._handle)
-        return footer.getFileMetaData().getSchema().getFields().toString()
+    def address(self) -> str:
+        """The path in full, with its store, as Spark's listings give it."""
+        return self._store.makeQualified(self._handle).toString()
 
     def touch(self) -> None:
         """Create an empty marker file."""
         self._store.create(self._handle).close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._store.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, text: str) -> bool:
+        """Make a small file appear whole or not at all. False if one of this name is there already; it stays as it is.
+
+        Between racing writers this is exact on stores whose rename refuses to replace a file, such as HDFS.
+        """
+        drafts = OwnFolder(Location(self.spark, self._handle.getParent().toString()))
+        draft = drafts / "draft"
+        with closing(self._store.create(draft._handle)) as stream:
+            stream.write(text.encode())
+        is_published = not self.exists() and self._store.rename(draft._handle, self._handle)
+        drafts.discard()
+        return is_published
+
 
 class OwnFolder(Location):
     """A new, uniquely named folder. Only such a folder can be discarded, and only by the run that made it."""

@@ -6,28 +6,26 @@ and the groups are appended by column name.
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, NullType, NumericType, StructType
+from pyspark.sql.types import FractionalType, IntegralType, NullType, NumericType, StructType
 
 from formline.functions.sql_text import quoted
-from formline.operators.columns import SchemaError, require_columns, with_expressions
+from formline.operators.columns import require_columns, with_expressions
 from formline.operators.reshape import flat_name, flat_schema, flatten, union_by_name
 from formline.sources.csv_files import read_csv
 from formline.sources.folders import Location
-from formline.sources.schemas import TEXT, conform, struct, types_of
+from formline.sources.json_lines import read_json_lines
+from formline.sources.manifest import FileSet, feed_files, find_layouts
+from formline.sources.schemas import SPARSE_KEYS, TEXT, conform, struct, types_of
 from formline.sources.tables import empty_table
 
 FORMATS = ("parquet", "json", "csv")
 
-_FOOTER_READERS = 32
-
 _SEASON_IN_NAME = re.compile(r"(?:^|[a-z][=_])(-?\d+)(?:\.|$)", re.IGNORECASE)
-_FORMAT_IN_NAME = re.compile(rf"\.({'|'.join(FORMATS)})l?(?:\.\w+)?$")
+_FORMAT_IN_NAME = rf"\.({'|'.join(FORMATS)})l?(?:\.\w+)?$"
 
 
 def read_landed(
@@ -35,36 +33,40 @@ def read_landed(
     path: str,
     schema: StructType,
     file_format: str = "parquet",
-    seasons: Iterable[int] | None = None,
+    seasons: Collection[int] | None = None,
     multi_line: bool = True,
+    sparse_keys: Collection[str] = SPARSE_KEYS,
 ) -> DataFrame:
     """Load Parquet, JSON lines or CSV as a flat table, failing if any file lacks a declared column.
 
     NaN becomes null. Undeclared fields of any file pass through, from Parquet as stored and otherwise as text.
-    A JSON file has a column if one of its lines has the key, even with a null. In CSV an empty field is null
-    and `""` is empty text; turn `multi_line` off if no field holds a line break, and large files can be split.
+    A JSON file has a field, nested or not, if one of its lines has the key, even with a null; it may lack the
+    `sparse_keys`. In CSV an empty field is null and `""` is empty text; turn `multi_line` off if no field holds
+    a line break, and large files can be split. No file in the `year=` folder of another season is opened.
     """
+    files = feed_files(spark, path, seasons)
     if file_format == "parquet":
-        layouts = _parquet_layouts(spark, path)
+        layouts = _parquet_layouts(files)
     elif file_format == "json":
-        layouts = [_read_json(spark, path, schema)]
+        layouts = [read_json_lines(files, schema, sparse_keys)] if files.paths else []
     elif file_format == "csv":
-        layouts = _csv_layouts(spark, path, schema, multi_line)
+        layouts = _csv_layouts(files, schema, multi_line)
     else:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     return _of_seasons(_appended(spark, [conform(flatten(layout), schema) for layout in layouts], schema), seasons)
 
 
 def read_drifted(
-    spark: SparkSession, folder: str, schema: StructType, seasons: Iterable[int] | None = None
+    spark: SparkSession, folder: str, schema: StructType, seasons: Collection[int] | None = None
 ) -> DataFrame:
     """Read Parquet files, such as one per season, as the flat `schema`, whatever each one's columns and types.
 
     Spark's own schema merging gives up on int against double or boolean. Here each layout
     is cast by name, and a column that it lacks is null.
     """
-    layouts = [_cast_by_name(flatten(layout), flat_schema(schema)) for layout in _parquet_layouts(spark, folder)]
-    return _of_seasons(_appended(spark, layouts, schema), seasons)
+    layouts = _parquet_layouts(feed_files(spark, folder, seasons))
+    typed = [_cast_by_name(flatten(layout), flat_schema(schema)) for layout in layouts]
+    return _of_seasons(_appended(spark, typed, schema), seasons)
 
 
 def landed_seasons(spark: SparkSession, folder: str) -> dict[int, list[str]]:
@@ -94,25 +96,20 @@ def read_season_files(
     """
     landed = landed_seasons(spark, folder)
     chosen = [path for season, paths in landed.items() if seasons is None or season in seasons for path in paths]
-    files = defaultdict(list)
-    for file in _data_files(spark, chosen) if chosen else []:
-        if not (ending := _FORMAT_IN_NAME.search(file)):
-            raise ValueError(f"{file} is in none of the formats {', '.join(FORMATS)}")
-        files[ending[1]].append(file)
-
     readers = {
-        "parquet": lambda paths: _parquet_layouts(spark, paths),
-        "csv": lambda paths: _csv_layouts(spark, paths, schema, multi_line),
-        "json": lambda paths: [spark.read.json(paths, schema=schema, mode="FAILFAST")],
+        "parquet": _parquet_layouts,
+        "csv": lambda files: _csv_layouts(files, schema, multi_line),
+        "json": lambda files: [files.reader.json(files.paths, schema=schema, mode="FAILFAST")],
     }
-    layouts = [flatten(layout) for file_format, paths in files.items() for layout in readers[file_format](paths)]
+    by_format = _by_format(FileSet(spark, chosen, {"recursiveFileLookup": "true"}), folder) if chosen else {}
+    layouts = [flatten(layout) for file_format, files in by_format.items() for layout in readers[file_format](files)]
     for layout in layouts:
         require_columns(layout, required)
     typed = [_cast_by_name(layout, flat_schema(schema)) for layout in layouts]
     return _of_seasons(_appended(spark, typed, schema), seasons)
 
 
-def _of_seasons(rows: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
+def _of_seasons(rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:
     return rows if seasons is None else rows.where(F.col("year").isin(list(seasons)))
 
 
@@ -129,63 +126,41 @@ def _appended(spark: SparkSession, layouts: list[DataFrame], schema: StructType)
     return union_by_name(map(as_text, layouts)) if layouts else empty_table(spark, flat_schema(schema))
 
 
-def _data_files(spark: SparkSession, path: str | list[str]) -> list[str]:
-    return sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
-
-
-def _partition_root(path: str | list[str]) -> dict[str, str]:
-    """The option that keeps a folder's partition columns when only some of its files are read."""
-    return {"basePath": path} if isinstance(path, str) else {}
-
-
-def _parquet_layouts(spark: SparkSession, path: str | list[str]) -> list[DataFrame]:
-    files = _data_files(spark, path) if isinstance(path, str) else path
-    files_by_layout = defaultdict(list)
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        for file, layout in zip(files, pool.map(lambda file: Location(spark, file).parquet_schema(), files)):
-            files_by_layout[layout].append(file)
-    if len(files_by_layout) == 1:
-        return [spark.read.load(path, "parquet")]
-    return [spark.read.load(alike, "parquet", **_partition_root(path)) for alike in files_by_layout.values()]
-
-
-def _csv_layouts(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool) -> list[DataFrame]:
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(path).select("_metadata.file_path", "value", place)
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    groups = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
-
+def _by_format(files: FileSet, folder: str) -> dict[str, FileSet]:
+    """For each format, the entries of `folder` that hold it. Only those and their files' endings are collected."""
+    below = F.substr("path", F.lit(len(Location(files.spark, folder).address()) + 2))
+    listed = files.load("binaryFile").coalesce(files.spark.sparkContext.defaultParallelism)
+    formats = listed.groupBy(F.regexp_extract("path", _FORMAT_IN_NAME, 1)).agg(
+        F.min("path"),
+        F.collect_set(F.substring_index(below, "/", 1)),
+        F.collect_set(F.regexp_extract("path", _FORMAT_IN_NAME, 0)),
+    )
+    found = {}
+    for file_format, example, entries, endings in sorted(formats.collect()):
+        if not file_format:
+            raise ValueError(f"{example} is in none of the formats {', '.join(FORMATS)}")
+        options = files.options | {"pathGlobFilter": f"*{{{','.join(endings)}}}"}
+        found[file_format] = FileSet(files.spark, [f"{folder}/{entry}" for entry in sorted(entries)], options)
+    return found
+
+
+def _parquet_layouts(files: FileSet) -> list[DataFrame]:
+    return [
+        alike.reader.schema(files.spark.read.parquet(example).schema).parquet(*alike.paths)
+        for alike, example in find_layouts(files, "parquet")
+    ]
+
+
+def _csv_layouts(files: FileSet, schema: StructType, multi_line: bool) -> list[DataFrame]:
     declared, layouts = types_of(flat_schema(schema)), []
-    for _, files in groups:
-        options = {"null_as": "", "line_ending": None, "multi_line": multi_line}
-        source = path if len(groups) == 1 else list(map(unquote, files))
-        options |= {} if len(groups) == 1 else _partition_root(path)
-        header = read_csv(spark, source, **options).columns
+    dialect = {"null_as": "", "line_ending": None, "multi_line": multi_line}
+    for alike, example in find_layouts(files, "csv"):
+        header = read_csv(files.spark, example, **dialect).columns
         as_stored = struct(**{name: declared.get(flat_name([name]), TEXT) for name in header})
-        layouts.append(read_csv(spark, source, as_stored, **options))
+        layouts.append(read_csv(files.spark, alike.paths, as_stored, **dialect, **alike.options))
     return layouts
 
 
-def _read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    lines = spark.read.text(path)
-    required = [name for name in schema.names if name not in lines.drop("value").columns]
-    keys = lines.select("_metadata.file_path", F.explode(F.json_object_keys("value")).alias("key"))
-    present = F.collect_set(F.when(F.col("key").isin(required), F.col("key")))
-    lacking = keys.groupBy("file_path").agg(F.array_except(F.lit(required), present).alias("absent"))
-    if incomplete := lacking.where("size(absent) > 0").first():
-        raise SchemaError(f"Missing columns in {incomplete.file_path}: {', '.join(incomplete.absent)}")
-    found = spark.read.json(path, primitivesAsString=True, mode="FAILFAST").schema
-    return spark.read.json(path, schema=_with_extras(schema, found), mode="FAILFAST")
-
-
-def _with_extras(declared: DataType, found: DataType | None) -> DataType:
-    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
-        return declared
-    others = types_of(found)
-    own = {name: _with_extras(data_type, others.pop(name, None)) for name, data_type in types_of(declared).items()}
-    return struct(**own, **others)
-
-
 def _cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """An absent column is null. A fraction in a column of whole numbers fails the job instead of being cut off."""
     stored, columns = types_of(rows.schema), []

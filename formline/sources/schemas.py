@@ -147,3 +147,12 @@ VENUE_REGIONS = struct(rule_id=LONG, venue=TEXT, region=TEXT)
 # The flat fields that the feature table is built from, which no season's files may lack.
 REQUIRED_FIXTURE_FIELDS = "id year round localtime venue hteam ateam hscore ascore is_grand_final is_final".split()
 REQUIRED_PLAYER_FIELDS = ["year", "round_roundNumber", "team_name", "teamStatus", *FEED_FIELDS]
+
+# The keys, by their flat names, that are null throughout some seasons, so that JSON which omits nulls may lack them.
+SPARSE_KEYS = [
+    *UNUSED_PLAYER_FIELDS,
+    "extendedStats",
+    "extendedStats_centreBounceAttendances",
+    "extendedStats_kickins",
+    "extendedStats_kickinsPlayon",
+]
