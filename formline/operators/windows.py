@@ -7,12 +7,14 @@ run the operator through `in_blocks`.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, null_as_nan, quoted
 from formline.operators.columns import with_expressions
-from formline.operators.ordering import number_rows, order_clause
+from formline.operators.ordering import Desc, order_clause
+from formline.operators.reshape import union_by_name
+from formline.operators.skew import find_crowds
 
 
 def lag_columns(
@@ -87,15 +89,45 @@ def in_blocks(
 ) -> DataFrame:
     """Run a window operator that looks back at most `lookback` rows over groups of any size.
 
-    The sorted table is cut into blocks of `block_rows`. Each block borrows the last rows
-    of the one before it and drops them afterwards, so the result is the same.
+    A sample of one in `block_rows` rows cuts the crowded groups into blocks; any other group is one block. A block
+    borrows the last rows before it and drops them afterwards, so the result is the same wherever the cuts fall.
+    The table is shuffled once and never numbered or stored. The order must have no ties.
     """
-    own_block = F.expr(f"_place div {block_rows}")
-    last_borrower = F.expr(f"(_place + {lookback}) div {block_rows}")
-    placed = number_rows(rows, [*partition_by, *order_by], "_place")
-    blocks = placed.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
-    computed = operator(blocks, [*partition_by, "_block"], ["_place"])
-    return computed.where(F.col("_block") == own_block).drop("_place", "_block")
+    crowds = find_crowds(rows, partition_by, order_by, block_rows)
+    if not crowds.sizes:
+        return operator(rows, partition_by, order_by)
+    is_crowded, in_block = crowds.holds(partition_by), [*partition_by, "_block"]
+    block = _cuts_up_to(crowds.samples, sum(crowds.sizes.values()), [*partition_by, *order_by])
+    placed = rows.withColumn("_block", F.when(is_crowded, block).otherwise(0))
+
+    backwards = (f"{quoted(name)} {'ASC' if isinstance(name, Desc) else 'DESC'} NULLS FIRST" for name in order_by)
+    from_end = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, in_block))} ORDER BY {', '.join(backwards)})"
+    tails = placed.where(is_crowded).withColumn("_from_end", F.expr(from_end)).where(f"_from_end <= {lookback}")
+    # A row is lent to the blocks of the next rows among these, which passes it on through blocks with too few.
+    ahead = (f"lead(_block, {step}) OVER ({_window(partition_by, order_by)})" for step in range(lookback + 1))
+    tails = tails.withColumn("_borrowers", F.expr(f"array_except(array({', '.join(ahead)}), array(_block, NULL))"))
+    lent = tails.withColumn("_block", F.explode("_borrowers")).drop("_borrowers")
+
+    computed = operator(union_by_name([placed, lent]), in_block, order_by)
+    return computed.where("_from_end IS NULL").drop("_block", "_from_end")
+
+
+def _cuts_up_to(cuts: Column, count: int, order_by: Sequence[str]) -> Column:
+    """How many of the sorted `cuts` a row does not precede, by binary search."""
+
+    def is_reached(cut: Column) -> Column:
+        reached = F.lit(True)
+        for name in reversed(order_by):
+            own, other = F.col(quoted(name)), cut[str(name)]
+            is_later = F.coalesce(own < other if isinstance(name, Desc) else own > other, own.isNull())
+            reached = F.when(own.eqNullSafe(other), reached).otherwise(is_later)
+        return cut.isNotNull() & reached
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(is_reached(F.get(cuts, passed + step - 1)), passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
 
 
 def _window(partition_by: Sequence[str], order_by: Sequence[str]) -> str:

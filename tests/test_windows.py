@@ -1,7 +1,10 @@
 import random
+from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from formline.operators.ordering import Desc, rank_within, sort_rows, total_before
 from formline.operators.windows import cumulative_mean, in_blocks, lag_columns, rolling_mean
@@ -51,6 +54,26 @@ def test_blocks_give_the_same_result_as_one_window(spark, settings, skewed, bloc
         assert_same_rows(in_blocks(rows, ["team"], ["step"], average, 3, block_rows), average(rows, ["team"], ["step"]))
 
 
+@pytest.mark.parametrize("block_rows", [2, 40])
+def test_blocks_follow_an_order_with_nulls_dates_and_a_descending_column(spark, block_rows):
+    rng = random.Random(2)
+    days = [None, date(1899, 5, 1), date(2023, 4, 2)]
+    matches = [(rng.choice(["Hub", 'A "b"', None]), rng.choice(days), rng.choice([None, *"ha"]), n) for n in range(400)]
+    rows = small_table(spark, matches, "team string, day date, side string, id long")
+    order, previous = ["day", Desc("side"), "id"], partial(lag_columns, columns=["id"], prefix="previous_")
+    assert_same_rows(in_blocks(rows, ["team"], order, previous, 1, block_rows), previous(rows, ["team"], order))
+
+
+def test_a_team_with_most_rows_on_one_day_is_cut_into_small_blocks_and_nothing_is_stored(spark):
+    def with_block_size(rows, partition_by, _):
+        return rows.withColumn("size", F.count("*").over(Window.partitionBy(*partition_by)))
+
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, id div 90, -1) AS team", "date'2023-04-02' AS day", "id")
+    sized = in_blocks(rows, ["team"], ["day", "id"], with_block_size, 2, block_rows=200)
+    count, largest = sized.selectExpr("count(1)", "max(size)").first()
+    assert count == 60_000 and largest < 2_000 and not sized.inputFiles()
+
+
 def test_sort_goes_by_code_point_with_nulls_last(spark, settings):
     names = ["", "Zeal", "ash", "Île", "Ｃedar", "𝒟une", None]
     expected = [(name, step) for name in names for step in (3, 2, 1, None)]
