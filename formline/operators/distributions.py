@@ -1,17 +1,23 @@
 """How the values of columns are spread. A result with a row per column names it in `metric`."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil, floor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import nan_as_null, quoted
-from formline.operators.ordering import total_before
+from formline.operators.columns import select_columns
 from formline.operators.reshape import every_slot, name_slots, stack_values, union_by_name
-from formline.workspace import materialize
+from formline.operators.selection import bins_by_magnitude, values_at
+from formline.sources.tables import small_table
+from formline.workspace import Scratch, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_SUMMARY = """metric string, minimum double, q1 double, median double, mean double, q3 double, maximum double,
+    missing long"""
+
 # A KLL sketch of this size misplaces a value by about 0.04 percent of the rows at worst.
 SKETCH_SIZE = 8192
 _SKETCHES_PER_MERGE = 256
@@ -23,39 +29,30 @@ _LOG_BUCKETS = 14
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Minimum, exact interpolated quartiles, mean, maximum and number of missing values.
 
-    Spark's `percentile` gathers all of a column's distinct values in one task. Here they are counted
-    and given their places in a distributed sort, and only the values at the wanted places are picked.
+    Spark's `percentile` gathers all of a column's distinct values in one task. Here the few values around the
+    quartiles are selected by counting, in some passes over a staged copy of the columns, and nothing is sorted.
     """
-    cells = stack_values(rows, columns).withColumn("is_cell", F.lit(True))
-    padded = union_by_name([cells, every_slot(rows.sparkSession, columns)])
-    counts = padded.groupBy("slot", "value").agg(F.count("is_cell").alias("times"))
-    placed = total_before(counts, "times", ["slot"], ["value"], "below")
-    value, times, n = F.col("value"), F.col("times"), F.col("n")
-    sizes = placed.groupBy("slot").agg(F.sum(F.when(value.isNotNull(), times)).alias("n"))
-
-    def value_at(place: Column) -> Column:
-        return F.max(F.when((F.col("below") <= place) & (place < F.col("below") + times), value))
-
-    def quantile(name: str) -> Column:
-        place = (n - 1) * QUARTILES[name]
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return (lower + (upper - lower) * (place - F.floor(place))).alias(name)
-
-    # `sizes` has one row per column.
-    summary = (
-        placed.join(F.broadcast(sizes), "slot")
-        .groupBy("slot", "n")
-        .agg(
-            F.min(value).alias("minimum"),
-            quantile("q1"),
-            quantile("median"),
-            (F.sum(value * times) / n).alias("mean"),
-            quantile("q3"),
-            F.max(value).alias("maximum"),
-            F.sum(F.when(value.isNull(), times).otherwise(0)).alias("missing"),
-        )
-    )
-    return name_slots(summary.drop("n"), columns, "metric")
+    with Scratch(rows.sparkSession) as scratch:
+        rows = scratch.stage(select_columns(rows, columns))
+        bins = bins_by_magnitude(rows, columns)
+        filled = bins[bins["low"].notna()].groupby("slot")
+        sizes, missing = filled["size"].sum(), bins[bins["low"].isna()].set_index("slot")["size"]
+        places = {slot: [(size - 1) * share for share in (0, *QUARTILES.values(), 1)] for slot, size in sizes.items()}
+        ranks = {(slot, end(place)) for slot, own in places.items() for place in own for end in (floor, ceil)}
+        values = values_at(rows, columns, bins, ranks)
+
+    def interpolated(slot: int, place: float) -> float:
+        lower, upper = values[slot, floor(place)], values[slot, ceil(place)]
+        return lower if lower == upper else lower * (1 - place % 1) + upper * (place % 1)
+
+    def statistics(slot: int) -> list[float | None]:
+        if slot not in places:
+            return [None] * 6
+        minimum, q1, median, q3, maximum = (interpolated(slot, place) for place in places[slot])
+        return [minimum, q1, median, sum(filled.get_group(slot)["total"]) / sizes[slot], q3, maximum]
+
+    summaries = [(name, *statistics(slot), missing.get(slot, 0)) for slot, name in enumerate(columns)]
+    return small_table(rows.sparkSession, summaries, _SUMMARY)
 
 
 def approx_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
