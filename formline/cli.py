@@ -51,6 +51,12 @@ def upsert(feeds: Feeds, output: str) -> None:
     archive.upsert_fixtures(feeds.updates, output)
 
 
+def history(feeds: Feeds, output: str) -> None:
+    """Give the archive a version for each year of updates, and write the matches that each version changed."""
+    stored = archive.record_history(feeds.fixtures, feeds.updates, output)
+    write_table(archive.changed_matches(stored), f"{output}/changed_matches")
+
+
 def validate(feeds: Feeds, output: str) -> None:
     """Split fixtures and player rows into sound and quarantined ones, and print the breaches per rule."""
     validation.validate_fixtures(feeds.fixtures, output).groupBy("rule").count().show()
@@ -120,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--master", help="such as local[8]; leave out under spark-submit")
         if run not in (query, stream):
             options.add_argument("--single-line-csv", action="store_true", help="no CSV field holds a line break")
+            options.add_argument("--archive-version", type=int, help="read archived fixtures as of this version")
         return options
 
     seasons = command("backfill", backfill)
@@ -128,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("archive", archive_fixtures)
     command("replace-season", replace_season).add_argument("--season", type=int, required=True)
     command("upsert", upsert)
+    command("history", history)
     command("validate", validate)
     command("features", features.build_match_features)
     chosen = command("season-features", features.replace_season_features)
@@ -158,7 +166,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("formline").setLevel(logging.INFO)
     spark, multi_line = build_session(options.pop("master")), not options.pop("single_line_csv", False)
-    feeds = Feeds(spark, options.pop("input"), multi_line_csv=multi_line)
+    version = options.pop("archive_version", None)
+    feeds = Feeds(spark, options.pop("input"), multi_line_csv=multi_line, archive_version=version)
     options.pop("run")(feeds, **options)
 
 

@@ -1,4 +1,7 @@
-"""The fixture archive: filled from raw fetches, then kept current a season or a match at a time."""
+"""The fixture archive: filled from raw fetches, then kept current a season or a match at a time.
+
+Every change is a new version, and the earlier ones stay readable, so past training data can be built again.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formline.functions.outcomes import win_flag
 from formline.operators.versions import apply_versions, newest_per_key
 from formline.sources import dumps
+from formline.sources.feeds import ARCHIVE
 from formline.sources.schemas import DUMPED_FIXTURES, FIXTURES, LONG, struct, types_of
 from formline.sources.tables import SeasonTable, seasons_of
+from formline.sources.versioned import VersionedTable
 from formline.workspace import Scratch
 
 # Which of two versions of a fixture is newer. A row that came from no update has no `update_id` and loses a tie.
@@ -19,12 +25,12 @@ VERSION = ["updated", "update_id"]
 ARCHIVED_FIXTURES = struct(**{**types_of(FIXTURES), **types_of(DUMPED_FIXTURES)}, update_id=LONG, line_id=LONG)
 
 
-def fixture_archive(spark: SparkSession, output: str, schema: StructType = FIXTURES) -> SeasonTable:
+def fixture_archive(spark: SparkSession, output: str, schema: StructType = FIXTURES) -> VersionedTable:
     """The archive in an output folder, seen through `schema`."""
-    return SeasonTable(spark, f"{output}/fixtures.parquet", schema)
+    return VersionedTable(spark, f"{output}/fixtures.{ARCHIVE}", schema)
 
 
-def archive_fixtures(fixtures: DataFrame, output: str) -> SeasonTable:
+def archive_fixtures(fixtures: DataFrame, output: str) -> VersionedTable:
     """Store typed fixtures by season, replacing the seasons that they cover."""
     _replace_seasons(fixtures, output)
     return fixture_archive(fixtures.sparkSession, output)
@@ -37,7 +43,7 @@ def rejected_archive(spark: SparkSession, output: str) -> SeasonTable:
 
 def backfill_seasons(
     lines: DataFrame, output: str, first_season: int = dumps.FIRST_SEASON, last_season: int = dumps.LAST_SEASON
-) -> SeasonTable:
+) -> VersionedTable:
     """Make a range of seasons hold exactly its raw fetches. Of the sound lines for one match, the last to land wins.
 
     That is also settled against the archive's other seasons, so no id is ever stored twice. Unsound lines
@@ -46,7 +52,6 @@ def backfill_seasons(
     """
     spark, wanted = lines.sparkSession, set(range(first_season, last_season + 1))
     stored, rejected = fixture_archive(spark, output, ARCHIVED_FIXTURES), rejected_archive(spark, output)
-    stored.recover()
     rejected.recover()
     others = set(stored.seasons()) - wanted
     judged = rejected.read(set(rejected.seasons()) - wanted).where(F.col("reason") != dumps.OUT_OF_RANGE)
@@ -68,13 +73,13 @@ def backfill_seasons(
     return fixture_archive(spark, output, DUMPED_FIXTURES)
 
 
-def replace_season(updates: DataFrame, output: str, season: int) -> SeasonTable:
+def replace_season(updates: DataFrame, output: str, season: int) -> VersionedTable:
     """Make one season hold exactly the newest of its `updates`. Without any, the archive stays as it is."""
     _replace_seasons(newest_per_key(updates.where(updates["year"] == season), ["id"], VERSION), output)
     return fixture_archive(updates.sparkSession, output)
 
 
-def upsert_fixtures(updates: DataFrame, output: str) -> SeasonTable:
+def upsert_fixtures(updates: DataFrame, output: str) -> VersionedTable:
     """Merge `updates` into the archive, so that each match holds its newest version, under that version's season.
 
     The winning `update_id` is stored with the row, so updates may be merged in any order and more than once.
@@ -84,5 +89,48 @@ def upsert_fixtures(updates: DataFrame, output: str) -> SeasonTable:
     return fixture_archive(updates.sparkSession, output)
 
 
+def record_history(fixtures: DataFrame, updates: DataFrame, output: str) -> VersionedTable:
+    """Start an archive with `fixtures` as version 0, and add a version for each year in which `updates` were received.
+
+    A version notes its year and a digest of its deliveries. So a repeated or restarted run adds only what is lacking,
+    and a year that has gained deliveries since gets a further version. An existing archive keeps its own start.
+    """
+    archive = fixture_archive(fixtures.sparkSession, output, ARCHIVED_FIXTURES)
+    recorded = [version.note for version in archive.history()]
+    if not recorded:
+        archive.replace_seasons(fixtures.to(ARCHIVED_FIXTURES), note={})
+    with Scratch(fixtures.sparkSession) as scratch:
+        by_year = scratch.stage(updates.withColumn("received_year", F.year("received")), "received_year")
+        deliveries = by_year.select("received_year", "update_id").distinct().groupBy("received_year")
+        for year in sorted(deliveries.agg(F.bit_xor(F.xxhash64("update_id")).alias("deliveries")).collect()):
+            if year.asDict() not in recorded:
+                own = by_year.where(F.col("received_year") == year.received_year).to(ARCHIVED_FIXTURES)
+                archive.merge_newest(own, ["id"], VERSION, year.asDict())
+    return fixture_archive(fixtures.sparkSession, output)
+
+
+def changed_matches(archive: VersionedTable) -> DataFrame:
+    """Per version, each match that it inserted, changed or removed, with the columns and the label that changed.
+
+    A new `updated` time alone is no change. `received_year` is null for a version that another job wrote.
+    """
+    old, new = F.col("old"), F.col("new")
+    compared = [name for name in FIXTURES.names if name != "updated"]
+    differing = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared)))
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").otherwise("changed")
+    years = F.lit([(version.note or {}).get("received_year") for version in archive.history()]).cast("array<int>")
+    listed = archive.changes(["id"]).select(
+        "version",
+        F.get(years, F.col("version")).alias("received_year"),
+        "id",
+        F.coalesce(new.year, old.year).alias("year"),
+        kind.alias("change_kind"),
+        F.when(kind == "changed", differing).otherwise(F.array()).alias("changed_columns"),
+        win_flag(old.hscore, old.ascore).alias("old_home_win"),
+        win_flag(new.hscore, new.ascore).alias("new_home_win"),
+    )
+    return listed.where("change_kind <> 'changed' OR size(changed_columns) > 0")
+
+
 def _replace_seasons(fixtures: DataFrame, output: str) -> None:
     fixture_archive(fixtures.sparkSession, output, ARCHIVED_FIXTURES).replace_seasons(fixtures.to(ARCHIVED_FIXTURES))

@@ -10,7 +10,7 @@ from formline.queries.shared_sql import FLAT_PLAYERS, IS_NEWEST, MATCHES, MERGED
 from formline.sources import csv_files
 from formline.sources.dumps import FIRST_SEASON, LAST_SEASON
 from formline.sources.feeds import open_feeds
-from formline.sources.schemas import DUMPED_FIXTURES, TEXT, UNUSED_PLAYER_FIELDS
+from formline.sources.schemas import DUMPED_FIXTURES, FIXTURES, TEXT, UNUSED_PLAYER_FIELDS
 from formline.workspace import new_folder
 
 
@@ -92,6 +92,33 @@ def upsert_fixtures(spark: SparkSession, folder: str) -> DataFrame:
 UPSERTED_FIXTURES_SQL = f"WITH {MERGED_FIXTURES} SELECT * FROM merged_fixtures"
 
 
+def fixture_archive_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the fixtures with a version for each year of updates, and list the matches that each version changed."""
+    feeds = open_feeds(spark, folder)
+    return archive.changed_matches(archive.record_history(feeds.fixtures, feeds.updates, new_folder(spark, "archive")))
+
+
+_DIFFERING = listed(
+    "CASE WHEN new.{name} IS DISTINCT FROM old.{name} THEN '{name}' END",
+    [name for name in FIXTURES.names if name != "updated"],
+)
+
+CHANGED_MATCHES_SQL = f"""
+WITH years AS (
+    SELECT received_year, (row_number() OVER (ORDER BY received_year))::INT AS version
+    FROM (SELECT DISTINCT year(received)::INT AS received_year FROM fixture_updates)
+    UNION ALL SELECT NULL, 0),
+archived AS (
+    SELECT * FROM (SELECT * FROM fixtures UNION ALL BY NAME SELECT * FROM fixture_updates)
+    JOIN years ON received IS NULL OR year(received) <= received_year
+    QUALIFY {IS_NEWEST.replace("BY id", "BY version, id")})
+SELECT new.version, new.received_year, new.id, new.year, if(old.id IS NULL, 'inserted', 'changed') AS change_kind,
+       list_filter([{_DIFFERING}], lambda name: name IS NOT NULL AND old.id IS NOT NULL) AS changed_columns,
+       (old.hscore > old.ascore)::INT AS old_home_win, (new.hscore > new.ascore)::INT AS new_home_win
+FROM archived new LEFT JOIN archived old ON old.id = new.id AND old.version = new.version - 1
+WHERE new.version > 0 AND (old.id IS NULL OR len(changed_columns) > 0)"""
+
+
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the clean match table as CSV, with NA for null, and read the files back."""
     feeds, path = open_feeds(spark, folder), new_folder(spark, "matches")

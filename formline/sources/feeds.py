@@ -14,12 +14,16 @@ from formline.sources import schemas
 from formline.sources.folders import Location
 from formline.sources.landed import FORMATS, read_drifted, read_landed, read_season_files
 from formline.sources.tables import small_table
+from formline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 # The ending of a folder of Parquet files whose columns and types drift from season to season.
 DRIFTED = "seasons"
 
+# The ending of a table that keeps its versions, as the fixture archive does.
+ARCHIVE = "archive"
+
 # A folder without an ending holds one file or folder per season, each in a format and layout of its own.
 BY_SEASON = ""
 
@@ -40,14 +44,16 @@ _REQUIRED = {"fixtures": schemas.REQUIRED_FIXTURE_FIELDS, "player_stats": schema
 class Feeds:
     """The tables of a folder, optionally narrowed to some seasons.
 
-    Each is a file or folder `<name>.parquet`, `.json`, `.csv` or `.seasons`, or a folder `<name>` of seasons in
-    mixed formats; the first of these that exists is read.
+    Each is a file or folder `<name>.parquet`, `.json`, `.csv`, `.seasons` or `.archive`, or a folder `<name>` of
+    seasons in mixed formats; the first of these that exists is read. An archive is read as of `archive_version`,
+    by default its latest.
     """
 
     spark: SparkSession
     folder: str
     seasons: tuple[int, ...] | None = None
     multi_line_csv: bool = True
+    archive_version: int | None = None
 
     def for_seasons(self, seasons: Iterable[int]) -> "Feeds":
         """The same feeds with a season filter that reaches the scans."""
@@ -107,12 +113,16 @@ class Feeds:
         return f"{self.folder}/{name}.{ending}".removesuffix(".")
 
     def _ending(self, name: str) -> str | None:
-        endings = (*FORMATS, DRIFTED, BY_SEASON)
+        endings = (*FORMATS, DRIFTED, ARCHIVE, BY_SEASON)
         return next((ending for ending in endings if Location(self.spark, self._path(name, ending)).exists()), None)
 
     def _read(self, name: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
         ending = "parquet" if (found := self._ending(name)) is None else found
         path, schema = self._path(name, ending), _SCHEMAS[name]
+        if ending == ARCHIVE:
+            return VersionedTable(self.spark, path, flat_schema(schema)).read(seasons, self.archive_version)
+        if name == "fixtures" and self.archive_version is not None:
+            raise ValueError(f"{path} is not an archive, so it has no version {self.archive_version}")
         if ending == DRIFTED:
             return read_drifted(self.spark, path, schema, seasons)
         if ending == BY_SEASON:
