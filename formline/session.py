@@ -12,6 +12,8 @@ QUERY_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few megabytes of rows can take seconds to window or to write by season, so they should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # These apply only to a session that is started here.
