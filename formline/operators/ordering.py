@@ -3,10 +3,10 @@
 An order is a list of column names, each ascending unless wrapped in `Desc`. Nulls always come last.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formline.functions.sql_text import quoted
@@ -57,18 +57,39 @@ def number_rows(
 def total_before(
     rows: DataFrame, weight: str, partition_by: Sequence[str], order_by: Sequence[str], output: str
 ) -> DataFrame:
-    """Add the sum of `weight` over the earlier rows of each group. The order must have no ties.
+    """Add the sum of `weight` over the earlier rows of each group. The order must have no ties."""
+    return totals_before(rows, {output: weight}, partition_by, order_by)
 
-    The table is range-partitioned, which cuts a large group into pieces. Each piece sums
-    its own rows and starts from the totals of the pieces before it.
+
+def totals_before(
+    rows: DataFrame,
+    weights: Mapping[str, str],
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    greatest: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add the sums of `weights`, and the `greatest` values, over the earlier rows of each group.
+
+    Both map outputs to columns. The table is range-partitioned, which cuts a large group into pieces.
+    Each piece runs over its own rows and starts from the totals of the pieces before it.
     """
+    greatest = greatest or {}
     ranged = rows.repartitionByRange(*sort_keys([*partition_by, *order_by]))
     pieces = stage(ranged.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*partition_by, "_piece"]
-    piece_totals = pieces.groupBy(*piece_keys).agg(F.sum(weight).alias(weight))
-    carried = piece_totals.select(*piece_keys, _sum_of_earlier(weight, partition_by, ["_piece"]).alias("_carried"))
-    total = F.col("_carried") + _sum_of_earlier(weight, piece_keys, order_by)
-    return join_on(pieces, carried, piece_keys).withColumn(output, total).drop("_piece", "_carried")
+    piece_totals = pieces.groupBy(*piece_keys).agg(
+        *(F.sum(column).alias(name) for name, column in weights.items()),
+        *(F.max(column).alias(name) for name, column in greatest.items()),
+    )
+    earlier_pieces, earlier_rows = _earlier(partition_by, ["_piece"]), _earlier(piece_keys, order_by)
+    carried = piece_totals.select(
+        *piece_keys,
+        *(_sum_over(name, earlier_pieces).alias(name) for name in weights),
+        *(F.max(name).over(earlier_pieces).alias(name) for name in greatest),
+    )
+    sums = {name: F.col(name) + _sum_over(column, earlier_rows) for name, column in weights.items()}
+    maxima = {name: F.greatest(name, F.max(column).over(earlier_rows)) for name, column in greatest.items()}
+    return join_on(pieces, carried, piece_keys).withColumns(sums | maxima).drop("_piece")
 
 
 def rank_within(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], output: str) -> DataFrame:
@@ -80,6 +101,9 @@ def rank_within(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence
     return join_on(rows, ahead.select(*keys, (F.col("_ahead") + 1).cast("int").alias(output)), keys)
 
 
-def _sum_of_earlier(weight: str, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
-    in_order = Window.partitionBy(*partition_by).orderBy(*sort_keys(order_by))
-    return F.coalesce(F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _earlier(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*sort_keys(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_over(column: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(window), F.lit(0))
