@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,48 +14,54 @@ from formline.llm.arrays import as_binary, as_lists, fold, raw_bytes
 from formline.llm.edit_matching import PatternSet
 from formline.llm.frames import DOCUMENT_KEY, keyed, share, unwrapped, with_text_measures
 from formline.operators.joins import join_on
-from formline.workspace import stage
+from formline.workspace import Scratch, stage
 
-_LEAKS = "leaks array<struct<item_id: long, distance: long>>"
+_LEAK = ["item_id", "item_chars", "distance"]
 
+# About what a task's index takes for each character of the items.
+_INDEX_BYTES_PER_CHAR = 128
 
-def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 2**22
-) -> DataFrame:
-    """One row per document and test item that it holds: `doc_id`, `text_hash`, `item_id` and the edit `distance`.
+
+def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.1, index_bytes: int = 2**29) -> DataFrame:
+    """One row per document and test item that it holds: `doc_id`, `text_hash`, `item_id`, `item_chars` and `distance`.
 
     `items` has an integer `item_id` and a `text`. Both sides are lower-cased, and runs of white space and ASCII
-    punctuation become one space. An item of n characters then matches any passage within `error_rate * n` edits.
-    An item that is null or shorter than `min_chars` is no evidence of a leak and matches nothing.
+    punctuation become one space. An item that then has n characters matches any passage within `error_rate * n`
+    edits. Every item is searched, however short, so filter by `item_chars` if a short one is no evidence to you;
+    only one that is null or has no word matches nothing. Texts and items of any length are searched whole.
 
-    Items are broadcast in blocks of about `block_chars`, and each block takes one scan of the documents.
-    Nothing is shuffled. Repeated rows on either side repeat in the result.
+    Items are broadcast, as many at a time as a task can index in `index_bytes`: four million characters by default.
+    A larger benchmark takes one scan of the documents per such block. The documents are never shuffled.
+    Repeated rows on either side repeat in the result, and an empty table on either side gives no rows.
     """
-    if not 0 <= error_rate < 1 or min_chars < 1:
-        raise ValueError("error_rate must be at least 0 and below 1, and min_chars at least 1")
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
     texts = keyed(docs).select(*DOCUMENT_KEY, "row.text")
-    found = [texts.select(*DOCUMENT_KEY, *(F.lit(0).cast("long").alias(n) for n in ("item_id", "distance"))).limit(0)]
-    for item_ids, patterns in _item_blocks(items, min_chars, block_chars):
-        block = PatternSet(patterns, [int(round(error_rate * len(pattern), 9)) for pattern in patterns])
-        found.append(_search(texts, pa.array(item_ids, pa.int64()), block))
+    found = [texts.select(*DOCUMENT_KEY, *(F.lit(0).cast("long").alias(name) for name in _LEAK)).limit(0)]
+    for block in _item_blocks(items, index_bytes):
+        patterns = block["pattern"].to_pylist()
+        budgets = [int(round(error_rate * len(pattern), 9)) for pattern in patterns]
+        found.append(_search(texts, block["item_id"].combine_chunks(), PatternSet(patterns, budgets)))
     return reduce(DataFrame.union, found)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **matching) -> DataFrame:
     """Add `contaminated`, the number of items that `find_leaks` finds, and the closest one with its distance.
 
-    The columns are `n_items`, `item_id` and `distance`; the last two are null for a clean document, and the least
-    id breaks a tie. Every row comes back once, whatever its id. A null or empty text is clean.
+    The columns are `n_items`, `item_id`, `distance` and `longest_item`, the characters of the longest item found.
+    The last three are null for a clean document, and the least id breaks a tie. Every row comes back once,
+    whatever its id. A null or empty text is clean, and so is every text if there are no items.
     """
-    closest = F.min(F.struct("distance", "item_id")).alias("closest")
+    closest, longest = F.min(F.struct("distance", "item_id")).alias("closest"), F.max("item_chars").alias("longest")
     leaks = find_leaks(docs, items, **matching).groupBy(*DOCUMENT_KEY)
-    summary = stage(leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest))
+    summary = stage(leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest, longest))
     return unwrapped(
         join_on(keyed(docs), summary, DOCUMENT_KEY, "left"),
         contaminated=F.isnotnull("n_items"),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("closest.item_id"),
         distance=F.col("closest.distance"),
+        longest_item=F.col("longest"),
     )
 
 
@@ -67,21 +74,17 @@ def normalize(texts: pa.Array) -> list[str]:
     return pc.ascii_trim_whitespace(squeezed.view(pa.string())).to_pylist()
 
 
-def _item_blocks(items: DataFrame, min_chars: int, block_chars: int) -> Iterator[tuple[list, list[str]]]:
-    items = items.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= min_chars)
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    item_ids, patterns, room = [], [], block_chars
-    # The iterator holds one partition at a time, so partitions are made no larger than a block.
-    for item_id, text in items.repartition(size // block_chars + 1).toLocalIterator():
-        if len(pattern := normalize(pa.array([text]))[0]) >= min_chars:
-            item_ids.append(item_id)
-            patterns.append(pattern)
-            room -= len(pattern)
-        if room <= 0:
-            yield item_ids, patterns
-            item_ids, patterns, room = [], [], block_chars
-    if patterns:
-        yield item_ids, patterns
+def _item_blocks(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
+    """The items' ids and normalised `pattern`s. Only the block that is about to be broadcast comes to the driver."""
+    items = items.select(F.col("item_id").cast("long"), "text")
+    patterns = with_text_measures(items, lambda texts: [pa.array(normalize(texts), pa.string())], "pattern string")
+    blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) * _INDEX_BYTES_PER_CHAR / index_bytes)
+    own_block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).alias("block")
+    with Scratch(items.sparkSession) as scratch:
+        placed = scratch.stage(patterns.where("pattern != ''").select("item_id", "pattern", own_block), "block")
+        for number in range(blocks):
+            if len(block := placed.where(F.col("block") == number).toArrow()):
+                yield block
 
 
 def _search(texts: DataFrame, item_ids: pa.Array, patterns: PatternSet) -> DataFrame:
@@ -91,9 +94,10 @@ def _search(texts: DataFrame, item_ids: pa.Array, patterns: PatternSet) -> DataF
         ids, pattern_set = block.value
         matches = sorted((*pair, distance) for pair, distance in pattern_set.search(normalize(chunk)).items())
         rows, numbers, distances = np.array(matches, np.int64).reshape(-1, 3).T
-        found = pa.StructArray.from_arrays([ids.take(numbers), distances], ["item_id", "distance"])
+        found = pa.StructArray.from_arrays([ids.take(numbers), pattern_set.lengths[numbers], distances], _LEAK)
         return [as_lists(found, np.searchsorted(rows, np.arange(len(chunk) + 1)))]
 
-    found = stage(with_text_measures(texts, leaks, _LEAKS).select(*DOCUMENT_KEY, F.inline("leaks")))
+    schema = f"leaks array<struct<{', '.join(f'{name}: long' for name in _LEAK)}>>"
+    found = stage(with_text_measures(texts, leaks, schema).select(*DOCUMENT_KEY, F.inline("leaks")))
     block.unpersist()
     return found

@@ -1,4 +1,6 @@
 import random
+import re
+from string import punctuation
 
 import pytest
 from hypothesis import given, settings
@@ -6,8 +8,9 @@ from hypothesis import strategies as st
 
 from formline.llm.decontamination import flag_contaminated
 from formline.llm.edit_matching import PatternSet, passage_distance
+from formline.llm.queries import benchmark_contamination
 from tests.compare import assert_same_rows
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edit_distance, prose
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edit_distance, prose, write_corpus
 
 QUESTION = "Which river runs through the old town of Velmora before it meets the sea?"
 OTHER = "Combien de moutons le berger a-t-il comptés à l'aube ?"
@@ -39,9 +42,9 @@ def test_no_match_within_the_budget_is_missed(rate):
     assert PatternSet(patterns, budgets).search(texts) == expected
 
 
-@pytest.mark.parametrize("block_chars", [2**22, 30])
-def test_changed_quotes_are_flagged_and_nothing_else(spark, block_chars):
-    items = documents(spark, [(5, QUESTION), (4, QUESTION), (4, QUESTION), (6, OTHER), (7, None), (8, "x")])
+@pytest.mark.parametrize("index_bytes", [2**29, 4_000])
+def test_changed_quotes_are_flagged_and_nothing_else(spark, index_bytes):
+    items = documents(spark, [(5, QUESTION), (4, QUESTION), (4, QUESTION), (6, OTHER), (7, None), (8, " ?! ")])
     texts = [
         f"{prose(1, 100_000)} {QUESTION}",
         f"{prose(2)} {OTHER.upper().replace(' ', ' !!\n')} {prose(3)}",
@@ -50,10 +53,10 @@ def test_changed_quotes_are_flagged_and_nothing_else(spark, block_chars):
         QUESTION[:40],
         *ODD_TEXTS,
     ]
-    leaks = [(True, 2, 4, 0), (True, 1, 6, 0), (True, 3, 6, 0), (True, 2, 4, 2)]
-    leaks += [(False, 0, None, None)] * (len(texts) - 4)
+    leaks = [(True, 2, 4, 0, 72), (True, 1, 6, 0, 52), (True, 3, 6, 0, 72), (True, 2, 4, 2, 72)]
+    leaks += [(False, 0, None, None, None)] * (len(texts) - 4)
     docs = documents(spark, enumerate(texts))
-    flagged = flag_contaminated(docs, items.toDF("item_id", "text"), block_chars=block_chars)
+    flagged = flag_contaminated(docs, items.toDF("item_id", "text"), index_bytes=index_bytes)
     assert_same_rows(flagged.drop("text"), [(doc_id, *leak) for doc_id, leak in enumerate(leaks)])
 
 
@@ -64,3 +67,21 @@ def test_every_row_is_judged_by_its_own_text(spark, cluttered):
     assert set(CLASHING) < set(flagged.columns)
     assert_same_rows(flagged.select("doc_id", "contaminated"), [(doc_id, text == QUESTION) for doc_id, text in rows])
     assert flag_contaminated(cluttered(rows), items.limit(0)).where("NOT contaminated").count() == len(rows)
+
+
+def test_the_report_equals_aligning_every_item_with_every_text_however_short_the_item(spark, tmp_path):
+    def plainly(text):
+        return re.sub(f"[\0- {re.escape(punctuation)}]+", " ", (text or "").lower()).strip(" ")
+
+    items = ["Who wrote Hamlet?", "谁在春天的早晨写下了这首短诗？", "x", "2+2=4", QUESTION]
+    texts = [f"{prose(seed, 20)} {item} {prose(-seed, 5)}" for seed, item in enumerate(items)]
+    texts += ["who wrote hamlt", "who rote hamlt", "问：谁在秋天的早晨写下了这首短诗？", "2+2=5", *ODD_TEXTS]
+    expected = []
+    for doc_id, text in enumerate(map(plainly, texts)):
+        aligned = [(edit_distance(item, text, True), n, len(item)) for n, item in enumerate(map(plainly, items))]
+        leaks = [leak for leak in aligned if leak[0] <= leak[2] // 10]
+        distance, item_id, _ = min(leaks, default=[None] * 3)
+        expected.append((doc_id, bool(leaks), len(leaks), item_id, distance, max((n for *_, n in leaks), default=None)))
+    assert [row[1] for row in expected[:9]] == [True] * 6 + [False, True, False]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=list(enumerate(items)))
+    assert_same_rows(benchmark_contamination(spark, folder), expected)
