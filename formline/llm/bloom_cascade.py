@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from formline.workspace import Scratch
 
-# Bits travel in the plan as one literal, six to a printable character, which `ascii` reads in constant time.
+# Bits travel in the plan, six to a printable character, which `ascii` reads in constant time. They form a list of
+# pages, since Spark would spell out a single literal in every description of the plan.
+_PAGE_BYTES = 2**18
 _BITS_PER_BYTE = 6
 _EMPTY_BYTE = 0x40
 # Making the last, tiny levels this sparse ends the cascade many passes sooner.
@@ -33,9 +35,11 @@ class BloomLevel:
         """True for every key that was put in, and by chance for others."""
 
         def is_set(place: Column) -> Column:
-            byte = F.ascii(F.substring(F.lit(self.data), _byte_of(place) + 1, 1).cast("string"))
+            page = F.get(pages, (_byte_of(place) / _PAGE_BYTES).cast("int"))
+            byte = F.ascii(F.substring(page, _byte_of(place) % _PAGE_BYTES + 1, 1).cast("string"))
             return F.getbit(byte, place % _BITS_PER_BYTE) == 1
 
+        pages = F.lit([self.data[start : start + _PAGE_BYTES] for start in range(0, len(self.data), _PAGE_BYTES)])
         return F.forall(_places(key, self.seed, self.hashes, len(self.data)), is_set)
 
 
@@ -75,11 +79,12 @@ def _level_bits(held: int, others: int) -> int:
 
 def _build_level(keys: DataFrame, seed: int, hashes: int, size: int) -> BloomLevel:
     places = keys.select(F.explode(_places(F.col("key"), seed, hashes, size)).alias("place"))
-    bit = F.expr(f"shiftleft(1, int(place % {_BITS_PER_BYTE}))")
-    data = bytearray([_EMPTY_BYTE]) * size
-    for byte, bits in places.groupBy(_byte_of(F.col("place"))).agg(F.bit_or(bit)).collect():
-        data[byte] |= bits
-    return BloomLevel(seed, hashes, bytes(data))
+    bit = F.expr(f"shiftleft(1L, int(place div {_BITS_PER_BYTE} % 8 * 8 + place % {_BITS_PER_BYTE}))")
+    words = places.groupBy(F.expr(f"place div {8 * _BITS_PER_BYTE} * 8 AS start")).agg(F.bit_or(bit).alias("bits"))
+    data, empty = bytearray([_EMPTY_BYTE]) * (size + 8), int.from_bytes([_EMPTY_BYTE] * 8)
+    for start, bits in words.collect():
+        data[start : start + 8] = (empty | bits).to_bytes(8, "little")
+    return BloomLevel(seed, hashes, bytes(data[:size]))
 
 
 def _places(key: Column, seed: int, hashes: int, size: int) -> Column:

@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, over the whole tables of a corpus folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url), each as `<name>.parquet`. Tokenizer files are read from
-`tokenizer_dir`, by default the folder that the environment variable TOKENIZER_DIR names.
+(item_id, text), `pages` (page_id, url) and optionally `block_list` (domain), each as `<name>.parquet`. Tokenizer
+files are read from `tokenizer_dir`, by default the folder that the environment variable TOKENIZER_DIR names.
 A `_SQL` constant states its query's result in DuckDB SQL, and the tests hold the two against each other.
 """
 
@@ -28,6 +28,7 @@ from formline.llm.tokens import TextEncoder
 from formline.llm.toxicity import ToxicityFilter, fit_toxicity_filter
 from formline.llm.url_filter import UrlRule, judge_urls, url_host
 from formline.session import tune
+from formline.sources.folders import Location
 from formline.workspace import new_folder
 
 URL_RULES = (
@@ -160,13 +161,22 @@ FROM docs LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict by `URL_RULES`, or else by a list of the corpus's domains that have a blocked word."""
+    """Each page's verdict by `URL_RULES`, or else by the folder's `block_list` of domains.
+
+    A folder without that table gets a list of those of its own domains that have one of the `BLOCKED_WORDS`.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    block_list = pages.select(F.regexp_extract(url_host(F.col("url")), _BLOCKED_DOMAIN, 1).alias("domain"))
+    if Location(spark, f"{folder}/block_list.parquet").exists():
+        block_list = read_table(spark, folder, "block_list")
+    else:
+        host = F.substring_index(url_host(F.col("url")), "@", -1)
+        block_list = pages.select(F.regexp_extract(host, _FROM_BLOCKED_LABEL, 1).alias("domain"))
     return judge_urls(pages, block_list, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
-# A host from its first label with a blocked word on.
+# A host from its first label with a blocked word on, if another label follows. Looking ahead for that one first
+# keeps a backtracking matcher linear; the second pattern says the same for one that cannot look ahead.
+_FROM_BLOCKED_LABEL = rf"(?s)(?:^|\.)(?=[^.]*+\.[^.:])((?:[^.]*-)?(?:{'|'.join(BLOCKED_WORDS)})[-.].*)"
 _BLOCKED_DOMAIN = rf"(?:^|[.@])((?:[^.@]*-)?(?:{'|'.join(BLOCKED_WORDS)})(?:-[^.@]*)?\.[^.:@][^@]*)$"
 
 URL_VERDICTS_SQL = rf"""

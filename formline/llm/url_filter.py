@@ -1,6 +1,7 @@
 """Allowing or blocking pages by their URL: a few rules on host and path, and then a block list of any length."""
 
 from collections.abc import Sequence
+from itertools import batched
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -24,35 +25,41 @@ class UrlRule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, block_list: DataFrame, rules: Sequence[UrlRule] = (), max_cascade_bytes: int = 2**20
+    pages: DataFrame,
+    block_list: DataFrame,
+    rules: Sequence[UrlRule] = (),
+    max_cascade_bytes: int = 2**23,
+    max_pass_bytes: int = 2**27,
 ) -> DataFrame:
     """Add each `url`'s `host` and `path`, the longest `rule` that fits, whether it is `listed`, and the `verdict`.
 
     A host is listed if `block_list` has a `domain` that it equals or lies under, whatever its port, user or
     final dot. The verdict is the rule's, the first of equally long ones; without a rule it is block for a listed
     host and otherwise allow. A URL that is null or has no `://` has an empty host and path and is allowed. Null,
-    empty and repeated domains do no harm, and repeated pages get the same result.
+    empty and repeated domains do no harm, repeated pages get the same result, and no pages give no rows. A URL or
+    domain of any length is judged whole.
 
     Membership comes from a Bloom cascade over all the domains of `pages`, so it is exact and the pages are neither
     joined nor shuffled. A megabyte holds some 300,000 listed domains that the pages use. Where one cascade would
-    exceed `max_cascade_bytes`, the domains are split by hash among several, and the rows pass through them
-    in turn, stored in between; pass only the columns that you need then.
+    exceed `max_cascade_bytes`, the domains are split by hash among several, which one pass probes together. No task
+    is sent more than `max_pass_bytes`, some 40 million such domains; beyond that the rows are stored and pass again.
     """
-    listed = block_list.select(_domain(lower_ascii(F.col("domain"))).alias("key")).where(F.col("key") != "")
-    depth = listed.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 1
+    listed = block_list.select(_domain(lower_ascii(F.col("domain"))).alias("domain")).where("domain != ''")
+    # A list with n different depths has at least n * n characters, so these are few.
+    depths = sorted(listed.agg(F.collect_set(_depth(F.col("domain")))).first()[0])
     rows = wrapped(pages, url_host(F.col("url")).alias("host"), _url_part(F.col("url"), 2).alias("path"))
 
-    domains = let(_domain(F.col("host")), lambda domain: _with_parents(domain, depth))
-    seen = rows.select(F.explode(domains).alias("key"), F.lit(True).alias("seen"))
-    marks = seen.union(listed.withColumn("seen", F.lit(False))).groupBy("key")
+    keys = let(_domain(F.col("host")), lambda domain: _keys_of_parents(domain, depths))
+    seen = rows.select(F.explode(keys).alias("key"), F.lit(True).alias("seen"))
+    marks = seen.union(listed.select(_key(F.col("domain")), F.lit(False))).groupBy("key")
     universe = marks.agg(F.max("seen").alias("seen"), (~F.min("seen")).alias("listed")).where("seen").drop("seen")
     universe = stage(universe)
 
     size = cascade_bytes(*universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first())
     parts = max(ceil(size / max_cascade_bytes), 1)
     rows = rows.withColumn("listed", F.lit(False))
-    for part in range(parts):
-        rows = _probe(stage(rows) if part else rows, domains, universe, part, parts)
+    for some in batched(range(parts), max(max_pass_bytes // max_cascade_bytes, 1)):
+        rows = _probe(stage(rows) if some[0] else rows, keys, universe, some, parts)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     return unwrapped(
@@ -78,13 +85,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _probe(rows: DataFrame, domains: Column, universe: DataFrame, part: int, parts: int) -> DataFrame:
-    def is_own(key: Column) -> Column:
+def _probe(rows: DataFrame, keys: Column, universe: DataFrame, some: Sequence[int], parts: int) -> DataFrame:
+    def is_in(part: int, key: Column) -> Column:
         return F.pmod(F.hash(key), parts) == part
 
-    levels = build_cascade(universe.where(is_own(F.col("key"))))
-    found = F.exists(domains, lambda key: is_own(key) & is_listed(levels, key))
-    return rows.withColumn("listed", F.col("listed") | found)
+    def is_found(key: Column) -> Column:
+        answers = (F.when(is_in(part, key), is_listed(levels, key)) for part, levels in cascades.items())
+        return F.coalesce(*answers, F.lit(False))
+
+    cascades = {part: build_cascade(universe.where(is_in(part, F.col("key")))) for part in some}
+    return rows.withColumn("listed", F.col("listed") | F.exists(keys, is_found))
 
 
 def _url_part(url: Column, group: int) -> Column:
@@ -95,10 +105,19 @@ def _domain(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
 
 
-def _with_parents(domain: Column, depth: int) -> Column:
-    """The domain's last label, its last two and so on. None with more labels than `depth` can be listed."""
-    counts = F.sequence(F.lit(1), F.least(F.lit(depth), F.size(F.split(domain, r"\."))))
-    return F.transform(counts, lambda labels: F.call_function("substring_index", domain, F.lit("."), -labels))
+def _depth(domain: Column) -> Column:
+    return F.size(F.split(domain, r"\."))
+
+
+def _key(domain: Column) -> Column:
+    """A digest, so that a long domain takes no more room than a short one."""
+    return F.unhex(F.sha2(domain, 224))
+
+
+def _keys_of_parents(domain: Column, depths: Sequence[int]) -> Column:
+    """The keys of the domain's last so many labels, for each of the `depths` that it reaches; no other is listed."""
+    reached = let(_depth(domain), lambda own: F.filter(F.lit(depths).cast("array<int>"), lambda depth: depth <= own))
+    return F.transform(reached, lambda depth: _key(F.call_function("substring_index", domain, F.lit("."), -depth)))
 
 
 def _first_fitting(rules: Sequence[UrlRule], values: Sequence[str]) -> Column:

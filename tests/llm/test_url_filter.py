@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.bloom_cascade import build_cascade, cascade_bytes, is_listed
 from formline.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
-from formline.llm.url_filter import judge_urls
+from formline.llm.url_filter import UrlRule, judge_urls
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import CLASHING, write_corpus
 
@@ -24,7 +24,8 @@ CASES = {
 }
 
 
-def test_the_cascade_is_exact_over_its_universe_and_small(spark):
+def test_the_cascade_is_exact_over_its_universe_and_small(spark, monkeypatch):
+    monkeypatch.setattr("formline.llm.bloom_cascade._PAGE_BYTES", 100)
     universe = spark.range(6_000).selectExpr("string(id) AS key", "id % 5 = 0 AS listed")
     levels = build_cascade(universe, min_bits=512)
     assert len(levels) > 2 and sum(len(level.data) for level in levels) < cascade_bytes(1_200, 4_800)
@@ -41,13 +42,37 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest_without_joins_or_py
     assert not any(word in plan for word in ("Join", "Exchange", "Python", "Arrow"))
 
 
-@pytest.mark.parametrize("max_cascade_bytes", [2**20, 100])
-def test_a_listed_domain_blocks_itself_and_its_subdomains_only(spark, cluttered, max_cascade_bytes):
+@pytest.mark.parametrize("limits, is_one_pass", [((), True), ((100,), True), ((100, 200), False)])
+def test_a_listed_domain_blocks_itself_and_its_subdomains_only(spark, cluttered, limits, is_one_pass):
     hosts = {f"{head}site{n}.example": n % 3 == 0 and head != "x" for n in range(300) for head in ("", "a.b.", "x")}
     listed = [(f"Site{n}.example",) for n in range(0, 900, 3)] + [(None,), ("",), ("site0.example",)]
     pages = cluttered([(None, f"http://{host}/") for host in hosts] * 2, "host", "listed")
     pages = pages.withColumnRenamed("text", "url")
-    judged = judge_urls(pages, spark.createDataFrame(listed, "domain string"), URL_RULES, max_cascade_bytes)
-    assert set(CLASHING) < set(judged.columns)
+    judged = judge_urls(pages, spark.createDataFrame(listed, "domain string"), URL_RULES, *limits)
+    assert set(CLASHING) < set(judged.columns) and (not judged.inputFiles()) == is_one_pass
     expected = [(host, "block" if blocked else "allow") for host, blocked in hosts.items()] * 2
     assert_same_rows(judged.select("host", "verdict"), expected)
+
+
+def test_very_long_hosts_are_judged_whole(spark, tmp_path):
+    hosts = {
+        "ads." + "a." * 50_000 + "com": True,
+        "b.ads." + "a." * 50_000 + "com": True,
+        "a." * 50_001 + "com": False,
+        "ads." * 25_000 + "@example.com": False,
+        "ads-" * 25_000: False,
+    }
+    folder = write_corpus(tmp_path, pages=[(page_id, f"http://{host}/") for page_id, host in enumerate(hosts)])
+    assert_same_rows(url_verdicts(spark, folder).select("host", "listed"), list(hosts.items()))
+
+
+def test_the_first_of_tied_rules_wins(spark):
+    pages, no_list = spark.sql("SELECT 'http://a.b.example/x/y' AS url"), spark.sql("SELECT '' AS domain")
+    tied = [UrlRule("allow", "b.example", "/x/"), UrlRule("block", "a.b.example", "/")]
+    assert [judge_urls(pages, no_list, rules).first().verdict for rules in (tied, tied[::-1])] == ["allow", "block"]
+
+
+def test_a_folders_own_block_list_is_used(spark, tmp_path):
+    folder = write_corpus(tmp_path, pages=[(0, "http://casino.example/"), (1, "http://m.quiet.example/")])
+    spark.sql("SELECT 'quiet.example' AS domain").write.parquet(f"{folder}/block_list.parquet")
+    assert_same_rows(url_verdicts(spark, folder).select("page_id", "verdict"), [(0, "allow"), (1, "block")])
