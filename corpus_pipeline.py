@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the corpus folder with
-the `labels` and `benchmark` tables. All but the last return the columns that they were given. Null, empty and
-repeated rows are treated as each operator describes, and no documents give no sequences.
+the `documents`, `labels` and `benchmark` tables. It needs the columns `doc_id` and `text`, and all but the last
+return the columns that they were given. Texts of any length are judged whole. Where two documents tie, the smaller
+id is the original. Null, empty and repeated rows are treated as each operator describes, and no documents give
+no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.decontamination import flag_contaminated
 from formline.llm.frames import unwrapped, wrapped
-from formline.llm.line_dedup import remove_repeated_lines
+from formline.llm.line_dedup import before_line_removal, remove_repeated_lines
 from formline.llm.near_dedup import drop_near_duplicates
 from formline.llm.packing import pack_documents
 from formline.llm.queries import packing_encoder, read_table, trained_toxicity_filter
@@ -18,23 +20,28 @@ from formline.workspace import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below their language's threshold."""
-    judged = trained_toxicity_filter(spark, sf_dir).judge(wrapped(docs, "lang", "text"))
+    """Keep the documents that score below their language's threshold, or the common one without a `lang`."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    judged = trained_toxicity_filter(spark, sf_dir).judge(wrapped(docs, lang.alias("lang"), "text"))
     return unwrapped(judged.where(~F.col("rejected")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of three lines and update `n_chars`. A document goes only if that leaves it no word."""
+    """Remove repeated runs of three lines and update any `n_chars`. A document goes only if that leaves it no word."""
     rows = wrapped(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     changed = F.size("removed_lines") > 0
     kept = remove_repeated_lines(rows).where(~changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unwrapped(kept, text=F.col("text"), n_chars=n_chars)
+    updated = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))}
+    return unwrapped(kept, **{name: value for name, value in updated.items() if name in docs.columns})
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each class of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the least id in each class of exact and near copies.
+
+    A near copy has by now lost the very lines that it shares with its original. So a document that has lost lines
+    is compared both as it is and as the corpus folder has it.
+    """
+    return drop_near_duplicates(docs, earlier=before_line_removal(docs, read_table(spark, sf_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.frames import DOCUMENT_KEY, keyed, let, unwrapped
 from formline.operators.joins import join_on
+from formline.workspace import stage
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -36,6 +37,21 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     return unwrapped(judged, text=text, removed_lines=F.col("removed"))
 
 
+def before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of those `originals` that `docs` holds with some lines removed, as a staged table.
+
+    An original counts only if it has every line of the document, so another text under the same id is never taken
+    for it. Changed documents are found by their sizes, and only their texts are joined.
+    """
+    old = originals.select("doc_id", F.octet_length("text").alias("old"))
+    new = docs.select("doc_id", F.octet_length("text").alias("new"))
+    shortened = stage(old.join(new, "doc_id").where("old > new AND new > 0").select("doc_id").distinct())
+    remains = docs.select("doc_id", F.col("text").alias("remains")).join(shortened, "doc_id", "semi")
+    pairs = originals.select("doc_id", "text").join(shortened, "doc_id", "semi").join(remains, "doc_id")
+    new_lines = F.array_except(F.split("remains", "\n"), F.split("text", "\n"))
+    return stage(pairs.where(F.size(new_lines) == 0).drop("remains"))
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r"))
 

@@ -3,73 +3,89 @@
 Texts that share an Order MinHash signature form a bucket. Every two texts of a bucket that are near copies end in
 one class, yet no bucket is capped, collected or expanded into pairs:
 
-1. Exact copies are reduced to one text, named by their least id.
-2. Each text is aligned with one other: the one that most often has the least id in its buckets. That joins nearly
+1. Exact copies are reduced to one entry, that of their least id.
+2. Each entry is aligned with one other: the one that most often has the least id in its buckets. That joins nearly
    all of a family of copies, however large, and settles the buckets whose texts are now in one component.
-3. A text leaves the other buckets if too few of its shingles occur outside its own component for any further link.
-   That settles the buckets of texts that merely share a passage.
-4. In what remains, each text outside a bucket's largest component is held against the whole bucket, in cells
+3. An entry leaves the other buckets if too few of its runs of three words occur outside its own component for any
+   further link. That settles the buckets of texts that merely share a passage.
+4. In what remains, each entry outside a bucket's largest component is held against the whole bucket, in cells
    of bounded size.
 """
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import as_lists, chunks, prefix_sums
 from formline.llm.frames import unwrapped, with_text_measures, wrapped
-from formline.llm.order_minhash import OrderMinHash, label_occurrences
+from formline.llm.order_minhash import OrderMinHash, hashed_words, labelled_grams
 from formline.operators.components import connected_components
 from formline.operators.joins import join_on
 from formline.workspace import Scratch, stage
 
+# Longer runs would say less, since one edit spoils more of them, and shorter ones occur everywhere.
+_RUN_WORDS = 3
+
+# What a text weighs in a cell beyond its words, which bounds a cell's rows too.
+_WORDS_PER_TEXT = 128
+
+# A cell with a single host can be this much smaller, since only that host is copied into the others.
+_STAR_CELLS = 16
+
 
 def near_duplicate_classes(
-    docs: DataFrame, method: OrderMinHash = OrderMinHash(), cell_shingles: int = 2**18
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), cell_words: int = 2**18
 ) -> DataFrame:
     """One row per `doc_id` with its `class_id`: the least id that it is linked to through a chain of near copies.
 
     Case and the amount of white space do not matter. Null and empty texts are copies of each other. Rows that share
-    an id are one document, represented by the text with the least hash, and rows without an id are left out.
-    A task compares about twice `cell_shingles` words' worth of whole texts at a time.
+    an id are versions of one document, which is linked through any of them. Rows without an id are left out, other
+    columns are ignored, and no rows give no rows. A task compares about twice `cell_words` of whole texts at a time.
+    Aligning two long texts takes time in proportion to their length times the shift between them.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long").alias("node"), "text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketched = stage(_first_by(_sketched(texts, method), "node", "text_hash"))
-    distinct = stage(_first_by(sketched, "digest", "node"))
     with Scratch(docs.sparkSession) as scratch:
-        components = stage(_components(texts, distinct, method, cell_shingles, scratch))
+        sketched = scratch.stage(_sketched(texts, method))
+        entries = _first_by(sketched, "digest", F.struct("node", "text_hash"))
+        entries = scratch.stage(entries.withColumn("entry", F.monotonically_increasing_id()))
+        holders, firsts = sketched.selectExpr("digest", "node AS a"), entries.selectExpr("digest", "node AS b")
+        copies = join_on(holders, firsts, ["digest"]).drop("digest")
+        components = stage(_components(texts, entries, copies, method, cell_words, scratch))
 
     least = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    classes = distinct.select("digest", "node").join(join_on(components, least, ["component"]), "node", "left")
-    by_digest = classes.select("digest", F.coalesce("class_id", "node").alias("class_id"))
-    return join_on(sketched.select(F.col("node").alias("doc_id"), "digest"), by_digest, ["digest"]).drop("digest")
+    classes = texts.select("node").distinct().join(join_on(components, least, ["component"]), "node", "left")
+    return classes.select(F.col("node").alias("doc_id"), F.coalesce("class_id", "node").alias("class_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Keep one row of each class: that with the least id, and of its rows the one that represents it.
+def drop_near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """Keep one row of each class: that with the least id, and of its rows the one whose text has the least hash.
 
-    Rows without an id are in no class and all stay.
+    `earlier` holds other versions of some of these documents, such as their texts before a cleaning step that would
+    hide their likeness; they link documents too. Rows without an id are in no class and all stay.
     """
-    kept = near_duplicate_classes(docs, method).where("doc_id = class_id")
+    versions = docs if earlier is None else docs.select("doc_id", "text").union(earlier.select("doc_id", "text"))
+    kept = near_duplicate_classes(versions, method).where("doc_id = class_id")
     rows = wrapped(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
-    chosen = _first_by(rows.join(kept, "doc_id", "semi"), "doc_id", "text_hash")
+    chosen = _first_by(rows.join(kept, "doc_id", "semi"), "doc_id", F.col("text_hash"))
     return unwrapped(chosen.unionByName(rows.where(F.isnull("doc_id"))))
 
 
-def _first_by(rows: DataFrame, key: str, order: str) -> DataFrame:
+def _first_by(rows: DataFrame, key: str, order: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.min_by(F.struct(*rows.columns), order).alias("first")).select("first.*")
 
 
 def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def measure(chunk: pa.Array) -> list:
-        sequences = method.shingles(chunk)
+        sequences = hashed_words(chunk)
         sketches = np.array([method.sketch(sequence) for sequence in sequences], np.uint64).view(np.int64)
         return [
             pa.array([xxhash.xxh3_128_digest(sequence.tobytes()) for sequence in sequences], pa.binary()),
-            pa.array([len(sequence) for sequence in sequences], pa.int64()),
+            pa.array([len(sequence) + _WORDS_PER_TEXT for sequence in sequences], pa.int64()),
             as_lists(sketches.ravel(), np.arange(len(sequences) + 1) * method.signatures),
         ]
 
@@ -77,32 +93,35 @@ def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _components(
-    texts: DataFrame, distinct: DataFrame, method: OrderMinHash, cell_shingles: int, scratch: Scratch
+    texts: DataFrame, entries: DataFrame, copies: DataFrame, method: OrderMinHash, cell_words: int, scratch: Scratch
 ) -> DataFrame:
-    """The `component` of each of the `distinct` texts that has a near copy."""
-    members = distinct.select("node", F.explode("sketch").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
-    members = scratch.stage(join_on(members, leaders.where("texts > 1").drop("texts"), ["bucket"]))
-    involved = distinct.select("node", "text_hash", "size").join(members.select("node").distinct(), "node")
-    candidates = scratch.stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
-
-    choices = members.where("node != leader").groupBy("node").agg(F.mode("leader", deterministic=True).alias("team"))
-    stars = choices.selectExpr("team", "stack(2, node, false, team, true) AS (node, is_host)").distinct()
-    links = _links(stars.withColumn("component", F.col("node")), candidates, method, cell_shingles, scratch)
-    components = scratch.stage(connected_components(links))
-
-    unsettled = _unsettled(_with_component(members.drop("leader"), components), scratch)
+    """The `component` of each `node` that has a near copy, or one of the exact `copies`."""
+    members = entries.select("entry", F.explode("sketch").alias("bucket"))
+    shared = scratch.stage(members.groupBy("bucket").count().where("count > 1").drop("count"))
+    members = scratch.stage(join_on(members, shared, ["bucket"], "semi").join(entries.select("entry", "node"), "entry"))
+    involved = entries.select("entry", "node", "text_hash", "size").join(members.select("entry").distinct(), "entry")
+    candidates = scratch.stage(texts.join(scratch.stage(involved), ["node", "text_hash"]).drop("text_hash"))
+
+    leaders = members.groupBy("bucket").agg(F.min_by("entry", "node").alias("leader"))
+    followers = join_on(members, leaders, ["bucket"]).where("entry != leader").groupBy("entry")
+    choices = followers.agg(F.mode("leader", deterministic=True).alias("team"))
+    stars = choices.selectExpr("team", "stack(2, entry, false, team, true) AS (entry, is_host)").distinct()
+    stars = stars.join(candidates.selectExpr("entry", "node AS component"), "entry")
+    links = _links(stars, candidates, method, cell_words // _STAR_CELLS + 1, scratch)
+    components = scratch.stage(connected_components(links.union(copies)))
+
+    unsettled = _unsettled(_with_component(members, components), scratch)
     if not unsettled.isEmpty():
         linkable = scratch.stage(_linkable(unsettled, candidates, method))
-        unsettled = _unsettled(unsettled.join(linkable, "node", "semi"), scratch)
+        unsettled = _unsettled(unsettled.join(linkable, "entry", "semi"), scratch)
     if unsettled.isEmpty():
         return components
-    teams = _teams(unsettled, candidates, cell_shingles, scratch)
-    return connected_components(_links(teams, candidates, method, cell_shingles, scratch).union(components))
+    teams = _teams(unsettled, candidates, cell_words, scratch)
+    return connected_components(_links(teams, candidates, method, cell_words, scratch).union(components))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -112,57 +131,59 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _linkable(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that have as many shingles in other components as a link would take."""
+    """The entries that have as many runs of words in other components as a link would take."""
 
     def measure(chunk: pa.Array) -> list:
-        labelled = [label_occurrences(sequence).view(np.int64) for sequence in method.shingles(chunk)]
-        lengths = np.array([len(shingles) for shingles in labelled])
-        return [as_lists(np.concatenate(labelled), prefix_sums(lengths)), method.least_shared(lengths)]
+        sequences = hashed_words(chunk)
+        # One run that all texts have keeps those in the count that are too short to need any.
+        runs = [np.append(labelled_grams(words, _RUN_WORDS).view(np.int64), 0) for words in sequences]
+        needed = method.least_shared(np.array([len(words) for words in sequences]), _RUN_WORDS) + 1
+        return [as_lists(np.concatenate(runs), prefix_sums([len(own) for own in runs])), needed]
 
-    texts = candidates.join(members.select("node", "component").distinct(), "node")
-    measured = with_text_measures(texts, measure, "shingles array<long>, needed long")
-    held = measured.select("node", "component", "needed", F.explode("shingles").alias("shingle"))
-    mixed = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    shared = join_on(held.drop("component"), mixed, ["shingle"], "semi").groupBy("node", "needed").count()
-    return shared.where("count >= needed").select("node")
+    texts = candidates.join(members.select("entry", "component").distinct(), "entry")
+    measured = with_text_measures(texts, measure, "runs array<long>, needed long")
+    held = measured.select("entry", "component", "needed", F.explode("runs").alias("run"))
+    mixed = held.groupBy("run").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    shared = join_on(held.drop("component"), mixed, ["run"], "semi").groupBy("entry", "needed").count()
+    return shared.where("count >= needed").select("entry")
 
 
-def _teams(members: DataFrame, candidates: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
-    """Put the texts outside their bucket's largest component into teams, each visited by all of their buckets.
+def _teams(members: DataFrame, candidates: DataFrame, cell_words: int, scratch: Scratch) -> DataFrame:
+    """Put the entries outside their bucket's largest component into teams, each visited by all of their buckets.
 
-    Texts with the same neighbours share a team as far as its size allows, so a visitor makes few visits.
+    Entries with the same neighbours share a team as far as its size allows, so a visitor makes few visits.
     """
     sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
     largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     outside = join_on(members, largest, ["bucket"]).where("component != largest")
-    homes = outside.groupBy("node").agg(F.min("largest").alias("home"), F.collect_list("bucket").alias("buckets"))
-    homes = _with_parts(scratch.stage(homes.join(candidates.select("node", "size"), "node")), "home", cell_shingles)
-    hosts = scratch.stage(homes.select("node", "buckets", F.xxhash64("home", "part").alias("team")))
+    homes = outside.groupBy("entry").agg(F.min("largest").alias("home"), F.collect_list("bucket").alias("buckets"))
+    homes = _with_parts(scratch.stage(homes.join(candidates.select("entry", "size"), "entry")), "home", cell_words)
+    hosts = scratch.stage(homes.select("entry", "buckets", F.xxhash64("home", "part").alias("team")))
 
     hosted = hosts.select(F.explode("buckets").alias("bucket"), "team").distinct()
-    visits = join_on(members, hosted, ["bucket"]).select("team", "node", "component").distinct()
-    roles = hosts.select("team", "node", F.lit(True).alias("is_host"))
-    return visits.join(roles, ["team", "node"], "left").fillna(False, "is_host")
+    visits = join_on(members, hosted, ["bucket"]).select("team", "entry", "component").distinct()
+    roles = hosts.select("team", "entry", F.lit(True).alias("is_host"))
+    return visits.join(roles, ["team", "entry"], "left").fillna(False, "is_host")
 
 
 def _with_parts(rows: DataFrame, key: str, part_size: int) -> DataFrame:
-    """Spread each key's nodes by hash over as many `parts` as their total `size` needs."""
-    counts = rows.groupBy(key).agg(F.ceil(F.sum("size") / part_size).alias("parts"))
-    return join_on(rows, counts, [key]).withColumn("part", F.pmod(F.xxhash64(key, "node"), "parts"))
+    """Spread each key's entries by hash over as many `parts` as their total `size` needs."""
+    counts = rows.groupBy(key).agg(F.least(F.ceil(F.sum("size") / part_size), F.count("*")).alias("parts"))
+    return join_on(rows, counts, [key]).withColumn("part", F.pmod(F.xxhash64(key, "entry"), "parts"))
 
 
 def _links(
-    teams: DataFrame, candidates: DataFrame, method: OrderMinHash, cell_shingles: int, scratch: Scratch
+    teams: DataFrame, candidates: DataFrame, method: OrderMinHash, cell_words: int, scratch: Scratch
 ) -> DataFrame:
     """Links between components. A large team is cut into cells, each with all its hosts and some of its visitors."""
 
     def link(cell: pa.Table) -> pa.Table:
-        sequences = [sequence for chunk in chunks(cell["text"]) for sequence in method.shingles(chunk)]
+        sequences = [words for chunk in chunks(cell["text"]) for words in hashed_words(chunk)]
         pairs = method.link(sequences, cell["component"].to_numpy(), np.flatnonzero(cell["is_host"].to_numpy()))
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    placed = _with_parts(scratch.stage(teams.join(candidates.select("node", "size"), "node")), "team", cell_shingles)
+    placed = _with_parts(scratch.stage(teams.join(candidates.select("entry", "size"), "entry")), "team", cell_words)
     parts = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    seats = placed.select("team", "node", "component", "is_host", F.explode(parts).alias("part"))
-    cells = seats.join(candidates.drop("size"), "node").groupBy("team", "part")
+    seats = placed.select("team", "entry", "component", "is_host", F.explode(parts).alias("part"))
+    cells = seats.join(candidates.select("entry", "text"), "entry").groupBy("team", "part")
     return scratch.stage(cells.applyInArrow(link, "a long, b long"))

@@ -1,12 +1,14 @@
 """Order MinHash (Marçais et al., 2019) on word shingles, and the banded alignment that verifies what it suggests.
 
-Two texts are similar if the edit distance between their sequences of shingles is a small enough share of the longer.
+Two texts are similar if the edit distance between their words is a small enough share of the longer one's.
 Each shingle is labelled with its occurrence number, so repeats count. A signature is the few labelled shingles
 that one hash function ranks least, in the order of the text, so texts with the same content in another order differ.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -15,88 +17,110 @@ import pyarrow.compute as pc
 from formline.llm.arrays import hash_strings, ranges, run_starts, scramble, split_words, window_hashes
 
 _RANKS_AT_ONCE = 2**21
-_FIRST_BAND = 32
+_FIRST_BAND, _BAND_GROWTH = 128, 4
+_ROWS_PER_WINDOW = 256
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts near copies, and how many signatures look for them.
 
-    At the default similarity two texts share at least two thirds of their labelled shingles, in order. One signature
-    then agrees with a chance of about 0.3, and all 32 disagree for about one such pair in 75,000.
+    Edits scattered at random do the most harm to the shingles. With a tenth of the words changed so, a signature
+    agrees with a chance of 0.18, and all 64 disagree for one pair in 200,000. With a fifth, the limit, it is one
+    pair in twelve.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    signatures: int = 32
-    shingles_per_signature: int = 3
+    signatures: int = 64
+    shingles_per_signature: int = 2
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or min(self.shingle_words, self.signatures, self.shingles_per_signature) < 1:
             raise ValueError("similarity must be above 0 and at most 1, and the counts at least 1")
 
-    def shingles(self, texts: pa.Array) -> list[np.ndarray]:
-        """The hashes of each lower-cased text's shingles, in order. A text with too few words is one shingle."""
-        words = split_words(pc.utf8_lower(texts))
-        hashes = hash_strings(words.vocabulary)[:, 0][words.codes]
-        lacking = np.maximum(self.shingle_words - words.lengths, 0)
-        windows = window_hashes(np.insert(hashes, np.repeat(words.bounds[1:], lacking), 0), self.shingle_words)
-        bounds = words.bounds + np.append(0, np.cumsum(lacking))
-        return [windows[start : stop - self.shingle_words + 1] for start, stop in pairwise(bounds)]
-
-    def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """One text's signatures."""
-        labelled = label_occurrences(shingles)
-        seeds = scramble(np.arange(1, self.signatures + 1, dtype=np.uint64)) | 1
+    @cached_property
+    def _seeds(self) -> np.ndarray:
+        return scramble(np.arange(1, self.signatures + 1, dtype=np.uint64)) | 1
+
+    def sketch(self, words: np.ndarray) -> np.ndarray:
+        """One text's signatures. A text with too few words is one shingle."""
+        labelled = labelled_grams(words, min(self.shingle_words, len(words)))
         least = np.empty((min(self.shingles_per_signature, len(labelled)), self.signatures), np.int64)
         step = max(_RANKS_AT_ONCE // len(labelled), 1)
         for first in range(0, self.signatures, step):
-            ranks = seeds[first : first + step, None] * labelled
+            ranks = self._seeds[first : first + step, None] * labelled
             for places in least[:, first : first + step]:
                 places[:] = ranks.argmin(axis=1)
                 ranks[np.arange(len(ranks)), places] = np.iinfo(np.uint64).max
-        signatures = seeds
+        signatures = self._seeds
         for chosen in labelled[np.sort(least, axis=0)]:
             signatures = scramble(signatures) + chosen
         return signatures
 
-    def least_shared(self, length: int | np.ndarray) -> np.ndarray:
-        """How many labelled shingles a text of this length has in common with each of its near copies, at least."""
-        return np.ceil(np.round(self.similarity * length, 6)).astype(np.int64)
+    def budget(self, length: int | np.ndarray) -> np.ndarray:
+        """The edits allowed between two texts of which the longer has so many words."""
+        return length - np.ceil(np.round(self.similarity * length, 6)).astype(np.int64)
+
+    def least_shared(self, length: int | np.ndarray, width: int) -> np.ndarray:
+        """How many labelled runs of `width` words a text of this length has in common with each near copy, at least.
+
+        An edit spoils at most `width` of them, and an insertion one fewer. A longer copy is allowed more edits, but
+        must spend its extra length on insertions, so the worst case is a copy of equal or of the greatest length.
+        """
+        insertions = np.floor(np.round(length / self.similarity, 6)).astype(np.int64) - length
+        edits = np.round((1 - self.similarity) * np.stack([length, length + insertions]) * width, 6)
+        return length - width + 1 - np.maximum(edits[0], edits[1] - insertions).astype(np.int64)
 
     def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two shingle sequences are near copies. A narrow band is tried before the one that is conclusive."""
-        longer = max(len(first), len(second))
-        budget = longer - int(self.least_shared(longer))
-        widest = (budget - abs(len(first) - len(second))) // 2
-        bands = sorted({min(_FIRST_BAND, widest), widest})
-        return widest >= 0 and any(banded_distance(first, second, band) <= budget for band in bands)
-
-    def link(self, sequences: list[np.ndarray], groups: np.ndarray, hosts: np.ndarray) -> list[tuple[int, int]]:
+        """Whether two texts' words are near copies. The band grows until it is conclusive, so close ones cost least."""
+        budget = int(self.budget(max(len(first), len(second))))
+        band, widest = _FIRST_BAND, (budget - abs(len(first) - len(second))) // 2
+        while widest >= 0 and banded_distance(first, second, min(band, widest), budget) > budget:
+            if band >= widest:
+                return False
+            band *= _BAND_GROWTH
+        return widest >= 0
+
+    def link(self, texts: list[np.ndarray], groups: np.ndarray, hosts: np.ndarray) -> list[tuple[int, int]]:
         """Pairs of `groups` that join all those in which one of the `hosts` and any other text are near copies.
 
-        An inverted index counts the shingles that a host shares with every text. Only texts that share enough
-        and are not yet joined to it are aligned, so a family of copies costs one alignment per member.
+        A near copy lacks only so many of a host's words, and therefore holds some of its rarest. An inverted index
+        counts those. Only texts that hold enough and are not yet joined to the host are aligned with it, so a family
+        of copies costs one alignment per member, and a passage that all the texts share costs nothing.
         """
-        lengths, joined, links = np.array([len(sequence) for sequence in sequences]), groups.copy(), []
-        labelled = [label_occurrences(sequence) for sequence in sequences]
+        lengths, joined, links = np.array([len(words) for words in texts]), groups.copy(), []
+        labelled, budgets = [label_occurrences(words) for words in texts], self.budget(lengths)
         index = np.concatenate(labelled)
         order = np.argsort(index)
         index, holders = index[order], np.repeat(np.arange(len(lengths)), lengths)[order]
         for host in hosts:
             if (joined == joined[host]).all():
                 break
-            starts, stops = (np.searchsorted(index, labelled[host], side) for side in ("left", "right"))
-            shared = np.bincount(holders[ranges(starts, stops - starts)], minlength=len(lengths))
-            spare = shared - self.least_shared(np.maximum(lengths, lengths[host]))
-            others = np.flatnonzero((spare >= 0) & (joined != joined[host]))
-            for other in others[np.argsort(-spare[others])]:
-                if joined[other] != joined[host] and self.are_similar(sequences[host], sequences[other]):
+            starts, stops = (index.searchsorted(np.sort(labelled[host]), side) for side in ("left", "right"))
+            rarest = np.argsort(stops - starts)[: 3 * budgets[host] // 2 + 1]
+            held = np.bincount(holders[ranges(starts[rarest], (stops - starts)[rarest])], minlength=len(lengths))
+            fewest_edits = np.maximum(len(rarest) - held, lengths[host] - lengths) + (lengths - lengths[host]).clip(0)
+            others = np.flatnonzero((fewest_edits <= np.maximum(budgets, budgets[host])) & (joined != joined[host]))
+            for other in others[np.argsort(fewest_edits[others])]:
+                if joined[other] != joined[host] and self.are_similar(texts[host], texts[other]):
                     links.append((groups[host], groups[other]))
                     joined[joined == joined[other]] = joined[host]
         return links
 
 
+def hashed_words(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each lower-cased text's words. A text without any gets one that stands for that."""
+    words = split_words(pc.utf8_lower(texts))
+    hashes, blank = hash_strings(words.vocabulary)[:, 0][words.codes], np.zeros(1, np.uint64)
+    return [hashes[start:stop] if stop > start else blank for start, stop in pairwise(words.bounds)]
+
+
+def labelled_grams(words: np.ndarray, width: int) -> np.ndarray:
+    """Every run of `width` words, labelled with its occurrence number."""
+    return label_occurrences(window_hashes(words, width))
+
+
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with the number of its earlier occurrences."""
     if run_starts(np.sort(shingles)).all():
@@ -107,18 +131,30 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     return scramble(shingles + earlier)
 
 
-def banded_distance(first: np.ndarray, second: np.ndarray, band: int) -> int:
-    """The fewest edits among alignments that stray at most `band` beyond the diagonals through the two corners.
+def banded_distance(first: np.ndarray, second: np.ndarray, band: int, limit: float = inf) -> int:
+    """The fewest edits among alignments that stray little more than `band` from the diagonals through the corners.
 
-    It is the edit distance whenever that is at most `2 * band + 1` more than the difference in length.
+    It is the edit distance whenever that is at most `2 * band + 1` more than the difference in length. Once it must
+    exceed `limit`, some number above that is returned. A row of the table is held as the bits of the places where it
+    `rises` and `falls` (Myers, 1999), over a window of columns that slides along the band; `edge` is its left end.
     """
     short, long = sorted((first, second), key=len)
-    width = len(long) - len(short) + 2 * band + 1
-    padded = np.pad(long, band)
-    # Cell c of row i is column i + c - band. Storing each cost less c makes a row's insertions a running minimum.
-    row = np.where(np.arange(width) < band, len(long) + len(short), -band)
-    for start, symbol in enumerate(short):
-        below = row + (padded[start : start + width] != symbol)
-        np.minimum(below[:-1], row[1:] + 2, out=below[:-1])
-        row = np.minimum.accumulate(below)
-    return int(row[width - band - 1]) + width - band - 1
+    low = high = rises = falls = edge = 0
+    for start in range(0, len(short), _ROWS_PER_WINDOW):
+        rows = short[start : start + _ROWS_PER_WINDOW]
+        new_low, new_high = max(start - band, 0), min(start + len(rows) + band - len(short), 0) + len(long)
+        rises |= (1 << new_high - low) - (1 << high - low)
+        left_behind = (1 << new_low - low) - 1
+        edge += (rises & left_behind).bit_count() - (falls & left_behind).bit_count() + len(rows)
+        rises, falls, low, high = rises >> new_low - low, falls >> new_low - low, new_low, new_high
+
+        all_bits, matches = (1 << high - low) - 1, np.packbits(rows[:, None] == long[low:high], 1, "little")
+        for packed in matches.view(f"V{matches.shape[1]}").ravel().tolist():
+            match = int.from_bytes(packed, "little")
+            same_as_diagonal = (((match & rises) + rises) ^ rises) | match | falls
+            grows = (falls | (same_as_diagonal | rises) ^ all_bits) << 1 | 1
+            rises = ((rises & same_as_diagonal) << 1 | (same_as_diagonal | grows) ^ all_bits) & all_bits
+            falls = grows & same_as_diagonal & all_bits
+        if edge - falls.bit_count() > limit:
+            break
+    return edge + rises.bit_count() - falls.bit_count()

@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formline.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from formline.llm.order_minhash import OrderMinHash, banded_distance, label_occurrences
+from formline.llm.order_minhash import OrderMinHash, banded_distance, hashed_words, label_occurrences, labelled_grams
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edit_distance, edited, prose, words_of
 
@@ -17,13 +18,12 @@ SEQUENCES = st.lists(st.integers(0, 2), min_size=1, max_size=25)
 
 def brute_force(texts):
     words = [words_of((text or "").lower()) for text in texts]
-    shingles = [[" ".join(own[start : start + 5]) for start in range(max(len(own) - 4, 1))] for own in words]
-    counts, classes = list(map(Counter, shingles)), list(range(len(texts)))
+    counts, classes = list(map(Counter, words)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        longer = max(len(shingles[a]), len(shingles[b]))
+        longer = max(len(words[a]), len(words[b]))
         if classes[a] == classes[b] or 2 * (counts[a] & counts[b]).total() < longer:
             continue
-        if 5 * edit_distance(shingles[a], shingles[b]) <= longer:
+        if 5 * edit_distance(words[a], words[b]) <= longer:
             kept, merged = sorted((classes[a], classes[b]))
             classes = [kept if label == merged else label for label in classes]
     return list(enumerate(classes))
@@ -38,25 +38,65 @@ def test_a_band_gives_the_distance_when_it_is_wide_enough_and_never_less(first,
     assert is_similar == (2 * exact <= max(len(first), len(second)))
 
 
+def test_the_band_slides_along_long_texts():
+    draw = np.random.default_rng(0)
+    for shift, extra in [(0, 0), (20, 7), (150, 0), (3, 260)]:
+        first = draw.integers(40, size=700)
+        second = np.concatenate([first[shift:], draw.integers(40, size=shift + extra)])
+        second[draw.integers(len(second), size=30)] = -1
+        exact = edit_distance(first.tolist(), second.tolist())
+        assert banded_distance(first, second, shift + 2) == exact <= banded_distance(first, second, shift // 2)
+        assert banded_distance(first, second, shift + 2, limit=10) > 10
+
+
+def test_a_very_long_shifted_copy_is_verified_in_seconds():
+    words, started = np.random.default_rng(0).integers(2**40, size=163_200), time.process_time()
+    assert OrderMinHash().are_similar(words[3_200:], words[:160_000])
+    assert time.process_time() - started < 10
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.integers(1, 40), st.lists(st.tuples(*(st.integers(0, most) for most in (40, 1, 1))), max_size=12))
+def test_no_near_copy_shares_fewer_runs_than_the_bound(length, edits):
+    first, second = list(range(length)), list(range(length))
+    for place, removed, added in edits:
+        second[place : place + removed] = [99] * added
+    one, other = hashed_words(pa.array([" ".join(map(str, words)) for words in (first, second)]))
+    for method in map(OrderMinHash, (5, 5), (0.8, 0.6)):
+        for width in (1, 2, 3) if method.are_similar(one, other) else ():
+            shared = np.intersect1d(labelled_grams(one, width), labelled_grams(other, width))
+            assert len(shared) >= method.least_shared(np.array([len(one), len(other)]), width).max()
+
+
+@pytest.mark.parametrize("changed, least_recall", [(0.05, 1), (0.1, 1), (0.19, 0.9)])
+def test_copies_with_scattered_changes_share_a_signature_and_are_confirmed(changed, least_recall):
+    method, draw, found = OrderMinHash(), np.random.default_rng(0), []
+    for words in hashed_words(pa.array([prose(seed, 300) for seed in range(400)])):
+        copy, places = words.copy(), draw.choice(300, int(300 * changed), replace=False)
+        copy[places] = draw.integers(2**63, size=len(places))
+        found.append((method.sketch(words) == method.sketch(copy)).any() and method.are_similar(words, copy))
+    assert np.mean(found) >= least_recall
+
+
 def test_signatures_see_order_and_repeats():
-    method = OrderMinHash(shingle_words=1, signatures=400)
+    method = OrderMinHash(shingle_words=1, signatures=400, shingles_per_signature=3)
     words = [f"w{number}" for number in range(200)]
     texts = pa.array([" ".join(words), " ".join(reversed(words)), " ".join(words[:180])])
-    original, backwards, shortened = map(method.sketch, method.shingles(texts))
+    original, backwards, shortened = map(method.sketch, hashed_words(texts))
     assert not (original == backwards).any()
     assert (original == shortened).mean() == pytest.approx(0.9**3, abs=0.08)
     assert len(set(label_occurrences(np.array([7, 900, 7, 7], np.uint64)))) == 4
 
 
-@pytest.mark.parametrize("cell_shingles", [2**18, 400])
-def test_classes_equal_comparing_all_pairs(spark, cell_shingles):
+@pytest.mark.parametrize("cell_words", [2**18, 1_000])
+def test_classes_equal_comparing_all_pairs(spark, cell_words):
     base, passage, chain = prose(0, 100), prose(1, 60), [prose(2, 100)]
     for seed in range(14):
         chain.append(edited(chain[-1], 3, seed))
     texts = [edited(base, 2 + seed % 4, seed) for seed in range(50)] + [base, base.upper(), base.replace(" ", "\n ")]
     texts += [f"{passage} {prose(seed, 10 + seed)}" for seed in range(3, 40)] + chain[::2] + chain[1::2]
     texts += [*ODD_TEXTS, "a " * 200, "X", f"{prose(90)} {prose(91)}", f"{prose(91)} {prose(90)}"]
-    classes = near_duplicate_classes(documents(spark, enumerate(texts)), cell_shingles=cell_shingles)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), cell_words=cell_words)
     assert_same_rows(classes, brute_force(texts))
 
 
@@ -67,3 +107,8 @@ def test_one_row_of_each_class_stays_however_large_or_long(cluttered):
     kept = drop_near_duplicates(cluttered(rows, "class_id"))
     assert kept.columns == ["doc_id", "text", *CLASHING, "class_id"]
     assert_same_rows(kept.select("doc_id"), [(0,), (1,), (3,), (None,), (None,)])
+
+
+def test_a_document_is_linked_through_any_of_its_texts(spark):
+    rows = [(1, prose(1)), (2, prose(2)), (3, edited(prose(1), 9, 0)), (3, prose(2)), (4, prose(4)), (4, prose(5))]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), [(1, 1), (2, 1), (3, 1), (4, 4)])
