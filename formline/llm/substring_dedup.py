@@ -11,7 +11,7 @@ slices as there are blocks of documents, and is never collected or broadcast:
 4. Each slice groups them exactly and answers, with a bit per fingerprint, whether another block has a smaller id.
 5. Each block cuts its texts.
 
-The documents are shuffled once. A window that is in every document reaches its slice once per block.
+The documents are shuffled once. Sketches and fingerprints are merged on their way, through a `Butterfly`.
 """
 
 from math import ceil
@@ -24,53 +24,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.llm import arrays
+from formline.llm.butterfly import MESSAGES, Butterfly, Question, answers_for
 from formline.llm.frames import unwrapped, wrapped
 
 # With these, about one unrepeated window in a hundred gets past the sketch.
 SKETCH_ROWS = 3
 COUNTERS_PER_ENTRY = 4
 
-_SKETCHES = "slice long, block long, addresses binary, counts binary"
-_ESTIMATES = "slice long, block long, entries long, suspects binary"
-_CLAIMS = f"{_ESTIMATES}, fingerprints binary, first_ids binary"
-_VERDICTS = f"{_ESTIMATES}, claims long, beaten binary"
 _RESULTS = "text string, n_words long, n_removed long"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, block_bytes: int = 2**22) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, block_bytes: int = 2**22, max_fan_out: int = 512
+) -> DataFrame:
     """Remove from `text` each word covered by `window` words in a row that a document with a smaller id also has.
 
     Windows are judged on the input and words are compared unchanged. A word goes with the white space after it;
     the rest of the layout stays. Returns every row, with `n_words` and `n_removed`.
 
     A null text stays null and has no words. A null id counts as the greatest. Rows that share an id do not affect
-    each other, and a passage repeated only inside one text stays. A task holds one block, about `block_bytes` of
-    whole texts, and needs some twenty times that in memory.
+    each other, a passage repeated only inside one text stays, and no rows give no rows. A task holds one block,
+    about `block_bytes` of whole texts, and needs some twenty times that in memory. It sends at most `max_fan_out`
+    messages, so the default takes one hop up to 2 GiB of text, two up to 1 TiB and three up to 512 TiB.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if window < 1 or max_fan_out < 2:
+        raise ValueError("window must be at least 1, and max_fan_out at least 2")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
-    count = ceil(size / block_bytes)
+    routes = Butterfly.spanning(ceil(size / block_bytes), max_fan_out)
 
     def sketch(block: pa.Table) -> pa.Table:
-        return _Block(block, window, count).sketch()
+        return _Block(block, window, routes).sketch()
 
     def claim(block: pa.Table, estimates: pa.Table) -> pa.Table:
-        return _Block(block, window, count).claim(estimates.sort_by("slice"))
+        return _Block(block, window, routes).claim(estimates)
 
-    def cut(block: pa.Table, verdicts: pa.Table) -> pa.Table:
-        return _Block(block, window, count).cut(verdicts.sort_by("slice"))
+    def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
+        is_verdict = pc.field("is_verdict")
+        return _Block(block, window, routes).cut(replies.filter(~is_verdict), replies.filter(is_verdict))
 
-    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(routes.size)).alias("block")
     rows = wrapped(docs, home, F.col("doc_id").cast("long"), "text")
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     blocks = rows.groupBy("block")
 
-    estimates = blocks.applyInArrow(sketch, _SKETCHES).groupBy("slice").applyInArrow(_estimate, _ESTIMATES)
-    claims = blocks.cogroup(estimates.groupBy("block")).applyInArrow(claim, _CLAIMS)
-    verdicts = claims.groupBy("slice").applyInArrow(_settle, _VERDICTS)
+    # The estimates are needed twice, and as a shuffle of their own they are computed once.
+    estimates = routes.ask(_MayRepeat(), blocks.applyInArrow(sketch, MESSAGES)).repartition("node")
+    claims = blocks.cogroup(estimates.groupBy("node")).applyInArrow(claim, MESSAGES)
+    verdicts = routes.ask(_IsBeaten(), claims).withColumn("is_verdict", F.lit(True))
+    replies = verdicts.union(estimates.withColumn("is_verdict", F.lit(False)))
     results = StructType.fromDDL(_RESULTS)
-    done = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(cut, StructType([rows.schema["row"], *results]))
+    done = blocks.cogroup(replies.groupBy("node")).applyInArrow(cut, StructType([rows.schema["row"], *results]))
     return unwrapped(done, **{name: F.col(name) for name in results.names})
 
 
@@ -86,11 +89,51 @@ def count_min(addresses: np.ndarray, counts: np.ndarray, width: int) -> np.ndarr
     return estimates
 
 
+class _MayRepeat(Question):
+    """Whether the sketch estimates that an entry occurs twice. An entry is a slice and 32 bits of an address in it."""
+
+    def layout(self, is_last_hop: bool = False) -> np.dtype:
+        return np.dtype([("entry", "<u4" if is_last_hop else "<i8"), ("count", "u1")])
+
+    def slices(self, records: np.ndarray, total: int) -> np.ndarray:
+        return records["entry"] >> 32
+
+    def merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries, places = np.unique(records["entry"], return_inverse=True)
+        return _records(self.layout(), entries, np.bincount(places, records["count"]).clip(max=255)), places
+
+    def answer(self, records: np.ndarray) -> np.ndarray:
+        return count_min(records["entry"], records["count"], COUNTERS_PER_ENTRY * len(records)) > 1
+
+
+class _IsBeaten(Question):
+    """Whether a fingerprint also occurs with a smaller id."""
+
+    def layout(self, is_last_hop: bool = False) -> np.dtype:
+        return np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
+
+    def slices(self, records: np.ndarray, total: int) -> np.ndarray:
+        return _scaled(records["high"], total)
+
+    def merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, places = np.lexsort([records["doc_id"], records["low"], records["high"]]), np.empty(len(records), int)
+        is_first = arrays.run_starts(records["high"][order]) | arrays.run_starts(records["low"][order])
+        places[order] = np.cumsum(is_first) - 1
+        return records[order[is_first]], places
+
+    def answer(self, records: np.ndarray) -> np.ndarray:
+        return self.pass_back(records, np.zeros(len(records), bool))
+
+    def pass_back(self, records: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        firsts, places = self.merge(records)
+        return answers[places] | (records["doc_id"] > firsts["doc_id"][places])
+
+
 class _Block:
-    """The windows of one block. Every pass derives the same sorted entries from them, whatever the order of rows."""
+    """The windows of one block. Every pass derives the same merged records from them, whatever the order of rows."""
 
-    def __init__(self, rows: pa.Table, window: int, slices: int):
-        self.rows, self.window, self.slices = rows, window, slices
+    def __init__(self, rows: pa.Table, window: int, routes: Butterfly):
+        self.rows, self.window, self.routes, self.number = rows, window, routes, rows["block"][0].as_py()
         self.texts = arrays.plain(rows["text"])
         self.words = arrays.split_words(self.texts)
         owners = self.words.owners
@@ -98,34 +141,18 @@ class _Block:
         self.doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners[self.starts]]
         halves = arrays.hash_strings(self.words.vocabulary).T
         self.high, self.low = (arrays.window_hashes(half[self.words.codes], window)[self.starts] for half in halves)
-        self.entries = _scaled(self.high, slices) << 32 | (self.high & 0xFFFFFFFF).astype(np.int64)
+        entries = _scaled(self.high, routes.size) << 32 | (self.high & 0xFFFFFFFF).astype(np.int64)
+        self.entries = _records(_MayRepeat().layout(), entries, 1)
 
     def sketch(self) -> pa.Table:
-        entries, counts = np.unique(self.entries, return_counts=True)
-        firsts = np.flatnonzero(arrays.run_starts(entries >> 32))
-        bounds = np.append(firsts, len(entries))
-        columns = {
-            "slice": entries[firsts] >> 32,
-            "block": pa.repeat(self.rows["block"][0], len(firsts)),
-            "addresses": arrays.as_binary(entries.astype(np.uint32), bounds),
-            "counts": arrays.as_binary(np.minimum(counts, 255).astype(np.uint8), bounds),
-        }
-        return pa.table(columns)
+        return self.routes.send(_MayRepeat(), self.number, self.entries)
 
     def claim(self, estimates: pa.Table) -> pa.Table:
-        windows, is_first = self._suspects(estimates)
-        firsts = windows[is_first]
-        slices = _scaled(self.high[firsts], self.slices)
-        bounds = np.append(np.searchsorted(slices, estimates["slice"].to_numpy()), len(firsts))
-        fingerprints = np.column_stack([self.high[firsts], self.low[firsts]])
-        claims = estimates.append_column("fingerprints", arrays.as_binary(fingerprints, bounds))
-        return claims.append_column("first_ids", arrays.as_binary(self.doc_ids[firsts], bounds))
-
-    def cut(self, verdicts: pa.Table) -> pa.Table:
-        windows, is_first = self._suspects(verdicts)
-        claim, doc_ids = np.cumsum(is_first) - 1, self.doc_ids[windows]
-        is_later = _unpacked(verdicts["beaten"], verdicts["claims"])[claim] | (doc_ids > doc_ids[is_first][claim])
-        starts = self.starts[windows[is_later]]
+        return self.routes.send(_IsBeaten(), self.number, self._suspects(estimates)[1])
+
+    def cut(self, estimates: pa.Table, verdicts: pa.Table) -> pa.Table:
+        windows, claims = self._suspects(estimates)
+        starts = self.starts[windows[answers_for(_IsBeaten(), claims, verdicts)]]
         removed = arrays.covered(starts, starts + self.window, len(self.words.codes))
         # With a mask in several chunks, `if_else` gives the later texts wrong offsets.
         has_text = self.rows["text"].is_valid().combine_chunks()
@@ -138,30 +165,16 @@ class _Block:
         return pa.table(columns)
 
     def _suspects(self, estimates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The windows estimated to repeat, by fingerprint and id, and which is the first with its fingerprint."""
-        entry = np.unique(self.entries, return_inverse=True)[1]
-        windows = np.flatnonzero(_unpacked(estimates["suspects"], estimates["entries"])[entry])
-        windows = windows[np.lexsort([self.doc_ids[windows], self.low[windows], self.high[windows]])]
-        return windows, arrays.run_starts(self.high[windows]) | arrays.run_starts(self.low[windows])
-
-
-def _estimate(sketches: pa.Table) -> pa.Table:
-    addresses, bounds = _numbers(sketches["addresses"], np.uint32)
-    counts, _ = _numbers(sketches["counts"], np.uint8)
-    suspects = count_min(addresses, counts, COUNTERS_PER_ENTRY * len(addresses)) > 1
-    answers = sketches.select(["slice", "block"]).append_column("entries", pa.array(np.diff(bounds)))
-    return answers.append_column("suspects", _packed(suspects, bounds))
+        """The windows estimated to repeat, and their fingerprints and ids."""
+        windows = np.flatnonzero(answers_for(_MayRepeat(), self.entries, estimates))
+        return windows, _records(_IsBeaten().layout(), self.high[windows], self.low[windows], self.doc_ids[windows])
 
 
-def _settle(claims: pa.Table) -> pa.Table:
-    high, low = _numbers(claims["fingerprints"], np.uint64)[0].reshape(-1, 2).T
-    doc_ids, bounds = _numbers(claims["first_ids"], np.int64)
-    order = np.lexsort([doc_ids, low, high])
-    is_first = arrays.run_starts(high[order]) | arrays.run_starts(low[order])
-    beaten = np.empty(len(order), bool)
-    beaten[order] = doc_ids[order] > doc_ids[order[is_first]][np.cumsum(is_first) - 1]
-    answers = claims.drop_columns(["fingerprints", "first_ids"]).append_column("claims", pa.array(np.diff(bounds)))
-    return answers.append_column("beaten", _packed(beaten, bounds))
+def _records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(columns[0]), layout)
+    for name, column in zip(layout.names, columns):
+        records[name] = column
+    return records
 
 
 def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -169,24 +182,6 @@ def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(size) >> 32).astype(np.int64)
 
 
-def _numbers(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.raw_bytes(column.combine_chunks().cast(pa.binary()))
-    return data.view(dtype), bounds // np.dtype(dtype).itemsize
-
-
-def _packed(bits: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    lengths = np.diff(bounds)
-    byte_bounds = arrays.prefix_sums((lengths + 7) // 8)
-    padded = np.zeros(8 * byte_bounds[-1], bool)
-    padded[arrays.ranges(8 * byte_bounds[:-1], lengths)] = bits
-    return arrays.as_binary(np.packbits(padded), byte_bounds)
-
-
-def _unpacked(column: pa.ChunkedArray, lengths: pa.ChunkedArray) -> np.ndarray:
-    data, byte_bounds = _numbers(column, np.uint8)
-    return np.unpackbits(data).view(bool)[arrays.ranges(8 * byte_bounds[:-1], lengths.to_numpy())]
-
-
 def _without_words(texts: pa.Array, removed: np.ndarray) -> pa.Array:
     data, bounds = arrays.raw_bytes(texts)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

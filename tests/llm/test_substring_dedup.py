@@ -1,10 +1,11 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from formline.llm.substring_dedup import COUNTERS_PER_ENTRY, count_min, remove_repeated_passages
+from formline.llm.butterfly import Butterfly
+from formline.llm.substring_dedup import COUNTERS_PER_ENTRY, _MayRepeat, count_min, remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, words_of
 
@@ -29,13 +30,15 @@ def test_the_sketch_never_underestimates_and_rules_out_most_single_windows():
     assert (estimates >= true).all() and (estimates[true == 1] > 1).mean() < 0.02
 
 
-@pytest.mark.parametrize("window, block_bytes", [(7, 3_000), (50, 2**22), (1, 20_000)])
-def test_it_equals_reading_the_corpus_in_order(spark, window, block_bytes):
+@pytest.mark.parametrize(
+    "window, limits", [(7, [3_000]), (7, [3_000, 5]), (50, [2**22]), (1, [20_000]), (1, [20_000, 2])]
+)
+def test_it_equals_reading_the_corpus_in_order(spark, window, limits):
     draw, passage = random.Random(0), prose(0, 70)
     texts = [" ".join(draw.choices("abc", k=draw.randrange(40))) for _ in range(60)]
     texts += [f"{prose(seed, 30)} {passage} {prose(-seed - 99, 5)}" for seed in range(1, 40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(50, 20_000), prose(50, 10_000)]
-    rows = remove_repeated_passages(documents(spark, enumerate(texts)), window, block_bytes).collect()
+    rows = remove_repeated_passages(documents(spark, enumerate(texts)), window, *limits).collect()
     found = [(words_of(row.text), row.n_words, row.n_removed) for row in sorted(rows, key=lambda row: row.doc_id)]
     assert found == list(brute_force(texts, window))
 
@@ -46,3 +49,20 @@ def test_layout_stays_rows_of_one_id_spare_each_other_and_null_ids_come_last(clu
     assert result.columns == ["doc_id", "text", *CLASHING, "n_words", "n_removed"]
     expected = [(-5, "a b c", 0), (-5, "a b c", 0), (2, " x\ty\n\nz ", 3), (None, "d", 3), (3, None, 0), (4, "q", 0)]
     assert_same_rows(result.select("doc_id", "text", "n_removed"), expected)
+
+
+def test_four_times_the_blocks_send_four_times_the_messages_a_hop_and_load_no_node_more():
+    def traffic(blocks):
+        routes, question, draw = Butterfly.spanning(blocks, 4), _MayRepeat(), np.random.default_rng(0)
+        inboxes = {node: [np.ones(1_000, question.layout())] for node in range(blocks)}
+        for (records,) in inboxes.values():
+            records["entry"][1:] = draw.integers(blocks << 32, size=999)
+        for hop in range(routes.hops):
+            sent = [routes.send(question, node, np.concatenate(own), hop) for node, own in inboxes.items()]
+            inboxes, layout = defaultdict(list), question.layout(hop == routes.hops - 1)
+            for message in (message for table in sent for message in table.to_pylist()):
+                inboxes[message["node"]].append(np.frombuffer(message["payload"], layout))
+            assert max(sum(map(len, own)) for own in inboxes.values()) < 1_200
+            yield sum(map(len, sent))
+
+    assert (list(traffic(64)), list(traffic(256))) == ([256] * 3, [1_024] * 4)
