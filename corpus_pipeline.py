@@ -22,8 +22,7 @@ from formline.workspace import Scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below their language's threshold, or the common one without a `lang`."""
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    judged = trained_toxicity_filter(spark, sf_dir).judge(wrapped(docs, lang.alias("lang"), "text"))
-    return unwrapped(judged.where(~F.col("rejected")))
+    return unwrapped(trained_toxicity_filter(spark, sf_dir, wrapped(docs, "doc_id", lang.alias("lang"), "text")).kept())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

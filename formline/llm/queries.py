@@ -52,10 +52,10 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(True))
 
 
-def trained_toxicity_filter(spark: SparkSession, folder: str) -> ToxicityFilter:
-    """The filter learnt from three quarters of the folder's labelled documents."""
+def trained_toxicity_filter(spark: SparkSession, folder: str, corpus: DataFrame | None = None) -> ToxicityFilter:
+    """The filter learnt from three quarters of the folder's labelled documents, for those or another `corpus`."""
     labels = read_table(spark, folder, "labels").where(~is_held_out(4))
-    return fit_toxicity_filter(read_table(spark, folder, "documents"), labels)
+    return fit_toxicity_filter(read_table(spark, folder, "documents"), labels, corpus=corpus)
 
 
 def packing_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
@@ -71,9 +71,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, `predicted` at a fixed 0.3 and `rejected` at its language's threshold."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    judged = trained_toxicity_filter(spark, folder).judge(docs)
+    judged = trained_toxicity_filter(spark, folder).verdicts()
     return judged.select("doc_id", is_held_out(4).alias("held_out"), "score", predicted, "threshold", "rejected")
 
 

@@ -3,6 +3,10 @@
 A word's vector is the mean of four hashed rows: two for the word and two for its first letters, so that
 a collision is diluted and inflected forms share what is learnt. Filters of several widths slide over the
 vectors, each keeps its greatest response in the whole text, and a logistic unit reads those out.
+
+All weights start at random. Max pooling teaches only the words that it picks, and at first it would pick, and
+memorise, accidental ones. So in training each filter draws its window by a softmax over the responses, as in
+stochastic pooling (Zeiler and Fergus, 2013). Only a cue that recurs in many texts then rises above the rest.
 """
 
 from collections.abc import Sequence
@@ -20,6 +24,9 @@ from formline.llm.arrays import Words, chunks, fold, hash_strings, prefix_sums,
 # The slope of the activation below zero, which keeps texts with weak evidence in order.
 _LEAK = 0.05
 
+# After this share of the steps the embeddings stay as they are, and the dense weights adapt to plain max pooling.
+_EXPLORING_SHARE = 0.7
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -30,12 +37,12 @@ class CnnSettings:
     stem_letters: int = 5
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 500
     batch_rows: int = 32
-    learning_rate: float = 0.02
-    embedding_rate: float = 0.1
-    word_dropout: float = 0.1
-    pooling_noise: float = 0.1
+    learning_rate: float = 0.06
+    embedding_rate: float = 0.6
+    temperature: float = 0.4
+    damping: float = 0.01
     seed: int = 0
 
 
@@ -49,13 +56,12 @@ class TextCnn:
         self.reach = max(settings.widths)
         # All filters are stored at the greatest width; `taps` silences the rest of the narrower ones.
         self.taps = np.arange(self.reach * settings.dimensions) < widths[:, None] * settings.dimensions
-        self.embeddings = random.normal(0, 0.01, (settings.buckets, settings.dimensions)).astype(np.float32)
+        self.embeddings = 0.01 * random.standard_normal((settings.buckets, settings.dimensions), np.float32)
         self.filters = random.normal(0, 0.2, self.taps.shape).astype(np.float32)
-        self.filters[:, :: settings.dimensions] += 1 / widths[:, None]
         self.filters *= self.taps
         self.biases = np.zeros(len(widths), np.float32)
         self.readout = np.full(len(widths), 0.3, np.float32)
-        self.intercept = np.full(1, -3, np.float32)
+        self.intercept = np.zeros(1, np.float32)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text has label 1."""
@@ -65,7 +71,7 @@ class TextCnn:
         return self._read_out(np.maximum.reduceat(self.filters @ windows.T, bounds[:-1], axis=1).T)[1]
 
     def fit(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> "TextCnn":
-        """Minimise the log loss by mini-batches: Adam for the dense weights, plain steps for the touched embeddings."""
+        """Minimise the log loss by mini-batches: Adam for the dense weights, AdaGrad for the touched embeddings."""
         examples = []
         for chunk in chunks(texts, 2**20):
             words = split_words(fold(chunk))
@@ -77,32 +83,40 @@ class TextCnn:
             self.readout[:], self.intercept[:] = 0, 5 if labels.any() else -5
             return self
 
-        self.embeddings[:, 0] = _evidence(examples, labels, self.settings.buckets)
-        random = np.random.default_rng(self.settings.seed)
+        random, classes = np.random.default_rng(self.settings.seed), [np.flatnonzero(labels == n) for n in (0, 1)]
         adam = _Adam([self.filters, self.biases, self.readout, self.intercept])
+        squares = np.full(self.settings.buckets, self.settings.damping**2, np.float32)
         for step in range(self.settings.steps):
-            rows = random.integers(len(examples), size=self.settings.batch_rows)
-            whole = (examples[row].buckets() for row in rows)
-            batch = [words[random.random(len(words)) >= self.settings.word_dropout] for words in whole]
-            noise = random.normal(0, self.settings.pooling_noise, (len(rows), 1)) * np.linalg.norm(self.filters, axis=1)
-            _, dense, buckets, slopes = self.gradients(batch, labels[rows], noise)
-            decay = 1 - step / self.settings.steps
-            adam.step(dense, self.settings.learning_rate * decay)
-            np.subtract.at(self.embeddings, buckets, self.settings.embedding_rate * decay * slopes[:, None])
+            rows = np.concatenate([random.choice(own, self.settings.batch_rows // 2) for own in classes])
+            batch, progress = [examples[row].buckets() for row in rows], step / self.settings.steps
+            exploring = max(1 - progress / _EXPLORING_SHARE, 0)
+            _, dense, buckets, slopes = self.gradients(batch, labels[rows], random if exploring else None)
+            # The dense weights start slowly, or they would shut the filters off before any word has been learnt.
+            adam.step(dense, self.settings.learning_rate * min(progress, 1 - progress))
+            np.add.at(squares, buckets, (slopes**2).sum(axis=1, keepdims=True))
+            rates = self.settings.embedding_rate * exploring / np.sqrt(squares[buckets])
+            np.subtract.at(self.embeddings, buckets, rates[..., None] * slopes[:, None])
+        # The batches held both classes equally often, and the corpus does not.
+        self.intercept += np.log(len(classes[1]) / len(classes[0]))
         return self
 
     def gradients(
-        self, batch: Sequence[np.ndarray], labels: np.ndarray, noise: np.ndarray | float = 0
+        self, batch: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator | None = None
     ) -> tuple[float, list[np.ndarray], np.ndarray, np.ndarray]:
         """The mean log loss, its gradients for the dense weights, and the pooled words' buckets with theirs.
 
-        `noise` is added to the pooled responses, which pushes the boundary away from the nearest examples.
+        With `random`, the pooled windows are drawn instead of being the best ones.
         """
         buckets = np.concatenate(batch)
         windows, word_at, bounds = self._windows(self._embed(buckets), np.array([len(text) for text in batch]))
         responses = self.filters @ windows.T
-        peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
-        hidden, chances = self._read_out(np.take_along_axis(responses, peaks.T, axis=1).T + noise)
+        merits = responses
+        if random is not None:
+            # The greatest of the responses plus Gumbel noise is a draw from their softmax.
+            spread = self.settings.temperature * np.linalg.norm(self.filters, axis=1, keepdims=True)
+            merits = responses - spread * np.log(random.standard_exponential(responses.shape, np.float32) + 1e-30)
+        peaks = np.array([start + merits[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
+        hidden, chances = self._read_out(np.take_along_axis(responses, peaks.T, axis=1).T)
         loss = -np.log(np.where(labels, chances, 1 - chances) + 1e-12).mean()
 
         errors = (chances - labels) / len(labels)
@@ -172,19 +186,3 @@ def _without_copies(examples: list[_Example], labels: np.ndarray) -> list[int]:
             distinct.append(row)
         seen |= sketch
     return distinct
-
-
-def _evidence(examples: list[_Example], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """For each bucket, a lower confidence bound (Wilson's) on the share of label 1 among the texts that hold it.
-
-    Max pooling only teaches the words that it picks. From a random start it picks, and memorises, accidental
-    ones, so one dimension starts from this count instead.
-    """
-    holders, positives = np.zeros(buckets), np.zeros(buckets)
-    for example, label in zip(examples, labels):
-        present = np.unique(example.buckets())
-        holders[present] += 1
-        positives[present] += label
-    spread = 2 * np.sqrt(positives * (holders - positives) / np.maximum(holders, 1) + 1)
-    excess = np.maximum((positives + 2 - spread) / (holders + 4) - labels.mean(), 0)
-    return excess / (excess.max() or 1)

@@ -7,7 +7,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.llm.frames import release_memory, share, unwrapped, with_text_measures, wrapped
+from formline.llm.frames import DOCUMENT_KEY, keyed, release_memory, share, unwrapped, with_text_measures, wrapped
 from formline.llm.text_cnn import CnnSettings, TextCnn
 from formline.operators.joins import join_on
 from formline.workspace import stage
@@ -15,6 +15,9 @@ from formline.workspace import stage
 # Thresholds are multiples of one over this.
 _THRESHOLD_STEPS = 100
 
+# One of so many parts of the labelled texts is left to the calibration, however few they are.
+_CALIBRATION_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -27,21 +30,38 @@ class SampleBounds:
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """A fitted network, a table of `lang` and `threshold`, and the threshold of every other language."""
+    """A fitted network, a table of `lang` and `threshold`, and the threshold of every other language.
+
+    It also holds the `corpus` that it was calibrated on and that one's `scores`, so that no text is scored twice.
+    """
 
     network: Broadcast
     thresholds: DataFrame
     default_threshold: float
+    corpus: DataFrame
+    scores: DataFrame
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, the `threshold` of the row's `lang`, and `rejected`, true from that score on.
 
         The score depends on the whole text and on nothing else, so repeated rows agree. A null text scores
-        as an empty one, and a null language is a language like any other.
+        as an empty one, a null language is a language like any other, and no rows give no rows.
         """
-        scored = wrapped(score_texts(docs, self.network), "lang")
+        return self._with_verdicts(score_texts(docs, self.network))
+
+    def verdicts(self) -> DataFrame:
+        """What `judge` gives each row of the corpus, beside its `doc_id`, `text_hash` and `lang` only."""
+        return self._with_verdicts(self.scores)
+
+    def kept(self) -> DataFrame:
+        """The rows of the corpus that are not rejected."""
+        keys = [*DOCUMENT_KEY, "lang"]
+        rejected = stage(self.verdicts().where("rejected").select(*keys))
+        return unwrapped(join_on(keyed(self.corpus).select("*", "row.lang"), rejected, keys, "anti"))
+
+    def _with_verdicts(self, scored: DataFrame) -> DataFrame:
         threshold = F.coalesce("threshold", F.lit(self.default_threshold))
-        judged = join_on(scored, self.thresholds, ["lang"], "left")
+        judged = join_on(wrapped(scored, "lang"), self.thresholds, ["lang"], "left")
         return unwrapped(judged, threshold=threshold, rejected=F.col("row.score") >= threshold)
 
 
@@ -51,21 +71,30 @@ def fit_toxicity_filter(
     bounds: SampleBounds = SampleBounds(),
     settings: CnnSettings = CnnSettings(),
     default_threshold: float = 0.5,
+    corpus: DataFrame | None = None,
 ) -> ToxicityFilter:
-    """Fit the network on a sample of the labelled documents within `bounds`, and calibrate it on all of them.
+    """Fit the network on a sample of the labelled `docs` within `bounds`, and score the `corpus`, by default `docs`.
 
-    `labels` has `doc_id` and `toxic`, 0 or 1. Null ids and labels are ignored, and of an id's or a text's several
-    labels the greatest counts. The sample is drawn by a hash of the text, so it is the same on every run and holds
-    no text twice. Without examples of both classes every text gets the one score that they suggest.
+    The thresholds are calibrated on all the labelled texts of the corpus that the fit did not see; one text in five
+    is never sampled. `labels` has `doc_id` and `toxic`, 0 or 1. Null ids and labels are ignored, and of an id's or
+    a text's several labels the greatest counts. The sample is drawn by a hash of the text, so it is the same on every
+    run and holds no text twice. Without examples of both classes every text gets the one score that they suggest.
     """
+    corpus = docs if corpus is None else corpus
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
-    network = share(docs.sparkSession, _fit(_sample(docs, marks, bounds), settings))
+    texts = keyed(docs).select(*DOCUMENT_KEY, "row.text")
+    sizes = texts.select(*DOCUMENT_KEY, F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    labelled = stage(sizes.join(marks, "doc_id").groupBy("text_hash", "bytes").agg(F.max("toxic").alias("toxic")))
+    is_toxic, is_clean = (_is_sampled(labelled, toxic, bounds) for toxic in (True, False))
+    sample = texts.where(is_toxic | is_clean).select("text_hash", "text", is_toxic.alias("toxic")).distinct()
+    network = share(docs.sparkSession, _fit(sample, settings))
     release_memory()
-    # Scoring every text where it is read spares shuffling them all to find the labelled ones.
-    scored = score_texts(docs.select("doc_id", "lang", "text"), network).join(marks, "doc_id")
+
+    scores = stage(score_texts(keyed(corpus).select(*DOCUMENT_KEY, "row.lang", "row.text"), network).drop("text"))
+    unseen = join_on(scores, labelled.where(~(is_toxic | is_clean)), ["text_hash"])
     # As a stored table its size is known, so Spark broadcasts it if it is small and splits a hot language if not.
-    thresholds = stage(calibrate(scored, default_threshold))
-    return ToxicityFilter(network, thresholds, default_threshold)
+    thresholds = stage(calibrate(unseen, default_threshold))
+    return ToxicityFilter(network, thresholds, default_threshold, corpus, scores)
 
 
 def score_texts(docs: DataFrame, network: Broadcast) -> DataFrame:
@@ -92,23 +121,17 @@ def calibrate(scored: DataFrame, default: float = 0.5, min_examples: int = 10) -
 
 
 def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
-    rows = sample.orderBy("draw").toArrow()
+    rows = sample.orderBy("text_hash").toArrow()
     return TextCnn(settings).fit(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
 
 
-def _sample(docs: DataFrame, marks: DataFrame, bounds: SampleBounds) -> DataFrame:
-    """Whole texts within `bounds`. They are chosen from their sizes alone, before any text moves."""
-    drawn = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
-    sizes = drawn.select("doc_id", "draw", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
-    sizes = stage(sizes.join(marks, "doc_id").groupBy("draw", "bytes").agg(F.max("toxic").alias("toxic")))
-
-    def is_chosen(toxic: bool, rows: int) -> Column:
-        draws, room = [], bounds.text_bytes * rows / (bounds.toxic_rows + bounds.clean_rows)
-        for draw, size, _ in sizes.where(F.col("toxic") == toxic).orderBy("draw").take(rows):
-            if size <= room:
-                draws.append(f"{draw}L")
-                room -= size
-        return F.expr(f"draw IN ({', '.join(draws)})" if draws else "false")
-
-    is_toxic, is_clean = is_chosen(True, bounds.toxic_rows), is_chosen(False, bounds.clean_rows)
-    return drawn.where(is_toxic | is_clean).select("draw", "text", is_toxic.alias("toxic")).distinct()
+def _is_sampled(labelled: DataFrame, toxic: bool, bounds: SampleBounds) -> Column:
+    """Whether a text is one of its class's sample. Whole texts are chosen from their sizes, before any text moves."""
+    rows = bounds.toxic_rows if toxic else bounds.clean_rows
+    eligible = labelled.where((F.col("toxic") == toxic) & (F.col("text_hash") % _CALIBRATION_FOLDS != 0))
+    hashes, room = [], bounds.text_bytes * rows / (bounds.toxic_rows + bounds.clean_rows)
+    for text_hash, size, _ in eligible.orderBy("text_hash").take(rows):
+        if size <= room:
+            hashes.append(f"{text_hash}L")
+            room -= size
+    return F.expr(f"text_hash IN ({', '.join(hashes)})" if hashes else "false")

@@ -1,12 +1,18 @@
+import random
+import zlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from formline.llm import toxicity
+from formline.llm.arrays import split_words
 from formline.llm.queries import read_table, toxicity_scores
 from formline.llm.text_cnn import CnnSettings, TextCnn
 from formline.llm.toxicity import SampleBounds, calibrate, fit_toxicity_filter
 from tests.compare import assert_same_rows
-from tests.llm.corpus import CLASHING, INSULTS, ODD_TEXTS, documents, insulting, prose
+from tests.llm.corpus import CLASHING, INSULTS, ODD_TEXTS, documents, insulting, prose, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -20,19 +26,19 @@ def fitted(spark):
 
 def test_gradients_equal_finite_differences():
     network = TextCnn(CnnSettings(buckets=50, dimensions=3, filters_per_width=2))
-    random = np.random.default_rng(0)
-    network.embeddings = random.normal(size=network.embeddings.shape)
+    draw = np.random.default_rng(0)
+    network.embeddings = draw.normal(size=network.embeddings.shape)
     dense = ["filters", "biases", "readout", "intercept"]
     for name in dense:
         setattr(network, name, getattr(network, name).astype(np.float64))
     network.biases += 0.1
-    batch, labels = [random.integers(50, size=(words, 4)) for words in (6, 0, 9)], np.array([1, 0, 0])
+    batch, labels = [draw.integers(50, size=(words, 4)) for words in (6, 0, 9)], np.array([1, 0, 0])
     loss, gradients, buckets, slopes = network.gradients(batch, labels)
     at_embeddings = np.zeros_like(network.embeddings)
     np.add.at(at_embeddings, buckets, slopes[:, None])
 
     for name, gradient in zip([*dense, "embeddings"], [*gradients, at_embeddings]):
-        nudge = 1e-7 * random.normal(size=gradient.shape) * (network.taps if name == "filters" else 1)
+        nudge = 1e-7 * draw.normal(size=gradient.shape) * (network.taps if name == "filters" else 1)
         getattr(network, name)[...] += nudge
         assert network.gradients(batch, labels)[0] - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3)
         getattr(network, name)[...] -= nudge
@@ -67,3 +73,67 @@ def test_held_out_documents_of_the_sample_are_mostly_right(spark, sample_folder)
     toxic, clean = (rows.score[rows.toxic == label].to_numpy() for label in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.85
     assert (rows.predicted == rows.toxic).mean() > 0.9
+
+
+def test_the_forward_pass_equals_plain_loops():
+    network, draw = TextCnn(CnnSettings(buckets=50, dimensions=3, filters_per_width=2)), np.random.default_rng(0)
+    for weights in (network.embeddings, network.biases, network.readout, network.intercept):
+        weights[...] = draw.normal(size=weights.shape)
+
+    def chance(text):
+        words = [network.embeddings[network._buckets(split_words(pa.array([w])))[0]].mean(axis=0) for w in text.split()]
+        padded, logit = [np.zeros(3)] * 3 + words + [np.zeros(3)] * 3, network.intercept[0]
+        for taps, bias, weight, width in zip(network.filters, network.biases, network.readout, (1, 1, 2, 2, 3, 3)):
+            windows = (np.concatenate(padded[start : start + width]) for start in range(len(words) + 3))
+            peak = bias + max(taps[: 3 * width] @ window for window in windows)
+            logit += weight * (peak if peak > 0 else 0.05 * peak)
+        return 1 / (1 + np.exp(-logit))
+
+    texts = ["", "one", "two words", "a longer text with a repeated word", ""]
+    assert network.probabilities(pa.array(texts)) == pytest.approx(list(map(chance, texts)), rel=1e-4)
+
+
+@pytest.mark.parametrize("change, learns", [({}, True), ({"steps": 0}, False), ({"widths": (1,)}, False)])
+def test_word_order_is_learnt_by_training_the_wider_filters_and_by_nothing_else(change, learns):
+    def text(seed):
+        words = prose(seed, 20).split(" ")
+        words.insert(random.Random(seed).randrange(len(words)), "you grubnik" if seed % 2 else "grubnik you")
+        return " ".join(words)
+
+    network = TextCnn(CnnSettings(**change)).fit(pa.array(map(text, range(600))), np.arange(600) % 2)
+    accuracy = ((network.probabilities(pa.array(map(text, range(1000, 1400)))) > 0.5) == np.arange(400) % 2).mean()
+    assert accuracy > 0.95 if learns else accuracy < 0.6
+
+
+def test_no_threshold_has_a_better_f1_than_the_calibrated_one(spark):
+    draw = np.random.default_rng(0)
+    toxic = draw.random(600) < 0.3
+    scores = {lang: draw.beta(2 + gap * toxic, 3) for lang, gap in (("de", 1), ("en", 6))}
+    rows = [(lang, *row) for lang, own in scores.items() for row in zip(own.tolist(), toxic.tolist())]
+    thresholds = dict(calibrate(spark.createDataFrame(rows, "lang string, score double, toxic boolean")).collect())
+
+    def f1(rejected):
+        return 2 * (rejected & toxic).sum() / (rejected.sum() + toxic.sum())
+
+    for lang, own in scores.items():
+        assert f1(own >= thresholds[lang]) == max(f1(own >= step / 100) for step in range(1, 100))
+
+
+def test_thresholds_come_from_exactly_the_labelled_texts_that_the_fit_did_not_see(spark, monkeypatch):
+    seen, fit = {}, toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda rows, settings: fit(seen.setdefault("fit", rows), settings))
+    monkeypatch.setattr(toxicity, "calibrate", lambda rows, default: calibrate(seen.setdefault("rest", rows), default))
+    docs = documents(spark, ((seed, prose(seed, 9)) for seed in range(60))).withColumn("lang", F.lit("en"))
+    labels = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    fit_toxicity_filter(docs, labels, settings=CnnSettings(steps=0))
+    fitted_on, rest = ({row.text_hash for row in rows.collect()} for rows in seen.values())
+    assert fitted_on and rest and len(fitted_on | rest) == len(fitted_on) + len(rest) == 50
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_gives_one_score_whatever_the_held_out_labels_say(spark, tmp_path, label):
+    rows = [(seed, prose(seed, 9), "en") for seed in range(40)]
+    labels = [(seed, label ^ (zlib.crc32(str(seed).encode()) % 4 == 2)) for seed in range(40)]
+    report = toxicity_scores(spark, write_corpus(tmp_path, documents=rows, labels=labels)).collect()
+    assert len({row.score for row in report}) == 1 and {row.predicted for row in report} == {label}
+    assert {row.held_out for row in report} == {False, True}
