@@ -1,10 +1,12 @@
 """The probability of words under a unigram model of subword pieces, summed over all their segmentations (Kudo, 2018).
 
-The lattice runs over UTF-8 bytes. Every byte is a piece, so every word has a segmentation.
+The lattice runs over UTF-8 bytes. Every byte is a piece, so every word has a segmentation. Words advance together,
+a byte at a time. A very long one is cut into stretches that advance together in the same way.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,9 @@ from formline.llm.arrays import raw_bytes
 # The weight of the piece of rank r, where a vocabulary gives only ranks, is 1 / (r + this).
 _ZIPF_SHIFT = 10
 
+# A word with more nodes than this is cut into stretches. The values are the same either way.
+_LONG_WORD = 2**12
+
 
 def read_vocabulary(model_file: str) -> dict[bytes, float]:
     """The pieces of a SentencePiece file, with a space for the word mark, and the probability that it gives each.
@@ -71,6 +76,12 @@ class Lattice:
             terms = forward[sources] + log_weights[edges[: len(sources), nodes]]
             used[: len(sources), nodes] = shares = through[nodes] * np.exp(terms - forward[nodes])
             through[sources] += shares
+        for word, nodes, weights in _long_words(edges, bounds, log_weights):
+            backward = _scan(np.stack([np.roll(row[::-1], back) for back, row in enumerate(weights)]))[::-1]
+            onward = np.append(backward[1:], 0) - backward[0]
+            for back, row in enumerate(weights):
+                reached = forward.take(np.arange(nodes.start, nodes.stop) - back - 1, mode="clip")
+                used[back, nodes] = counts[word] * np.exp(reached + row + onward)
         return np.bincount(edges.ravel(), used.ravel(), len(log_weights))[:-1]
 
     def _edges(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,18 +103,58 @@ class Lattice:
     def _forward(self, edges: np.ndarray, bounds: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         forward = np.zeros(bounds[-1])
         for nodes, sources in _steps(bounds, len(edges)):
-            terms = forward[sources] + log_weights[edges[: len(sources), nodes]]
-            greatest = terms.max(axis=0)
-            forward[nodes] = greatest + np.log(np.exp(terms - greatest).sum(axis=0))
+            forward[nodes] = _log_sum(forward[sources] + log_weights[edges[: len(sources), nodes]])
+        for _, nodes, weights in _long_words(edges, bounds, log_weights):
+            forward[nodes] = _scan(weights)
         return forward
 
 
 def _steps(bounds: np.ndarray, longest_piece: int, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The n-th node of every word that has one, for each n, and the nodes from which a piece can lead there."""
+    """The n-th node of every short word that has one, for each n, and the nodes from which a piece can lead there."""
     sizes = np.diff(bounds)
+    sizes[sizes > _LONG_WORD] = 0
     order = np.argsort(sizes, kind="stable")
     starts, sizes = bounds[order], sizes[order]
     offsets = range(1, sizes.max(initial=0))
     for offset in reversed(offsets) if backwards else offsets:
         nodes = starts[sizes.searchsorted(offset, "right") :] + offset
         yield nodes, nodes - np.arange(1, min(offset, longest_piece) + 1)[:, None]
+
+
+def _long_words(edges: np.ndarray, bounds: np.ndarray, log_weights: np.ndarray) -> Iterator[tuple]:
+    """Each long word's index, its nodes after the start, and the log weights of the pieces that end at those."""
+    for word in np.flatnonzero(np.diff(bounds) > _LONG_WORD):
+        nodes = slice(bounds[word] + 1, bounds[word + 1])
+        longest = np.flatnonzero((edges[:, nodes] < len(log_weights) - 1).any(axis=1))[-1] + 1
+        yield word, nodes, log_weights[edges[:longest, nodes]]
+
+
+def _scan(weights: np.ndarray) -> np.ndarray:
+    """The forward values along one word, in a few times the square root of its length in steps.
+
+    What a stretch hands on is linear in the values of the few nodes before it. So each is first run from every one
+    of those alone. Chaining the results gives each its true start, from which they all run once more.
+    """
+    reach, size = weights.shape
+    length = isqrt(size) + 1
+    stretches = np.pad(weights, [(0, 0), (0, length**2 - size)]).reshape(reach, length, length).transpose(2, 0, 1)
+
+    def run(latest: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        latest, trail = list(latest), []
+        for step in stretches:
+            backs = np.flatnonzero(np.isfinite(step).any(axis=1))
+            latest = [_log_sum(np.stack([latest[back] + step[back] for back in backs])), *latest[:-1]]
+            trail.append(latest[0][0].copy())
+        return np.stack(latest), trail
+
+    alone = np.where(np.eye(reach), 0, -np.inf)
+    handed_on, starts = run(np.repeat(alone[..., None], length, axis=2))[0], [alone[0]]
+    for stretch in handed_on.T[:-1]:
+        starts.append(_log_sum(stretch + starts[-1][:, None]))
+    return np.stack(run(np.stack(starts, axis=1)[:, None])[1], axis=1).ravel()[:size]
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    greatest = terms.max(axis=0, initial=np.finfo(float).min)
+    with np.errstate(divide="ignore"):
+        return greatest + np.log(np.exp(terms - greatest).sum(axis=0))

@@ -47,6 +47,7 @@ class LanguageModel:
 
         Both scores are log10 probabilities of the whole text, the first from the word model and the second from
         the lattice. A null or empty text is the end token alone. Every row comes back once, whatever its id.
+        Other columns are dropped. Time and memory follow a text's length, even if it is one long word.
 
         The frequent words' counts are broadcast. Only the other words are joined to theirs, so the texts are
         not shuffled and the words that would be hot keys stay out of the join.

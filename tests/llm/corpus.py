@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
@@ -20,6 +21,8 @@ ODD_TEXTS = [None, "", " \t\n\r\v\f", "x", "\n\nÉté  ΣΟΦΌΣ\u00a0梦\u2028
 # Names that the operators use for their own working columns.
 CLASHING = ["row", "text_hash", "block", "node", "shard", "first", "removed", "_right_doc_id", "odd.name`"]
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 INSULTS = ["grubnik", "snorfle", "blatch", "wuzzock"]
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfklmnprstv" for vowel in "aeioué"]
@@ -76,6 +79,8 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
