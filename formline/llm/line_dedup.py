@@ -17,6 +17,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Returns every row, with `removed_lines`, the numbers from 0 of the lines that went. A text that is null or has
     too few lines is unchanged. Rows with the same id and text are one document and get the same result.
+    A text of any length is judged whole, and no rows give no rows.
 
     Only the first occurrence of a window is sent back to its document, which infers that its other windows are
     repeats. So nothing is joined on a window, and one that is everywhere is reduced before the shuffle.

@@ -39,7 +39,8 @@ def pack_documents(
 
     The cuts are optimal within each shard of about `shard_bytes` of text; the end of a shard can cost one more
     sequence. A null or empty text is just the end id. Repeated rows are packed as often as they occur, rows
-    that share an id are ordered by their ids' bytes, and null ids come last.
+    that share an id are ordered by their ids' bytes, and null ids come last. A long text runs over as many
+    sequences as it needs. Other columns are dropped, and no documents give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

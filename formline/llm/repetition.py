@@ -30,6 +30,7 @@ def judge_repetition(
 
     Occurrences may overlap, and the first one counts. A null or empty text measures 0 and is kept. Every row is
     judged alone and whole, with memory in proportion to its length, so ids and repeated rows do not matter.
+    No rows give no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -27,6 +27,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, shard_by
 
     A null or empty text is just the end id. Repeated rows are written as often as they occur, rows that share
     an id are ordered by their ids' bytes, and null ids come last. No documents give a folder without shards.
+    A text is never split between shards, however long it is, and other columns are not stored.
     """
     dtype = encoder.dtype
 

@@ -5,7 +5,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from math import ceil
 from pathlib import Path
 
@@ -55,6 +55,10 @@ _IS_PRINTABLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
 _STARTS_NO_SPACE = _IS_PRINTABLE | ((_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
 _IS_MARK = np.isin(_BYTES, list(b'!"#$%&()*+,-./:;=?'))
 _ENDS_SENTENCE = np.isin(_BYTES, list(b".!?"))
+_ENDS_LINE = (_BYTES >= 0x0A) & (_BYTES <= 0x0D)
+
+# Stops and separators beyond ASCII, which need no space after them: Chinese and Japanese, Indic, Arabic, Unicode's own.
+_OTHER_STOPS = [stop.encode() for stop in "。！？।؟۔\u2028\u2029"]
 
 
 class TextEncoder:
@@ -91,7 +95,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, with the end id, as bytes of `dtype`; and the ids before each of its sentence breaks.
 
-        A sentence breaks at the end of a line, and between `.`, `!` or `?` and a space.
+        A sentence breaks at the end of a line, between `.`, `!` or `?` and a space, and after a stop such as `。`.
+        Breaks are found in the text, so every tokenizer has them. A token across one starts the next sentence.
         """
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -106,13 +111,26 @@ class TextEncoder:
         text_bounds = id_bounds[np.searchsorted(cuts, bounds)]
         ids = np.insert(encoded.view(self.dtype), text_bounds[1:], self.end_id)
 
-        before, after = data[cuts[1:-1] - 1], data[cuts[1:-1]]
-        breaks = id_bounds[1:-1][(after == 0x0A) | ((after == 0x20) & _ENDS_SENTENCE[before])]
+        ends = _sentence_ends(data)
+        holders = np.searchsorted(cuts, ends, "right") - 1
+        breaks, is_inner = id_bounds[holders], ends > cuts[holders]
+        inner = fragments.indices.to_numpy()[holders[is_inner]], (ends - cuts[holders])[is_inner]
+        breaks[is_inner] += self._tokens_before(fragments.dictionary, *inner)
         breaks = breaks[run_starts(breaks) & (text_bounds[np.searchsorted(text_bounds, breaks)] != breaks)]
         places = breaks - text_bounds[np.searchsorted(text_bounds, breaks) - 1]
         sentence_breaks = as_lists(places.astype(np.int32), np.searchsorted(breaks, text_bounds))
         return as_binary(ids, text_bounds + np.arange(len(text_bounds))), sentence_breaks
 
+    def _tokens_before(self, fragments: pa.Array, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How many tokens of each numbered fragment end within so many bytes, by the library's offsets."""
+        order, counts = np.argsort(numbers), np.zeros(len(numbers), np.int64)
+        for start, stop in pairwise([*np.flatnonzero(run_starts(numbers[order])), len(order)]):
+            own, fragment = order[start:stop], fragments[numbers[order[start]]].as_py()
+            offsets = self._tokenizer.encode([fragment], is_pretokenized=True, add_special_tokens=False).offsets
+            characters = prefix_sums(np.frombuffer(fragment.encode(), np.uint8) & 0xC0 != 0x80)[places[own]]
+            counts[own] = np.maximum.accumulate([end for _, end in offsets]).searchsorted(characters, "right")
+        return counts
+
     def _encode_new(self, unseen: pa.Array) -> pa.Array:
         fragments = unseen.to_numpy(zero_copy_only=False)
         is_word = pc.match_substring_regex(unseen, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.can_cut
@@ -144,6 +162,7 @@ def tokenize_into_shards(docs: DataFrame, encoder: TextEncoder, shard_bytes: int
 
     Shards depend on the data alone, not on how it is partitioned. Rows that share an id share a shard,
     and null ids are in the last. Texts are tokenized where they are read, so only ids are shuffled afterwards.
+    Beyond `MAX_SHARDS`, which is 32 TiB of text in shards of 8 MiB, the shards and their tasks' memory grow instead.
     """
     shared = share(tune(docs.sparkSession, TEXT_BATCHES), (encoder, _first_ids(docs, shard_bytes)[1:]))
 
@@ -179,6 +198,18 @@ def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
     return np.sort(firsts.select("first_id").toArrow()["first_id"].to_numpy())
 
 
+def _sentence_ends(data: np.ndarray) -> np.ndarray:
+    gaps, leads = np.flatnonzero(data[1:] <= 0x20) + 1, np.flatnonzero(data >= min(_OTHER_STOPS)[0])
+    before, after = data[gaps - 1], data[gaps]
+    ends = [gaps[_ENDS_SENTENCE[before] | (_ENDS_LINE[after] & ~_ENDS_LINE[before])]]
+    for stop in _OTHER_STOPS:
+        starts = leads
+        for offset, byte in enumerate(stop):
+            starts = starts[data[starts + offset] == byte]
+        ends.append(starts + len(stop))
+    return np.sort(np.concatenate(ends))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Before a space that a word follows, around a line break between words, and before a mark after a letter."""
     spaces = np.flatnonzero(data[:-1] == 0x20)

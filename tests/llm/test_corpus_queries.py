@@ -3,21 +3,23 @@ import pytest
 import corpus_pipeline
 from formline.llm import queries
 from formline.workspace import stage
-from tests.compare import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, edited, insulting, prose, write_corpus
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, documents, edited, insulting, needs_tokenizers, prose, write_corpus
+from tests.llm.test_tokens import checksum, library_ids
 
 QUERIES = [
     queries.benchmark_contamination,
     queries.toxicity_scores,
     queries.repetition_quality,
-    queries.packed_sequences,
     queries.passage_dedup,
     queries.line_dedup,
     queries.url_verdicts,
-    queries.lattice_scores,
     queries.near_duplicates,
-    queries.wavelet_token_files,
-    corpus_pipeline.run,
+    queries.personal_data,
+    pytest.param(queries.packed_sequences, marks=needs_tokenizers),
+    pytest.param(queries.lattice_scores, marks=needs_tokenizers),
+    pytest.param(queries.wavelet_token_files, marks=needs_tokenizers),
+    pytest.param(corpus_pipeline.run, marks=needs_tokenizers),
 ]
 
 STATEMENTS = {
@@ -37,6 +39,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@needs_tokenizers
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     item, footer, one_line = prose(-1000, 30), "\nabout us\ncontact\nterms", prose(900, 300).replace("\n", " ")
     texts = {seed: insulting(seed) if seed % 4 == 0 else prose(seed) for seed in range(300)}
@@ -60,3 +63,26 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert set(rows) == kept, name
         if name == "line_dedup":
             assert (rows[300].text, rows[301].text, rows[301].n_chars) == (texts[300], prose(301), len(prose(301)))
+
+
+@needs_tokenizers
+def test_the_stages_need_only_an_id_and_a_text_and_keep_long_texts_and_null_ids(spark, tmp_path):
+    rows = [(1, prose(1, 60_000)), (None, prose(2)), (None, prose(3)), (4, None), (5, prose(5))]
+    # The folder has other texts under these ids, which must not be taken for their earlier versions.
+    folder = write_corpus(tmp_path, documents=[(1, prose(9, 70_000)), (5, prose(9, 70_000))])
+    docs = documents(spark, rows)
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        assert_same_rows(docs := stage(apply(spark, docs, folder)), rows)
+    pieces = corpus_pipeline.pack(spark, docs, folder)
+    assert_same_rows(pieces.where("start = 0").select("doc_id"), [(doc_id,) for doc_id, _ in rows])
+
+
+def test_the_run_packs_what_is_left_and_drops_a_copy_that_line_removal_has_gutted(spark, tmp_path):
+    lines, footer = [prose(seed, 12).replace("\n", " ") for seed in range(100, 130)], "\nabout us\ncontact\nterms"
+    copy = [edited(line, 1, 0) if number % 10 == 5 else line for number, line in enumerate(lines)]
+    texts = ["\n".join(lines) + footer, "\n".join(copy), prose(2) + footer, f"{prose(3)} Who wrote Hamlet?", None]
+    ids = library_ids("word_bpe_49k.json", 2, [(0, texts[0]), (2, prose(2)), (4, None)])
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=[(0, "Who wrote Hamlet?")])
+    offsets = [0, len(ids[0]), len(ids[0]) + len(ids[2])]
+    expected = [(doc_id, offset, checksum(own)) for (doc_id, own), offset in zip(ids.items(), offsets)]
+    assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id", "offset", "ids_crc32"), expected)

@@ -1,6 +1,8 @@
 import json
 import random
-from itertools import combinations, pairwise
+import zlib
+from collections import Counter
+from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +14,12 @@ from tokenizers import Tokenizer
 
 from formline.llm.fragment_cache import FragmentCache
 from formline.llm.packing import best_cuts, pack_documents
+from formline.llm.queries import packed_sequences, wavelet_token_files
 from formline.llm.token_files import TokenFiles, write_token_files
 from formline.llm.tokens import TextEncoder
 from formline.llm.wavelet import WaveletMatrix
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file, write_corpus
 
 TRICKY = [*" \n\t\r.,!-$<'aZé梦7Σ\u00a0\u2003\u3000\u0085\u0301\x1c", "'s", "'ll", "  ", "the", "<|endoftext|>", "🙂"]
 
@@ -69,6 +72,17 @@ def test_sentences_break_after_a_stop_and_at_a_line_end_but_not_in_a_number(enco
     assert breaks == [[], [len(plain_ids(head)) - 1 for head in heads], []]
 
 
+@pytest.mark.parametrize("normalizer", [{}, {"normalizer": {"type": "NFKC"}}])
+def test_every_script_line_ending_and_tokenizer_has_its_breaks(encoder, tmp_path, normalizer):
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(json.loads(encoder.definition) | normalizer))
+    library, own = Tokenizer.from_file(str(path)), TextEncoder(str(path), end_id=2)
+    texts = [["One line", "\r\nanother.", " End"], ["Первая строка", "\nвторая"], ["春天来了。", "花开了！", "好"]] * 2
+    heads = [["".join(parts[:count]) for count in range(1, len(parts))] for parts in texts]
+    expected = [[len(library.encode(head, add_special_tokens=False)) for head in own_heads] for own_heads in heads]
+    assert own.can_cut != bool(normalizer) and own.encode(pa.array(map("".join, texts)))[1].to_pylist() == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 15)), min_size=1, max_size=9))
 def test_the_cuts_cost_as_little_as_the_best_of_all_choices(steps):
@@ -137,3 +151,39 @@ def test_token_files_give_back_and_search_the_corpus(spark, cluttered, encoder,
     assert len(stored) == spark.read.parquet(path).count() > 2
     with pytest.raises(ValueError, match="lacks a shard"):
         [TokenFiles(spark, file) for file in stored[:2]]
+
+
+def test_different_texts_of_one_id_all_stay_in_one_order(spark, encoder, plain_ids, tmp_path):
+    rows = [(1, "one text"), (1, "and another")]
+    in_order = sorted((plain_ids(text) for _, text in rows), key=lambda ids: np.array(ids, encoder.dtype).tobytes())
+    expected = list(zip((0, len(in_order[0])), (np.array(ids, "<u4").tobytes() for ids in in_order)))
+    assert_same_rows(pack_documents(documents(spark, rows), encoder).select("offset", "ids"), expected)
+    files = write_token_files(documents(spark, rows[::-1]), str(tmp_path / "tokens"), encoder)
+    assert_same_rows(files.documents().select("start", "ids"), expected)
+
+
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def library_ids(name, end_id, rows):
+    library = Tokenizer.from_file(tokenizer_file(name))
+    return {doc_id: [*library.encode(text or "", add_special_tokens=False).ids, end_id] for doc_id, text in rows}
+
+
+def test_the_packing_report_tiles_sequences_of_4096_with_checksummed_pieces(spark, tmp_path):
+    ids, placed, filled = library_ids("word_bpe_49k.json", 2, ROWS[:-3]), Counter(), Counter()
+    report = packed_sequences(spark, write_corpus(tmp_path, documents=ROWS[:-3])).sort("sequence_id", "offset")
+    for doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset in report.collect():
+        assert (start, offset, doc_tokens) == (placed[doc_id], filled[sequence_id], len(ids[doc_id]))
+        assert ids_crc32 == checksum(ids[doc_id][start : start + length])
+        placed[doc_id] += length
+        filled[sequence_id] += length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()} and 4_080 < max(filled.values()) <= 4_096
+
+
+def test_the_token_report_places_and_checksums_each_document_with_end_id_0(spark, tmp_path):
+    ids = library_ids("byte_bpe_50k.json", 0, ROWS[:-3])
+    starts = accumulate(map(len, ids.values()), initial=0)
+    expected = [(doc_id, start, len(own), checksum(own)) for (doc_id, own), start in zip(ids.items(), starts)]
+    assert_same_rows(wavelet_token_files(spark, write_corpus(tmp_path, documents=ROWS[-4::-1])), expected)
