@@ -71,14 +71,36 @@ def unpivot_sides(
     return matches.select(*keep, F.inline(F.array(*halves)))
 
 
-def one_side(team_rows: DataFrame, side: Side, naming: SideNaming = prefixed) -> DataFrame:
-    """One side of a table with a row per team and round, with its team and values named for that side."""
-    values = {name: naming(name, side) for name in team_rows.columns if name not in TEAM_ROUND}
+def one_side(team_rows: DataFrame, side: Side, naming: SideNaming = prefixed, keep: Sequence[str] = ()) -> DataFrame:
+    """One side of a table with a row per team and round, with its team and all values but `keep` named for it."""
+    values = {name: naming(name, side) for name in team_rows.columns if name not in (*TEAM_ROUND, *keep)}
     return rename_columns(filter_side(team_rows, side), {"team": side.team, **values})
 
 
+class SideStore:
+    """How `attach_sides` keeps and joins team rows: in a folder per side, leaving hot keys for Spark to split."""
+
+    own_columns: Sequence[str] = ()
+
+    def stage(self, team_rows: DataFrame) -> DataFrame:
+        """The rows, stored, with the store's `own_columns`."""
+        return stage(team_rows, SIDE)
+
+    def each_once(self, side_rows: DataFrame) -> DataFrame:
+        """Stored rows without any copies that the store has made."""
+        return side_rows
+
+    def join(self, matches: DataFrame, side_rows: DataFrame, side: Side, keys: Sequence[str], how: str) -> DataFrame:
+        """An inner or left join with one side's stored rows, in which null keys match."""
+        return join_on(matches, side_rows, keys, how)
+
+
 def attach_sides(
-    matches: DataFrame, team_rows: DataFrame, naming: SideNaming, keep_unpaired: bool = True
+    matches: DataFrame,
+    team_rows: DataFrame,
+    naming: SideNaming,
+    keep_unpaired: bool = True,
+    store: SideStore = SideStore(),
 ) -> DataFrame:
     """Join the home team's row, then the away team's row, to each match by year, round and team.
 
@@ -86,22 +108,25 @@ def attach_sides(
     A match needs both rows to appear. With `keep_unpaired`, each join keeps all rows of its side, so
     the result follows the away rows: one that finds no match stays, with the match's columns null.
 
-    `team_rows` are staged by side, so the work behind them is done once and each side's values are read once.
+    `team_rows` are put in the `store`, so the work behind them is done once and each side's values are read once.
     The rows without a match are found from the keys alone and appended to the matches as stand-ins. That
-    leaves two joins with the matches on the left, where Spark can split a hot key.
+    leaves two joins with the matches on the left, where a hot key can be split.
     """
-    team_rows = stage(team_rows.where(F.col(SIDE).isin(SIDE_LABELS)), SIDE)
-    home, away = (one_side(team_rows, side, naming).withColumnRenamed(SIDE, suffixed(SIDE, side)) for side in SIDES)
+    team_rows = store.stage(team_rows.where(F.col(SIDE).isin(SIDE_LABELS)))
+    home, away = (
+        one_side(team_rows, side, naming, store.own_columns).withColumnRenamed(SIDE, suffixed(SIDE, side))
+        for side in SIDES
+    )
     if not keep_unpaired:
-        return join_on(join_on(matches, home, _HOME_KEYS), away, _AWAY_KEYS)
+        return store.join(store.join(matches, home, HOME, _HOME_KEYS, "inner"), away, AWAY, _AWAY_KEYS, "inner")
 
     wants_home = {"_wants_home": F.lit(True)}
     listed = matches.select(*_HOME_KEYS, AWAY.team).distinct().withColumn("_listed", F.lit(True))
-    pairs = join_on(home.select(*_HOME_KEYS).withColumns(wants_home), listed, _HOME_KEYS, "left")
-    pairs = join_on(away.select(*_AWAY_KEYS), pairs, _AWAY_KEYS, "left")
+    pairs = join_on(store.each_once(home).select(*_HOME_KEYS).withColumns(wants_home), listed, _HOME_KEYS, "left")
+    pairs = join_on(store.each_once(away).select(*_AWAY_KEYS), pairs, _AWAY_KEYS, "left")
     stand_ins = stage(pairs.where("_listed IS NULL").drop("_listed"))
 
     rows = union_by_name([matches.withColumns(wants_home), stand_ins])
-    rows = join_on(rows, home.withColumns(wants_home), [*_HOME_KEYS, *wants_home], "left")
+    rows = store.join(rows, home.withColumns(wants_home), HOME, [*_HOME_KEYS, *wants_home], "left")
     rows = rows.where(f"_wants_home IS NULL OR {suffixed(SIDE, HOME)} IS NOT NULL").drop(*wants_home)
-    return join_on(rows, away, _AWAY_KEYS)
+    return store.join(rows, away, AWAY, _AWAY_KEYS, "inner")

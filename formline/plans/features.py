@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.metrics import METRICS
+from formline.operators.buckets import TeamBuckets
 from formline.operators.joins import join_on
 from formline.operators.reshape import pack
 from formline.operators.sides import HOME, SIDE, SIDES, TEAM_ROUND, attach_sides, suffixed, unpivot_sides
@@ -23,7 +24,7 @@ def match_features(fixtures: DataFrame, venue_rules: DataFrame, form: DataFrame)
 
     Only the form is known before a match. Scores, `hdiff` and the win labels are its outcome.
     """
-    return attach_sides(preprocess_fixtures(fixtures, venue_rules), form, suffixed)
+    return attach_sides(preprocess_fixtures(fixtures, venue_rules), form, suffixed, store=TeamBuckets(fixtures))
 
 
 def pack_form(flat_features: DataFrame) -> DataFrame:

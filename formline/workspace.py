@@ -4,9 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from formline.functions.sql_text import quoted
 from formline.sources.folders import Location, OwnFolder
@@ -55,11 +57,28 @@ class Scratch:
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `rows`, with a folder for each value of `partition_by` if given, and read them back."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = self._new_path()
         rows.write.parquet(path, partitionBy=partition_by)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
+    def stage_counting(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Like `stage`, and count in the same pass the rows that meet `condition`."""
+        measured = Observation()
+        stored = self.stage(rows.observe(measured, F.count_if(F.expr(condition)).alias("rows")))
+        return stored, measured.get["rows"]
+
+    def stage_in_buckets(self, rows: DataFrame, buckets: int, keys: Sequence[str], order_by: str) -> DataFrame:
+        """Like `stage`, in buckets that a join on `keys` reads without a shuffle.
+
+        Spark knows of buckets only through its catalog, so the files are entered there for a moment.
+        """
+        spark, name = rows.sparkSession, f"formline_{uuid.uuid4().hex}"
+        rows.write.bucketBy(buckets, *keys).sortBy(order_by).saveAsTable(name, "parquet", path=self._new_path())
+        stored = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def discard(self) -> None:
         """Remove the tables. Nothing may read them afterwards."""
         self._folder.discard()
@@ -70,6 +89,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.discard()
 
+    def _new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
 
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):

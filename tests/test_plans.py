@@ -4,11 +4,14 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from formline import workspace
 from formline.metrics import BASIC, pick
+from formline.operators.buckets import TeamBuckets
 from formline.operators.lookups import canonical_names
-from formline.operators.sides import attach_sides, suffixed
+from formline.operators.sides import attach_sides, suffixed, unpivot_sides
+from formline.plans.features import match_features
 from formline.plans.form import team_form
 from formline.plans.history import head_to_head, team_matches
 from formline.plans.lineups import experienced_team_stats
@@ -130,6 +133,32 @@ def test_a_hot_fixture_key_is_split_in_both_joins(one_match_listed_often, plan_o
     assert plan_of(joined).count("Join(skew=true)") >= 2
 
 
+def test_form_is_shuffled_neither_into_its_buckets_nor_out_of_them(spark, sample, plan_of, settings, monkeypatch):
+    def note_plan(scratch, rows, *layout, stage_in_buckets=workspace.Scratch.stage_in_buckets):
+        written.append(plan_of(rows))
+        return stage_in_buckets(scratch, rows, *layout)
+
+    written, form = [], team_form(team_stats(sample.players, sample.aliases, pick("goals")))
+    monkeypatch.setattr(workspace.Scratch, "stage_in_buckets", note_plan)
+    with settings(NO_BROADCAST):
+        steps = plan_of(match_features(sample.fixtures, sample.venue_rules, form)).splitlines()
+    scans = [number for number, step in enumerate(steps) if "FileScan" in step and "cum_metrics" in step]
+    assert len(scans) == 2 and written[0].count("Exchange hashpartitioning") == 2 and not spark.catalog.listTables()
+    for scan in scans:
+        assert "Bucketed: true" in steps[scan] and re.findall(r"Sort |Exchange ", "".join(steps[:scan]))[-1] == "Sort "
+
+
+def test_a_hot_teams_fixtures_are_dealt_over_the_buckets(one_match_listed_often, settings):
+    sides = unpivot_sides(one_match_listed_often, ["year", "round"]).distinct()
+    team_rows = sides.union(sides.withColumn("round", F.lit(None))).withColumn("goals", F.hash("team", "round"))
+    buckets = TeamBuckets(one_match_listed_often, block_rows=200)
+    with settings(NO_BROADCAST):
+        joined = attach_sides(one_match_listed_often, team_rows, suffixed, store=buckets)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 20_000 / 4
+    assert_same_rows(joined, attach_sides(one_match_listed_often, team_rows, suffixed))
+
+
 def test_a_hot_pair_of_teams_is_split(one_match_listed_often, plan_of, settings):
     with settings(ANY_SKEW_COUNTS):
         records = head_to_head(one_match_listed_often)
