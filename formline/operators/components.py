@@ -20,8 +20,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.stage(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-        if links.isEmpty():
+        links, count = scratch.stage_counting(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        if not count:
             return links.toDF("node", "component").limit(0)
 
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")

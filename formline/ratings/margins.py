@@ -2,10 +2,13 @@
 
 The ratings solve (L + I) x = b, where L is the Laplacian of the season's matches and b holds each team's total
 margin. Conjugate gradients solve that with joins, with step sizes for each season's pool of linked teams. They are
-preconditioned by exact solutions for blocks of teams that fit a task. A pool that is one block therefore
-converges in one step, and each pool leaves the loop as soon as it has converged.
+preconditioned by exact solutions for blocks of teams that fit a task. A pool that is one block is therefore
+solved before the first step, and any other leaves the loop as soon as it has converged. A step needs just one sum
+over each pool (Chronopoulos and Gear, 1989).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,64 +25,81 @@ from formline.workspace import Scratch, stage
 # No rating is further from the exact one than the largest residual, so this bounds the error in points.
 TOLERANCE = 1e-6
 
+_STATE = ["rating", "guess", "direction", "response", "energy", "size"]
+
 
 def margin_ratings(fixtures: DataFrame, block_matches: int = BLOCK_MATCHES) -> DataFrame:
     """One row per year and team with its played `matches` and its `rating`. A year's ratings sum to 0."""
-    links = stage(_links(fixtures, block_matches))
-    totals = links.groupBy(*TEAM_SEASON, POOL, UNIT)
-    teams = totals.agg(F.sum("meetings").alias("matches"), F.sum("lead").alias("residual"))
-    teams = teams.withColumns(dict.fromkeys(["rating", "guess", "direction", "energy"], F.lit(0.0)))
-
-    solved, earlier = [], Scratch(fixtures.sparkSession)
-    while not solved or not teams.isEmpty():
-        scratch = Scratch(fixtures.sparkSession)
-        with earlier:
-            teams = _step(teams, links, scratch)
-        solved.append(stage(teams.where("converged").select(*TEAM_SEASON, "matches", "rating")))
-        teams, earlier = teams.where("NOT converged").drop("converged"), scratch
-    earlier.discard()
+    with Scratch(fixtures.sparkSession) as inputs:
+        links = _links(fixtures, block_matches, inputs)
+        totals = links.groupBy(*TEAM_SEASON, POOL, UNIT, (F.col("blocks") == 1).alias("converged"))
+        teams = totals.agg(F.sum("meetings").alias("matches"), F.sum("lead").alias("residual"))
+        teams = _with_guess(teams.withColumns(dict.fromkeys(_STATE, F.lit(0.0))), links)
+        teams, unsolved = Scratch(fixtures.sparkSession).stage_counting(teams, "NOT converged")
+        solved = [teams.where("converged").select(*TEAM_SEASON, "matches", F.col("guess").alias("rating"))]
+        if unsolved:
+            solved += _iterated(teams, inputs.stage(links.where("blocks > 1")))
     return union_by_name(solved)
 
 
-def _links(fixtures: DataFrame, block_matches: int) -> DataFrame:
-    """Each pairing from both ends, with the team's unit and whether the opponent is in the same one."""
-    pairings = stage(
+def _links(fixtures: DataFrame, block_matches: int, scratch: Scratch) -> DataFrame:
+    """Each pairing from both ends, with its pool's `blocks`, the team's unit and whether the opponent is in it too."""
+    pairings, size = scratch.stage_counting(
         fixtures.where(f"{IS_PLAYED} AND {HAS_TWO_TEAMS}")
         .groupBy("year", "hteam", "ateam")
         .agg(F.count("*").alias("meetings"), F.sum(F.col("hscore").cast("double") - F.col("ascore")).alias("lead"))
     )
-    pooled = stage(with_pool(pairings, ["year"]).withColumn("deficit", -F.col("lead")))
-    pooled = _per_pool(pooled, "blocks", F.ceil(F.count("*") / block_matches))
+    pooled = scratch.stage(with_pool(pairings, ["year"]).withColumn("deficit", -F.col("lead")))
+    pooled = _per_pool(pooled, blocks=F.ceil(F.count("*") / block_matches))
     paired = {"opponent": (AWAY.team, HOME.team), "lead": ("lead", "deficit")}
-    sides, size = unpivot_sides(pooled, ["year", POOL, "blocks", "meetings"], paired), pairings.count()
+    kept = ["year", POOL, "blocks", "meetings"]
+    sides = unpivot_sides(pooled, kept, paired)
     own, other = (unit_of(sides, F.pmod(F.hash(team), "blocks"), size, block_matches) for team in ("team", "opponent"))
-    return sides.select(*TEAM_SEASON, POOL, *paired, "meetings", own.alias(UNIT), (own == other).alias("is_inside"))
+    return sides.select(*kept, "team", *paired, own.alias(UNIT), (own == other).alias("is_inside"))
 
 
-def _step(teams: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    residual, direction = F.col("residual"), F.col("direction")
+def _iterated(teams: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
+    """The ratings of the pools that each step brings to convergence."""
+    earlier, unsolved = Scratch(teams.sparkSession), True
+    while unsolved:
+        scratch = Scratch(teams.sparkSession)
+        with earlier:
+            moved = _with_guess(_step(teams.where("NOT converged"), links), links)
+            teams, unsolved = scratch.stage_counting(moved, "NOT converged")
+        yield stage(teams.where("converged").select(*TEAM_SEASON, "matches", "rating"))
+        earlier = scratch
+    earlier.discard()
+
+
+def _with_guess(teams: DataFrame, links: DataFrame) -> DataFrame:
     inside = links.where("is_inside").select(UNIT, *TEAM_SEASON, "opponent", "meetings")
     inside = inside.toDF("unit", "season", "one", "opponent", "meetings")
-    teams = scratch.stage(teams.groupBy(UNIT).cogroup(inside.groupBy("unit")).applyInPandas(_solve_unit, teams.schema))
+    return teams.groupBy(UNIT).cogroup(inside.groupBy("unit")).applyInPandas(_solve_unit, teams.schema)
+
 
-    teams = _per_pool(teams.withColumnRenamed("energy", "previous"), "energy", F.sum(residual * F.col("guess")))
-    teams = teams.withColumn("direction", F.col("guess") + _ratio("energy", "previous") * direction).drop("previous")
-    opponents = teams.select("year", F.col("team").alias("opponent"), "direction")
+def _step(teams: DataFrame, links: DataFrame) -> DataFrame:
+    residual, guess, new_energy = F.col("residual"), F.col("guess"), F.col("new_energy")
+    opponents = teams.select("year", F.col("team").alias("opponent"), "guess")
     pulls = join_on(links, opponents, ["year", "opponent"]).groupBy(*TEAM_SEASON)
-    teams = teams.join(pulls.agg(F.sum(F.col("meetings") * direction).alias("pull")), TEAM_SEASON)
-    teams = scratch.stage(teams.withColumn("response", (F.col("matches") + 1) * direction - F.col("pull")))
+    pulled = teams.drop("converged").join(pulls.agg(F.sum(F.col("meetings") * guess).alias("pull")), TEAM_SEASON)
+    effect = (F.col("matches") + 1) * guess - F.col("pull")
+    sums = {"new_energy": F.sum(residual * guess), "curvature": F.sum(effect * guess)}
+    pulled = _per_pool(pulled, **sums, converged=F.max(F.abs(residual)) <= TOLERANCE)
 
-    teams, size = _per_pool(teams, "curvature", F.sum(direction * F.col("response"))), _ratio("energy", "curvature")
-    moved = {"rating": F.col("rating") + size * direction, "residual": residual - size * F.col("response")}
-    teams = teams.withColumns(moved).drop("pull", "response", "curvature")
-    return scratch.stage(_per_pool(teams, "converged", F.max(F.abs(residual)) <= TOLERANCE))
+    carry = _ratio(new_energy, F.col("energy"))
+    size = _ratio(new_energy, F.col("curvature") - carry * _ratio(new_energy, F.col("size")))
+    size = F.when(F.col("converged"), 0.0).otherwise(size)
+    direction, response = guess + carry * F.col("direction"), effect + carry * F.col("response")
+    moved = {"rating": F.col("rating") + size * direction, "residual": residual - size * response}
+    carried = {"direction": direction, "response": response, "energy": new_energy, "size": size}
+    return pulled.withColumns(moved | carried).select(*teams.columns)
 
 
-def _per_pool(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
-    return join_on(rows, rows.groupBy(POOL).agg(aggregate.alias(name)), [POOL])
+def _per_pool(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    return join_on(rows, rows.groupBy(POOL).agg(*(value.alias(name) for name, value in aggregates.items())), [POOL])
 
 
-def _ratio(numerator: str, denominator: str) -> Column:
+def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
