@@ -204,9 +204,9 @@ class LiveTable:
         keys = list(dict.fromkeys([self.files.column, *self.keys]))
         self.files.compact(seasons_of(rows, self.files.column), lambda old: newest_per_key(old, keys, self.version))
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return newest_per_key(self.files.read(), self.keys, self.version).where(self.is_present).drop(DELIVERY)
+    def read(self, seasons: Collection[int] | None = None) -> DataFrame:
+        """The current row of each key. Read only some `seasons` of a table whose keys never move between them."""
+        return newest_per_key(self.files.read(seasons), self.keys, self.version).where(self.is_present).drop(DELIVERY)
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from formline.jobs.archive import VERSION
 from formline.operators.sides import unpivot_sides
 from formline.operators.versions import newest_per_key
-from formline.plans.fixtures import IS_PLAYED, with_outcome
-from formline.plans.history import HOME_OR_AWAY, team_matches
+from formline.plans.fixtures import IS_PLAYED, with_outcome, with_start
+from formline.plans.history import HOME_OR_AWAY
+from formline.sources.folders import Location
 from formline.sources.schemas import DATE, DOUBLE, FIXTURE_UPDATES, INT, LONG, TEXT, struct
-from formline.sources.tables import LiveTable, SeasonTable, numbered
+from formline.sources.tables import LiveTable, SeasonTable, numbered, seasons_of
 from formline.streaming.runner import follow
 from formline.workspace import Scratch
 
@@ -20,6 +21,10 @@ _SCORELINE = {
     name: FIXTURE_UPDATES[name].dataType
     for name in ("id", "update_id", "updated", "year", "round", "hteam", "ateam", "hscore", "ascore", "complete")
 }
+_VERSIONED = {name: _SCORELINE[name] for name in ("id", *VERSION)}
+_MATCH_TEAMS = struct(**_VERSIONED, hteam=TEXT, ateam=TEXT, bucket=INT)
+_SIDES = struct(**_VERSIONED, team=TEXT, home_or_away=TEXT, date=DATE, goals=INT, bucket=INT)
+_SIDE_KEY = ["team", "id", HOME_OR_AWAY]
 
 
 def live_results(spark: SparkSession, output: str) -> LiveTable:
@@ -49,28 +54,37 @@ def follow_rolling_goals(
 ) -> StreamingQuery:
     """Keep `live_rolling_goals` current. A correction withdraws whatever the older version contributed.
 
-    Teams are hashed into so many `buckets`, the unit of compaction. The number may change between runs.
+    Each team's matches are kept in one of so many `buckets`, and so is an index from each match to its teams. A batch
+    reads only the buckets of its own matches and teams. Their number is fixed by the first run.
     """
-    schema = struct(**_SCORELINE, localtime=TEXT, hgoals=INT, agoals=INT)
+    path = f"{output}/live_rolling_goals"
+    setting = Location(updates.sparkSession, f"{path}_buckets")
+    if not setting.publish_text(str(buckets)) and int(setting.read_text()) != buckets:
+        raise ValueError(f"{path} was started with {setting.read_text()} buckets")
+
+    def in_bucket(rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+
+    def around(table: LiveTable, rows: DataFrame, key: str) -> DataFrame:
+        return table.read(seasons_of(rows, "bucket")).join(rows, key, "semi")
 
     def store(batch_rows: DataFrame, batch: int) -> None:
         spark = batch_rows.sparkSession
-        matches = LiveTable(SeasonTable(spark, f"{output}/live_rolling_goals_matches", schema), ["id"], VERSION)
-        matches.files.recover()
+        index = LiveTable(SeasonTable(spark, f"{path}_index", _MATCH_TEAMS, "bucket"), ["id"], VERSION)
+        sides = LiveTable(SeasonTable(spark, f"{path}_sides", _SIDES, "bucket"), _SIDE_KEY, VERSION, "date IS NOT NULL")
+        index.files.recover()
         with Scratch(spark) as scratch:
-            versions = scratch.stage(newest_per_key(batch_rows, ["id"], VERSION))
-            known = matches.files.read().unionByName(versions)
-            listed = unpivot_sides(known, ["id"])
-            teams = scratch.stage(listed.join(versions, "id", "semi").select("team").dropna().distinct())
-            played = scratch.stage(listed.join(teams, "team", "semi").select("id").distinct())
-            current = newest_per_key(known.join(played, "id", "semi"), ["id"], VERSION)
-            averages = recent_goals(scratch.stage(_finished_sides(current).join(teams, "team", "semi")))
-            rows = teams.join(averages, "team", "left").withColumn("bucket", F.pmod(F.hash("team"), F.lit(buckets)))
-            # The averages go first: the stored matches are what tells a replay which teams a correction left.
+            versions = scratch.stage(in_bucket(newest_per_key(batch_rows, ["id"], VERSION), "id"))
+            changes = scratch.stage(in_bucket(_changed_sides(versions, around(index, versions, "id")), "team"))
+            sides.upsert(changes)
+            averages = recent_goals(scratch.stage(around(sides, changes, "team")))
+            rows = changes.select("team", "bucket").distinct().join(averages, "team", "left")
+            # The index goes last: it is what tells a replay which teams a correction left.
             live_rolling_goals(spark, output).upsert(numbered(scratch.stage(rows), batch))
-            matches.upsert(versions)
+            index.upsert(versions)
 
-    return follow(updates.select(*schema.names), store, f"{output}/_progress/live_rolling_goals", interval)
+    needed = updates.select(*_SCORELINE, "localtime", "hgoals", "agoals")
+    return follow(needed, store, f"{output}/_progress/live_rolling_goals", interval)
 
 
 def recent_goals(sides: DataFrame) -> DataFrame:
@@ -83,5 +97,15 @@ def recent_goals(sides: DataFrame) -> DataFrame:
     return careers.join(averages, "team")
 
 
-def _finished_sides(matches: DataFrame) -> DataFrame:
-    return team_matches(matches.where(f"complete = 100 AND {IS_PLAYED}")).where("date IS NOT NULL")
+def _changed_sides(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sides of the `versions` that are not older than the `stored` ones, and those of the teams that they replace.
+
+    A side that does not count, or no longer does, has no date.
+    """
+    before = stored.select("id", F.struct(*VERSION).alias("stored"), F.struct("hteam", "ateam").alias("teams"))
+    current = versions.join(before, "id", "left").where(F.isnull("stored") | (F.struct(*VERSION) >= F.col("stored")))
+    date = F.when(F.expr(f"complete = 100 AND {IS_PLAYED}"), F.col("date")).alias("date")
+    paired = {"goals": ("hgoals", "agoals"), "replaced": ("teams.hteam", "teams.ateam")}
+    sides = unpivot_sides(with_start(current), ["id", *VERSION, date], paired, HOME_OR_AWAY)
+    both = "stack(2, team, date, nullif(replaced, team), date(NULL)) AS (team, date)"
+    return sides.selectExpr("id", HOME_OR_AWAY, *VERSION, "goals", both).where("team IS NOT NULL")

@@ -8,6 +8,7 @@ import pytest
 from formline.cli import main
 from formline.queries import streams
 from formline.sources.feeds import Feeds
+from formline.sources.tables import SeasonTable
 from formline.streaming import delay, ingest, results, teams, weather
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.league import awkward_league, player, update, write_feeds
@@ -85,6 +86,24 @@ def test_a_one_row_batch_writes_only_its_own_keys_and_leaves_no_scratch(spark, t
     assert set(shared.rglob("part-*")) <= scratch
 
 
+def test_a_one_row_batch_reads_only_the_buckets_of_its_match_and_teams(spark, tmp_path, monkeypatch):
+    def follow(rows, **options):
+        feeds = Feeds(spark, write_feeds(tmp_path / "in", fixture_updates=rows))
+        results.follow_rolling_goals(feeds.stream("fixture_updates"), str(tmp_path), **options).awaitTermination()
+
+    def note_files(table, seasons=None, read=SeasonTable.read):
+        opened.update(Path(file).parent for file in read(table, seasons).inputFiles())
+        return read(table, seasons)
+
+    opened = set()
+    follow([update(n, n, hteam=f"Home {n}", ateam=f"Away {n}") for n in range(200)])
+    monkeypatch.setattr(SeasonTable, "read", note_files)
+    follow([update(900, 7, 1, hteam="Home 7", ateam="Away 7")])
+    assert 2 <= len(opened) <= 3 and len(list(tmp_path.glob("live_rolling_goals_*/bucket=*"))) == 32
+    with pytest.raises(ValueError, match="started with 16 buckets"):
+        follow([], buckets=4)
+
+
 def test_weather_state_is_on_disk_in_a_plain_session(spark, tmp_path, awkward_folder):
     feeds = Feeds(spark.newSession(), awkward_folder)
     query = weather.follow_match_weather(feeds.stream("fixtures"), feeds.stream("match_results"), str(tmp_path))
