@@ -61,6 +61,15 @@ def build_cascade(universe: DataFrame, min_bits: int = _MIN_BITS) -> list[BloomL
             undecided = scratch.stage(undecided.where(is_held | levels[-1].accepts(F.col("key"))))
 
 
+def may_be_among(keys: DataFrame, count: int, key: Column, max_bytes: int = 2**23) -> Column:
+    """True for each of the `count` `keys` and for one other value in thirty, or more once `max_bytes` are too few.
+
+    In front of a join, this spares most of the rows without a partner the shuffle.
+    """
+    size = min(ceil(10 * count / _BITS_PER_BYTE) + 1, max_bytes)
+    return _build_level(keys.toDF("key"), seed=0, hashes=2, size=size).accepts(key)
+
+
 def is_listed(levels: list[BloomLevel], key: Column) -> Column:
     """Whether a key of the universe is listed. The answer for any other key is arbitrary."""
     refusals = [F.when(~level.accepts(key), number % 2 == 1) for number, level in enumerate(levels)]

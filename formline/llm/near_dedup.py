@@ -12,13 +12,16 @@ one class, yet no bucket is capped, collected or expanded into pairs:
    of bounded size.
 """
 
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.arrays import as_lists, chunks, prefix_sums
+from formline.llm.arrays import as_lists, chunks, prefix_sums, run_starts
+from formline.llm.bloom_cascade import may_be_among
 from formline.llm.frames import unwrapped, with_text_measures, wrapped
 from formline.llm.order_minhash import OrderMinHash, hashed_words, labelled_grams
 from formline.operators.components import connected_components
@@ -34,6 +37,9 @@ _WORDS_PER_TEXT = 128
 # A cell with a single host can be this much smaller, since only that host is copied into the others.
 _STAR_CELLS = 16
 
+# Most cells hold two or three texts, so several go to Python together.
+_SEATS_PER_CALL = 32
+
 
 def near_duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), cell_words: int = 2**18
@@ -97,10 +103,13 @@ def _components(
 ) -> DataFrame:
     """The `component` of each `node` that has a near copy, or one of the exact `copies`."""
     members = entries.select("entry", F.explode("sketch").alias("bucket"))
-    shared = scratch.stage(members.groupBy("bucket").count().where("count > 1").drop("count"))
-    members = scratch.stage(join_on(members, shared, ["bucket"], "semi").join(entries.select("entry", "node"), "entry"))
+    shared, count = scratch.stage_counting(members.groupBy("bucket").count().where("count > 1").drop("count"))
+    members = join_on(members.where(may_be_among(shared, count, F.col("bucket"))), shared, ["bucket"], "semi")
+    members = scratch.stage(members.join(entries.select("entry", "node"), "entry"))
     involved = entries.select("entry", "node", "text_hash", "size").join(members.select("entry").distinct(), "entry")
-    candidates = scratch.stage(texts.join(scratch.stage(involved), ["node", "text_hash"]).drop("text_hash"))
+    involved, count = scratch.stage_counting(involved)
+    texts = texts.where(may_be_among(involved.select("node"), count, F.col("node")))
+    candidates = scratch.stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
 
     leaders = members.groupBy("bucket").agg(F.min_by("entry", "node").alias("leader"))
     followers = join_on(members, leaders, ["bucket"]).where("entry != leader").groupBy("entry")
@@ -177,13 +186,18 @@ def _links(
 ) -> DataFrame:
     """Links between components. A large team is cut into cells, each with all its hosts and some of its visitors."""
 
-    def link(cell: pa.Table) -> pa.Table:
-        sequences = [words for chunk in chunks(cell["text"]) for words in hashed_words(chunk)]
-        pairs = method.link(sequences, cell["component"].to_numpy(), np.flatnonzero(cell["is_host"].to_numpy()))
+    def link(cells: pa.Table) -> pa.Table:
+        cells, pairs = cells.sort_by([("team", "ascending"), ("part", "ascending")]), []
+        sequences = [words for chunk in chunks(cells["text"]) for words in hashed_words(chunk)]
+        team, part, component, is_host = (cells[name].to_numpy() for name in ("team", "part", "component", "is_host"))
+        for own in starmap(slice, pairwise([*np.flatnonzero(run_starts(team) | run_starts(part)), len(cells)])):
+            pairs += method.link(sequences[own], component[own], np.flatnonzero(is_host[own]))
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     placed = _with_parts(scratch.stage(teams.join(candidates.select("entry", "size"), "entry")), "team", cell_words)
     parts = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     seats = placed.select("team", "entry", "component", "is_host", F.explode(parts).alias("part"))
-    cells = seats.join(candidates.select("entry", "text"), "entry").groupBy("team", "part")
-    return scratch.stage(cells.applyInArrow(link, "a long, b long"))
+    seats, count = scratch.stage_counting(seats)
+    bundle = F.pmod(F.xxhash64("team", "part"), F.lit(count // _SEATS_PER_CALL + 1))
+    bundles = seats.join(candidates.select("entry", "text"), "entry").withColumn("bundle", bundle).groupBy("bundle")
+    return scratch.stage(bundles.applyInArrow(link, "a long, b long"))
