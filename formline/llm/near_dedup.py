@@ -4,10 +4,11 @@ Texts that share an Order MinHash signature form a bucket. Every two texts of a
 one class, yet no bucket is capped, collected or expanded into pairs:
 
 1. Exact copies are reduced to one entry, that of their least id.
-2. Each entry is aligned with one other: the one that most often has the least id in its buckets. That joins nearly
-   all of a family of copies, however large, and settles the buckets whose texts are now in one component.
-3. An entry leaves the other buckets if too few of its runs of three words occur outside its own component for any
-   further link. That settles the buckets of texts that merely share a passage.
+2. Each entry is aligned with at most two others: the one that most often has the least id in its buckets, and the
+   one that has it in its smallest. That joins nearly all of a family of copies, however large, and settles the
+   buckets whose texts are now in one component.
+3. An entry leaves the other buckets if too few of its runs of three, two or one words occur in the other components
+   there for any further link. That settles the buckets of texts that merely share a passage.
 4. In what remains, each entry outside a bucket's largest component is held against the whole bucket, in cells
    of bounded size.
 """
@@ -28,8 +29,8 @@ from formline.operators.components import connected_components
 from formline.operators.joins import join_on
 from formline.workspace import Scratch, stage
 
-# Longer runs would say less, since one edit spoils more of them, and shorter ones occur everywhere.
-_RUN_WORDS = 3
+# One edit spoils fewer short runs than long ones, but short ones are rare only once few texts are left.
+_RUN_WORDS = (3, 2, 1)
 
 # What a text weighs in a cell beyond its words, which bounds a cell's rows too.
 _WORDS_PER_TEXT = 128
@@ -39,6 +40,7 @@ _STAR_CELLS = 16
 
 # Most cells hold two or three texts, so several go to Python together.
 _SEATS_PER_CALL = 32
+_SEAT = ["team", "component", "is_host", "part", "cell"]
 
 
 def near_duplicate_classes(
@@ -111,20 +113,23 @@ def _components(
     texts = texts.where(may_be_among(involved.select("node"), count, F.col("node")))
     candidates = scratch.stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
 
-    leaders = members.groupBy("bucket").agg(F.min_by("entry", "node").alias("leader"))
+    leaders = members.groupBy("bucket").agg(F.min_by("entry", "node").alias("leader"), F.count("*").alias("texts"))
     followers = join_on(members, leaders, ["bucket"]).where("entry != leader").groupBy("entry")
-    choices = followers.agg(F.mode("leader", deterministic=True).alias("team"))
+    choices = followers.agg(F.array(F.mode("leader", deterministic=True), F.min_by("leader", "texts")).alias("leaders"))
+    choices = choices.select("entry", F.explode("leaders").alias("team"))
     stars = choices.selectExpr("team", "stack(2, entry, false, team, true) AS (entry, is_host)").distinct()
     stars = stars.join(candidates.selectExpr("entry", "node AS component"), "entry")
     links = _links(stars, candidates, method, cell_words // _STAR_CELLS + 1, scratch)
     components = scratch.stage(connected_components(links.union(copies)))
 
     unsettled = _unsettled(_with_component(members, components), scratch)
-    if not unsettled.isEmpty():
-        linkable = scratch.stage(_linkable(unsettled, candidates, method))
-        unsettled = _unsettled(unsettled.join(linkable, "entry", "semi"), scratch)
-    if unsettled.isEmpty():
+    left, count = scratch.stage_counting(unsettled.select("entry", "component").distinct())
+    for width in _RUN_WORDS:
+        if count:
+            left, count = scratch.stage_counting(_linkable(candidates.join(left, "entry"), method, width))
+    if not count:
         return components
+    unsettled = _unsettled(unsettled.join(left, "entry", "semi"), scratch)
     teams = _teams(unsettled, candidates, cell_words, scratch)
     return connected_components(_links(teams, candidates, method, cell_words, scratch).union(components))
 
@@ -139,22 +144,21 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(join_on(members, mixed, ["bucket"], "semi"))
 
 
-def _linkable(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The entries that have as many runs of words in other components as a link would take."""
+def _linkable(texts: DataFrame, method: OrderMinHash, width: int) -> DataFrame:
+    """The entries that have as many runs of `width` words in other components as a link would take."""
 
     def measure(chunk: pa.Array) -> list:
         sequences = hashed_words(chunk)
         # One run that all texts have keeps those in the count that are too short to need any.
-        runs = [np.append(labelled_grams(words, _RUN_WORDS).view(np.int64), 0) for words in sequences]
-        needed = method.least_shared(np.array([len(words) for words in sequences]), _RUN_WORDS) + 1
+        runs = [np.append(labelled_grams(words, width).view(np.int64), 0) for words in sequences]
+        needed = method.least_shared(np.array([len(words) for words in sequences]), width) + 1
         return [as_lists(np.concatenate(runs), prefix_sums([len(own) for own in runs])), needed]
 
-    texts = candidates.join(members.select("entry", "component").distinct(), "entry")
     measured = with_text_measures(texts, measure, "runs array<long>, needed long")
     held = measured.select("entry", "component", "needed", F.explode("runs").alias("run"))
     mixed = held.groupBy("run").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    shared = join_on(held.drop("component"), mixed, ["run"], "semi").groupBy("entry", "needed").count()
-    return shared.where("count >= needed").select("entry")
+    shared = join_on(held, mixed, ["run"], "semi").groupBy("entry", "component", "needed").count()
+    return shared.where("count >= needed").select("entry", "component")
 
 
 def _teams(members: DataFrame, candidates: DataFrame, cell_words: int, scratch: Scratch) -> DataFrame:
@@ -167,11 +171,14 @@ def _teams(members: DataFrame, candidates: DataFrame, cell_words: int, scratch:
     outside = join_on(members, largest, ["bucket"]).where("component != largest")
     homes = outside.groupBy("entry").agg(F.min("largest").alias("home"), F.collect_list("bucket").alias("buckets"))
     homes = _with_parts(scratch.stage(homes.join(candidates.select("entry", "size"), "entry")), "home", cell_words)
-    hosts = scratch.stage(homes.select("entry", "buckets", F.xxhash64("home", "part").alias("team")))
-
-    hosted = hosts.select(F.explode("buckets").alias("bucket"), "team").distinct()
-    visits = join_on(members, hosted, ["bucket"]).select("team", "entry", "component").distinct()
-    roles = hosts.select("team", "entry", F.lit(True).alias("is_host"))
+    hosts, team = scratch.stage(homes), F.xxhash64("home", "part").alias("team")
+
+    # Two texts meet in many buckets. Those are merged per home, before a visit is multiplied by the home's teams.
+    hosted = hosts.select(F.explode("buckets").alias("bucket"), "home", "part").groupBy("bucket", "home")
+    hosted = hosted.agg(F.min("part").alias("first"), F.max("part").alias("last"))
+    visits = join_on(members, hosted, ["bucket"]).groupBy("entry", "component", "home")
+    visits = visits.agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("part"))
+    visits, roles = visits.select(team, "entry", "component"), hosts.select(team, "entry", F.lit(True).alias("is_host"))
     return visits.join(roles, ["team", "entry"], "left").fillna(False, "is_host")
 
 
@@ -187,17 +194,17 @@ def _links(
     """Links between components. A large team is cut into cells, each with all its hosts and some of its visitors."""
 
     def link(cells: pa.Table) -> pa.Table:
-        cells, pairs = cells.sort_by([("team", "ascending"), ("part", "ascending")]), []
+        cells, pairs = cells.sort_by([("team", "ascending"), ("cell", "ascending")]), []
         sequences = [words for chunk in chunks(cells["text"]) for words in hashed_words(chunk)]
-        team, part, component, is_host = (cells[name].to_numpy() for name in ("team", "part", "component", "is_host"))
-        for own in starmap(slice, pairwise([*np.flatnonzero(run_starts(team) | run_starts(part)), len(cells)])):
-            pairs += method.link(sequences[own], component[own], np.flatnonzero(is_host[own]))
+        team, component, is_host, part, cell = (column.to_numpy() for column in cells.select(_SEAT).columns)
+        for own in starmap(slice, pairwise([*np.flatnonzero(run_starts(team) | run_starts(cell)), len(cells)])):
+            pairs += method.link(sequences[own], component[own], np.flatnonzero(is_host[own]), (part == cell)[own])
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     placed = _with_parts(scratch.stage(teams.join(candidates.select("entry", "size"), "entry")), "team", cell_words)
     parts = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    seats = placed.select("team", "entry", "component", "is_host", F.explode(parts).alias("part"))
+    seats = placed.select("team", "entry", "component", "is_host", "part", F.explode(parts).alias("cell"))
     seats, count = scratch.stage_counting(seats)
-    bundle = F.pmod(F.xxhash64("team", "part"), F.lit(count // _SEATS_PER_CALL + 1))
+    bundle = F.pmod(F.xxhash64("team", "cell"), F.lit(count // _SEATS_PER_CALL + 1))
     bundles = seats.join(candidates.select("entry", "text"), "entry").withColumn("bundle", bundle).groupBy("bundle")
     return scratch.stage(bundles.applyInArrow(link, "a long, b long"))

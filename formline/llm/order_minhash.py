@@ -76,14 +76,17 @@ class OrderMinHash:
         """Whether two texts' words are near copies. The band grows until it is conclusive, so close ones cost least."""
         budget = int(self.budget(max(len(first), len(second))))
         band, widest = _FIRST_BAND, (budget - abs(len(first) - len(second))) // 2
+        first, second = _without_common_end(*(words[::-1] for words in _without_common_end(first, second)))
         while widest >= 0 and banded_distance(first, second, min(band, widest), budget) > budget:
             if band >= widest:
                 return False
             band *= _BAND_GROWTH
         return widest >= 0
 
-    def link(self, texts: list[np.ndarray], groups: np.ndarray, hosts: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of `groups` that join all those in which one of the `hosts` and any other text are near copies.
+    def link(
+        self, texts: list[np.ndarray], groups: np.ndarray, hosts: np.ndarray, is_visitor: np.ndarray
+    ) -> list[tuple[int, int]]:
+        """Pairs of `groups` that join all those in which one of the `hosts` and a visitor are near copies.
 
         A near copy lacks only so many of a host's words, and therefore holds some of its rarest. An inverted index
         counts those. Only texts that hold enough and are not yet joined to the host are aligned with it, so a family
@@ -101,7 +104,8 @@ class OrderMinHash:
             rarest = np.argsort(stops - starts)[: 3 * budgets[host] // 2 + 1]
             held = np.bincount(holders[ranges(starts[rarest], (stops - starts)[rarest])], minlength=len(lengths))
             fewest_edits = np.maximum(len(rarest) - held, lengths[host] - lengths) + (lengths - lengths[host]).clip(0)
-            others = np.flatnonzero((fewest_edits <= np.maximum(budgets, budgets[host])) & (joined != joined[host]))
+            may_link = is_visitor & (joined != joined[host]) & (fewest_edits <= np.maximum(budgets, budgets[host]))
+            others = np.flatnonzero(may_link)
             for other in others[np.argsort(fewest_edits[others])]:
                 if joined[other] != joined[host] and self.are_similar(texts[host], texts[other]):
                     links.append((groups[host], groups[other]))
@@ -158,3 +162,10 @@ def banded_distance(first: np.ndarray, second: np.ndarray, band: int, limit: flo
         if edge - falls.bit_count() > limit:
             break
     return edge + rises.bit_count() - falls.bit_count()
+
+
+def _without_common_end(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that both texts end with cost no edit, whatever comes before them."""
+    size = min(len(first), len(second))
+    common = np.append(first[::-1][:size] != second[::-1][:size], True).argmax()
+    return first[: len(first) - common], second[: len(second) - common]
