@@ -1,7 +1,8 @@
 """The trie of the turns that conversations start with, which shows how much a prefix cache or tree packing saves.
 
 Conversations are dealt into shards by a hash of their id, so a common system prompt or a flood of copies makes no
-shard larger. Only a digest and a size of each turn are shuffled, never its text.
+shard larger. One that would fill a shard alone is dealt in segments, each of which resumes at the node where the one
+before it ends. Only a digest and a size of each turn are shuffled, never its text.
 
 1. A shard indexes each (position, turn) to the bitset of its conversations that have that turn there. Depth first,
    intersecting a node's bitset with those postings yields its children, their sizes and who ends in them.
@@ -20,12 +21,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from formline.llm.arrays import prefix_sums
+from formline.llm.arrays import prefix_sums, run_starts
 from formline.operators.joins import join_on
+from formline.operators.ordering import total_before
+from formline.operators.reshape import union_by_name
 from formline.workspace import Scratch, stage
 
 # A node is named by its least member and its number of turns.
@@ -40,6 +43,7 @@ _PARTS = pa.schema(
         "stop": pa.int64(),
     }
 )
+_TURN_ORDER = ["is_numbered", "turn", "digest"]
 _SUMS = ["n_children", "n_leaves", "saved_tokens"]
 _ROLLED_UP = pa.schema(
     {**dict.fromkeys([*NODE, "parent_conv_id", "n_convs", *_SUMS], pa.int64()), "ends": pa.list_(pa.int64())}
@@ -89,7 +93,7 @@ def build_prefix_trie(
 
     A null role or text is empty, and a row without a `conv_id` is left out. Turns are ordered by `turn` with nulls
     first, and tied ones by their digest. A repeated row is a turn of its own. Other columns are ignored, and no
-    turns give no nodes. A task holds about `shard_turns` digests of whole conversations, however long their texts.
+    turns give no nodes. A task holds about `shard_turns` digests, however long a text or a conversation is.
     """
     if shard_turns < 1:
         raise ValueError("shard_turns must be at least 1")
@@ -99,15 +103,18 @@ def build_prefix_trie(
     known = turns.where(F.isnotnull("conv_id")).select(
         *(F.col(name).cast("long") for name in ("conv_id", "turn")),
         (digest if is_turn is None else F.when(is_turn, digest)).alias("digest"),
+        F.isnotnull("turn").alias("is_numbered"),
         size.cast("long").alias("size"),
         role.alias("role"),
         text.alias("text"),
     )
     with Scratch(turns.sparkSession) as scratch:
-        narrow = scratch.stage(known.drop("role", "text"))
-        shard = F.pmod(F.xxhash64("conv_id"), F.lit(ceil(narrow.count() / shard_turns) or 1))
+        narrow, count = scratch.stage_counting(known.drop("role", "text"))
+        narrow, resumed = _in_segments(narrow, shard_turns, scratch)
+        shard = F.pmod(F.xxhash64("conv_id", "start"), F.lit(ceil(count / shard_turns) or 1))
         parts = stage(narrow.withColumn("shard", shard).groupBy("shard").applyInArrow(_walk, from_arrow_schema(_PARTS)))
         wholes = _with_wholes(parts.drop("digest"), scratch)
+        wholes = (wholes if resumed is None else _with_later_segments(wholes, resumed, shard_turns)).drop("path")
         rolled_up = stage(wholes.groupBy("shard").applyInArrow(_roll_up, from_arrow_schema(_ROLLED_UP)))
 
     nodes = rolled_up.groupBy(*NODE).agg(
@@ -118,37 +125,66 @@ def build_prefix_trie(
     return PrefixTrie(nodes, rolled_up.select(*NODE, F.explode("ends").alias("member")), last_turns.drop("digest"))
 
 
+def _in_segments(turns: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """Give each turn its segment's `start` depth, the paths of its `top` and, if it is full, its `tip`, and whether it
+    `is_last`. Also list the segments that resume another, or None if no conversation reaches this `length`.
+    """
+    whole = turns.selectExpr("*", "0L AS start", "X'' AS top", "binary(NULL) AS tip", "true AS is_last")
+    lengths = turns.groupBy("conv_id").agg(F.count("digest").alias("turns"))
+    long, count = scratch.stage_counting(lengths.where(F.col("turns") >= length))
+    if not count:
+        return whole, None
+
+    own = turns.where(F.isnotnull("digest")).join(long, "conv_id").withColumn("one", F.lit(1))
+    placed = total_before(own, "one", ["conv_id"], _TURN_ORDER, "position")
+    placed = scratch.stage(placed.withColumn("start", F.col("position") - F.col("position") % length))
+    # Any two conversations that agree up to a segment's end get the same 128 bits there.
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "position", "digest")).alias(half) for half in ("high", "low")}
+    in_order = Window.partitionBy("conv_id").orderBy("start")
+    tip = F.unhex(F.md5(F.concat_ws(" ", *(F.bit_xor(half).over(in_order) for half in halves))))
+    segments = placed.groupBy("conv_id", "start").agg(*halves.values(), (F.count("*") == length).alias("is_full"))
+    segments = segments.select("conv_id", "start", F.when(F.col("is_full"), tip).alias("tip"))
+    segments = scratch.stage(segments.withColumn("top", F.coalesce(F.lag("tip").over(in_order), F.lit(b""))))
+    cut = placed.join(segments, ["conv_id", "start"]).withColumn("is_last", F.col("start") + length >= F.col("turns"))
+    return union_by_name([whole.join(long, "conv_id", "anti"), cut.select(*whole.columns)]), segments.where("start > 0")
+
+
 def _walk(shard: pa.Table) -> pa.Table:
-    """One shard's parts of nodes. Bit n stands for its n-th conversation by id."""
-    ids, number = np.unique(shard["conv_id"].to_numpy()).tolist(), shard["shard"][0].as_py()
-    rows = shard.append_column("is_numbered", shard["turn"].is_valid()).filter(shard["digest"].is_valid())
-    rows = rows.sort_by([(name, "ascending") for name in ("conv_id", "is_numbered", "turn", "digest")])
-    digests, sizes = rows["digest"].to_pylist(), rows["size"].to_numpy().tolist()
-    starts = rows["conv_id"].to_numpy().searchsorted(ids).tolist()
-
-    postings, of_length = defaultdict(int), defaultdict(int)
-    for member, (start, stop) in enumerate(pairwise([*starts, len(rows)])):
-        of_length[stop - start] |= 1 << member
-        for key in enumerate(digests[start:stop]):
+    """One shard's parts of nodes. Bit n stands for its n-th segment by id, which is mostly a whole conversation."""
+    rows = shard.sort_by([(name, "ascending") for name in ("conv_id", "start", *_TURN_ORDER)])
+    opens = np.flatnonzero(run_starts(rows["conv_id"].to_numpy()) | run_starts(rows["start"].to_numpy()))
+    segments = rows.select(["conv_id", "start", "top", "tip", "is_last"]).take(opens).to_pydict()
+    (ids, starts, tops, tips, is_last), is_turn = segments.values(), rows["digest"].is_valid()
+    bounds = prefix_sums(is_turn.to_numpy())[[*opens, -1]].tolist()
+    digests, sizes = rows.select(["digest", "size"]).filter(is_turn).to_pydict().values()
+
+    postings, starting_at, ending_at = defaultdict(int), defaultdict(int), defaultdict(int)
+    for member, (first_row, stop_row) in enumerate(pairwise(bounds)):
+        starting_at[starts[member], tops[member]] |= 1 << member
+        ending_at[starts[member] + stop_row - first_row] |= 1 << member
+        for key in enumerate(digests[first_row:stop_row], starts[member]):
             postings[key] |= 1 << member
 
-    parts, pending = [], [((1 << len(ids)) - 1, 0, 0, 0, b"", None)]
+    parts, number = [], shard["shard"][0].as_py()
+    pending = [(members, None, depth, 0, top, None) for (depth, top), members in starting_at.items()]
     while pending:
         members, parent, depth, size, path, digest = pending.pop()
-        place, ended = len(parts), members & of_length.get(depth, 0)
-        first, ends = ids[_lowest_bit(members)], [ids[member] for member in _bits(ended)]
+        place, ended = len(parts), members & ending_at.get(depth, 0)
+        first, ends = ids[_lowest_bit(members)], [ids[member] for member in _bits(ended) if is_last[member]]
         parts.append((number, place, parent, depth, first, members.bit_count(), size, path, digest, ends))
         going_on = members ^ ended
         while going_on:
-            row = starts[_lowest_bit(going_on)] + depth
-            child = going_on & postings[depth, digests[row]]
-            child_path = xxhash.xxh3_128_digest(path + digests[row])
+            member = _lowest_bit(going_on)
+            row = bounds[member] + depth - starts[member]
+            child, tip = going_on & postings[depth, digests[row]], row + 1 == bounds[member + 1] and tips[member]
+            child_path = tip or xxhash.xxh3_128_digest(path + digests[row])
             pending.append((child, place, depth + 1, sizes[row], child_path, digests[row]))
             going_on ^= child
 
     stops = list(range(1, len(parts) + 1))
     for _, place, parent, *_ in reversed(parts):
-        stops[parent] = max(stops[parent], stops[place])
+        if parent is not None:
+            stops[parent] = max(stops[parent], stops[place])
     return pa.table([*map(list, zip(*parts)), stops], schema=_PARTS)
 
 
@@ -163,34 +199,48 @@ def _bits(bits: int) -> Iterator[int]:
 
 
 def _with_wholes(parts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tell each part about its whole node. Most nodes have just one part, and those need no answer."""
-    is_leaf = F.col("stop") == F.col("place") + 1
+    """Tell each part about its whole node, and give the one that `counts` the node's own `leaves` and `saved` tokens.
+
+    Most nodes have just one part, and those need no answer. Where a segment resumes, the one before it is counted.
+    """
+    is_leaf, is_reached = F.col("stop") == F.col("place") + 1, F.isnotnull("parent") | (F.col("depth") == 0)
     wholes = parts.groupBy("path").agg(
         F.min("first").alias("conv_id"),
-        F.sum("members").alias("n_convs"),
+        F.sum(F.when(is_reached, F.col("members"))).alias("n_convs"),
         F.bool_and(is_leaf).alias("is_leaf"),
         F.count("*").alias("parts"),
     )
     told = join_on(parts, scratch.stage(wholes.where("parts > 1").drop("parts")), ["path"], "left")
     own = {"conv_id": F.col("first"), "n_convs": F.col("members"), "is_leaf": is_leaf}
-    return told.withColumns({name: F.coalesce(name, value) for name, value in own.items()}).drop("path", "members")
+    told = told.withColumns({name: F.coalesce(name, value) for name, value in own.items()})
+    counts = is_reached & (F.col("first") == F.col("conv_id"))
+    saved = F.when(counts, (F.col("n_convs") - 1) * F.col("size")).otherwise(0)
+    told = told.withColumns({"counts": counts, "leaves": (counts & F.col("is_leaf")).cast("long"), "saved": saved})
+    return told.drop("first", "members", "size", "is_leaf")
+
+
+def _with_later_segments(parts: DataFrame, resumed: DataFrame, length: int) -> DataFrame:
+    """Let each node at which segments resume stand for all that lies below it, since that is in other shards."""
+    names, start = ("leaves", "saved"), (F.col("depth") - 1 - (F.col("depth") - 1) % length).alias("start")
+    own = parts.where(F.col("depth") > length).groupBy("conv_id", start).agg(*(F.sum(n).alias(n) for n in names))
+    onward = (F.sum(name).over(Window.partitionBy("conv_id").orderBy(F.desc("start"))).alias(name) for name in names)
+    below = resumed.join(own, ["conv_id", "start"], "left").select(F.col("top").alias("path"), *onward)
+    below = below.groupBy("path", F.lit(True).alias("counts")).agg(*(F.sum(n).alias(f"{n}_below") for n in names))
+    totals = {name: F.col(name) + F.coalesce(f"{name}_below", F.lit(0)) for name in names}
+    return join_on(parts, below, ["path", "counts"], "left").withColumns(totals).select(*parts.columns)
 
 
 def _roll_up(shard: pa.Table) -> pa.Table:
     parts = shard.sort_by("place")
-    conv_id, first, n_convs, size, parent, stop, is_leaf = (
-        parts[name].to_numpy() for name in ("conv_id", "first", "n_convs", "size", "parent", "stop", "is_leaf")
-    )
-    counts_here, is_root = conv_id == first, np.arange(len(parts)) == 0
+    is_reached = parts["parent"].is_valid().to_numpy() | (parts["depth"].to_numpy() == 0)
 
-    def over_subtrees(values: np.ndarray) -> np.ndarray:
-        totals = prefix_sums(values * counts_here)
-        return totals[stop] - totals[:-1]
+    def over_subtrees(name: str) -> np.ndarray:
+        totals = prefix_sums(parts[name].to_numpy())
+        return (totals[parts["stop"].to_numpy()] - totals[:-1]) * is_reached
 
-    children = np.bincount(parent[counts_here & ~is_root], minlength=len(parts))
-    sums = [children, over_subtrees(is_leaf), over_subtrees((n_convs - 1) * size)]
-    columns = [conv_id, parts["depth"], pa.array(conv_id[parent], mask=is_root), n_convs, *sums, parts["ends"]]
-    return pa.table(columns, _ROLLED_UP.names)
+    children = np.bincount(parts["parent"].filter(parts["counts"]).drop_null().to_numpy(), minlength=len(parts))
+    node = [parts["conv_id"], parts["depth"], parts["conv_id"].take(parts["parent"]), parts["n_convs"]]
+    return pa.table([*node, children, over_subtrees("leaves"), over_subtrees("saved"), parts["ends"]], _ROLLED_UP.names)
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ def brute_force(conversations):
         )
 
 
-@pytest.mark.parametrize("shard_turns", [3, 60, 2**14])
+@pytest.mark.parametrize("shard_turns", [2, 5, 60, 2**14])
 def test_it_equals_listing_every_prefix_however_the_conversations_are_dealt(spark, shard_turns):
     draw = random.Random(0)
     choices = [("user", "hi"), ("assistant", "hi"), ("user", "ça va? 梦"), ("user h", "i"), ("", "")]
