@@ -27,11 +27,12 @@ class Location:
     def is_file(self) -> bool:
         return self._store.isFile(self._handle)
 
-    def names(self) -> list[str]:
-        """What the folder holds, sorted; nothing if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """What the folder holds under names like `pattern`, sorted; nothing if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._store.listStatus(self._handle))
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._store.listStatus(self._handle, fits))
 
     def address(self) -> str:
         """The path in full, with its store, as Spark's listings give it."""

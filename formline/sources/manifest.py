@@ -63,7 +63,7 @@ class Layout(NamedTuple):
 
 def feed_files(spark: SparkSession, path: str, seasons: Collection[int] | None = None) -> FileSet:
     """A feed's file or folder. If that is partitioned by year, the folders of other `seasons` are not even listed."""
-    folders = [] if seasons is None else [name for name in Location(spark, path).names() if name.startswith("year=")]
+    folders = [] if seasons is None else Location(spark, path).names("year=*")
     if not folders:
         return FileSet(spark, [path], seasons=seasons)
     chosen = {f"year={season}" for season in seasons}
@@ -87,7 +87,8 @@ def find_layouts(files: FileSet, file_format: str) -> list[Layout]:
             return [Layout(files, _literal(example)) for example in examples.values()]
         places = _places(manifest, files)
 
-    options = files.options or {"basePath": files.paths[0]}
+    # A folder now stands for its own files only.
+    options = (files.options or {"basePath": files.paths[0]}) | {"recursiveFileLookup": "false"}
     return [
         Layout(FileSet(files.spark, sorted(map(_literal, places[layout])), options), _literal(example))
         for layout, example in sorted(examples.items(), key=lambda entry: entry[1])

@@ -60,6 +60,13 @@ def test_a_file_without_a_required_column_fails_only_its_own_season(spark, tmp_p
         feeds.for_seasons([2023]).fixtures.collect()
 
 
+def test_files_in_and_below_a_seasons_folder_are_each_read_once(spark, tmp_path):
+    land(tmp_path, "fixtures/2023/a.parquet", fixtures_of(2023))
+    land(tmp_path, "fixtures/2023/late/b.parquet", fixtures_of(2023).drop_columns("competition"))
+    land(tmp_path, "fixtures/2023/late/c.csv", fixtures_of(2023))
+    assert_same_rows(Feeds(spark, str(tmp_path)).fixtures, pa.concat_tables([fixtures_of(2023)] * 3))
+
+
 def test_a_fractional_score_is_not_cut_off(spark, tmp_path):
     land(tmp_path, "fixtures/2023.parquet", with_home_score(fixtures_of(2023), 61.5))
     with pytest.raises(Exception, match="Not a whole number: 61.5"):
