@@ -24,6 +24,9 @@ from formline.llm.arrays import Words, chunks, fold, hash_strings, prefix_sums,
 # The slope of the activation below zero, which keeps texts with weak evidence in order.
 _LEAK = 0.05
 
+# Beyond this a chance would round to exactly 1.
+_MAX_LOGIT = 36
+
 # After this share of the steps the embeddings stay as they are, and the dense weights adapt to plain max pooling.
 _EXPLORING_SHARE = 0.7
 
@@ -148,7 +151,7 @@ class TextCnn:
     def _read_out(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.biases, _LEAK * (pooled + self.biases))
         logits = hidden.astype(np.float64) @ self.readout + self.intercept
-        return hidden, np.exp(-np.logaddexp(0, -logits))
+        return hidden, 1 / (1 + np.exp(-logits.clip(-_MAX_LOGIT, _MAX_LOGIT)))
 
 
 class _Example(NamedTuple):
