@@ -54,14 +54,10 @@ def near_duplicate_classes(
     Aligning two long texts takes time in proportion to their length times the shift between them.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long").alias("node"), "text")
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumn("entry", F.xxhash64("node", "text"))
     with Scratch(docs.sparkSession) as scratch:
-        sketched = scratch.stage(_sketched(texts, method))
-        entries = _first_by(sketched, "digest", F.struct("node", "text_hash"))
-        entries = scratch.stage(entries.withColumn("entry", F.monotonically_increasing_id()))
-        holders, firsts = sketched.selectExpr("digest", "node AS a"), entries.selectExpr("digest", "node AS b")
-        copies = join_on(holders, firsts, ["digest"]).drop("digest")
-        components = stage(_components(texts, entries, copies, method, cell_words, scratch))
+        members, candidates, copies = _in_buckets(texts, method, scratch)
+        components = stage(_components(members, candidates, copies, method, cell_words, scratch))
 
     least = components.groupBy("component").agg(F.min("node").alias("class_id"))
     classes = texts.select("node").distinct().join(join_on(components, least, ["component"]), "node", "left")
@@ -100,38 +96,52 @@ def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return with_text_measures(texts, measure, "digest binary, size long, sketch array<long>").drop("text")
 
 
+def _in_buckets(texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members of the buckets that have several, those members' texts, and the links between exact copies.
+
+    The texts are shuffled once and stored by their entry, so that no later join has to move them again.
+    """
+    with Scratch(texts.sparkSession) as sketches:
+        sketched = sketches.stage(_sketched(texts, method))
+        entries = sketches.stage(_first_by(sketched, "digest", F.struct("node", "entry")))
+        holders, firsts = sketched.selectExpr("digest", "node AS a"), entries.selectExpr("digest", "node AS b")
+        copies = scratch.stage(join_on(holders, firsts, ["digest"]).where("a != b").drop("digest"))
+
+        members = entries.select("entry", "node", "size", F.explode("sketch").alias("bucket"))
+        shared, count = sketches.stage_counting(members.groupBy("bucket").count().where("count > 1").drop("count"))
+        members = members.where(may_be_among(shared, count, F.col("bucket")))
+        members = scratch.stage(join_on(members, shared, ["bucket"], "semi"))
+
+    involved, count = scratch.stage_counting(members.select("entry", "size").distinct())
+    files = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.where(may_be_among(involved.select("entry"), count, F.col("entry"))).repartition(files, "entry")
+    candidates = texts.dropDuplicates(["entry"]).join(involved, "entry")
+    return members.drop("size"), scratch.stage_in_buckets(candidates, files, ["entry"], "entry"), copies
+
+
 def _components(
-    texts: DataFrame, entries: DataFrame, copies: DataFrame, method: OrderMinHash, cell_words: int, scratch: Scratch
+    members: DataFrame, texts: DataFrame, copies: DataFrame, method: OrderMinHash, cell_words: int, scratch: Scratch
 ) -> DataFrame:
-    """The `component` of each `node` that has a near copy, or one of the exact `copies`."""
-    members = entries.select("entry", F.explode("sketch").alias("bucket"))
-    shared, count = scratch.stage_counting(members.groupBy("bucket").count().where("count > 1").drop("count"))
-    members = join_on(members.where(may_be_among(shared, count, F.col("bucket"))), shared, ["bucket"], "semi")
-    members = scratch.stage(members.join(entries.select("entry", "node"), "entry"))
-    involved = entries.select("entry", "node", "text_hash", "size").join(members.select("entry").distinct(), "entry")
-    involved, count = scratch.stage_counting(involved)
-    texts = texts.where(may_be_among(involved.select("node"), count, F.col("node")))
-    candidates = scratch.stage(texts.join(involved, ["node", "text_hash"]).drop("text_hash"))
-
+    """The `component` of each `node` that has a near copy among the `members`, or one of the exact `copies`."""
     leaders = members.groupBy("bucket").agg(F.min_by("entry", "node").alias("leader"), F.count("*").alias("texts"))
     followers = join_on(members, leaders, ["bucket"]).where("entry != leader").groupBy("entry")
     choices = followers.agg(F.array(F.mode("leader", deterministic=True), F.min_by("leader", "texts")).alias("leaders"))
     choices = choices.select("entry", F.explode("leaders").alias("team"))
     stars = choices.selectExpr("team", "stack(2, entry, false, team, true) AS (entry, is_host)").distinct()
-    stars = stars.join(candidates.selectExpr("entry", "node AS component"), "entry")
-    links = _links(stars, candidates, method, cell_words // _STAR_CELLS + 1, scratch)
+    stars = stars.join(texts.selectExpr("entry", "node AS component"), "entry")
+    links = _links(stars, texts, method, cell_words // _STAR_CELLS + 1, scratch)
     components = scratch.stage(connected_components(links.union(copies)))
 
     unsettled = _unsettled(_with_component(members, components), scratch)
     left, count = scratch.stage_counting(unsettled.select("entry", "component").distinct())
     for width in _RUN_WORDS:
         if count:
-            left, count = scratch.stage_counting(_linkable(candidates.join(left, "entry"), method, width))
+            left, count = scratch.stage_counting(_linkable(texts.join(left, "entry"), method, width))
     if not count:
         return components
     unsettled = _unsettled(unsettled.join(left, "entry", "semi"), scratch)
-    teams = _teams(unsettled, candidates, cell_words, scratch)
-    return connected_components(_links(teams, candidates, method, cell_words, scratch).union(components))
+    teams = _teams(unsettled, texts, cell_words, scratch)
+    return connected_components(_links(teams, texts, method, cell_words, scratch).union(components))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
