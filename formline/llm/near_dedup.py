@@ -18,7 +18,7 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import as_lists, chunks, prefix_sums, run_starts
@@ -174,22 +174,23 @@ def _linkable(texts: DataFrame, method: OrderMinHash, width: int) -> DataFrame:
 def _teams(members: DataFrame, candidates: DataFrame, cell_words: int, scratch: Scratch) -> DataFrame:
     """Put the entries outside their bucket's largest component into teams, each visited by all of their buckets.
 
-    Entries with the same neighbours share a team as far as its size allows, so a visitor makes few visits.
+    The same texts meet in many buckets. So each bucket joins one `home`, named after the largest bucket of most of its
+    members, and a home's hosts are dealt into as few teams as their size allows.
     """
     sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = join_on(members, largest, ["bucket"]).where("component != largest")
-    homes = outside.groupBy("entry").agg(F.min("largest").alias("home"), F.collect_list("bucket").alias("buckets"))
-    homes = _with_parts(scratch.stage(homes.join(candidates.select("entry", "size"), "entry")), "home", cell_words)
-    hosts, team = scratch.stage(homes), F.xxhash64("home", "part").alias("team")
-
-    # Two texts meet in many buckets. Those are merged per home, before a visit is multiplied by the home's teams.
-    hosted = hosts.select(F.explode("buckets").alias("bucket"), "home", "part").groupBy("bucket", "home")
-    hosted = hosted.agg(F.min("part").alias("first"), F.max("part").alias("last"))
-    visits = join_on(members, hosted, ["bucket"]).groupBy("entry", "component", "home")
-    visits = visits.agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("part"))
-    visits, roles = visits.select(team, "entry", "component"), hosts.select(team, "entry", F.lit(True).alias("is_host"))
-    return visits.join(roles, ["team", "entry"], "left").fillna(False, "is_host")
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    members = join_on(members, sizes.agg(F.sum("count").alias("texts"), largest), ["bucket"])
+    rank = F.shiftleft("texts", 24) + F.pmod(F.xxhash64("largest"), F.lit(2**24))
+    members = scratch.stage(members.withColumn("vote", F.max(rank).over(Window.partitionBy("entry"))))
+    homes = members.groupBy("bucket").agg(F.mode("vote", deterministic=True).alias("home"))
+    residents = join_on(members, homes, ["bucket"]).groupBy("home", "entry", "component")
+    residents = residents.agg(F.bool_or(F.col("component") != F.col("largest")).alias("is_host"))
+
+    sized = residents.join(candidates.select("entry", "size"), "entry")
+    placed = _with_parts(scratch.stage(sized.withColumn("size", F.expr("IF(is_host, size, 0)"))), "home", cell_words)
+    visits = placed.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    is_host = (F.col("is_host") & (F.col("visited") == F.col("part"))).alias("is_host")
+    return visits.select(F.xxhash64("home", "visited").alias("team"), "entry", "component", is_host)
 
 
 def _with_parts(rows: DataFrame, key: str, part_size: int) -> DataFrame:
