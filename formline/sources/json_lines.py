@@ -1,8 +1,8 @@
-"""JSON lines that are checked, typed and searched for undeclared fields in one scan and one parse.
+"""JSON lines that are checked, typed and searched for undeclared fields in one scan.
 
-The scan turns each line into a variant. From that come the declared values, the keys of every declared object and
-whatever those objects hold beside. All three are staged as Parquet columns. The checks read only the keys, which
-repeat and so take almost no room, and a job reads only the columns that it needs, however often.
+From each line the scan takes the declared values, the keys of every declared object and whatever those objects hold
+beside. All three are staged as Parquet columns. The checks read only the keys, which repeat and so take almost no
+room, and a job reads only the columns that it needs, however often.
 """
 
 import re
@@ -10,44 +10,42 @@ from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from formline.functions.sql_text import quoted
 from formline.operators.columns import SchemaError, require_distinct
-from formline.operators.reshape import flat_name
+from formline.operators.reshape import flat_name, flat_schema
 from formline.sources.manifest import FileSet
 from formline.sources.schemas import TEXT, struct
 from formline.workspace import stage
 
 KeyPath = tuple[str, ...]
 
-_RECORD, _FILE = "_record", "_file"
-
-# JSON has no words for these numbers, so writers put them in quotes.
-_QUOTED_NUMBERS = "'NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF'"
+_TYPED, _RECORD, _FILE = "_typed", "_record", "_file"
+_STRICT = {"mode": "FAILFAST"}
 
 
 def read_json_lines(files: FileSet, schema: StructType, sparse_keys: Collection[str] = ()) -> DataFrame:
-    """The declared fields under their flat names, then the folders' partition columns and the undeclared fields.
+    """The declared fields, the folders' partition columns, and the undeclared fields under their flat names.
 
     Every file must have each declared key in at least one line, unless its flat name is among the `sparse_keys` or
     the object that would hold it is null in all the file's lines. A malformed line or a value of the wrong type
     fails the read. Undeclared values become text, within whatever lists and objects they came in.
     """
-    lines = files.load("json", singleVariantColumn=_RECORD, mode="FAILFAST")
-    from_folders = [name for name in lines.columns if name != _RECORD]
-    objects = dict(_objects(StructType([field for field in schema if field.name not in from_folders])))
-    declared = {
-        flat_name([*path, field.name]): _typed((*path, field.name), field.dataType)
-        for path, fields in objects.items()
-        for field in fields
-        if not isinstance(field.dataType, StructType)
-    }
-    partitions = [quoted(name) for name in from_folders]
-    entries = [f"{_value(path, 'map<string, variant>')} AS _entries_{n}" for n, path in enumerate(objects)]
-    opened = lines.selectExpr(_RECORD, f"_metadata.file_path AS {_FILE}", *partitions, *entries)
-
-    columns = [_FILE, *partitions, *(f"{value} AS {quoted(name)}" for name, value in declared.items())]
+    lines = files.load("text").where(r"value RLIKE r'\S'")
+    from_folders = [name for name in lines.columns if name != "value"]
+    declared = StructType([field for field in schema if field.name not in from_folders])
+    objects, partitions = dict(_objects(declared)), [quoted(name) for name in from_folders]
+    # A variant shows the keys, but its casts would cut 61.5 to 61, and guarding them costs more than this typed parse.
+    records = lines.select(
+        F.from_json("value", declared, _STRICT).alias(_TYPED),
+        F.from_json("value", "variant", _STRICT).alias(_RECORD),
+        F.col("_metadata.file_path").alias(_FILE),
+        *partitions,
+    )
+    opened = records.selectExpr("*", *(f"{_entries(path)} AS _entries_{n}" for n, path in enumerate(objects)))
+
+    columns = [_TYPED, _FILE, *partitions]
     for n, (path, fields) in enumerate(objects.items()):
         known = ", ".join(map(_text, fields.names if path else [*fields.names, *from_folders]))
         others = f"map_filter(_entries_{n}, (name, value) -> name NOT IN ({known}))"
@@ -57,9 +55,9 @@ def read_json_lines(files: FileSet, schema: StructType, sparse_keys: Collection[
 
     _require_keys(parsed, objects, sparse_keys)
     undeclared = list(_undeclared(parsed, list(objects)))
-    require_distinct([*declared, *from_folders, *(name for name, _ in undeclared)])
+    require_distinct([*flat_schema(declared).names, *from_folders, *(name for name, _ in undeclared)])
     extras = (f"{value} AS {quoted(name)}" for name, value in undeclared)
-    return parsed.selectExpr(*map(quoted, declared), *partitions, *extras)
+    return parsed.selectExpr(f"{_TYPED}.*", *partitions, *extras)
 
 
 def _objects(schema: StructType, path: KeyPath = ()) -> Iterator[tuple[KeyPath, StructType]]:
@@ -69,19 +67,6 @@ def _objects(schema: StructType, path: KeyPath = ()) -> Iterator[tuple[KeyPath,
             yield from _objects(field.dataType, (*path, field.name))
 
 
-def _typed(path: KeyPath, data_type: DataType) -> str:
-    """A declared value. A variant's own casts would cut 61.5 to 61 and take true for 1, so its type is checked."""
-    found, value = f"schema_of_variant({_value(path, 'variant')})", _value(path, _sql_type(data_type))
-    if isinstance(data_type, FractionalType):
-        is_wrong = f"{found} IN ('STRING', 'BOOLEAN') AND {_value(path, 'string')} NOT IN ({_QUOTED_NUMBERS})"
-    elif isinstance(data_type, (IntegralType, BooleanType)):
-        is_wrong = f"{found} NOT IN ('VOID', '{'BIGINT' if isinstance(data_type, IntegralType) else 'BOOLEAN'}')"
-    else:
-        return f"CAST({_value(path, _sql_type(_as_text(data_type)))} AS {_sql_type(data_type)})"
-    complaint = _text(f"Field {'.'.join(path)} is not {data_type.simpleString()} in ")
-    return f"IF({is_wrong}, raise_error(concat({complaint}, {_FILE})), {value})"
-
-
 def _require_keys(parsed: DataFrame, objects: dict[KeyPath, StructType], sparse_keys: Collection[str]) -> None:
     required = [
         f"array({', '.join(_text(name) for name in fields.names if flat_name([*path, name]) not in sparse_keys)})"
@@ -123,9 +108,9 @@ def _sql_type(data_type: DataType) -> str:
     return data_type.simpleString()
 
 
-def _value(path: KeyPath, sql_type: str) -> str:
+def _entries(path: KeyPath) -> str:
     steps = "".join(f'["{name}"]' for name in path)
-    return f"variant_get({_RECORD}, {_text('$' + steps)}, {_text(sql_type)})"
+    return f"variant_get({_RECORD}, {_text('$' + steps)}, 'map<string, variant>')"
 
 
 def _text(value: str) -> str:

@@ -68,12 +68,12 @@ def test_a_null_object_stands_for_its_keys_but_an_empty_one_does_not(load):
 @pytest.mark.parametrize(
     "change, complaint",
     [
-        ({"year": 2023.5}, "year is not int in .*1.json"),
-        ({"year": "2023"}, "year is not int"),
-        ({"year": 2**40}, "INVALID_VARIANT_CAST"),
-        ({"weather": RESULT["weather"] | {"tempInCelsius": True}}, "weather.tempInCelsius is not double"),
-        ({"venue": "Oval"}, "INVALID_VARIANT_CAST"),
-        ({"periods": [{"hgoals": 2.5}]}, "CAST_INVALID_INPUT"),
+        ({"year": 2023.5}, "year.*2023.5"),
+        ({"year": "2023"}, "year.*VALUE_STRING"),
+        ({"year": 2**40}, "out of range"),
+        ({"weather": RESULT["weather"] | {"tempInCelsius": True}}, "tempInCelsius.*true"),
+        ({"venue": "Oval"}, "venue.*Oval"),
+        ({"periods": [{"hgoals": 2.5}]}, "hgoals.*2.5"),
     ],
 )
 def test_a_value_of_the_wrong_type_is_never_bent_to_fit(load, change, complaint):
