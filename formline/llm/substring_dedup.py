@@ -35,7 +35,7 @@ _RESULTS = "text string, n_words long, n_removed long"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = 2**22, max_fan_out: int = 512
+    docs: DataFrame, window: int = 50, block_bytes: int = 2**22, max_fan_out: int = 2**13
 ) -> DataFrame:
     """Remove from `text` each word covered by `window` words in a row that a document with a smaller id also has.
 
@@ -45,7 +45,8 @@ def remove_repeated_passages(
     A null text stays null and has no words. A null id counts as the greatest. Rows that share an id do not affect
     each other, a passage repeated only inside one text stays, and no rows give no rows. A task holds one block,
     about `block_bytes` of whole texts, and needs some twenty times that in memory. It sends at most `max_fan_out`
-    messages, so the default takes one hop up to 2 GiB of text, two up to 1 TiB and three up to 512 TiB.
+    messages, so the default takes one hop up to 32 GiB of text and two up to 256 TiB. Each hop shuffles the
+    sketches and fingerprints once more.
     """
     if window < 1 or max_fan_out < 2:
         raise ValueError("window must be at least 1, and max_fan_out at least 2")
