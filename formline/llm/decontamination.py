@@ -75,7 +75,7 @@ def normalize(texts: pa.Array) -> list[str]:
 
 
 def _item_blocks(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The items' ids and normalised `pattern`s. Only the block that is about to be broadcast comes to the driver."""
+    """The items' ids and normalised `pattern`s. Only the block that is about to be broadcast is collected."""
     items = items.select(F.col("item_id").cast("long"), "text")
     patterns = with_text_measures(items, lambda texts: [pa.array(normalize(texts), pa.string())], "pattern string")
     blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) * _INDEX_BYTES_PER_CHAR / index_bytes)
