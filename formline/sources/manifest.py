@@ -1,6 +1,6 @@
 """Which files of a feed share a layout, found by the executors.
 
-A task reads just the footer of a Parquet file or the first line of a CSV file. The driver opens no file. It is told
+A task reads just the footer of a Parquet file or the first line of a CSV file. All that is collected is
 the distinct layouts and, if there are several, the folders that hold each; a file is named only in a mixed folder.
 """
 

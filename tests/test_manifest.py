@@ -55,7 +55,7 @@ def test_a_layout_costs_only_the_start_or_the_end_of_a_large_file():
 
 
 @pytest.mark.parametrize("ending", ["parquet", "csv"])
-def test_the_driver_opens_no_file_and_hears_of_folders_where_it_can(spark, tmp_path, ending, caplog):
+def test_only_tasks_open_files_and_folders_stand_for_them_where_they_can(spark, tmp_path, ending, caplog):
     tables = {"year=1/a": PLAIN, "year=1/b": PLAIN, "year=2/a": RICHER, "year=3/a": PLAIN, "year=3/b": RICHER}
     for name, table in tables.items():
         land(path := tmp_path / f"{name}.{ending}", table)
