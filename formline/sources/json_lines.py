@@ -16,11 +16,14 @@ from formline.functions.sql_text import quoted
 from formline.operators.columns import SchemaError, require_distinct
 from formline.operators.reshape import flat_name, flat_schema
 from formline.sources.manifest import FileSet
-from formline.sources.schemas import TEXT, struct
+from formline.sources.schemas import TEXT, records_in, struct
 from formline.workspace import stage
 
 KeyPath = tuple[str, ...]
 
+# The last step of a path that stands for every element of a list.
+_EACH = "[]"
+
 _TYPED, _RECORD, _FILE = "_typed", "_record", "_file"
 _STRICT = {"mode": "FAILFAST"}
 
@@ -29,8 +32,9 @@ def read_json_lines(files: FileSet, schema: StructType, sparse_keys: Collection[
     """The declared fields, the folders' partition columns, and the undeclared fields under their flat names.
 
     Every file must have each declared key in at least one line, unless its flat name is among the `sparse_keys` or
-    the object that would hold it is null in all the file's lines. A malformed line or a value of the wrong type
-    fails the read. Undeclared values become text, within whatever lists and objects they came in.
+    the object that would hold it is null in all the file's lines. That goes for the objects in a list too.
+    A malformed line or a value of the wrong type fails the read. Undeclared values become text, within whatever
+    lists and objects they came in.
     """
     lines = files.load("text").where(r"value RLIKE r'\S'")
     from_folders = [name for name in lines.columns if name != "value"]
@@ -48,9 +52,8 @@ def read_json_lines(files: FileSet, schema: StructType, sparse_keys: Collection[
     columns = [_TYPED, _FILE, *partitions]
     for n, (path, fields) in enumerate(objects.items()):
         known = ", ".join(map(_text, fields.names if path else [*fields.names, *from_folders]))
-        others = f"map_filter(_entries_{n}, (name, value) -> name NOT IN ({known}))"
-        columns.append(f"to_json(map_keys(_entries_{n})) AS _keys_{n}")
-        columns.append(f"IF(size({others}) > 0, to_variant_object({others}), NULL) AS _others_{n}")
+        keys, others = (_of_list if _EACH in path else _of_object)(f"_entries_{n}", known)
+        columns += [f"{keys} AS _keys_{n}", f"{others} AS _others_{n}"]
     parsed = stage(opened.selectExpr(*columns))
 
     _require_keys(parsed, objects, sparse_keys)
@@ -65,6 +68,29 @@ def _objects(schema: StructType, path: KeyPath = ()) -> Iterator[tuple[KeyPath,
     for field in schema:
         if isinstance(field.dataType, StructType):
             yield from _objects(field.dataType, (*path, field.name))
+        elif records := records_in(field.dataType):
+            yield (*path, field.name, _EACH), records
+
+
+def _of_object(entries: str, known: str) -> tuple[str, str]:
+    """An object's keys, and its entries beside the `known` ones or else null."""
+    others = _unknown(entries, known)
+    return f"to_json(map_keys({entries}))", f"IF(size({others}) > 0, to_variant_object({others}), NULL)"
+
+
+def _of_list(objects: str, known: str) -> tuple[str, str]:
+    """The same for a list of objects: the keys that any of them has, and the other entries of each."""
+    present = f"filter({objects}, item -> item IS NOT NULL)"
+    keys = f"array_distinct(flatten(transform({present}, item -> map_keys(item))))"
+    others = f"transform({objects}, item -> {_unknown('item', known)})"
+    return (
+        f"IF(size({present}) > 0, to_json({keys}), NULL)",
+        f"IF(exists({others}, item -> size(item) > 0), to_variant_object({others}), NULL)",
+    )
+
+
+def _unknown(entries: str, known: str) -> str:
+    return f"map_filter({entries}, (name, value) -> name NOT IN ({known}))"
 
 
 def _require_keys(parsed: DataFrame, objects: dict[KeyPath, StructType], sparse_keys: Collection[str]) -> None:
@@ -80,7 +106,7 @@ def _require_keys(parsed: DataFrame, objects: dict[KeyPath, StructType], sparse_
     lacking = keys.groupBy(_FILE, "object").agg(F.array_except(wanted, present).alias("absent"))
     if incomplete := lacking.where("size(absent) > 0").orderBy(_FILE, "object").first():
         file, number, absent = incomplete
-        names = (".".join([*list(objects)[number], name]) for name in absent)
+        names = (".".join([*list(objects)[number], name]).replace(f".{_EACH}", _EACH) for name in absent)
         raise SchemaError(f"Missing fields in {file}: {', '.join(names)}")
 
 
@@ -90,8 +116,9 @@ def _undeclared(parsed: DataFrame, paths: list[KeyPath]) -> Iterator[tuple[str,
     for n, (path, shape) in enumerate(zip(paths, shapes)):
         if shape != "VOID":
             fields = _as_text(DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda part: part[1] or "STRUCT<", shape)))
-            for name in fields.names:
-                yield flat_name([*path, name]), f"CAST(_others_{n} AS {_sql_type(fields)}).{quoted(name)}"
+            holder, record = (path[:-1], fields.elementType) if _EACH in path else (path, fields)
+            for name in record.names:
+                yield flat_name([*holder, name]), f"CAST(_others_{n} AS {_sql_type(fields)}).{quoted(name)}"
 
 
 def _as_text(data_type: DataType) -> DataType:
@@ -109,8 +136,9 @@ def _sql_type(data_type: DataType) -> str:
 
 
 def _entries(path: KeyPath) -> str:
-    steps = "".join(f'["{name}"]' for name in path)
-    return f"variant_get({_RECORD}, {_text('$' + steps)}, 'map<string, variant>')"
+    steps = "".join(f'["{name}"]' for name in path if name != _EACH)
+    shape = "array<map<string, variant>>" if _EACH in path else "map<string, variant>"
+    return f"variant_get({_RECORD}, {_text('$' + steps)}, '{shape}')"
 
 
 def _text(value: str) -> str:

@@ -17,8 +17,8 @@ from pyspark.sql.types import (
 
 from formline.functions.sql_text import quoted
 from formline.metrics import FEED_FIELDS
-from formline.operators.columns import SchemaError, require_columns, select_columns, with_expressions
-from formline.operators.reshape import flat_schema
+from formline.operators.columns import SchemaError, require_columns, require_distinct
+from formline.operators.reshape import flat_name, flat_schema
 
 TEXT, FLAG, INT, LONG = StringType(), BooleanType(), IntegerType(), LongType()
 DOUBLE, DATE, TIMESTAMP = DoubleType(), DateType(), TimestampNTZType()
@@ -43,20 +43,46 @@ def types_of(schema: StructType, without: str | None = None) -> dict[str, DataTy
     return {field.name: field.dataType for field in schema if field.name != without}
 
 
+def records_in(data_type: DataType | None) -> StructType | None:
+    """The fields of a list's elements, if it is a list of records."""
+    is_list_of_records = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType)
+    return data_type.elementType if is_list_of_records else None
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Check that a flat table holds every declared field, and give each its type and place. Extras follow them."""
+    """Check that a flat table holds every declared field, and give each its type and place. Extras follow them.
+
+    The same goes for the records in a declared list, each of whose extra fields becomes a list of its own.
+    """
     wanted = types_of(flat_schema(declared))
     require_columns(rows, wanted)
-    casts = {}
-    for field in rows.schema:
-        found, target = field.dataType.simpleString(), wanted.get(field.name, field.dataType).simpleString()
-        if found == target:
-            continue
-        if found != "void" and found not in _ACCEPTED.get(target, ()):
-            raise SchemaError(f"Column {field.name} is {found}, expected {target}")
-        casts[field.name] = f"CAST({quoted(field.name)} AS {target})"
-    order = [*wanted, *(name for name in rows.columns if name not in wanted)]
-    return select_columns(with_expressions(rows, casts), order) if casts or order != rows.columns else rows
+    stored = types_of(rows.schema)
+    columns = [(name, _as_declared(quoted(name), name, stored[name], target)) for name, target in wanted.items()]
+    columns += [(name, quoted(name)) for name in stored if name not in wanted]
+    if columns == [(name, quoted(name)) for name in stored]:
+        return rows
+    for name in (name for name in wanted if records_in(stored[name])):
+        extras = [extra for extra in records_in(stored[name]).names if extra not in records_in(wanted[name]).names]
+        columns += [(flat_name([name, extra]), f"{quoted(name)}.{quoted(extra)}") for extra in extras]
+    require_distinct([name for name, _ in columns])
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns))
+
+
+def _as_declared(value: str, label: str, stored: DataType, declared: DataType) -> str:
+    found, target = stored.simpleString(), declared.simpleString()
+    if found == target:
+        return value
+    if records_in(stored) and records_in(declared):
+        present, fields = types_of(records_in(stored)), []
+        for name, data_type in types_of(records_in(declared)).items():
+            if name not in present:
+                raise SchemaError(f"Missing field: {label}[].{name}")
+            field = _as_declared(f"item.{quoted(name)}", f"{label}[].{name}", present[name], data_type)
+            fields.append(f"{field} AS {quoted(name)}")
+        return f"transform({value}, item -> IF(item IS NULL, NULL, struct({', '.join(fields)})))"
+    if found != "void" and found not in _ACCEPTED.get(target, ()):
+        raise SchemaError(f"Column {label} is {found}, expected {target}")
+    return f"CAST({value} AS {target})"
 
 
 def _metrics_under(parent: str) -> dict[str, DataType]:

@@ -2,6 +2,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from formline.operators.columns import SchemaError
 from formline.operators.reshape import flatten
@@ -17,6 +18,7 @@ RESULT = {
     "weather": {"kind": "rain", "tempInCelsius": 18, "description": ""},
     "periods": [],
 }
+PERIOD = {"periodNumber": 1, "hgoals": 2, "agoals": 3, "hbehinds": 4, "abehinds": 5}
 
 
 @pytest.fixture
@@ -81,6 +83,31 @@ def test_a_value_of_the_wrong_type_is_never_bent_to_fit(load, change, complaint)
         load(RESULT, RESULT | change)
 
 
+def test_a_file_whose_listed_objects_all_lack_a_key_fails(load):
+    short = {name: value for name, value in PERIOD.items() if name != "hgoals"}
+    assert load(RESULT | {"periods": [short, PERIOD]}, RESULT | {"periods": [None]}).count() == 2
+    with pytest.raises(SchemaError, match=r"1\.json: periods\[\]\.hgoals$"):
+        load(RESULT | {"periods": [PERIOD]}, RESULT | {"periods": [None, short]})
+
+
+def test_listed_records_are_matched_by_name_and_pass_their_extras_in_parquet_as_in_json(spark, tmp_path, load):
+    def as_parquet(name, periods):
+        stored = spark.read.json(f"{tmp_path}/*.json").withColumn("periods", F.expr(periods))
+        stored.write.parquet(f"{tmp_path}/{name}")
+        return read_landed(spark, f"{tmp_path}/{name}", MATCH_RESULTS)
+
+    lists = [[PERIOD | {"wind": "gale"}, None, PERIOD], [PERIOD | {"wind": "calm"}], None]
+    from_json = load(*(RESULT | {"id": n, "periods": periods} for n, periods in enumerate(lists)))
+    expected = [(0, [PERIOD, None, PERIOD], ["gale", None, None]), (1, [PERIOD], ["calm"]), (2, None, None)]
+    for loaded in (from_json, as_parquet("sound", "periods")):
+        assert_same_rows(loaded.select("id", "periods", "periods_wind"), expected)
+        assert loaded.schema["periods"].dataType == MATCH_RESULTS["periods"].dataType
+    with pytest.raises(SchemaError, match=r"Missing field: periods\[\]\.hgoals"):
+        as_parquet("short", "array(struct(1 AS periodNumber))")
+    with pytest.raises(SchemaError, match=r"periods\[\]\.periodNumber is string"):
+        as_parquet("mistyped", "array(struct('first' AS periodNumber))")
+
+
 def test_a_line_that_is_cut_off_fails(load):
     # The damaged line is made up for the test.
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
