@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formline.jobs import archive
 from formline.metrics import FEED_FIELDS
+from formline.operators.json_keys import key_changes, profile_keys
 from formline.operators.reshape import pack
 from formline.plans.fixtures import preprocess_fixtures
 from formline.queries.shared_sql import FLAT_PLAYERS, IS_NEWEST, MATCHES, MERGED_FIXTURES, listed
@@ -62,6 +63,38 @@ SELECT * EXCLUDE (line_id, season, is_sound) FROM typed_lines
 WHERE is_sound QUALIFY line_id = max(line_id) OVER (PARTITION BY id)"""
 
 
+def dump_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's own schema in the raw fixture fetches: how often every key path holds each kind of value."""
+    return profile_keys(open_feeds(spark, folder).dumps, "body", ["season"]).drop("parent")
+
+
+DUMP_KEY_PROFILE_SQL = r"""
+WITH nodes AS (
+    SELECT line_id, fullkey, type, atom FROM fixture_dumps, json_tree(CASE WHEN json_valid(body) THEN body END)
+    QUALIFY count(*) OVER (PARTITION BY line_id) = count(DISTINCT fullkey) OVER (PARTITION BY line_id))
+SELECT season, coalesce(replace(regexp_replace(fullkey, '\[[0-9]+\]', '[]', 'g'), '"', ''), '$') AS path,
+       CASE coalesce(type, '') WHEN '' THEN 'malformed' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+           WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'flag' WHEN 'NULL' THEN 'null'
+           ELSE if(type = 'DOUBLE' OR TRY_CAST(atom::VARCHAR AS BIGINT) IS NULL, 'decimal', 'whole') END AS kind,
+       count(*) AS n_values
+FROM fixture_dumps LEFT JOIN nodes USING (line_id) GROUP BY ALL"""
+
+
+def dump_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The seasons in which the raw fixture fetches gain a key, lose one or change a key's usual kind of value."""
+    return key_changes(dump_key_profile(spark, folder), "season")
+
+
+DUMP_SCHEMA_CHANGES_SQL = f"""
+WITH usual AS (
+    SELECT season, path, first(kind ORDER BY kind = 'null', n_values DESC, kind) AS new_kind
+    FROM ({DUMP_KEY_PROFILE_SQL}) WHERE kind <> 'malformed' GROUP BY ALL),
+earlier AS (SELECT season + 1 AS season, path, new_kind AS old_kind FROM usual)
+SELECT season, path, old_kind, new_kind FROM earlier FULL JOIN usual USING (season, path)
+WHERE old_kind IS DISTINCT FROM new_kind
+    AND season IN (SELECT season FROM earlier INTERSECT SELECT season FROM usual)"""
+
+
 def read_season_parquet(spark: SparkSession, folder: str, season: int = FIRST_SEASON) -> DataFrame:
     """Archive all fixtures by season, then read one season back without touching the others."""
     return archive.archive_fixtures(open_feeds(spark, folder).fixtures, new_folder(spark, "archive")).read([season])
