@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from formline.operators.columns import select_columns
 from formline.operators.joins import join_on
+from formline.operators.reshape import union_by_name
 from formline.operators.versions import apply_versions, newest_per_key
 from formline.sources.folders import Location, OwnFolder, replacing
 
@@ -76,16 +77,19 @@ class SeasonTable:
     def read(self, seasons: Collection[int] | None = None) -> DataFrame:
         """All seasons or some, in the table's column order. Other seasons' folders are not even listed.
 
-        A table whose last rewrite is unfinished may lack a season, so reading it fails until `recover` has run.
+        A rewrite counts from the moment that it is staged in full. Until its swap is finished, its seasons are read
+        from the staged rows, so a job that stopped at any point leaves all of them old or all of them new.
         """
-        if self._unfinished_stages():
-            raise RuntimeError(f"A rewrite of {self.path} is unfinished; wait for its job, or run it again")
-        chosen = [season for season in self.seasons() if seasons is None or season in seasons]
-        if not chosen:
-            return empty_table(self.spark, self.schema)
-        paths = [self.path] if seasons is None else map(self._folder, chosen)
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return select_columns(stored, self.schema.names)
+        staged, swapping = [], set()
+        for stage in self._unfinished_stages():
+            rows = self._staged_rows(stage)
+            swapping.update(seasons_of(rows, self.column), _emptied_by(stage))
+            staged.append(rows if seasons is None else rows.where(F.col(self.column).isin(list(seasons))))
+        chosen = [season for season in sorted({*self.seasons()} - swapping) if seasons is None or season in seasons]
+        paths = [self.path] if seasons is None and not swapping else map(self._folder, chosen)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        stored = reader.parquet(*paths) if chosen else empty_table(self.spark, self.schema)
+        return union_by_name([select_columns(stored, self.schema.names), *staged])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -95,11 +99,11 @@ class SeasonTable:
     def replace_seasons(self, rows: DataFrame) -> None:
         """Replace the seasons that occur in `rows`.
 
-        A season's folder is swapped in only once every task has finished, and the files of other
-        seasons are not touched. If `rows` are derived from this table, use `rewrite_seasons`.
+        They are staged in full before any folder is swapped, and the files of other seasons are not touched.
+        If `rows` are derived from this table, use `rewrite_seasons`.
         """
         self.recover()
-        self._publish(rows)
+        self._stage_and_publish(select_columns(rows, self.schema.names), set())
 
     def rewrite_seasons(self, seasons: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some seasons by `change` of their stored rows. Applying `change` twice must do no harm.
@@ -112,16 +116,10 @@ class SeasonTable:
         self.recover()
         rows = select_columns(change(self.read(seasons)), self.schema.names)
         at_risk = set(seasons).intersection(self.seasons())
-        if not at_risk:
+        if at_risk:
+            self._stage_and_publish(rows, at_risk)
+        else:
             self._publish(rows)
-            return
-        stage = OwnFolder(Location(self.spark, self.path) / _STAGING)
-        rows.write.parquet((stage / "rows").path)
-        for season in at_risk.difference(seasons_of(self._staged_rows(stage), self.column)):
-            (stage / f"{_EMPTIES}{season}").touch()
-        (stage / _READY).touch()
-        self._publish_stage(stage)
-        stage.discard(_READY)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged but did not complete. Its staged files are left in place."""
@@ -164,6 +162,15 @@ class SeasonTable:
         seasons = seasons_of(holding.select(self.column).union(versions.select(self.column)), self.column)
         self.rewrite_seasons(seasons, lambda stored: apply_versions(stored, versions, keys, version))
 
+    def _stage_and_publish(self, rows: DataFrame, replaced: set[int]) -> None:
+        stage = OwnFolder(Location(self.spark, self.path) / _STAGING)
+        rows.write.parquet((stage / "rows").path)
+        for season in replaced and replaced.difference(seasons_of(self._staged_rows(stage), self.column)):
+            (stage / f"{_EMPTIES}{season}").touch()
+        (stage / _READY).touch()
+        self._publish_stage(stage)
+        stage.discard(_READY)
+
     def _unfinished_stages(self) -> list[Location]:
         staging = Location(self.spark, self.path) / _STAGING
         stages = (staging / name for name in staging.names())
@@ -178,9 +185,8 @@ class SeasonTable:
     def _publish_stage(self, stage: Location) -> None:
         self._publish(self._staged_rows(stage))
         no_rows = empty_table(self.spark, self.schema).drop(self.column)
-        for marker in stage.names():
-            if marker.startswith(_EMPTIES):
-                no_rows.write.mode("overwrite").parquet(self._folder(int(marker.removeprefix(_EMPTIES))))
+        for season in _emptied_by(stage):
+            no_rows.write.mode("overwrite").parquet(self._folder(season))
 
     def _publish(self, rows: DataFrame) -> None:
         _replace_partitions(select_columns(rows, self.schema.names), self.path, self.column)
@@ -264,6 +270,10 @@ class DeliveryLog:
         return SeasonTable(self.spark, self.path, schema, self.column)
 
 
+def _emptied_by(stage: Location) -> list[int]:
+    return [int(marker.removeprefix(_EMPTIES)) for marker in stage.names(f"{_EMPTIES}*")]
+
+
 def _balanced(rows: DataFrame, column: str) -> DataFrame:
     """Give a small season one file, and split a large one over as many tasks as it needs."""
     return rows.hint("rebalance", column)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from formline.sources import tables
+from formline.sources.folders import Location
 from formline.sources.schemas import DOUBLE, INT, struct
 from formline.sources.tables import DeliveryLog, LiveTable, SeasonTable, small_table
 from tests.compare import assert_same_rows
@@ -64,8 +65,8 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "_replace_partitions", stop_between_removing_and_renaming)
         merge(table, [(2, 2022, 2), (4, 2022, 2)])
-    with pytest.raises(RuntimeError, match="unfinished"):
-        table.read()
+    assert_same_rows(table.read(), [(1, 2021, 1), (2, 2022, 2), (3, 2022, 1), (4, 2022, 2)])
+    assert_same_rows(table.read([2021, 2023]), STORED[:1])
 
     merge(table, [(2, 2022, 2), (4, 2022, 2)])
     merge(table, [(3, 2022, 3)])
@@ -73,6 +74,29 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(table, monkeypatch):
     assert_same_rows(table.read(), [(1, 2021, 1), (2, 2022, 2), (3, 2022, 3), (4, 2022, 2)])
 
 
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_a_stopped_replacement_leaves_all_its_seasons_old_or_all_new(spark, table, monkeypatch, is_staged):
+    def stop(*_):
+        raise InterruptedError
+
+    def stop_after_one_season(rows, *place, swap=tables._replace_partitions):
+        swap(rows.where("year = 2022"), *place)
+        shutil.rmtree(Path(table.path, "year=2023"))
+        stop()
+
+    new = [(8, 2022, 2), (9, 2023, 2)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "_replace_partitions", stop_after_one_season)
+        if not is_staged:
+            patch.setattr(Location, "touch", stop)
+        table.replace_seasons(small_table(spark, new, SCHEMA))
+    expected = [STORED[0], *new] if is_staged else STORED
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read([2023]), expected[-1:])
+    table.recover()
+    assert_same_rows(spark.read.parquet(table.path).select(*SCHEMA.names), expected)
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
