@@ -39,6 +39,10 @@ class Version:
     digests: Mapping[str, str] = field(default_factory=dict)
     note: Mapping[str, int | str] | None = None
 
+    def seasons_unlike(self, other: "Version") -> set[int]:
+        """The seasons that the two keep in different folders, or that only one of them has."""
+        return {season for season, _ in self.seasons.items() ^ other.seasons.items()}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -79,7 +83,7 @@ class VersionedTable:
 
         old, new = ([side(name, 0, self._rows(Version()))] for name in ("old", "new"))
         for before, after in pairwise(self.history()):
-            rewritten = {season for season, _ in before.seasons.items() ^ after.seasons.items()}
+            rewritten = before.seasons_unlike(after)
             old.append(side("old", after.number, self._rows(before, rewritten)))
             new.append(side("new", after.number, self._rows(after, rewritten)))
         return union_by_name(old).join(union_by_name(new), ["version", *keys], "full").where("NOT old <=> new")
@@ -88,9 +92,9 @@ class VersionedTable:
         """Publish a version in which the seasons that occur in `rows` hold just those. All others keep their files.
 
         A write without rows, or one that repeats what its seasons were last given, adds no version, unless it has
-        a `note` to record.
+        a `note` to record. Jobs may do this at the same time, as long as they write different seasons.
         """
-        self._commit(self.version(), rows, (), note)
+        self._commit(self.version(), rows, (), note, is_independent=True)
 
     def rewrite_seasons(
         self, seasons: Collection[int], change: Callable[[DataFrame], DataFrame], note: Mapping | None = None
@@ -111,6 +115,21 @@ class VersionedTable:
         seasons = seasons_of(holding.select(self.column).union(rows.select(self.column)), self.column)
         self._commit(base, apply_versions(self._rows(base, seasons), rows, keys, newest_by), seasons, note)
 
+    def restore(self, number: int, seasons: Collection[int] | None = None) -> None:
+        """Undo later writes to all seasons or some, by a version that has them as they were in version `number`.
+
+        Only a manifest is written, and the undone versions stay readable. Fails if a folder has been expired since.
+        """
+        base, old = self.version(), self.version(number)
+        undone = {season for season in base.seasons_unlike(old) if seasons is None or season in seasons}
+        restored = {season: folder for season, folder in old.seasons.items() if season in undone}
+        for season, folder in restored.items():
+            if not (self._data / f"{folder}/{self.column}={season}").exists():
+                raise LookupError(f"Season {season} of version {number} of {self.path} has been expired")
+        kept = {season: folder for season, folder in base.seasons.items() if season not in undone}
+        if not self._publish(base, kept | restored, {**base.digests, **old.digests}, None):
+            raise self._overtaken(base)
+
     def unused_folders(self, oldest_wanted: int = 0) -> list[str]:
         """The folders that no version from `oldest_wanted` on needs, those of stopped writes among them.
 
@@ -151,24 +170,46 @@ class VersionedTable:
         scans = [scan(*entry) for entry in by_folder.items()] or [empty_table(self.spark, self.schema)]
         return select_columns(union_by_name(scans), self.schema.names)
 
-    def _commit(self, base: Version, rows: DataFrame, replaced: Collection[int], note: Mapping | None) -> None:
+    def _commit(
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: Collection[int],
+        note: Mapping | None,
+        is_independent: bool = False,
+    ) -> None:
+        """Rows that do not derive from the table can follow another job's version without being written again."""
         folder = OwnFolder(self._data)
         name, digest = folder.path.rpartition("/")[2], self._write(rows, folder.path)
-        kept = {season: own for season, own in base.seasons.items() if season not in replaced}
-        seasons, digests = kept | dict.fromkeys(self._seasons_in(folder), name), {**base.digests, name: digest}
+        written = self._seasons_in(folder)
 
         def contents(folders: Mapping[int, str]) -> dict[int, str]:
             return {season: digests[own] for season, own in folders.items()}
 
-        if contents(seasons) == contents(base.seasons):
-            seasons = base.seasons
+        while True:
+            kept = {season: own for season, own in base.seasons.items() if season not in replaced}
+            seasons, digests = kept | dict.fromkeys(written, name), {**base.digests, name: digest}
+            if contents(seasons) == contents(base.seasons):
+                seasons = base.seasons
+            if self._publish(base, seasons, digests, note):
+                break
+            latest = self.version()
+            if not is_independent or latest.number == base.number or written & base.seasons_unlike(latest):
+                folder.discard()
+                raise self._overtaken(base)
+            base = latest
         if name not in seasons.values():
             folder.discard()
-        if seasons != base.seasons or note is not None:
-            version = Version(base.number + 1, seasons, {own: digests[own] for own in seasons.values()}, note)
-            if not self._manifest_file(version.number).publish_text(json.dumps(asdict(version), sort_keys=True)):
-                folder.discard()
-                raise ConcurrentWriteError(f"Version {version.number} of {self.path} was written by another job")
+
+    def _publish(self, base: Version, seasons: Mapping[int, str], digests: Mapping, note: Mapping | None) -> bool:
+        """Follow `base` by a version, if there is anything to record. False if another job has followed it first."""
+        if seasons == base.seasons and note is None:
+            return True
+        version = Version(base.number + 1, seasons, {own: digests[own] for own in seasons.values()}, note)
+        return self._manifest_file(version.number).publish_text(json.dumps(asdict(version), sort_keys=True))
+
+    def _overtaken(self, base: Version) -> ConcurrentWriteError:
+        return ConcurrentWriteError(f"Version {base.number + 1} of {self.path} was written by another job")
 
     def _write(self, rows: DataFrame, path: str) -> str:
         """Write a folder by season, and return a digest of its rows that does not depend on their order."""
