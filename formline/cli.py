@@ -57,6 +57,17 @@ def history(feeds: Feeds, output: str) -> None:
     write_table(archive.changed_matches(stored), f"{output}/changed_matches")
 
 
+def restore(feeds: Feeds, output: str, version: int, seasons: list[int] | None) -> None:
+    """Put the archive, or some of its seasons, back as an earlier version had them."""
+    archive.fixture_archive(feeds.spark, output).restore(version, seasons)
+
+
+def audit_files(feeds: Feeds, output: str, seasons: list[int] | None) -> None:
+    """List how each landed file differs from its feed's schema, and print the findings per feed and problem."""
+    findings = (feeds if seasons is None else feeds.for_seasons(seasons)).audit()
+    _print(write_table(findings, f"{output}/file_findings").groupBy("feed", "problem").count())
+
+
 def validate(feeds: Feeds, output: str) -> None:
     """Split fixtures and player rows into sound and quarantined ones, and print the breaches per rule."""
     validation.validate_fixtures(feeds.fixtures, output).groupBy("rule").count().show()
@@ -121,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__.splitlines()[0], description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("--input", required=True, help="the folder that holds the feeds")
+        options.add_argument("--input", required=run is not restore, help="the folder that holds the feeds")
         options.add_argument("--output", required=True, help="the folder to write tables into")
         options.add_argument("--master", help="such as local[8]; leave out under spark-submit")
         if run not in (query, stream):
@@ -136,6 +147,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("replace-season", replace_season).add_argument("--season", type=int, required=True)
     command("upsert", upsert)
     command("history", history)
+    undoing = command("restore", restore)
+    undoing.add_argument("--version", type=int, required=True)
+    undoing.add_argument("--seasons", type=int, nargs="+")
+    command("audit-files", audit_files).add_argument("--seasons", type=int, nargs="+")
     command("validate", validate)
     command("features", features.build_match_features)
     chosen = command("season-features", features.replace_season_features)

@@ -6,14 +6,17 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formline import presets
-from formline.operators.reshape import flat_schema
+from formline.operators.reshape import flat_schema, union_by_name
 from formline.session import tune
 from formline.sources import schemas
+from formline.sources.audit import FINDINGS, audit_files
 from formline.sources.folders import Location
-from formline.sources.landed import FORMATS, read_drifted, read_landed, read_season_files
-from formline.sources.tables import small_table
+from formline.sources.landed import FORMATS, read_drifted, read_landed, read_season_files, season_files
+from formline.sources.manifest import FileSet, feed_files
+from formline.sources.tables import empty_table, small_table
 from formline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -37,6 +40,9 @@ _SCHEMAS = {
     "venue_regions": schemas.VENUE_REGIONS,
 }
 
+# The feeds that a choice of seasons narrows.
+_NARROWED = ("fixtures", "player_stats", "match_results")
+
 _REQUIRED = {"fixtures": schemas.REQUIRED_FIXTURE_FIELDS, "player_stats": schemas.REQUIRED_PLAYER_FIELDS}
 
 
@@ -109,6 +115,21 @@ class Feeds:
         reader = self.spark.readStream.schema(_SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
+    def audit(self) -> DataFrame:
+        """How each landed file differs from its `feed`'s declared schema. An archive is not landed, so not audited."""
+        findings = [empty_table(self.spark, schemas.struct(feed=schemas.TEXT, **schemas.types_of(FINDINGS)))]
+        for name, schema in _SCHEMAS.items():
+            if files := self._files(name, self.seasons if name in _NARROWED else None):
+                findings.append(audit_files(files, schema).withColumn("feed", F.lit(name)))
+        return union_by_name(findings)
+
+    def _files(self, name: str, seasons: tuple[int, ...] | None) -> dict[str, FileSet]:
+        if (ending := self._ending(name)) in (None, ARCHIVE):
+            return {}
+        if ending == BY_SEASON:
+            return season_files(self.spark, self._path(name, ending), seasons)
+        return {"parquet" if ending == DRIFTED else ending: feed_files(self.spark, self._path(name, ending), seasons)}
+
     def _path(self, name: str, ending: str = "parquet") -> str:
         return f"{self.folder}/{name}.{ending}".removesuffix(".")
 

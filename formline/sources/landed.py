@@ -39,7 +39,8 @@ def read_landed(
 ) -> DataFrame:
     """Load Parquet, JSON lines or CSV as a flat table, failing if any file lacks a declared column.
 
-    NaN becomes null. Undeclared fields of any file pass through, from Parquet as stored and otherwise as text.
+    NaN becomes null. Undeclared fields of any file pass through, from Parquet as stored and otherwise as text;
+    one in the records of a list becomes a list of its own, in the same order.
     A JSON file has a field, nested or not, if one of its lines has the key, even with a null; it may lack the
     `sparse_keys`. In CSV an empty field is null and `""` is empty text; turn `multi_line` off if no field holds
     a line break, and large files can be split. No file in the `year=` folder of another season is opened.
@@ -81,6 +82,13 @@ def landed_seasons(spark: SparkSession, folder: str) -> dict[int, list[str]]:
     return dict(paths)
 
 
+def season_files(spark: SparkSession, folder: str, seasons: Collection[int] | None = None) -> dict[str, FileSet]:
+    """The files of all `landed_seasons` or some, by their format."""
+    landed = landed_seasons(spark, folder)
+    chosen = [path for season, paths in landed.items() if seasons is None or season in seasons for path in paths]
+    return _by_format(FileSet(spark, chosen, {"recursiveFileLookup": "true"}), folder) if chosen else {}
+
+
 def read_season_files(
     spark: SparkSession,
     folder: str,
@@ -94,14 +102,12 @@ def read_season_files(
     Files of other seasons are neither listed nor opened. A Parquet or CSV file that lacks one of the `required`
     columns fails the read; any other absent column is null, as is a key that a line of JSON leaves out.
     """
-    landed = landed_seasons(spark, folder)
-    chosen = [path for season, paths in landed.items() if seasons is None or season in seasons for path in paths]
     readers = {
         "parquet": _parquet_layouts,
         "csv": lambda files: _csv_layouts(files, schema, multi_line),
         "json": lambda files: [files.reader.json(files.paths, schema=schema, mode="FAILFAST")],
     }
-    by_format = _by_format(FileSet(spark, chosen, {"recursiveFileLookup": "true"}), folder) if chosen else {}
+    by_format = season_files(spark, folder, seasons)
     layouts = [flatten(layout) for file_format, files in by_format.items() for layout in readers[file_format](files)]
     for layout in layouts:
         require_columns(layout, required)

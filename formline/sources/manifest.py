@@ -13,7 +13,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators.joins import join_on
@@ -78,23 +78,46 @@ def find_layouts(files: FileSet, file_format: str) -> list[Layout]:
         return [Layout(files, files.paths[0])]
 
     with Scratch(files.spark) as scratch:
-        manifest = scratch.stage(_by_ranged_reads(files, file_format))
-        if None in (examples := _examples(manifest)):
+        manifest = scratch.stage(_by_ranged_reads(files, file_format, _layout_of))
+        if None in (examples := examples_of(manifest)):
             log.warning("Tasks cannot read a part of %s, so its feed is read in full to check it", examples[None])
             manifest = scratch.stage(_by_whole_reads(files, file_format))
-            examples = _examples(manifest)
+            examples = examples_of(manifest)
         if len(examples) < 2:
-            return [Layout(files, _literal(example)) for example in examples.values()]
+            return [Layout(files, example) for example in examples.values()]
         places = _places(manifest, files)
 
     # A folder now stands for its own files only.
     options = (files.options or {"basePath": files.paths[0]}) | {"recursiveFileLookup": "false"}
     return [
-        Layout(FileSet(files.spark, sorted(map(_literal, places[layout])), options), _literal(example))
+        Layout(FileSet(files.spark, sorted(map(_literal, places[layout])), options), example)
         for layout, example in sorted(examples.items(), key=lambda entry: entry[1])
     ]
 
 
+def every_layout(files: FileSet, file_format: str) -> DataFrame:
+    """The `path` and `layout` of each Parquet or CSV file. That is null if it is damaged or Arrow cannot open it."""
+
+    def if_readable(*file) -> str | None:
+        try:
+            return _layout_of(*file)
+        except (OSError, pa.ArrowException):
+            return None
+
+    return _by_ranged_reads(files, file_format, if_readable)
+
+
+def examples_of(manifest: DataFrame) -> dict[str | None, str]:
+    """The first file of each layout, ready to be read. A file of blank lines has no layout, and no rows either."""
+    firsts = manifest.where("NOT layout <=> ''").groupBy("layout").agg(F.min("path"))
+    return {layout: _literal(path) for layout, path in firsts.collect()}
+
+
+def listed_path() -> Column:
+    """The file that a row was read from, spelt as in a listing and not as an escaped address."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_header(stream: pa.NativeFile) -> str:
     """The first line of a CSV file, without reading on much beyond it."""
     head = b""
@@ -109,14 +132,14 @@ def read_footer(file: pa.NativeFile) -> str:
     return "; ".join(f"{c.path} {c.physical_type} {c.logical_type} {c.max_definition_level}" for c in schema)
 
 
-def _by_ranged_reads(files: FileSet, file_format: str) -> DataFrame:
+def _by_ranged_reads(files: FileSet, file_format: str, layout_of: Callable) -> DataFrame:
     """Each file's layout, or null if Arrow cannot open it. Listing the paths reads nothing of the files."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = {}
         for batch in batches:
             try:
-                yield _described(batch, "path", lambda path: _layout_of(path, file_format, stores))
+                yield _described(batch, "path", lambda path: layout_of(path, file_format, stores))
             except (OSError, pa.ArrowException):
                 yield _described(batch, "path", lambda path: None)
                 return
@@ -143,9 +166,8 @@ def _layout_of(path: str, file_format: str, stores: dict[str, tuple[FileSystem,
 def _by_whole_reads(files: FileSet, file_format: str) -> DataFrame:
     """The same through Spark's own readers, which reach any store but cannot be told to read only a file's end."""
     if file_format == "csv":
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-        lines = files.load("text").where("value != ''").select(path, "value", place)
+        lines = files.load("text").where("value != ''").select(listed_path().alias("path"), "value", place)
         return lines.groupBy("path").agg(F.min_by("value", "place").alias("layout"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +184,6 @@ def _described(batch: pa.RecordBatch, column: str, layout: Callable) -> pa.Recor
     return pa.record_batch([batch["path"], layouts], ["path", "layout"])
 
 
-def _examples(manifest: DataFrame) -> dict[str | None, str]:
-    """The first file of each layout. A file of blank lines has none, and no rows either."""
-    return dict(manifest.where("NOT layout <=> ''").groupBy("layout").agg(F.min("path")).collect())
-
-
 def _places(manifest: DataFrame, files: FileSet) -> dict[str, list[str]]:
     """Each layout's folders. A file stands for itself if it was asked for by name, or has a neighbour unlike it."""
     listed = manifest.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))

@@ -1,3 +1,5 @@
+import shutil
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -115,6 +117,48 @@ def test_of_two_writers_the_later_fails_instead_of_undoing_the_other(table):
     assert table.unused_folders() == []
 
 
+@pytest.mark.parametrize("rival, left", [((7, 2021, 2), [(9, 2022, 2), STORED[3]]), ((7, 2022, 2), STORED[::3])])
+def test_replacements_that_race_both_count_unless_they_share_a_season(spark, table, monkeypatch, rival, left):
+    def overtaken(manifest, text):
+        monkeypatch.undo()
+        table.replace_seasons(small_table(spark, [rival], SCHEMA))
+        return manifest.publish_text(text)
+
+    monkeypatch.setattr(Location, "publish_text", overtaken)
+    with pytest.raises(ConcurrentWriteError) if rival[1] == 2022 else nullcontext():
+        table.replace_seasons(small_table(spark, [(9, 2022, 2)], SCHEMA))
+    assert_same_rows(table.read(), [rival, *left])
+    assert table.unused_folders() == []
+
+
+def test_restoring_undoes_writes_to_some_seasons_or_all_and_writes_no_rows(table):
+    merge(table, MOVES)
+    files = files_of(table)
+    table.restore(0, [2022])
+    assert_same_rows(table.read(), [*STORED[:3], MOVES[1]])
+    for _ in range(2):
+        table.restore(0)
+    assert_same_rows(table.read(), STORED)
+    assert_same_rows(table.read(version=1), MOVED)
+    assert table.version().number == 3 and files_of(table) == files
+
+    (undone,) = table.unused_folders(oldest_wanted=3)
+    shutil.rmtree(undone)
+    with pytest.raises(LookupError, match="expired"):
+        table.restore(1)
+    assert_same_rows(table.read(), STORED)
+
+
+def test_a_bad_fetch_is_undone_from_the_command_line(spark, tmp_path):
+    folder = write_feeds(tmp_path / "in", fixtures=[fixture(1), fixture(2, 2)], fixture_updates=[update(1, 9)])
+    main(["archive", "--input", folder, "--output", str(tmp_path)])
+    main(["replace-season", "--input", folder, "--output", str(tmp_path), "--season", "2023"])
+    stored = archive.fixture_archive(spark, str(tmp_path))
+    assert_same_rows(stored.read().select("id"), [(9,)])
+    main(["restore", "--output", str(tmp_path), "--version", "0"])
+    assert_same_rows(stored.read().select("id"), [(1,), (2,)])
+
+
 def test_history_resumes_and_an_old_version_gives_the_old_features(spark, tmp_path):
     def received(year, /, *arguments, **changes):
         return update(*arguments, received=datetime(year, 12, 31, 23, 59), **changes)
