@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import run_starts
+from formline.operators.joins import join_on
+from formline.operators.reshape import union_by_name
 from formline.workspace import stage
 
 _ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 256, 1024
@@ -87,6 +89,36 @@ def mine_hard_negatives(
     return _answer_windows(positives.join(slots, "anchor_id"), rules)
 
 
+def training_examples(mined: DataFrame, texts: DataFrame) -> DataFrame:
+    """What a contrastive trainer reads: per anchor and positive, both texts and those of the `negatives` by rank.
+
+    `mined` is a stored result of `mine_hard_negatives`, and `texts` has a `vec_id` and a `text`; other columns are
+    ignored. Of several texts for one id the least counts. A negative is left out if it has no text, or the very text
+    of its anchor or positive, since it is then a copy under a wrong label. An example goes if it lacks either of
+    those two texts or is left without a negative. `negative_scores` are in the order of the negatives.
+
+    The texts are joined once for all three roles, in a join that can split a row which is near to very many anchors.
+    """
+    pair, example = ["anchor_id", "positive_id", "positive_score"], ["anchor", "positive"]
+    pairs = mined.where(F.col("rank") == 1)
+    roles = union_by_name(
+        [
+            pairs.select(*pair, F.lit(-1).alias("rank"), F.col("anchor_id").alias("vec_id")),
+            pairs.select(*pair, F.lit(0).alias("rank"), F.col("positive_id").alias("vec_id")),
+            mined.select(*pair, "rank", F.col("negative_id").alias("vec_id"), "negative_score"),
+        ]
+    )
+    wanted = texts.select("vec_id", "text").dropna().join(roles.select("vec_id").distinct(), "vec_id", "semi")
+    worded = join_on(roles, wanted.groupBy("vec_id").agg(F.min("text").alias("text")), ["vec_id"])
+
+    by_rank = F.sort_array(F.collect_set(F.struct("rank", "text", "negative_score")))
+    complete = worded.groupBy(*pair).agg(by_rank.alias("all")).where(F.get("all", 1)["rank"] == 0)
+    complete = complete.withColumns({name: F.get("all", place)["text"] for place, name in enumerate(example)})
+    kept = F.filter("all", lambda row: (row["rank"] > 0) & ~row["text"].isin(*map(F.col, example)))
+    examples = complete.withColumn("kept", kept).where(F.size("kept") > 0)
+    return examples.selectExpr(*pair, *example, "kept.text AS negatives", "kept.negative_score AS negative_scores")
+
+
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact products of rows of whole numbers, in the fastest type that holds every partial sum."""
     bound = np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max()

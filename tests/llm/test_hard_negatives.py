@@ -1,15 +1,17 @@
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formline.llm.hard_negatives import MiningRules, inner_products, mine_hard_negatives
+from formline.llm.hard_negatives import MiningRules, inner_products, mine_hard_negatives, training_examples
 from formline.sources.tables import small_table
 from tests.compare import assert_same_rows
 
 VECTORS = "vec_id long, label int, embedding array<double>"
+MINED = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
 
 def brute_force(anchors, rows, rules):
@@ -87,6 +89,25 @@ def test_different_rows_of_one_id_are_one_row_however_they_are_ordered(spark):
     assert found.count() == found.select("anchor_id", "positive_id", "negative_id").distinct().count() > 0
 
 
+def test_examples_hold_the_texts_by_rank_without_copies_of_the_anchor_or_positive(spark):
+    rows = vectors(120, 4)
+    mined = list(brute_force(rows, rows, MiningRules()))
+    text_of = {n: "" if n == 1 else "é" * 300_000 if n == 2 else f"text {n % 9}" for n, _, _ in rows if n % 11}
+    negatives = defaultdict(list)
+    for anchor, positive, _, negative, limit, score in mined:
+        own = [text_of.get(anchor), text_of.get(positive)]
+        if None not in own and text_of.get(negative) not in (None, *own):
+            negatives[anchor, positive, limit, *own].append((text_of[negative], score))
+    expected = [(*example, *map(list, zip(*own))) for example, own in negatives.items()]
+    assert 0 < sum(map(len, negatives.values())) < len(mined)
+
+    listed = [*text_of.items(), *text_of.items(), (3, "zero"), (3, None), (11, None), (None, "lost")]
+    texts = small_table(spark, listed, "vec_id long, text string").selectExpr("*", "1 AS rank", "1 AS anchor")
+    table = small_table(spark, mined, MINED)
+    assert_same_rows(training_examples(table, texts), expected)
+    assert training_examples(table.limit(0), texts).isEmpty() and training_examples(table, texts.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("size", [2**3, 2**13, 2**29, 2**40])
 def test_products_are_exact_at_every_magnitude(size):
     left, right = np.random.default_rng(0).integers(-size, size, (2, 6, 8)).tolist()
