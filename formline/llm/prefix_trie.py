@@ -70,6 +70,30 @@ class PrefixTrie:
         """The nodes with the `role` and `text` of their last turn, which are null for the root."""
         return self.nodes.join(self.last_turns, NODE, "left")
 
+    def branches(self) -> DataFrame:
+        """Per `conv_id`, its `n_turns`, and the most `shared_turns` that it has in common with one of a smaller id.
+
+        `base_conv_id` is the least such conversation, or null if it shares none. Keeping only the turns after the
+        shared ones stores each node once and loses nothing. A conversation `is_covered` if a longer one starts with
+        it or an equal one has a smaller id; training on the others alone still sees every turn in its context.
+
+        A conversation names just the nodes that it is the first to reach, so it joins one row, however many copies
+        it has.
+        """
+        own = self.nodes.groupBy(F.col("conv_id").alias("member")).agg(
+            F.greatest(F.min("depth") - 1, F.lit(0)).alias("fork"),
+            F.min_by("parent_conv_id", "depth").alias("forked_from"),
+            F.bool_or(F.col("n_children") == 0).alias("has_leaf"),
+        )
+        shared = F.coalesce("fork", "depth")
+        return self.ends.join(own, "member", "left").select(
+            F.col("member").alias("conv_id"),
+            F.col("depth").alias("n_turns"),
+            shared.alias("shared_turns"),
+            F.when(shared > 0, F.coalesce("forked_from", "conv_id")).alias("base_conv_id"),
+            (~F.coalesce("has_leaf", F.lit(False))).alias("is_covered"),
+        )
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, the hash of the ids that end there, ascending and joined by commas.
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,24 @@ def test_nulls_repeats_long_texts_and_conversations_without_turns(spark):
     assert build_prefix_trie(turns.limit(0)).with_end_digests().isEmpty()
 
 
+@pytest.mark.parametrize("shard_turns, turnless", [(4, [3, 5]), (2**14, [0])])
+def test_branches_equal_comparing_all_conversations_and_give_each_one_back(spark, shard_turns, turnless):
+    draw = random.Random(1)
+    talks = [[] if conv_id in turnless else draw.choices("abc", k=draw.randint(1, 6)) for conv_id in range(120)]
+    rows = [(conv_id, n, "user", text) for conv_id, own in enumerate(talks) for n, text in enumerate([None, *own])]
+    trie = build_prefix_trie(small_table(spark, rows, TURNS), F.isnotnull("text"), shard_turns=shard_turns)
+
+    rebuilt, branches = [], trie.branches().sort("conv_id").collect()
+    for conv_id, (own, branch) in enumerate(zip(talks, branches, strict=True)):
+        common = [len(commonprefix([own, other])) for other in talks[:conv_id]]
+        shared = max(common, default=0)
+        is_covered = own in talks[:conv_id] or any(other[: len(own)] == own != other for other in talks)
+        assert branch == (conv_id, len(own), shared, common.index(shared) if shared else None, is_covered)
+        rebuilt.append((rebuilt[branch.base_conv_id][:shared] if shared else []) + own[shared:])
+    assert rebuilt == talks
+    assert sum(branch.n_turns - branch.shared_turns for branch in branches) == trie.nodes.count() - 1
+
+
 def test_tied_turns_take_one_order_in_every_conversation_and_tokens_can_be_given(spark):
     rows = [(1, 0, "user", "a b"), (1, 0, "user", "c"), (2, 4, "user", "c"), (2, 4, "user", "a b")]
     nodes = build_prefix_trie(small_table(spark, rows, TURNS), tokens=F.size(F.split("text", " "))).nodes
