@@ -4,13 +4,14 @@ The field tags the tokens of each line by their shapes and by the words around t
 names, secrets or phone numbers without a country code, from a small table of labelled texts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import as_lists, plain, run_starts
@@ -20,10 +21,14 @@ from formline.llm.pii_patterns import HINT, PATTERN_KINDS, pattern_spans
 from formline.llm.word_shapes import Tokens, tokenize
 
 _SPANS = "spans array<struct<kind: string, start: long, stop: long, by_pattern: boolean>>"
+_BARE_SPAN = "struct<kind: string, start: long, stop: long>"
 
 # Rarer features count as unknown, which teaches the field what to make of words that it has never seen.
 _MIN_USES = 3
 
+# A shorter find, such as an initial, is too often a word of its own to be hidden wherever it stands.
+_MIN_REPEATED_CHARS = 3
+
 
 @dataclass(frozen=True)
 class PiiTagger:
@@ -46,7 +51,8 @@ class PiiTagger:
     def redact(self, docs: DataFrame) -> DataFrame:
         """Like `find`, and replace each span of `text` by its kind, as in `[EMAIL]`. A null text stays null.
 
-        Spans that overlap become one mark, that of the first.
+        A name or secret is mostly found by a cue that its other mentions lack, so it is also replaced wherever else
+        the same text has it as whole words. Spans that overlap become one mark, that of the first.
         """
 
         def measure(tagger: PiiTagger, texts: pa.Array) -> list[pa.Array]:
@@ -59,6 +65,32 @@ class PiiTagger:
         rows = self._measured(wrapped(docs, "text"), measure, f"{_SPANS}, marked string")
         return unwrapped(rows, text=F.coalesce("marked", "text"), spans=F.col("spans"))
 
+    def evaluate(self, labelled: DataFrame) -> DataFrame:
+        """Per `kind`, how the finds compare with all of `labelled`, a table like that of `fit_pii_tagger`.
+
+        `precision` and `recall` count spans whose kind and both ends are right. `n_exposed` counts the labelled
+        spans that do not lie inside a find of any kind, which is what matters for privacy. A ratio of no spans is
+        null. Null texts and incomplete spans are ignored, a span listed twice counts once, and a repeated row again.
+        """
+
+        def is_complete(span: Column) -> Column:
+            return F.isnotnull(span.kind) & F.isnotnull(span.start) & F.isnotnull(span.stop)
+
+        def bare(spans: Column | str) -> Column:
+            return F.transform(spans, lambda span: F.struct(span.kind, span.start, span.stop).cast(_BARE_SPAN))
+
+        def tally(span: Column) -> Column:
+            is_labelled, is_found = F.array_contains("wanted", span), F.array_contains("spans", span)
+            is_hidden = F.exists("spans", lambda found: (found.start <= span.start) & (span.stop <= found.stop))
+            return F.struct(span.kind, is_labelled, is_found, is_labelled & is_found, is_labelled & ~is_hidden)
+
+        wanted = bare(F.filter(F.coalesce("spans", F.array()), is_complete)).alias("wanted")
+        rows = self.find(labelled.where(F.isnotnull("text")).select("text", wanted)).withColumn("spans", bare("spans"))
+        counts = ["n_labelled", "n_found", "n_exact", "n_exposed"]
+        tallies = rows.select(F.inline(F.transform(F.array_union("wanted", "spans"), tally)).alias("kind", *counts))
+        ratios = {"precision": F.try_divide("n_exact", "n_found"), "recall": F.try_divide("n_exact", "n_labelled")}
+        return tallies.groupBy("kind").agg(*(F.count_if(name).alias(name) for name in counts)).withColumns(ratios)
+
     def spans(self, texts: pa.Array) -> pa.Array:
         """The list of spans of each text, none of which is null."""
         kinds = list(dict.fromkeys([*PATTERN_KINDS, *self.kinds]))
@@ -140,9 +172,22 @@ def _lies_inside(spans: np.ndarray, others: np.ndarray) -> np.ndarray:
     return reach[starts[order].searchsorted(own_starts, "right")] >= own_stops
 
 
+def _mentions(text: str, spans: list[dict]) -> Iterator[dict]:
+    """Every place at which the value of one of the field's spans stands as whole words, in one pass over the text."""
+    values = ahocorasick.Automaton()
+    for span in spans:
+        if not span["by_pattern"] and (length := span["stop"] - span["start"]) >= _MIN_REPEATED_CHARS:
+            values.add_word(text[span["start"] : span["stop"]], (span["kind"], length))
+    values.make_automaton()
+    for last, (kind, length) in values.iter(text) if len(values) else ():
+        start, stop = last + 1 - length, last + 1
+        if not (text[start - 1 : start].isalnum() or text[stop : stop + 1].isalnum()):
+            yield {"kind": kind, "start": start, "stop": stop}
+
+
 def _with_marks(text: str, spans: list[dict]) -> str:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
+    for span in sorted([*spans, *_mentions(text, spans)], key=lambda span: span["start"]):
         if span["start"] >= done:
             parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
         done = max(done, span["stop"])

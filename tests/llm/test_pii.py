@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -140,6 +141,40 @@ def test_the_field_adds_what_no_pattern_finds_and_leaves_clean_text_alone(clutte
     assert tagger.redact(cluttered([])).isEmpty()
 
 
+def test_a_value_found_by_its_cue_is_hidden_wherever_the_same_text_repeats_it(spark, tagger):
+    marked = {
+        "Quillon Varth left.\nask Mrs. Quillon Varth today": "[NAME] left.\nask Mrs. [NAME] today",
+        f'🙂 api_key = "{KEY}"\ncommit {KEY} and x{KEY}': f'🙂 api_key = "[SECRET]"\ncommit [SECRET] and x{KEY}',
+        "Quillon Varth left.": "Quillon Varth left.",
+    }
+    redacted = tagger.redact(documents(spark, enumerate(marked)))
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(marked.values())))
+    assert_same_rows(redacted.selectExpr("size(spans)"), [(1,), (1,), (0,)])
+
+
+def test_the_evaluation_equals_comparing_the_spans_one_by_one(spark, tagger):
+    def listed(spans):
+        return {(span["kind"], span["start"], span["stop"]) for span in spans or () if span and span["kind"]}
+
+    badge = {"kind": "badge", "start": 0, "stop": 3}
+    rows = labelled_lines(300, seed=2) + [("a@b.example", None), ("", []), ("the", [badge, badge, None])] * 2
+    rows += [("a@b.example", [badge, badge | {"kind": None}])]
+    totals = defaultdict(lambda: np.zeros(4, int))
+    for (_, spans), finds in zip(rows, tagger.spans(pa.array([text for text, _ in rows])).to_pylist()):
+        wanted, found = listed(spans), listed(finds)
+        for span in wanted | found:
+            is_exposed = span in wanted and not any(start <= span[1] and span[2] <= stop for _, start, stop in found)
+            totals[span[0]] += [span in wanted, span in found, span in wanted & found, is_exposed]
+    expected = [
+        (kind, labels, finds, exact, exposed, exact / finds if finds else None, exact / labels)
+        for kind, (labels, finds, exact, exposed) in ((kind, own.tolist()) for kind, own in totals.items())
+    ]
+    assert ("badge", 3, 0, 0, 2, None, 0.0) in expected
+    labelled = small_table(spark, [*rows, (None, [badge])], LABELLED_LINES).selectExpr("*", "1 AS wanted", "1 AS kind")
+    assert_same_rows(tagger.evaluate(labelled), expected)
+    assert tagger.evaluate(labelled.limit(0)).isEmpty()
+
+
 def test_a_tagger_learns_its_kinds_from_its_table_and_survives_odd_labels(spark):
     draw = random.Random(0)
     badge = [{"kind": "badge", "start": 6, "stop": 11}]
