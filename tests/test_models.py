@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from formline.jobs import training
@@ -137,6 +139,14 @@ def test_selection_compares_every_family(spark, awkward_folder):
     assert report.notna().all(axis=None)
 
 
+@pytest.mark.parametrize("family", [RandomForestClassifier, LogisticRegression])
+def test_a_classifier_predicts_in_a_session_that_has_observed_a_query(spark, labelled, family):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = examples_of(labelled)
+    calls = predict_wins(fit_win_model(examples, family(labelCol="home_win")), examples).toPandas()
+    assert len(calls) == 800 and area_under_curve(calls["home_win"], calls["p_home_win"]) > 0.9
+
+
 def test_upcoming_matches_are_called_from_form(spark, sample_folder):
     calls = models.predict_upcoming_matches(spark, sample_folder).toPandas().set_index("id").sort_index()
     form = run_sql(UPCOMING_FEATURES_SQL, sample_folder).to_pandas().set_index("id").sort_index()
