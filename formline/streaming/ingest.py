@@ -30,7 +30,7 @@ def quarantined_lines(spark: SparkSession, output: str) -> DeliveryLog:
 
 def landed_players(spark: SparkSession, output: str) -> DeliveryLog:
     """Every distinct player row, nested as the feed sent it."""
-    return DeliveryLog(spark, f"{output}/landed_players", PLAYER_STATS)
+    return DeliveryLog(spark, f"{output}/landed_players", PLAYER_STATS, rebalance=False)
 
 
 def ingest_fixture_lines(

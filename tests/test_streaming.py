@@ -53,6 +53,15 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, name):
     assert_matches_sql(read(spark, str(tmp_path)), statement, folder)
 
 
+def test_only_repeated_player_rows_leave_the_task_that_read_them(spark, tmp_path):
+    for match in "AB":
+        own = [player(1, "Ash", "home", providerId=match, goals=goals) for goals in range(3)]
+        folder = write_feeds(tmp_path / "in", player_stats=[*own, player(1, "Ash", "home", providerId="R")])
+    ingest.ingest_players(Feeds(spark, folder).stream("player_stats"), str(tmp_path)).awaitTermination()
+    files = tmp_path.glob("landed_players/year=2023/*.parquet")
+    assert sorted("".join(pq.read_table(file)["providerId"].to_pylist()) for file in files) == ["AAA", "BBB", "R"]
+
+
 def test_a_correction_withdraws_a_team_and_an_older_version_does_not(spark, tmp_path):
     finished = {"complete": 100, "localtime": "2023-04-01", "hgoals": 5, "agoals": 4}
     for version in (update(1, 7, 0), update(2, 7, 2, hteam="Cedar", year=2024), update(3, 7, 1, hteam="Dune")):

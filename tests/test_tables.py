@@ -120,6 +120,17 @@ def test_a_log_stores_each_row_once_even_if_a_delivery_is_replayed(spark, tmp_pa
     assert_same_rows(log.read(without=0), second)
 
 
+def test_a_log_keeps_different_rows_that_share_a_hash(spark, tmp_path):
+    # A hash passes over nulls, so these three rows have the same one.
+    schema = struct(id=INT, year=INT, kicks=DOUBLE, marks=DOUBLE, goals=DOUBLE)
+    rows = [(1, 2023, 4.0, None, None), (1, 2023, None, 4.0, None), (1, 2023, None, None, 4.0)]
+    log = DeliveryLog(spark, f"{tmp_path}/log", schema, rebalance=False)
+    log.append_new(small_table(spark, rows[:2] * 2, schema), 0, key="id")
+    with_long_ids = small_table(spark, rows, schema).selectExpr("* EXCEPT (id)", "bigint(id) AS id")
+    log.append_new(with_long_ids, 1, key="id")
+    assert_same_rows(log.read(), rows)
+
+
 def test_logs_and_live_tables_are_compacted(spark, tmp_path, table, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER_WRITES", 3)
     live, log = LiveTable(table, ["id"], ["version"]), DeliveryLog(spark, f"{tmp_path}/log", SCHEMA)
