@@ -11,6 +11,7 @@ from formline.functions.text import in_set
 from formline.metrics import FULL
 from formline.operators.joins import join_on
 from formline.operators.sides import SIDE, SIDE_LABELS, SIDES, unpivot_sides
+from formline.operators.sieve import hash_of, sift
 from formline.workspace import stage
 
 # Metrics that can rightly be negative.
@@ -44,7 +45,10 @@ def check_players(players: DataFrame) -> DataFrame:
     """Mark the flat player rows with unusable keys or impossible numbers. A missing metric breaks no rule."""
     keys = ["providerId", "player_playerId"]
     repeated = _keys_where(players.where("player_playerId IS NOT NULL"), keys, F.count("*") > 1)
-    flagged = join_on(players, repeated.toDF(*keys, "is_repeated"), keys, "left")
+    # The repeated keys outgrow a broadcast long before they are a large share, so only their suspects enter the join.
+    clear, suspects = sift(players, keys, repeated.select(hash_of(keys)))
+    suspects = join_on(suspects, repeated.toDF(*keys, "is_repeated"), keys, "left")
+    flagged = clear.withColumn("is_repeated", F.lit(False)).unionByName(suspects)
 
     column = F.col
     unsigned = [measure.source for measure in FULL if measure.name not in SIGNED_METRICS]

@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from formline.cli import main
-from formline.jobs import archive, features, team_tables
+from formline.jobs import archive, features, team_tables, validation
 from formline.metrics import METRICS, pick
 from formline.operators.reshape import flatten
 from formline.operators.sides import filter_team
@@ -161,6 +162,25 @@ def test_validation_puts_every_row_in_one_of_two_folders(spark, tmp_path):
     assert_same_rows(checked, [("P1", "sound", []), *[("P2", "quarantined", ["repeated_player"])] * 2])
 
 
+def test_validation_neither_shuffles_nor_sorts_unrepeated_players(spark, tmp_path, settings, monkeypatch):
+    def note_setting(*arguments, write=validation.write_table):
+        open_files.append(int(spark.conf.get(setting)))
+        return write(*arguments)
+
+    open_files, setting = [], "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(validation, "write_table", note_setting)
+    for names in ("ABCZ", "DEFZ"):
+        players = [player(1, "Ash", "home", player_playerId=name) for name in names]
+        folder = write_feeds(tmp_path / "in", player_stats=players)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        breaches = validation.validate_players(Feeds(spark, folder).players, str(tmp_path))
+    assert_same_rows(breaches, [(2023, "M", "repeated_player", 2)])
+    by_file = spark.read.parquet(f"{tmp_path}/checked_players").groupBy("_metadata.file_path")
+    names = by_file.agg(F.array_join(F.sort_array(F.collect_list("player_playerId")), "")).drop("file_path")
+    assert_same_rows(names, [("ABC",), ("DEF",), ("ZZ",)])
+    assert min(open_files) > 2 and spark.conf.get(setting, None) is None
+
+
 def test_any_query_runs_from_the_command_line(spark, tmp_path, awkward_folder):
     run("query", awkward_folder, tmp_path, "unmapped_venues")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/unmapped_venues.parquet"), UNMAPPED_VENUES_SQL, awkward_folder)
