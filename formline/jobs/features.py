@@ -18,6 +18,7 @@ from formline.plans.features import FORM_LAYOUT, match_features
 from formline.plans.fixtures import preprocess_fixtures
 from formline.plans.form import team_form
 from formline.plans.team_stats import rows_around, team_stats
+from formline.session import zstd_writes
 from formline.sources.csv_files import read_csv, write_csv
 from formline.sources.feeds import Feeds
 from formline.sources.tables import SeasonTable, seasons_of
@@ -41,7 +42,8 @@ def build_match_features(feeds: Feeds, output: str, form: DataFrame | None = Non
     """
     rows = _flat_features(feeds.fixtures, feeds.venue_rules, form_of(feeds) if form is None else form)
     table = _feature_table(rows, output)
-    table.overwrite(rows)
+    with zstd_writes(feeds.spark):
+        table.overwrite(rows)
     return table
 
 
@@ -53,7 +55,8 @@ def replace_season_features(feeds: Feeds, output: str, seasons: Collection[int])
     feeds = feeds.for_seasons(seasons)
     rows = _flat_features(feeds.fixtures, feeds.venue_rules, form_of(feeds))
     table = _feature_table(rows, output)
-    table.rewrite_seasons(seasons, lambda _: rows)
+    with zstd_writes(feeds.spark):
+        table.rewrite_seasons(seasons, lambda _: rows)
     return table
 
 
@@ -77,7 +80,8 @@ def refresh_match_features(
     form = form_of(feeds.for_seasons(seasons)) if form is None else form.where(is_touched)
     rows = _flat_features(fixtures, feeds.venue_rules, form)
     table = _feature_table(rows, output)
-    table.replace_seasons(rows)
+    with zstd_writes(feeds.spark):
+        table.replace_seasons(rows)
     return table
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from formline.functions.sql_text import quoted
 from formline.operators.sides import SIDE, Side, SideStore, unpivot_sides
 from formline.operators.skew import find_crowds
+from formline.session import zstd_writes
 from formline.workspace import Scratch
 
 _BUCKET_KEYS = ["_year", "_team"]
@@ -32,8 +33,9 @@ class TeamBuckets(SideStore):
         copies = F.explode(F.sequence(F.lit(0), self._copies("team") - 1))
         rows = team_rows.repartition(buckets, "year", "team").withColumn(_COPY, copies)
         keyed = rows.withColumns(dict(zip(_BUCKET_KEYS, _bucket_keys("team", F.col(_COPY)))))
-        # In the order of the sides, a join skips the pages of the other one.
-        return Scratch(rows.sparkSession).stage_in_buckets(keyed, buckets, _BUCKET_KEYS, SIDE)
+        with zstd_writes(rows.sparkSession):
+            # In the order of the sides, a join skips the pages of the other one.
+            return Scratch(rows.sparkSession).stage_in_buckets(keyed, buckets, _BUCKET_KEYS, SIDE)
 
     def each_once(self, side_rows: DataFrame) -> DataFrame:
         return side_rows.where(F.col(_COPY) == 0)
